@@ -64,11 +64,6 @@ def string_of(node: Column) -> Column:
     return F.when(node.startswith(_MARK), F.substr(node, F.lit(2)))
 
 
-def bare_of(node: Column) -> Column:
-    """The text of anything but a JSON string."""
-    return F.when(~node.startswith(_MARK), node)
-
-
 def type_of(node: Column) -> Column:
     return (
         F.when(node.isNull(), "null")

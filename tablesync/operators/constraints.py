@@ -70,12 +70,9 @@ def violations(table: TableSpec, written: DataFrame, whole: DataFrame, parents:
 
 
 def require_filled(rows: DataFrame, table: TableSpec) -> DataFrame:
-    """The table's columns of ``rows``; a null in a required one fails the job that reads them."""
-
-    def guarded(name: str) -> Column:
-        return F.coalesce(name, F.raise_error(f"null in required column {table.name}.{name}")).alias(name)
-
-    return rows.select(*(guarded(name) if name in table.required else name for name in table.column_names))
+    """The same rows, but a null in one of the table's required columns fails the job that reads them."""
+    errors = {name: F.raise_error(f"null in required column {table.name}.{name}") for name in table.required}
+    return rows.withColumns({name: F.coalesce(name, error) for name, error in errors.items()})
 
 
 def with_defaults(batch: DataFrame, table: TableSpec, run_time: Instant) -> DataFrame:

@@ -14,15 +14,23 @@ ID_MAP_SCHEMA = "discarded_id bigint, surviving_id bigint"
 
 
 def rank(rows: DataFrame, prefer: Sequence[Prefer]) -> Column:
-    """A value that is least for the most preferred row. ``highest`` takes integers and timestamps."""
+    """A value that is least for the most preferred row. ``highest`` takes integers, dates and times."""
     types = dict(rows.dtypes)
     terms = []
     for name, descending in prefer:
-        value = F.unix_micros(name) if types[name] == "timestamp" else F.col(name)
-        terms += [value.isNull(), F.bitwise_not(value) if descending else value]
+        value = F.bitwise_not(_as_integer(F.col(name), types[name])) if descending else F.col(name)
+        terms += [F.col(name).isNull(), value]
     return F.struct(*terms)
 
 
+def _as_integer(value: Column, sql_type: str) -> Column:
+    if sql_type == "timestamp":
+        return F.unix_micros(value)
+    if sql_type == "timestamp_ntz":
+        return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast(sql_type), value)
+    return F.unix_date(value) if sql_type == "date" else value
+
+
 def one_per_key(rows: DataFrame, key: Sequence[str], prefer: Sequence[Prefer], *aggregates: Column) -> DataFrame:
     """The preferred whole row of each key, with any ``aggregates`` over all the key's rows.
 

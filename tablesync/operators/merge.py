@@ -78,7 +78,7 @@ def with_actions(merged: DataFrame, effects: DataFrame, key: Sequence[str]) -> D
     return merged.join(applied, list(key), "left").select(
         *merged.columns,
         F.coalesce("action", F.lit(UNTOUCHED)).alias("action"),
-        "previous",
+        F.when(F.col("action").isNull(), F.struct(*merged.columns)).otherwise(F.col("previous")).alias("previous"),
         F.coalesce("changed", F.lit(False)).alias("changed"),
     )
 

@@ -20,6 +20,11 @@ def as_versions(documents: DataFrame, *columns: Column | str) -> DataFrame:
     return documents.select(F.col("id").alias("doc_id"), F.col("_ts").alias("changed_at"), *columns)
 
 
+def every_row(versions: DataFrame) -> DataFrame:
+    """All versions, copies included, for callers that deal with copies themselves."""
+    return versions
+
+
 def distinct_versions(versions: DataFrame, *within: str) -> DataFrame:
     """One row per version. ``within`` names columns that are part of a document's identity."""
     return versions.dropDuplicates([*within, *VERSION])

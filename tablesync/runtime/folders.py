@@ -22,6 +22,11 @@ class Location:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The path with its scheme, so that it means the same from anywhere."""
+        system, path = self._hadoop()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         system, path = self._hadoop()
         return system.exists(path)
@@ -64,11 +69,15 @@ class Location:
         if destination.exists() or not system.rename(path, destination._hadoop()[1]):
             raise FileExistsError(f"{destination.path} already exists")
 
+    def make(self) -> None:
+        """Create this folder unless it exists."""
+        system, path = self._hadoop()
+        system.mkdirs(path)
+
     def new_folder(self, prefix: str) -> OwnFolder:
         """Create a uniquely named folder inside this one."""
         folder = OwnFolder(self.spark, (self / f"{prefix}-{uuid.uuid4().hex}").path)
-        system, path = folder._hadoop()
-        system.mkdirs(path)
+        folder.make()
         return folder
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +16,13 @@ from tablesync.operators.versions import as_versions, distinct_versions, latest_
 from tablesync.runtime.frames import union_labelled
 
 
+def documents_of(rows: DataFrame, collection: Collection) -> DataFrame:
+    """The rows of a dataset that belong to ``collection``, with any JSON bodies opened."""
+    if collection.raw_json:
+        return open_bodies(rows.where(F.col("collection_name") == collection.name), collection.fields)
+    return rows
+
+
 @dataclass(frozen=True)
 class Source:
     """Reads ``<folder>/<dataset>.<file_format>`` for each collection, with its declared schema.
@@ -35,10 +42,7 @@ class Source:
 
     def documents(self, collection: Collection, period: Period = ALL_TIME) -> DataFrame:
         """A collection's versions with ``_ts`` in ``period``, copies included, ready for ``read_field``."""
-        rows = self.dataset(collection, period)
-        if collection.raw_json:
-            return open_bodies(rows.where(F.col("collection_name") == collection.name), collection.fields)
-        return rows
+        return documents_of(self.dataset(collection, period), collection)
 
     def versions(self, table: TableSpec, period: Period = ALL_TIME, *columns: Column | str) -> DataFrame:
         """``doc_id``, ``changed_at`` and ``columns`` of a table's documents, copies included."""
@@ -48,16 +52,23 @@ class Source:
         """``columns`` of each document's last version in ``period``."""
         return latest_versions(self.versions(table, period, *columns))
 
+    def document_ids(self, table: TableSpec) -> DataFrame:
+        """The distinct ``id`` of every document that has a version, whenever and whatever it is."""
+        return self.documents(table.collection).select("id").distinct()
+
     def change_log(self, tables: Iterable[TableSpec]) -> DataFrame:
         """The distinct versions of several tables: ``table_name``, ``doc_id``, ``changed_at``."""
         return union_labelled({table.name: distinct_versions(self.versions(table)) for table in tables})
 
-    def flat(self, table: TableSpec, period: Period) -> DataFrame:
+    def flat(
+        self, table: TableSpec, period: Period, keep: Callable[[DataFrame], DataFrame] = latest_versions
+    ) -> DataFrame:
         """The flat rows, sound or not, that a run over ``period`` extracts.
 
         These are the documents whose last version before the end lies in the period, or all of them
         if the collection has no change index. References are resolved in the whole snapshot at the
-        period's end, because a document may refer to one that changed long before.
+        period's end, because a document may refer to one that changed long before. ``keep`` may
+        pick other versions than the last.
         """
         collection, everything = table.collection, before(period.end)
         documents = self.documents(collection, period if collection.indexed else everything)
@@ -65,7 +76,7 @@ class Source:
         for field in followed_references(table):
             parents = self.documents(field.points_to, everything)
             linked[field.name] = only_referenced(parents, documents, collection, field) if period.start else parents
-        return flatten(documents, table, linked)
+        return flatten(documents, table, linked, keep=keep)
 
     def sound_rows(self, table: TableSpec, period: Period) -> DataFrame:
         """The sound flat rows of ``period``, with the table's columns only."""

@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 
 from tablesync.model.spec import ColumnSpec, TableSpec
 from tablesync.operators.constraints import ConstraintError
+from tablesync.runtime.scratch import runs_in_one_process
 
+URL_SETTING = "spark.tablesync.jdbc.url"
 _ARRIVAL = '"arrival"'
+_KEY_LENGTH = '"key_length"'
 
 
 @dataclass(frozen=True)
@@ -86,8 +89,8 @@ class Database:
         parts = [f"{_quote(c.name)} {self.dialect.type_of(c)}{' NOT NULL' * c.required}" for c in table.columns]
         key = [_quote(table.primary_key)]
         if self._pads(table, table.primary_key):
-            parts.append(f'"key_length" INT NOT NULL GENERATED ALWAYS AS (LENGTH({key[0]}))')
-            key.append('"key_length"')
+            parts.append(f"{_KEY_LENGTH} INT NOT NULL")
+            key.append(_KEY_LENGTH)
         self.execute(f"CREATE TABLE {_quote(name or table.name)} ({', '.join(parts)}, PRIMARY KEY ({', '.join(key)}))")
 
     def read(self, table: TableSpec) -> DataFrame:
@@ -98,7 +101,7 @@ class Database:
 
     def append(self, table: TableSpec, rows: DataFrame, name: str | None = None) -> int:
         """Add all rows exactly once, or none, and return their number. A key conflict is an error."""
-        columns = _list(table.column_names)
+        columns, values = self._insert_lists(table)
         landing = _quote(f"landing_{uuid.uuid4().hex}")
         definitions = ", ".join(f"{_quote(c.name)} {self.dialect.type_of(c)}" for c in table.columns)
         self.execute(f"CREATE TABLE {landing} ({definitions}, {_ARRIVAL} BIGINT GENERATED ALWAYS AS IDENTITY)")
@@ -109,7 +112,7 @@ class Database:
                     key = ", ".join(self._key_terms(table, [table.primary_key]))
                     firsts = f"SELECT MIN({_ARRIVAL}) FROM {landing} GROUP BY {key}"
                     run(f"DELETE FROM {landing} WHERE {_ARRIVAL} NOT IN ({firsts})")
-                added = run(f"INSERT INTO {_quote(name or table.name)} ({columns}) SELECT {columns} FROM {landing}")
+                added = run(f"INSERT INTO {_quote(name or table.name)} ({columns}) SELECT {values} FROM {landing}")
                 if added != sent:
                     raise ConstraintError(f"{sent} rows for {table.name} hold only {added} primary keys")
             return added
@@ -144,9 +147,14 @@ class Database:
             guard = f" AND ({_is_newer(rule.if_newer)})" if rule.if_newer else ""
             assignments = ", ".join(f"{_quote(name)} = s.{_quote(name)}" for name in rule.update)
             clauses.append(f"WHEN MATCHED{guard} THEN UPDATE SET {assignments}")
-        names = table.column_names
-        clauses.append(f"WHEN NOT MATCHED THEN INSERT ({_list(names)}) VALUES ({_list(names, 's.')})")
-        return " ".join(clauses)
+        columns, values = self._insert_lists(table, "s.")
+        return " ".join([*clauses, f"WHEN NOT MATCHED THEN INSERT ({columns}) VALUES ({values})"])
+
+    def _insert_lists(self, table: TableSpec, alias: str = "") -> tuple[str, str]:
+        values = {_quote(name): alias + _quote(name) for name in table.column_names}
+        if self._pads(table, table.primary_key):
+            values[_KEY_LENGTH] = f"LENGTH({alias}{_quote(table.primary_key)})"
+        return ", ".join(values), ", ".join(values.values())
 
     def _land(self, rows: DataFrame, landing: str) -> int:
         """Write rows at least once each, and return how many distinct ones Spark produced."""
@@ -186,6 +194,16 @@ class Database:
         return [alias + _quote(name) for name in key] + lengths
 
 
+def session_database(spark: SparkSession) -> Database:
+    """The database that ``URL_SETTING`` names, or in a local session an embedded one that opens no port."""
+    if url := spark.conf.get(URL_SETTING, None):
+        return Database(spark, url)
+    if not runs_in_one_process(spark):
+        raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
+    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
+    return Database(spark, "jdbc:derby:memory:tablesync;create=true")
+
+
 def _is_newer(columns: Sequence[str]) -> str:
     first = _quote(columns[0])
     greater = f"s.{first} > t.{first}"
@@ -194,7 +212,3 @@ def _is_newer(columns: Sequence[str]) -> str:
 
 def _quote(identifier: str) -> str:
     return '"' + identifier.replace('"', '""') + '"'
-
-
-def _list(names: Sequence[str], alias: str = "") -> str:
-    return ", ".join(alias + _quote(name) for name in names)

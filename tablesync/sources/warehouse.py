@@ -29,12 +29,23 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Stored:
-    """Rows that a transaction has written, in one folder per label."""
+    """Rows that have been written, in one folder per label. Folders are relative to ``root``."""
 
     root: Location
     folders: Mapping[str, str]
     schema: StructType
 
+    @classmethod
+    def write(cls, rows: DataFrame, root: Location, location: Location, label: Column | None = None) -> Stored:
+        """Write to a new ``location`` under ``root``. With ``label``, one pass sorts rows into folders."""
+        relative = location.path.removeprefix((root / "").path)
+        if label is None:
+            rows.write.parquet(location.path)
+            return cls(root, {"": relative}, rows.schema)
+        rows.withColumn("part", label).write.partitionBy("part").parquet(location.path)
+        folders = {part.removeprefix("part="): f"{relative}/{part}" for part in location.names("part=*")}
+        return cls(root, folders, rows.schema)
+
     def only(self, *labels: str) -> Stored:
         return replace(self, folders={label: path for label, path in self.folders.items() if label in labels})
 
@@ -99,15 +110,12 @@ class Transaction(Tables):
         self.folder = (root / "data").new_folder("run")
 
     def write(self, name: str, rows: DataFrame, label: Column | None = None) -> Stored:
-        """Write rows that belong to no table yet. With ``label``, one pass sorts them into folders."""
-        location = self.folder.new_folder(name) / "rows"
-        relative = location.path.removeprefix((self.root / "").path)
-        if label is None:
-            rows.write.parquet(location.path)
-            return Stored(self.root, {"": relative}, rows.schema)
-        rows.withColumn("part", label).write.partitionBy("part").parquet(location.path)
-        folders = {part.removeprefix("part="): f"{relative}/{part}" for part in location.names("part=*")}
-        return Stored(self.root, folders, rows.schema)
+        """Write rows that belong to no table yet; parts of them can then join tables without a copy."""
+        return Stored.write(rows, self.root, self.folder.new_folder(name) / "rows", label)
+
+    def adopt(self, name: str, path: str, schema: str) -> None:
+        """Make existing Parquet files a table. They are neither copied nor ever changed."""
+        self.replace(name, Stored(self.root, {"": Location(self.spark, path).uri()}, StructType.fromDDL(schema)))
 
     def replace(self, name: str, rows: DataFrame | Stored) -> None:
         stored = self._stored(name, rows)
@@ -137,6 +145,11 @@ class Transaction(Tables):
         if len(entry["patches"]) > MAX_PATCHES or not is_small(self._patches(name).select(*key)):
             self.compact(name)
 
+    def forget(self, *names: str) -> None:
+        """Take tables out of the next version. Their files stay for the readers of earlier ones."""
+        for name in names:
+            self._tables.pop(name, None)
+
     def compact(self, name: str) -> None:
         """Rewrite a table into one folder, with its patches applied."""
         self.replace(name, self.read(name))
@@ -173,6 +186,12 @@ class Warehouse:
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         return self.tables().read(name, schema)
 
+    def publish(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace or create some tables in one step."""
+        with self.transaction() as changes:
+            for name, rows in tables.items():
+                changes.replace(name, rows)
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish everything done in the block when it ends, or nothing if it raises."""
@@ -198,7 +217,8 @@ class Warehouse:
 def _read(root: Location, folders: Sequence[str], schema: StructType) -> DataFrame:
     if not folders:
         return literal_rows(root.spark, [], schema)
-    return root.spark.read.schema(schema).parquet(*((root / folder).path for folder in folders))
+    paths = [folder if ":/" in folder else (root / folder).path for folder in folders]
+    return root.spark.read.schema(schema).parquet(*paths)
 
 
 def _column_types(schema: StructType) -> dict[str, str]:
