@@ -48,6 +48,12 @@ class TableLoad:
         stored = self.merged.only(INSERTED, UPDATED) if self.merged else self.screened.only(ACCEPTED)
         return stored.select(self.table.column_names)
 
+    def touched(self) -> Stored:
+        """The rows of the table that the batch reached, including those it left as they were."""
+        if not self.merged:
+            return self.written()
+        return self.merged.only(INSERTED, UPDATED, SKIPPED).select(self.table.column_names)
+
     def table_with_actions(self, tables: Tables) -> DataFrame:
         """The whole table as published, with what this batch did to each row."""
         return with_actions(tables.read(self.table.name), self.effects(), self.table.merge.key)

@@ -39,7 +39,8 @@ def _domain_rules():
     """The table, the field, its text in a nested document, and when it is malformed."""
     yield "pin", "status", "data.status", f"data.status NOT IN {sql.STATUSES}"
     yield "upload", "type", "data.type", f"data.type NOT IN {sql.TYPES}"
-    yield "pin_request", "attempts", None, "attempts IS NULL AND attempts_json IS NOT NULL"
+    for field in ("cid", "attempts"):
+        yield "pin_request", field, None, f"{field} IS NULL AND {field}_json IS NOT NULL"
     for table, field, text, _ in _REFERENCES:
         yield table, field, text, f"NOT {sql.is_absent(text)} AND {sql.id_of(text)} IS NULL"
     for table in sql.ALL:

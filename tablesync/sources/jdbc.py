@@ -104,11 +104,12 @@ class Database:
         columns, values = self._insert_lists(table)
         landing = _quote(f"landing_{uuid.uuid4().hex}")
         definitions = ", ".join(f"{_quote(c.name)} {self.dialect.type_of(c)}" for c in table.columns)
-        self.execute(f"CREATE TABLE {landing} ({definitions}, {_ARRIVAL} BIGINT GENERATED ALWAYS AS IDENTITY)")
+        self.execute(f"CREATE TABLE {landing} ({definitions})")
         try:
             sent = self._land(rows.select(table.column_names), landing)
             with self.transaction() as run:
                 if self._row_count(landing) > sent:
+                    run(f"ALTER TABLE {landing} ADD COLUMN {_ARRIVAL} BIGINT GENERATED ALWAYS AS IDENTITY")
                     key = ", ".join(self._key_terms(table, [table.primary_key]))
                     firsts = f"SELECT MIN({_ARRIVAL}) FROM {landing} GROUP BY {key}"
                     run(f"DELETE FROM {landing} WHERE {_ARRIVAL} NOT IN ({firsts})")
@@ -195,13 +196,17 @@ class Database:
 
 
 def session_database(spark: SparkSession) -> Database:
-    """The database that ``URL_SETTING`` names, or in a local session an embedded one that opens no port."""
-    if url := spark.conf.get(URL_SETTING, None):
-        return Database(spark, url)
+    """The database that ``URL_SETTING`` names, or else an embedded one."""
+    url = spark.conf.get(URL_SETTING, None)
+    return Database(spark, url) if url else embedded_database(spark, "tablesync")
+
+
+def embedded_database(spark: SparkSession, name: str) -> Database:
+    """A Derby database in the memory of a local session. It opens no port and writes no file."""
     if not runs_in_one_process(spark):
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return Database(spark, "jdbc:derby:memory:tablesync;create=true")
+    return Database(spark, f"jdbc:derby:memory:{name};create=true")
 
 
 def _is_newer(columns: Sequence[str]) -> str:

@@ -8,12 +8,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+from tablesync.operators import skew
 
 
 def data_dir(scale: str) -> str:
@@ -24,7 +25,7 @@ def data_dir(scale: str) -> str:
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each Parquet file in ``folder``."""
     connection = duckdb.connect()
-    connection.execute("SET TimeZone = 'UTC'")
+    connection.execute("SET GLOBAL TimeZone = 'UTC'")
     for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
@@ -32,7 +33,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def sql_rows(folder: str, statement: str) -> list[tuple]:
-    return _tuples(duck(folder).sql(statement).to_arrow_table())
+    return _tuples(duck(folder).cursor().sql(statement).to_arrow_table())
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -46,7 +47,7 @@ def in_order(rows) -> list[tuple]:
 
 def assert_matches_sql(frame: DataFrame, folder: str, statement: str) -> None:
     """Same column names, same types and the same rows, each as often."""
-    actual, expected = frame.toArrow(), duck(folder).sql(statement).to_arrow_table()
+    actual, expected = frame.toArrow(), duck(folder).cursor().sql(statement).to_arrow_table()
     assert [(f.name, str(f.type)) for f in actual.schema] == [(f.name, str(f.type)) for f in expected.schema]
     got, wanted = Counter(_tuples(actual)), Counter(_tuples(expected))
     surplus, lacking = list(got - wanted), list(wanted - got)
@@ -62,7 +63,20 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Make a few rows take the plans meant for many: nothing may be broadcast, and eight rows make a key hot."""
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        mock.patch.multiple(skew, SAMPLE_FRACTION=1.0, HOT_KEY_ROWS=8),
+    ):
+        yield
 
 
 def plan_of(frame: DataFrame) -> str:
