@@ -11,7 +11,8 @@ from tablesync.functions.text import names_where
 from tablesync.functions.times import Instant, at
 from tablesync.model.spec import Collection, Moment, TableSpec
 from tablesync.operators.fields import read_field
-from tablesync.operators.skew import lookup, thinned
+from tablesync.operators.key_filters import thinned
+from tablesync.operators.skew import lookup
 from tablesync.operators.versions import as_versions, latest_versions
 from tablesync.runtime.frames import union_all
 

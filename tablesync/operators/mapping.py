@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tablesync.functions.text import names_where
 from tablesync.model.spec import Collection, ColumnSpec, Field, Moment, TableSpec
 from tablesync.operators.fields import read_field
+from tablesync.operators.key_filters import thinned
 from tablesync.operators.skew import lookup
 from tablesync.operators.versions import VERSION, as_versions, latest_versions
 from tablesync.runtime.frames import is_small
@@ -64,14 +65,11 @@ def flatten(
 
 
 def only_referenced(parents: DataFrame, documents: DataFrame, collection: Collection, field: Field) -> DataFrame:
-    """Thin a large collection out to what a few ``documents`` refer to, without shuffling it.
-
-    If they refer to more ids than can be broadcast, ``parents`` is returned whole.
-    """
+    """Thin a large collection out to what a batch of ``documents`` refers to, before it is shuffled."""
     if is_small(parents):
         return parents
     wanted = materialize(documents.select(read_field(collection, field.name).value.alias("id")).distinct())
-    return parents.join(F.broadcast(wanted), "id", "left_semi") if is_small(wanted) else parents
+    return thinned(parents, wanted, ["id"])
 
 
 def _fetch(parents: DataFrame, field: Field, columns: list[ColumnSpec]) -> DataFrame:

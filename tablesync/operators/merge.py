@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablesync.model.spec import MergeRule
 from tablesync.operators.dedupe import one_per_key
-from tablesync.operators.skew import thinned
+from tablesync.operators.key_filters import thinned
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -28,48 +28,14 @@ def merge_effects(target: DataFrame, batch: DataFrame, rule: MergeRule, primary_
     * ``previous``: the stored row that was matched, or null;
     * ``changed``: whether the target differs afterwards.
     """
-    key = list(rule.key)
-    stored = thinned(target, batch, key).select(*key, F.struct(*target.columns).alias("previous"))
-    rows = batch.join(stored, key, "left")
-    previous = F.col("previous")
-
-    id_is_taken = F.lit(False)
-    if primary_key and key != [primary_key]:
-        ids = thinned(target.select(primary_key), batch, [primary_key]).withColumn("_taken", F.lit(True))
-        rows, id_is_taken = rows.join(ids, primary_key, "left"), F.col("_taken").isNotNull()
-
-    overwrites = F.lit(bool(rule.update))
-    if rule.if_newer:
-        overwrites &= F.struct(*rule.if_newer) > _fields(previous, rule.if_newer)
-    action = (
-        F.when(previous.isNotNull(), F.when(overwrites, UPDATED).otherwise(SKIPPED))
-        .when(id_is_taken, REJECTED)
-        .otherwise(INSERTED)
-    )
-    updated = F.col("action") == UPDATED
-
-    def value(name: str) -> Column:
-        if name in key or name not in target.columns:
-            return F.col(name)
-        # Chosen by the action, not by coalesce: an incoming null must overwrite.
-        from_batch = previous.isNull() | updated if name in rule.update else previous.isNull()
-        return F.when(from_batch, F.col(name)).otherwise(previous[name]).alias(name)
-
-    differs = F.struct(*rule.update) != _fields(previous, rule.update) if rule.update else F.lit(False)
-    changed = (F.col("action") == INSERTED) | (updated & differs)
-    columns = [*target.columns, *(name for name in batch.columns if name not in target.columns)]
-    return rows.withColumn("action", action).select(
-        *map(value, columns), "action", "previous", changed.alias("changed")
-    )
+    return _resolve(_meet(thinned(target, batch, rule.key), batch, rule, "right"), target, batch, rule, primary_key)
 
 
 def merge(target: DataFrame, batch: DataFrame, rule: MergeRule, primary_key: str | None = None) -> DataFrame:
     """The whole merged table, with each row's ``action``. The rule settles repeated keys in the batch."""
-    key = list(rule.key)
-    batch = one_per_key(batch, key, rule.prefer)
-    touched = merge_effects(target, batch, rule, primary_key).where(F.col("action") != REJECTED)
-    untouched = target.join(batch.select(key), key, "left_anti").withColumn("action", F.lit(UNTOUCHED))
-    return touched.select(*target.columns, "action").unionByName(untouched)
+    batch = one_per_key(batch, rule.key, rule.prefer)
+    rows = _resolve(_meet(target, batch, rule, "full"), target, batch, rule, primary_key)
+    return rows.where(F.col("action") != REJECTED).select(*target.columns, "action")
 
 
 def with_actions(merged: DataFrame, effects: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -94,5 +60,42 @@ def soft_delete_action(tombstone: str = "deleted_at") -> Column:
     )
 
 
+def _meet(target: DataFrame, batch: DataFrame, rule: MergeRule, how: str) -> DataFrame:
+    stored = target.select(*rule.key, F.struct(*target.columns).alias("previous"))
+    return stored.join(batch.withColumn("_incoming", F.lit(True)), list(rule.key), how)
+
+
+def _resolve(met: DataFrame, target: DataFrame, batch: DataFrame, rule: MergeRule, primary_key: str | None) -> DataFrame:
+    """Decide the action for each pair of a stored and an incoming row, and the values that result."""
+    previous, id_is_taken = F.col("previous"), F.lit(False)
+    if primary_key and rule.key != (primary_key,):
+        ids = thinned(target.select(primary_key), batch, [primary_key]).toDF("_taken")
+        met = met.join(ids, F.coalesce(primary_key, previous[primary_key]) == F.col("_taken"), "left")
+        id_is_taken = F.col("_taken").isNotNull()
+
+    overwrites = F.lit(bool(rule.update))
+    if rule.if_newer:
+        overwrites &= F.struct(*rule.if_newer) > _fields(previous, rule.if_newer)
+    action = (
+        F.when(F.col("_incoming").isNull(), UNTOUCHED)
+        .when(previous.isNotNull(), F.when(overwrites, UPDATED).otherwise(SKIPPED))
+        .when(id_is_taken, REJECTED)
+        .otherwise(INSERTED)
+    )
+    updated = F.col("action") == UPDATED
+
+    def value(name: str) -> Column:
+        if name in rule.key or name not in target.columns:
+            return F.col(name)
+        # Chosen by the action, not by coalesce: an incoming null must overwrite.
+        from_batch = previous.isNull() | updated if name in rule.update else previous.isNull()
+        return F.when(from_batch, F.col(name)).otherwise(previous[name]).alias(name)
+
+    differs = F.struct(*rule.update) != _fields(previous, rule.update) if rule.update else F.lit(False)
+    changed = ((F.col("action") == INSERTED) | (updated & differs)).alias("changed")
+    columns = [*target.columns, *(name for name in batch.columns if name not in target.columns)]
+    return met.withColumn("action", action).select(*map(value, columns), "action", "previous", changed)
+
+
 def _fields(row: Column, names: Sequence[str]) -> Column:
     return F.struct(*(row[name].alias(name) for name in names))

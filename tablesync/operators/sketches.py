@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 HLL_PRECISION = 14
 # A frequent-items sketch of this size is off by at most 3.5 / 4096 of the rows.
 TRACKED_ITEMS = 4096
-_BLOCK_WORDS = 8
 
 
 def distinct_estimate(*columns: str) -> Column:
@@ -51,44 +49,3 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     by_column = rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
     items = by_column.select("column", "total", F.inline("top")).where(F.col("count") >= F.col("total") * share)
     return items.select("column", F.col("item").alias("value"), F.col("count").alias("estimated_rows"))
-
-
-@dataclass(frozen=True)
-class KeyFilter:
-    """A split-block Bloom filter held as a table, so that it can outgrow any one machine's memory.
-
-    A key sets one bit in each of the eight 64-bit words of its block. At 16 bits per key, about one
-    absent key in a thousand passes for present; a present key never passes for absent.
-    """
-
-    blocks: DataFrame
-    block_count: int
-
-    @classmethod
-    def build(cls, rows: DataFrame, key: str, bits_per_key: int = 16) -> KeyFilter:
-        block_count = max(1, math.ceil(rows.count() * bits_per_key / (64 * _BLOCK_WORDS)))
-        words = [F.bit_or(_bit(key, word)).alias(f"word_{word}") for word in range(_BLOCK_WORDS)]
-        return cls(rows.groupBy(_block(key, block_count)).agg(*words), block_count)
-
-    def to_table(self) -> DataFrame:
-        return self.blocks.withColumn("block_count", F.lit(self.block_count).cast("bigint"))
-
-    @classmethod
-    def from_table(cls, table: DataFrame) -> KeyFilter:
-        any_block = table.select("block_count").first()
-        return cls(table.drop("block_count"), any_block.block_count if any_block else 1)
-
-    def certainly_absent(self, rows: DataFrame, key: str) -> DataFrame:
-        """Of rows that are distinct in ``key``, those whose key was not among the filter's."""
-        probed = rows.select("*", _block(key, self.block_count)).join(self.blocks, "block", "left")
-        set_bits = [F.col(f"word_{word}").bitwiseAND(_bit(key, word)) != 0 for word in range(_BLOCK_WORDS)]
-        return probed.where(~F.least(*set_bits).eqNullSafe(True)).select(rows.columns)
-
-
-def _block(key: str, block_count: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(block_count)).alias("block")
-
-
-def _bit(key: str, word: int) -> Column:
-    position = F.shiftright(F.xxhash64(F.lit("bits"), key), 6 * word).bitwiseAND(63).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)

@@ -13,7 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.runtime.frames import is_small
+from tablesync.operators.key_filters import thinned
+from tablesync.runtime.frames import is_small, reads_little
 
 SAMPLE_FRACTION = 0.01
 HOT_KEY_ROWS = 2_000
@@ -24,7 +25,7 @@ SALTS_PER_PARTITION = 4
 
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A condition that holds for the most frequent values of ``key``; None if none could hurt."""
-    if is_small(rows):
+    if reads_little(rows):
         return None
     hashed = F.xxhash64(*key)
     frequent = (
@@ -39,18 +40,6 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     return hashed.isin([row.hashed for row in frequent]) if frequent else None
 
 
-def thinned(other: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``other`` without most rows that match none of ``rows``, if that needs no shuffle.
-
-    When the keys of ``rows`` are few enough to broadcast, a large ``other`` is filtered at its scan.
-    That is what lets a small batch meet a huge table without moving the table.
-    """
-    keys = rows.select(*key)
-    if is_small(other) or not is_small(keys):
-        return other
-    return _join(other, F.broadcast(keys), list(key), "left_semi", None)
-
-
 def lookup(
     rows: DataFrame,
     other: DataFrame,

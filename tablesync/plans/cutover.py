@@ -54,7 +54,7 @@ def forecast_volume(source: Source, tables: Sequence[TableSpec], start: Instant,
             "table_name",
             F.col("day").alias("change_date"),
             F.coalesce("volume", F.lit(0)).alias("actual"),
-            forecasting.weekly_trend_at(F.col("day"), origin).alias("forecast"),
+            F.round(forecasting.weekly_trend_at(F.col("day"), origin), 2).alias("forecast"),
             F.coalesce("mean", F.lit(0.0)).alias("baseline"),
         )
     )
@@ -99,7 +99,7 @@ def predict_durations(ledger: DataFrame, changes: DataFrame, split: Instant, pat
         model_path = (Location(runs.sparkSession, path) / "model").path
         fit_duration_model(training).save(model_path)
         scored = LinearRegressionModel.load(model_path).transform(later)
-        predicted = scored.withColumn("predicted_ms", F.greatest("prediction", F.lit(0.0)))
+        predicted = scored.withColumn("predicted_ms", F.greatest(F.round("prediction"), F.lit(0.0)))
         _report_errors(predicted.agg(*_errors(F.col("duration"), F.col("predicted_ms"), F.lit(mean_duration))), path)
     return predicted.select("run_id", "changes", "duration", "predicted_ms")
 
@@ -138,8 +138,8 @@ def flag_unusual(measures: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataF
         "table_name",
         F.col("day").alias("change_date"),
         *BATCH_MEASURES,
-        "expected_versions",
-        F.greatest(*deviations.values()).alias("score"),
+        F.round("expected_versions", 2).alias("expected_versions"),
+        F.round(F.greatest(*deviations.values()), 2).alias("score"),
         (reasons != "").alias("unusual"),
         F.nullif(reasons, F.lit("")).alias("reasons"),
     )

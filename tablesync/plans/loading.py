@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tablesync.model.spec import MergeRule, TableSpec
 from tablesync.operators.constraints import ConstraintError, violations
 from tablesync.operators.dedupe import ID_MAP_SCHEMA, follow_id_map
+from tablesync.operators.key_filters import thinned
 from tablesync.operators.merge import INSERTED, REJECTED, SKIPPED, UPDATED, merge_effects, with_actions
 from tablesync.operators.screening import (
     ACCEPTED,
@@ -20,7 +21,7 @@ from tablesync.operators.screening import (
     reject_orphans,
     reject_unsound,
 )
-from tablesync.operators.skew import lookup, thinned
+from tablesync.operators.skew import lookup
 from tablesync.operators.versions import VERSION
 from tablesync.sources.warehouse import Stored, Tables, Transaction, Warehouse
 

@@ -12,6 +12,7 @@ from tablesync.functions.numbers import wide_sum
 from tablesync.functions.times import Instant, Period, at, before, utc_day
 from tablesync.model.spec import TableSpec
 from tablesync.operators.coverage import Coverage
+from tablesync.operators.key_filters import thinned
 from tablesync.operators.reconcile import (
     DIFFERENT,
     EQUAL,
@@ -25,7 +26,7 @@ from tablesync.operators.reconcile import (
     stack_sides,
 )
 from tablesync.operators.reports import count_by_label
-from tablesync.operators.skew import lookup, thinned
+from tablesync.operators.skew import lookup
 from tablesync.runtime.frames import union_labelled
 from tablesync.runtime.scratch import materialize
 from tablesync.sources.documents import Source

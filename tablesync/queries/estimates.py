@@ -9,6 +9,7 @@ from tablesync.functions.times import utc_day
 from tablesync.model.storage_service import BACKUP, CONTENT, INDEXED_CORE_TABLES, PIN, UPLOAD
 from tablesync.operators import sketches
 from tablesync.operators.fields import read_field
+from tablesync.operators.key_filters import KeyFilter
 from tablesync.operators.reconcile import SIDES, stack_sides
 from tablesync.plans import cutover
 from tablesync.plans.reconciliation import audit_sample
@@ -67,10 +68,10 @@ def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_missing_backups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all backup urls that the target lacks, judged against a stored filter of two bytes per url."""
     summaries = empty_target(spark)
-    summaries.publish({"urls": sketches.KeyFilter.build(read_stored(spark, data_dir, BACKUP), "url").to_table()})
+    summaries.publish({"urls": KeyFilter.build(read_stored(spark, data_dir, BACKUP).select("url")).to_table()})
     backups = Source(spark, data_dir).sound_rows(BACKUP, UNTIL_DECEMBER)
     urls = backups.groupBy("url").agg(F.min("id").alias("first_id"))
-    return sketches.KeyFilter.from_table(summaries.read("urls")).certainly_absent(urls, "url")
+    return KeyFilter.from_table(summaries.read("urls")).certainly_absent(urls, ["url"])
 
 
 def approx_hot_references(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tablesync.model.storage_service import CONTENT, CORE, PIN, PIN_LOCATION, RE
 from tablesync.operators.reports import row_key, time_or_null
 from tablesync.plans.catch_up import CatchUp, catch_up_table
 from tablesync.plans.ledger import last_run, read_ledger
-from tablesync.plans.migration import full_migration, partial_migration
+from tablesync.plans.migration import full_migration, partial_migration, retry_quarantined
 from tablesync.plans.strict_load import load_strictly
 from tablesync.queries.setting import DECEMBER_1, NOVEMBER_1, empty_target, stored_target
 from tablesync.runtime.frames import union_labelled
@@ -69,6 +69,15 @@ def partial_migration_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("table_name", "id", "action", *_REQUEST_COLUMNS)
 
 
+def readmit_quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After the November merge, retry the quarantine; list the documents that now get in, and how."""
+    source, target = Source(spark, data_dir), empty_target(spark)
+    full_migration(source, target, CORE, NOVEMBER_1)
+    partial_migration(source, target, CORE, NOVEMBER_1, DECEMBER_1)
+    loads = retry_quarantined(source, target, CORE, DECEMBER_1).loads
+    return union_labelled({name: load.effects().select("doc_id", "changed_at", "action") for name, load in loads.items()})
+
+
 def catch_up_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume from the ledger's last run up to 1 December; report the new ledger row and each table's counts."""
     source, target = Source(spark, data_dir), _target_at_resume_point(spark, data_dir)

@@ -1,5 +1,6 @@
 """The results of ``migrations``, stated in SQL."""
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from tablesync.queries import sql_parts as sql
@@ -27,12 +28,20 @@ def _has_parents(table: str, run: str) -> str:
     return " AND ".join(["true", *checks])
 
 
-def _run(run: str, tables: list[str], end: str, start: str = BEGINNING, after: str | None = None) -> str:
+def _failed_in(table: str, runs: Sequence[str]) -> str:
+    versions = "SELECT doc_id, changed_at FROM"
+    return sql.union(f"{versions} {run}_{table}_flat EXCEPT {versions} {run}_{table}_fit" for run in runs)
+
+
+def _run(
+    run: str, tables: list[str], end: str, start: str = BEGINNING, after: str = "", retrying: Sequence[str] = ()
+) -> str:
     """Steps of one run: ``<run>_<table>_flat``, ``_fit`` (sound, with parents) and the table afterwards."""
     steps = {}
     for table in tables:
         name = f"{run}_{table}"
-        steps[f"{name}_flat"] = f"SELECT * FROM {sql.flat(table, end, start)}"
+        only_failed = f"SEMI JOIN ({_failed_in(table, retrying)}) USING (doc_id, changed_at)" if retrying else ""
+        steps[f"{name}_flat"] = f"SELECT * FROM {sql.flat(table, end, start)} {only_failed}"
         rows = f"{name}_flat"
         if table == "backup":
             repointed = "SELECT b.* REPLACE (coalesce(survivor, upload_id) AS upload_id)"
@@ -72,12 +81,25 @@ SELECT table_name, doc_id AS id, outcome, {_REQUEST_COLUMNS}
 FROM ({sql.union(_outcomes(table, sql.listed(table, "t.")) for table in _REQUESTS)})
 """
 
-PARTIAL_MIGRATION_CORE = f"WITH {_run('load', sql.CORE, NOV)}, {_run('next', sql.CORE, DEC, NOV, 'load')} " + sql.union(
+_NOVEMBER_MERGED = f"WITH {_run('load', sql.CORE, NOV)}, {_run('next', sql.CORE, DEC, NOV, 'load')} "
+PARTIAL_MIGRATION_CORE = _NOVEMBER_MERGED + sql.union(
     f"SELECT table_name, row_key, action, updated_at FROM ("
     f"SELECT '{table}' AS table_name, action, {_key_and(table, 'updated_at')} FROM next_{table} t)"
     for table in sql.CORE
 )
 
+
+def _readmitted(table: str) -> str:
+    return f"""
+        SELECT '{table}' AS table_name, doc_id, changed_at, coalesce(action, 'rejected') AS action
+        FROM {sql.winners(table, f"retry_{table}_fit")} LEFT JOIN retry_{table} USING ({sql.MERGE_KEY[table]})"""
+
+
+READMIT_QUARANTINED = f"""
+{_NOVEMBER_MERGED}, {_run("retry", sql.CORE, DEC, after="next", retrying=["load", "next"])}
+{sql.union(map(_readmitted, sql.CORE))}
+"""
+
 _MERGED_REQUESTS = sql.union(
     f"SELECT '{table}' AS table_name, * "
     f"FROM {sql.merged(table, f'load_{table}', f'(SELECT * FROM next_{table} WHERE changed_at >= {NOV})')}"

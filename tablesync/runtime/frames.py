@@ -12,14 +12,33 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``, by Spark's own measure.
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark assumes when it plans a join.
 
-    The measure starts from file sizes and gives filters no credit, so it errs towards "large".
+    It starts from file sizes, gives filters no credit and multiplies at joins, so it errs towards "large".
     It does not see explodes: materialize an exploded frame before asking.
     """
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return limit >= 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def may_broadcast(spark: SparkSession) -> bool:
+    return _broadcast_limit(spark) >= 0
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return may_broadcast(rows.sparkSession) and estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+
+
+def reads_little(rows: DataFrame) -> bool:
+    """Whether all the inputs of ``rows`` together are within that threshold, however they are joined."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    total = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+    return total <= _broadcast_limit(rows.sparkSession)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jconf.autoBroadcastJoinThreshold()
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablesync.operators.key_filters import spares_the_table, without_keys
 from tablesync.runtime.folders import Location
-from tablesync.runtime.frames import is_small, literal_rows, union_all
+from tablesync.runtime.frames import literal_rows, union_all
 
 MAX_PATCHES = 8
 
@@ -81,8 +82,7 @@ class Tables:
             return rows
         key, patches = self._tables[name]["key"], self._patches(name)
         newest = patches.groupBy(*key).agg(F.max_by(F.struct(*rows.columns), "_patch").alias("row"))
-        unchanged = rows.join(patches.select(key), key, "left_anti").select(rows.columns)
-        return unchanged.unionByName(newest.select("row.*"))
+        return without_keys(rows, patches, key).unionByName(newest.select("row.*"))
 
     def read_as_inserted(self, name: str, schema: str | None = None) -> DataFrame:
         """The rows without later updates: a plain scan, and enough for columns that never change."""
@@ -142,7 +142,8 @@ class Transaction(Tables):
             self.compact(name)
             entry = self._tables[name]
         entry.update(key=list(key), patches=[*entry.get("patches", []), folders])
-        if len(entry["patches"]) > MAX_PATCHES or not is_small(self._patches(name).select(*key)):
+        cheap_to_read = spares_the_table(self.read_as_inserted(name), self._patches(name), key)
+        if len(entry["patches"]) > MAX_PATCHES or not cheap_to_read:
             self.compact(name)
 
     def forget(self, *names: str) -> None:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tablesync.functions import json_paths
 from tablesync.model.spec import ColumnSpec, ForeignKey, TableSpec
+from tablesync.operators.key_filters import thinned
 from tablesync.operators.mapping import flatten
 from tablesync.operators.screening import ACCEPTED, ORPHAN, reject_orphans
-from tablesync.operators.skew import thinned
 from tablesync.operators.versions import VERSION, as_versions, distinct_versions, every_row
 from tablesync.runtime.frames import union_all
 from tablesync.runtime.scratch import materialize

@@ -12,7 +12,8 @@ import pytest
 
 from tablesync.functions.times import instant
 from tablesync.model.storage_service import USER
-from tablesync.operators.sketches import KeyFilter, frequent_values
+from tablesync.operators.key_filters import KeyFilter
+from tablesync.operators.sketches import frequent_values
 from tablesync.plans import cutover
 from tablesync.plans.ledger import LEDGER_SCHEMA
 from tablesync.queries import estimates
@@ -71,8 +72,8 @@ def test_nearly_all_missing_urls_are_found_and_no_other(spark, folder):
 
 def test_a_key_filter_of_two_bytes_per_key_rarely_errs(spark):
     keys = spark.range(200_000).selectExpr("id", "concat('url-', id) AS key")
-    summary = KeyFilter.build(keys.where("id < 100000"), "key")
-    lowest, found = summary.certainly_absent(keys, "key").selectExpr("min(id)", "count(*)").first()
+    summary = KeyFilter.build(keys.where("id < 100000").select("key"))
+    lowest, found = summary.certainly_absent(keys, ["key"]).selectExpr("min(id)", "count(*)").first()
     assert summary.block_count * 64 == 200_000
     assert lowest >= 100_000 and found > 99_800
 

@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import pytest
 
-from tablesync.functions.times import EPOCH, instant
+from tablesync.functions.times import EPOCH, Period, instant
 from tablesync.model.storage_service import BACKUP, CONTENT, CORE, UPLOAD, USER
 from tablesync.operators.constraints import ConstraintError
 from tablesync.plans import loading
@@ -13,7 +13,8 @@ from tablesync.plans.catch_up import REPORT_TABLE, CatchUp, catch_up_table, sing
 from tablesync.plans.database_sync import load_database
 from tablesync.plans.ledger import read_ledger
 from tablesync.plans.loading import read_id_map, read_quarantine
-from tablesync.plans.migration import AlreadyLoadedError, full_migration, partial_migration
+from tablesync.plans.migration import AlreadyLoadedError, full_migration, partial_migration, retry_quarantined
+from tablesync.plans.staging import Staging
 from tablesync.plans.strict_load import load_strictly
 from tablesync.sources.archive import read_manifest
 from tablesync.sources.documents import Source
@@ -80,6 +81,29 @@ def test_backups_follow_their_upload_from_run_to_run(source_of, target):
     assert rows_of(read_id_map(target.tables(), UPLOAD)) == [(3, 2)]
 
 
+def test_documents_that_came_before_their_parents_get_in_on_a_retry(source_of, target):
+    source = source_of(
+        user_docs=[user(1, JULY)],
+        content_docs=[content(1, AUGUST, "late")],
+        upload_docs=[upload(1, JULY), upload(2, JULY, owner=9)],
+        backup_docs=[backup(1, JULY, 1, "u")],
+    )
+    full_migration(source, target, GROUP, AUGUST)
+    partial_migration(source, target, GROUP, AUGUST, SEPTEMBER)
+    assert target.read("upload").isEmpty()
+
+    retry_quarantined(source, target, GROUP, SEPTEMBER)
+    assert rows_of(target.read("upload").select("id", "content_cid")) == [(1, "late")]
+    assert rows_of(target.read("backup").select("id")) == [(1,)]
+
+
+def test_staging_keeps_its_rejects_and_touches_no_table(source_of, target):
+    source = source_of(content_docs=[content(1, JULY, "c"), content(2, JULY, "c"), content(3, JULY, None)])
+    staging = Staging(target).extract(source, [CONTENT], Period(JULY, AUGUST))
+    assert rows_of(staging.quarantine(CONTENT).select("doc_id", "reason")) == [(1, "same cid as 2"), (3, "missing: cid")]
+    assert target.version() == 0
+
+
 def test_a_catch_up_may_stop_after_any_step(spark, awkward_dir, target):
     source, end = Source(spark, awkward_dir), "2021-12-01"
     full_migration(source, target, CORE, "2021-11-01")

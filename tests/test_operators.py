@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.times import instant
 from tablesync.model.storage_service import BACKUP, PIN, PIN_REQUEST
+from tablesync.operators import key_filters
 from tablesync.operators.constraints import ConstraintError, repeated_keys, violations, with_defaults
 from tablesync.operators.coverage import Coverage
 from tablesync.operators.graph import connected_components
@@ -20,6 +21,7 @@ from tablesync.operators.quantiles import exact_percentiles
 from tablesync.operators.skew import lookup, with_group_values
 from tablesync.queries import histories, histories_sql, runs, runs_sql
 from tablesync.runtime.frames import literal_rows
+from tablesync.runtime.scratch import materialize
 from tests.support import assert_matches_sql, rows_of, settings
 
 NOON = instant("2021-10-01T12:00")
@@ -61,6 +63,19 @@ def test_no_task_gets_a_hot_key_whole(spark, many_tasks, hot):
         assert rows_of(sized.groupBy("size").count()) == [(1, 30_000), (30_000, 30_000)]
 
 
+@pytest.mark.parametrize(("max_filter_keys", "filtered"), [(10_000, True), (1_000, False)])
+def test_a_batch_too_large_to_broadcast_is_matched_through_a_filter(spark, monkeypatch, max_filter_keys, filtered):
+    monkeypatch.setattr(key_filters, "MAX_FILTER_KEYS", max_filter_keys)
+    table = materialize(spark.range(200_000).selectExpr("id AS value", "nullif(id, 7) AS key"))
+    batch = materialize(spark.range(0, 300_000, 50).selectExpr("int(nullif(id, 0)) AS key"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        kept, others = key_filters.thinned(table, batch, ["key"]), key_filters.without_keys(table, batch, ["key"])
+        assert key_filters.spares_the_table(table, batch, ["key"]) == filtered
+        assert kept.where("key > 0 AND key % 50 = 0").count() == 3_999
+        assert kept.count() < 4_500 if filtered else kept is table
+        assert rows_of(others.select("value")) == [(n,) for n in range(200_000) if n == 0 or n % 50]
+
+
 @pytest.mark.parametrize("backwards", [False, True])
 def test_running_totals_carry_across_ranges(spark, many_tasks, backwards):
     values = {key: [random.Random(key + i).choice([None, 1, 5]) for i in range(size)] for key, size in ((1, 90), (2, 9))}
