@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +12,15 @@ from tablesync.functions.numbers import wide_sum
 _WORD_DIGITS = 15
 
 
-def row_digest(rows: DataFrame, columns: Sequence[str]) -> Column:
-    """SHA-256 of a row's values, encoded so that null, '' and shifted text all differ."""
-    types = dict(rows.dtypes)
+def row_text(columns: Sequence[str], types: Mapping[str, str]) -> Column:
+    """A row's values as one text, encoded so that null, '', shifted text and microseconds all differ."""
     values = [F.unix_micros(name).alias(name) if types[name] == "timestamp" else name for name in columns]
-    return F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false", "timeZone": "UTC"}), 256)
+    return F.to_json(F.struct(*values), {"ignoreNullFields": "false", "timeZone": "UTC"})
+
+
+def row_digest(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """SHA-256 of a row's values."""
+    return F.sha2(row_text(columns, dict(rows.dtypes)), 256)
 
 
 def digest_word(digest: Column, index: int) -> Column:

@@ -85,6 +85,11 @@ class Collection:
     def references(self) -> tuple[Field, ...]:
         return tuple(field for field in self.fields if field.points_to)
 
+    @property
+    def checked_fields(self) -> tuple[Field, ...]:
+        """The fields that can be malformed. The export's schema already guarantees the others."""
+        return tuple(field for field in self.fields if self.raw_json or field.kind.wrappers or field.labels)
+
     def field(self, name: str) -> Field:
         """Find a field by its own name or by its name in snake case."""
         for field in self.fields:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from tablesync.functions.text import names_where
 from tablesync.functions.times import Instant, at
 from tablesync.model.spec import Collection, Moment, TableSpec
-from tablesync.operators.fields import read_field
-from tablesync.operators.key_filters import thinned
+from tablesync.operators.fields import open_fields, read_field, unparsed
 from tablesync.operators.skew import lookup
 from tablesync.operators.versions import as_versions, latest_versions
-from tablesync.runtime.frames import union_all
 
 
 class ConstraintError(ValueError):
@@ -29,13 +27,13 @@ def null_violations(rows: DataFrame, required: Sequence[str]) -> DataFrame:
 
 def malformed_fields(documents: DataFrame, collection: Collection) -> DataFrame:
     """``doc_id``, ``field`` and ``raw_text`` for each malformed field of each document's last version."""
-    findings = []
-    for field in collection.fields:
-        reading = read_field(collection, field.name)
-        finding = F.struct(F.lit(field.name).alias("field"), reading.text.cast("string").alias("raw_text"))
-        findings.append(F.when(reading.malformed, finding))
-    latest = latest_versions(as_versions(documents, F.array(*findings).alias("findings")))
-    return latest.select("doc_id", F.inline("findings")).where(F.col("field").isNotNull())
+    fields = collection.checked_fields
+    latest = open_fields(latest_versions(as_versions(documents, *unparsed(collection, fields))), collection, fields)
+    readings = {field.name: read_field(collection, field.name) for field in fields}
+    findings = [F.when(reading.malformed, F.struct(F.lit(name), reading.text)) for name, reading in readings.items()]
+    finding_type = "struct<field: string, raw_text: string>"
+    listed = F.array(*(finding.cast(finding_type) for finding in findings)).cast(f"array<{finding_type}>")
+    return latest.select("doc_id", F.inline(listed)).where(F.col("field").isNotNull())
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -50,26 +48,6 @@ def orphans(children: DataFrame, column: str, parent_keys: DataFrame, *, spread_
     return lookup(keyed, parent_keys.toDF(column), [column], spread_by=spread_by, how="left_anti")
 
 
-def violations(table: TableSpec, written: DataFrame, whole: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """``rule`` and ``count`` for each constraint that newly ``written`` rows break.
-
-    ``whole`` is the table including them, of which only unique columns are read. ``parents`` maps
-    each foreign key column to its parent's keys. The work follows the written rows, not the table.
-    """
-    broken = {f"not null {name}": F.col(name).isNull() for name in table.required}
-    broken |= {f"label {c.name}": ~F.col(c.name).isin(*c.labels) for c in table.columns if c.labels}
-    faulty = written.select(names_where(broken).alias("rules")).where(F.col("rules") != "")
-    findings = [faulty.select(F.explode(F.split("rules", ",")).alias("rule"))]
-    for key in table.unique_keys:
-        repeats = repeated_keys(thinned(whole.select(*key), written, key), key)
-        findings.append(repeats.select(F.lit(f"unique {' '.join(key)}").alias("rule")))
-    for column, keys in parents.items():
-        used = written.select(column).dropna().distinct()
-        dangling = used.join(thinned(keys.toDF(column), written, [column]), column, "left_anti")
-        findings.append(dangling.select(F.lit(f"foreign key {column}").alias("rule")))
-    return union_all(findings).groupBy("rule").count()
-
-
 def require_filled(rows: DataFrame, table: TableSpec) -> DataFrame:
     """The same rows, but a null in one of the table's required columns fails the job that reads them."""
     errors = {name: F.raise_error(f"null in required column {table.name}.{name}") for name in table.required}

@@ -47,6 +47,11 @@ def one_per_key(rows: DataFrame, key: Sequence[str], prefer: Sequence[Prefer], *
     return groups.select(*values, *groups.columns[len(key) + 1 :])
 
 
+def last_to_write(rule: MergeRule, id_column: str) -> list[Prefer]:
+    """Prefers the row whose values would remain if the rows of a key were merged one by one, in id order."""
+    return [*map(highest, rule.if_newer), lowest(id_column)] if rule.if_newer else [highest(id_column)]
+
+
 def collapse(rows: DataFrame, rule: MergeRule, id_column: str = "id") -> DataFrame:
     """Fold the rows of each key into what merging them one by one, in id order, would have left.
 
@@ -55,8 +60,8 @@ def collapse(rows: DataFrame, rule: MergeRule, id_column: str = "id") -> DataFra
     """
     aggregates = [F.count("*").alias("merged_rows")]
     if rule.update:
-        order = [*map(highest, rule.if_newer), lowest(id_column)] if rule.if_newer else [highest(id_column)]
-        aggregates.append(F.min_by(F.struct(*rule.update), rank(rows, order)).alias("_newest"))
+        newest = F.min_by(F.struct(*rule.update), rank(rows, last_to_write(rule, id_column)))
+        aggregates.append(newest.alias("_newest"))
     survivors = one_per_key(rows, rule.key, [lowest(id_column)], *aggregates)
     return survivors.withColumns({name: F.col("_newest")[name] for name in rule.update}).drop("_newest")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tablesync.functions import json_paths
 from tablesync.functions.numbers import parse_id, parse_integer
 from tablesync.functions.times import parse_time
 from tablesync.model.spec import Collection, Field, Kind
+from tablesync.runtime.frames import with_costly_columns
 
 
 @dataclass(frozen=True)
@@ -26,22 +28,17 @@ class Reading:
     text: Column
     value: Column
     absent: Column
-    malformed: Column
+    labels: tuple[str, ...]
 
-
-def open_bodies(documents: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:
-    """Parse each JSON ``body`` once.
-
-    Adds ``data``, the body's members (null if it is not one whole object), and a column per field
-    for ``read_field`` to use. These are separate projections so that no parse is repeated.
-    """
-    parsed = documents.withColumn("data", json_paths.parse_body(F.col("body")))
-    opened = parsed.withColumn("data", json_paths.members(F.col("data")))
-    return opened.withColumns({_node_column(field): json_paths.node_at(F.col("data"), field.path) for field in fields})
+    @property
+    def malformed(self) -> Column:
+        fits = self.value.isin(*self.labels).eqNullSafe(True) if self.labels else self.value.isNotNull()
+        return ~(fits | self.absent)
 
 
+@cache
 def read_field(collection: Collection, name: str) -> Reading:
-    """Expressions for one field, over nested documents or over the result of ``open_bodies``."""
+    """Expressions for one field, over documents that went through ``open_fields``."""
     field = collection.field(name)
     if collection.raw_json:
         held = F.col(_node_column(field))
@@ -51,13 +48,37 @@ def read_field(collection: Collection, name: str) -> Reading:
     else:
         held = text = F.col(".".join(["data", *(f"`{key}`" for key in field.path)]))
         value = _parse(field.kind, text) if field.kind.wrappers else held
-
     absent = held.isNull() | text.eqNullSafe("") if field.kind.wrappers else held.isNull()
-    if field.labels:
-        return Reading(text, value, absent, ~absent & ~value.isin(*field.labels).eqNullSafe(True))
-    if collection.raw_json or field.kind.wrappers:
-        return Reading(text, value, absent, value.isNull() & ~absent)
-    return Reading(text, value, absent, F.lit(False))
+    return Reading(text, value, absent, field.labels)
+
+
+def unparsed(collection: Collection, fields: Sequence[Field]) -> list[Column]:
+    """The part of a document that must be carried along if ``fields`` are to be read later."""
+    if not fields:
+        return []
+    if collection.raw_json:
+        return [F.col("body")]
+    return [F.struct(*(F.col(f"data.`{field.name}`") for field in fields)).alias("data")]
+
+
+def open_fields(documents: DataFrame, collection: Collection, fields: Sequence[Field]) -> DataFrame:
+    """Make ``fields`` available to ``read_field``. Only raw JSON needs any work for that."""
+    return open_bodies(documents, fields) if collection.raw_json and fields else documents
+
+
+def open_bodies(documents: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:
+    """Parse each JSON ``body`` once.
+
+    Adds ``data``, the body's members (null if it is not one whole object), and a column per field.
+    """
+    parsed = with_costly_columns(documents, {"data": json_paths.parse_body(F.col("body"))})
+    opened = parsed.withColumn("data", json_paths.members(F.col("data")))
+    return with_costly_columns(opened, {_node_column(field): _node(field) for field in fields})
+
+
+@cache
+def _node(field: Field) -> Column:
+    return json_paths.node_at(F.col("data"), field.path)
 
 
 def _node_column(field: Field) -> str:

@@ -13,13 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.runtime.frames import estimated_bytes, is_small, may_broadcast
+from tablesync.runtime.sizes import dwarfs, is_small, may_broadcast, reads_much
 
 BITS_PER_KEY = 16
 # That is a filter of 200 MB.
 MAX_FILTER_KEYS = 100_000_000
-# Filtering pays off once the table is this many times the size of the batch.
-MIN_SIZE_RATIO = 4
 _BLOCK_WORDS = 8
 
 
@@ -64,12 +62,12 @@ class KeyFilter:
 
 def thinned(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """``table`` with all its rows that share a key with ``batch``, and as few others as a scan can tell."""
-    if is_small(table):
+    if not _filtering_pays(table, batch):
         return table
     keys = _keys_of(batch, table, key)
     if is_small(keys):
         return table.join(F.broadcast(keys), list(key), "left_semi").select(table.columns)
-    summary = _broadcast_filter(table, keys)
+    summary = _broadcast_filter(keys)
     return summary.possibly_present(table, key) if summary else table
 
 
@@ -80,16 +78,14 @@ def without_keys(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> Data
     def unmatched(rows: DataFrame) -> DataFrame:
         return rows.join(keys, list(key), "left_anti").select(table.columns)
 
-    summary = None if is_small(keys) else _broadcast_filter(table, keys)
+    summary = _broadcast_filter(keys) if _filtering_pays(table, batch) and not is_small(keys) else None
     if summary is None:
         return unmatched(table)
     return summary.certainly_absent(table, key).union(unmatched(summary.possibly_present(table, key)))
 
 
-def spares_the_table(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> bool:
-    """Whether ``thinned`` and ``without_keys`` would get by without shuffling ``table``."""
-    keys = _keys_of(batch, table, key)
-    return is_small(keys) or _broadcast_filter(table, keys) is not None
+def _filtering_pays(table: DataFrame, batch: DataFrame) -> bool:
+    return may_broadcast(table.sparkSession) and reads_much(table) and dwarfs(table, batch)
 
 
 def _keys_of(batch: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -97,11 +93,7 @@ def _keys_of(batch: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFram
     return batch.select(*(F.col(name).cast(table.schema[name].dataType) for name in key))
 
 
-def _broadcast_filter(table: DataFrame, keys: DataFrame) -> KeyFilter | None:
-    if not may_broadcast(table.sparkSession):
-        return None
-    if estimated_bytes(keys) * MIN_SIZE_RATIO > estimated_bytes(table.select(keys.columns)):
-        return None
+def _broadcast_filter(keys: DataFrame) -> KeyFilter | None:
     key_count = keys.count()
     if key_count > MAX_FILTER_KEYS:
         return None

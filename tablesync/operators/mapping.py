@@ -6,19 +6,25 @@ column is null and no field is malformed. If it is not sound, ``reason`` says wh
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.text import names_where
 from tablesync.model.spec import Collection, ColumnSpec, Field, Moment, TableSpec
-from tablesync.operators.fields import read_field
+from tablesync.operators.fields import Reading, open_fields, read_field, unparsed
 from tablesync.operators.key_filters import thinned
 from tablesync.operators.skew import lookup
 from tablesync.operators.versions import VERSION, as_versions, latest_versions
-from tablesync.runtime.frames import is_small
+from tablesync.runtime.frames import with_costly_columns
 from tablesync.runtime.scratch import materialize
+from tablesync.runtime.sizes import reads_much
+
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def followed_references(table: TableSpec) -> list[Field]:
@@ -31,70 +37,85 @@ def flatten(
     table: TableSpec,
     linked: Mapping[str, DataFrame] | None = None,
     *,
-    keep: Callable[[DataFrame], DataFrame] = latest_versions,
+    keep: Keep = latest_versions,
 ) -> DataFrame:
     """The flat row of each document's last version, or of the versions that ``keep`` picks.
 
-    ``linked`` gives the documents behind each of ``followed_references``; their last versions are
-    used. Text is parsed before the shuffle, which then moves numbers and times in its place.
+    ``linked`` gives the documents behind each of ``followed_references``. Their last versions are used,
+    and are converted once per parent, not once per child.
     """
-    ids = {column.name: F.col("doc_id") for column in table.columns if column.is_document_id}
-    own = [column for column in table.columns if not column.via and not column.is_document_id]
-    references = followed_references(table)
-    fields_read = [table.collection.field(column.field_name) for column in own if not column.rule] + references
-    malformed = {field.name: read_field(table.collection, field.name).malformed for field in fields_read}
-    versions = as_versions(
-        documents,
-        *(_read_column(table.collection, column) for column in own),
-        *(read_field(table.collection, field.name).value.alias(_link_column(field)) for field in references),
-        names_where(malformed).alias("_malformed"),
-    )
-
-    rows = _converted(keep(versions), own).withColumns(ids)
-    for field in references:
-        fetched = _fetch((linked or {})[field.name], field, [c for c in table.columns if c.via == field.name])
-        rows = lookup(rows, fetched, [_link_column(field)], spread_by=VERSION, profile=versions)
-
-    missing = names_where({name: F.col(name).isNull() for name in table.required})
-    unreadable = F.col("_malformed")
-    reason = (
-        F.when(unreadable != "", F.concat(F.lit("malformed: "), unreadable))
-        .when(missing != "", F.concat(F.lit("missing: "), missing))
-    )
-    return rows.select(*VERSION, *table.column_names, reason.isNull().alias("sound"), reason.alias("reason"))
+    collection, references = table.collection, followed_references(table)
+    links = {field: ColumnSpec(f"_link_{field.name}", "bigint", source=field.name) for field in references}
+    own = [column for column in table.columns if not column.via]
+    rows, malformed = _read_columns(documents, collection, [*own, *links.values()], keep)
+
+    for field, link in links.items():
+        columns = [replace(column, via=None) for column in table.columns if column.via == field.name]
+        parents, _ = _read_columns((linked or {})[field.name], field.points_to, columns, latest_versions)
+        fetched = parents.select(F.col("doc_id").alias(link.name), *(column.name for column in columns))
+        profile = _referenced_ids(documents, collection, field).toDF(link.name)
+        rows = lookup(rows, fetched, [link.name], spread_by=VERSION, profile=profile)
+
+    missing = {name: F.col(name).isNull() for name in table.required}
+    is_malformed, is_incomplete = (reduce(or_, faults.values(), F.lit(False)) for faults in (malformed, missing))
+    reason = F.when(is_malformed, F.concat(F.lit("malformed: "), names_where(malformed)))
+    reason = reason.when(is_incomplete, F.concat(F.lit("missing: "), names_where(missing)))
+    sound = ~(is_malformed | is_incomplete)
+    return rows.select(*VERSION, *table.column_names, sound.alias("sound"), reason.alias("reason"))
 
 
 def only_referenced(parents: DataFrame, documents: DataFrame, collection: Collection, field: Field) -> DataFrame:
     """Thin a large collection out to what a batch of ``documents`` refers to, before it is shuffled."""
-    if is_small(parents):
+    if not reads_much(parents):
         return parents
-    wanted = materialize(documents.select(read_field(collection, field.name).value.alias("id")).distinct())
-    return thinned(parents, wanted, ["id"])
-
+    return thinned(parents, materialize(_referenced_ids(documents, collection, field).distinct()), ["id"])
 
-def _fetch(parents: DataFrame, field: Field, columns: list[ColumnSpec]) -> DataFrame:
-    """The columns that come from referenced documents, converted once per parent, not per child."""
-    values = as_versions(parents, *(_read_column(field.points_to, column) for column in columns))
-    fetched = _converted(latest_versions(values), columns)
-    return fetched.select(F.col("doc_id").alias(_link_column(field)), *(column.name for column in columns))
 
+def _referenced_ids(documents: DataFrame, collection: Collection, field: Field) -> DataFrame:
+    return open_fields(documents, collection, [field]).select(read_field(collection, field.name).value.alias("id"))
 
-def _link_column(field: Field) -> str:
-    return f"_link_{field.name}"
 
+def _read_columns(
+    documents: DataFrame, collection: Collection, columns: Sequence[ColumnSpec], keep: Keep
+) -> tuple[DataFrame, dict[str, Column]]:
+    """``columns`` of the versions that ``keep`` picks and, by field name, whether each is malformed there.
 
-def _read_column(collection: Collection, column: ColumnSpec) -> Column:
+    Columns that cost nothing to read go through ``keep`` one by one, so Spark can prune the unused. Text is
+    parsed afterwards: only for the versions that were kept, and spread over all tasks by the shuffle.
+    """
+    sources = {c: collection.field(c.field_name) for c in columns if not c.rule and not c.is_document_id}
+    checked = [field for field in collection.checked_fields if field in sources.values()]
+    late = [column for column in columns if column.is_document_id or sources.get(column) in checked]
+    early = [_read_early(collection, column) for column in columns if column not in late]
+    kept = open_fields(keep(as_versions(documents, *early, *unparsed(collection, checked))), collection, checked)
+
+    values = {f"_value_{field.name}": read_field(collection, field.name).value for field in checked}
+    readings = {
+        field: replace(read_field(collection, field.name), value=F.col(name)) for field, name in zip(checked, values)
+    }
+    flags = {f"_malformed_{field.name}": reading.malformed for field, reading in readings.items()}
+
+    def final(column: ColumnSpec) -> Column:
+        value = F.col("doc_id" if column.is_document_id else column.name)
+        if reading := readings.get(sources.get(column)):
+            value = _with_fallback(reading, column, F.col("changed_at")).cast(column.sql_type)
+        return column.convert(value) if column.convert else value
+
+    finals = {column.name: final(column) for column in columns if column in late or column.convert}
+    rows = with_costly_columns(kept, values).withColumns(finals | flags)
+    return rows, {field.name: F.col(flag) for field, flag in zip(checked, flags)}
+
+
+def _read_early(collection: Collection, column: ColumnSpec) -> Column:
     if column.rule:
         value = column.rule(F.struct("id", "_ts", "body" if collection.raw_json else "data"))
     else:
-        reading = read_field(collection, column.field_name)
-        value = reading.value
-        if column.fallback is not None:
-            fallback = F.col("_ts") if column.fallback is Moment.CHANGE_TIME else F.lit(column.fallback)
-            value = F.coalesce(value, F.when(reading.absent, fallback))
+        value = _with_fallback(read_field(collection, column.field_name), column, F.col("_ts"))
     return value.cast(column.sql_type).alias(column.name)
 
 
-def _converted(rows: DataFrame, columns: list[ColumnSpec]) -> DataFrame:
-    conversions = {column.name: column.convert(F.col(column.name)) for column in columns if column.convert}
-    return rows.withColumns(conversions) if conversions else rows
+def _with_fallback(reading: Reading, column: ColumnSpec, change_time: Column) -> Column:
+    if column.fallback is None:
+        return reading.value
+    fallback = change_time if column.fallback is Moment.CHANGE_TIME else column.fallback
+    return F.when(reading.absent, fallback).otherwise(reading.value)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablesync.model.spec import MergeRule
 from tablesync.operators.dedupe import one_per_key
 from tablesync.operators.key_filters import thinned
+from tablesync.operators.skew import lookup
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -18,7 +19,16 @@ REJECTED = "rejected"
 UNTOUCHED = "untouched"
 
 
-def merge_effects(target: DataFrame, batch: DataFrame, rule: MergeRule, primary_key: str | None = None) -> DataFrame:
+def merge_effects(
+    target: DataFrame,
+    batch: DataFrame,
+    rule: MergeRule,
+    primary_key: str | None = None,
+    *,
+    eligible: Column | None = None,
+    spread_by: Sequence[str] = (),
+    profile: DataFrame | None = None,
+) -> DataFrame:
     """What merging does with each row of a batch that is unique on the rule's key.
 
     The result is as large as the batch, however large the target. The target's columns hold their
@@ -27,14 +37,29 @@ def merge_effects(target: DataFrame, batch: DataFrame, rule: MergeRule, primary_
     * ``action``: inserted, updated, skipped, or rejected if the key is new but ``primary_key`` is taken;
     * ``previous``: the stored row that was matched, or null;
     * ``changed``: whether the target differs afterwards.
+
+    Rows that are not ``eligible`` may repeat keys; they pass through with no action. ``spread_by`` and
+    ``profile`` are as for ``lookup``.
     """
-    return _resolve(_meet(thinned(target, batch, rule.key), batch, rule, "right"), target, batch, rule, primary_key)
+    profile = batch if profile is None else profile
+    incoming = batch.withColumn("_eligible", F.lit(True) if eligible is None else eligible)
+    met = lookup(
+        incoming, _by_key(target, rule), rule.key, spread_by=spread_by, where=F.col("_eligible"), profile=profile
+    )
+    return _resolve(_with_taken_ids(met, target, profile, rule, primary_key), target, batch, rule)
+
+
+def insert_effects(batch: DataFrame, schema: str, eligible: Column) -> DataFrame:
+    """``merge_effects`` for a target with the given schema and no rows, which needs no join."""
+    nothing = F.lit(None).cast(f"struct<{schema}>")
+    return batch.withColumns({"action": F.when(eligible, INSERTED), "previous": nothing, "changed": eligible})
 
 
 def merge(target: DataFrame, batch: DataFrame, rule: MergeRule, primary_key: str | None = None) -> DataFrame:
     """The whole merged table, with each row's ``action``. The rule settles repeated keys in the batch."""
     batch = one_per_key(batch, rule.key, rule.prefer)
-    rows = _resolve(_meet(target, batch, rule, "full"), target, batch, rule, primary_key)
+    met = _by_key(target, rule).join(batch.withColumn("_eligible", F.lit(True)), list(rule.key), "full")
+    rows = _resolve(_with_taken_ids(met, target, batch, rule, primary_key), target, batch, rule)
     return rows.where(F.col("action") != REJECTED).select(*target.columns, "action")
 
 
@@ -60,39 +85,44 @@ def soft_delete_action(tombstone: str = "deleted_at") -> Column:
     )
 
 
-def _meet(target: DataFrame, batch: DataFrame, rule: MergeRule, how: str) -> DataFrame:
-    stored = target.select(*rule.key, F.struct(*target.columns).alias("previous"))
-    return stored.join(batch.withColumn("_incoming", F.lit(True)), list(rule.key), how)
+def _by_key(target: DataFrame, rule: MergeRule) -> DataFrame:
+    return target.select(*rule.key, F.struct(*target.columns).alias("previous"))
 
 
-def _resolve(met: DataFrame, target: DataFrame, batch: DataFrame, rule: MergeRule, primary_key: str | None) -> DataFrame:
-    """Decide the action for each pair of a stored and an incoming row, and the values that result."""
-    previous, id_is_taken = F.col("previous"), F.lit(False)
-    if primary_key and rule.key != (primary_key,):
-        ids = thinned(target.select(primary_key), batch, [primary_key]).toDF("_taken")
-        met = met.join(ids, F.coalesce(primary_key, previous[primary_key]) == F.col("_taken"), "left")
-        id_is_taken = F.col("_taken").isNotNull()
+def _with_taken_ids(
+    met: DataFrame, target: DataFrame, batch: DataFrame, rule: MergeRule, primary_key: str | None
+) -> DataFrame:
+    """Add ``_taken``, which is not null if the target holds a row's primary key."""
+    if not primary_key or rule.key == (primary_key,):
+        return met.withColumn("_taken", F.lit(None))
+    ids = thinned(target.select(primary_key), batch, [primary_key]).toDF("_taken")
+    return met.join(ids, F.coalesce(primary_key, F.col("previous")[primary_key]) == F.col("_taken"), "left")
+
 
+def _resolve(met: DataFrame, target: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
+    """Decide the action for each pair of a stored and an incoming row, and the values that result."""
+    previous = F.col("previous")
     overwrites = F.lit(bool(rule.update))
     if rule.if_newer:
         overwrites &= F.struct(*rule.if_newer) > _fields(previous, rule.if_newer)
     action = (
-        F.when(F.col("_incoming").isNull(), UNTOUCHED)
+        F.when(F.col("_eligible").isNull(), UNTOUCHED)
+        .when(~F.col("_eligible"), None)
         .when(previous.isNotNull(), F.when(overwrites, UPDATED).otherwise(SKIPPED))
-        .when(id_is_taken, REJECTED)
+        .when(F.col("_taken").isNotNull(), REJECTED)
         .otherwise(INSERTED)
     )
-    updated = F.col("action") == UPDATED
+    is_new, updated = previous.isNull(), F.col("action") == UPDATED
 
     def value(name: str) -> Column:
         if name in rule.key or name not in target.columns:
             return F.col(name)
         # Chosen by the action, not by coalesce: an incoming null must overwrite.
-        from_batch = previous.isNull() | updated if name in rule.update else previous.isNull()
+        from_batch = is_new | updated if name in rule.update else is_new
         return F.when(from_batch, F.col(name)).otherwise(previous[name]).alias(name)
 
     differs = F.struct(*rule.update) != _fields(previous, rule.update) if rule.update else F.lit(False)
-    changed = ((F.col("action") == INSERTED) | (updated & differs)).alias("changed")
+    changed = F.when(updated, differs).otherwise(F.col("action").eqNullSafe(INSERTED)).alias("changed")
     columns = [*target.columns, *(name for name in batch.columns if name not in target.columns)]
     return met.withColumn("action", action).select(*map(value, columns), "action", "previous", changed)
 

@@ -6,15 +6,16 @@ therefore one straight plan, and one write sorts its rows into the table and the
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.text import names_where
-from tablesync.model.spec import MergeRule
-from tablesync.operators.dedupe import rank
+from tablesync.model.spec import MergeRule, Prefer
+from tablesync.operators.dedupe import last_to_write, one_per_key, rank
 from tablesync.operators.skew import lookup, with_group_values
+from tablesync.operators.versions import VERSION
 
 ACCEPTED = "accepted"
 INVALID = "invalid"
@@ -23,6 +24,21 @@ DUPLICATE = "duplicate"
 SET_ASIDE = (INVALID, ORPHAN, DUPLICATE)
 
 
+def is_accepted() -> Column:
+    return F.col("outcome") == ACCEPTED
+
+
+def reject(rows: DataFrame, condition: Column, outcome: str, reason: Column) -> DataFrame:
+    """Give the accepted rows that meet ``condition`` another outcome."""
+    rejected = is_accepted() & condition
+    return rows.withColumns(
+        {
+            "outcome": F.when(rejected, outcome).otherwise(F.col("outcome")),
+            "reason": F.when(rejected, reason).otherwise(F.col("reason")),
+        }
+    )
+
+
 def reject_unsound(flat: DataFrame) -> DataFrame:
     return flat.withColumn("outcome", F.when(F.col("sound"), ACCEPTED).otherwise(INVALID)).drop("sound")
 
@@ -38,34 +54,49 @@ def accept_all(rows: DataFrame, id_column: str = "id") -> DataFrame:
     )
 
 
-def reject_orphans(rows: DataFrame, parents: Mapping[str, DataFrame], profile: DataFrame | None = None) -> DataFrame:
+def reject_orphans(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Reject rows with a non-null foreign key that is not among its parent's distinct keys.
 
     ``parents`` maps each foreign key column to a one-column frame of those keys.
     """
+    if not parents:
+        return rows
     checked, dangling = rows, {}
     for column, keys in parents.items():
         found = f"_found_{column}"
-        marked = keys.toDF(column).withColumn(found, F.lit(True))
-        checked = lookup(checked, marked, [column], spread_by=["doc_id"], profile=rows if profile is None else profile)
+        marked = keys.select(keys[0].alias(column), F.lit(True).alias(found))
+        checked = lookup(checked, marked, [column], spread_by=VERSION, profile=rows)
         dangling[column] = F.col(column).isNotNull() & F.col(found).isNull()
     columns = names_where(dangling)
-    return _reject(checked, columns != "", ORPHAN, F.concat(F.lit("no parent: "), columns)).select(rows.columns)
+    return reject(checked, columns != "", ORPHAN, F.concat(F.lit("no parent: "), columns)).select(rows.columns)
 
 
 def reject_duplicates(rows: DataFrame, rule: MergeRule, profile: DataFrame | None = None) -> DataFrame:
     """Of the accepted rows with one key, reject all but the preferred; ``winner_id`` is its ``doc_id``."""
-    contender = F.when(F.col("outcome") == ACCEPTED, rank(rows, rule.prefer))
-    judged = with_group_values(rows, rule.key, {"winner_id": F.min_by("doc_id", contender)}, profile=profile)
-    reason = F.concat(F.lit(f"same {','.join(rule.key)} as "), F.col("winner_id").cast("string"))
-    return _reject(judged, F.col("doc_id") != F.col("winner_id"), DUPLICATE, reason)
+    winner = {"winner_id": _of_preferred(rows, rule.prefer, F.col("doc_id"))}
+    return _reject_losers(with_group_values(rows, rule.key, winner, profile=profile), rule)
 
 
-def _reject(rows: DataFrame, condition: Column, outcome: str, reason: Column) -> DataFrame:
-    rejected = (F.col("outcome") == ACCEPTED) & condition
-    return rows.withColumns(
-        {
-            "outcome": F.when(rejected, outcome).otherwise(F.col("outcome")),
-            "reason": F.when(rejected, reason).otherwise(F.col("reason")),
-        }
-    )
+def absorb_duplicates(rows: DataFrame, rule: MergeRule, profile: DataFrame | None = None) -> DataFrame:
+    """Collapse the accepted rows of each key as ``dedupe.collapse`` does, but keep the others as duplicates."""
+    group = {"winner_id": F.min(F.when(is_accepted(), F.col("doc_id"))), "merged_rows": F.count_if(is_accepted())}
+    if rule.update:
+        group["_newest"] = _of_preferred(rows, last_to_write(rule, "doc_id"), F.struct(*rule.update))
+    judged = _reject_losers(with_group_values(rows, rule.key, group, profile=profile), rule)
+    values = {name: F.when(is_accepted(), F.col("_newest")[name]).otherwise(F.col(name)) for name in rule.update}
+    return judged.withColumns(values).drop("_newest")
+
+
+def drop_superseded(rows: DataFrame, rule: MergeRule) -> DataFrame:
+    """Of the accepted rows with one key keep only the preferred, and of the others one copy of each version."""
+    apart = rows.withColumn("_version", F.when(~is_accepted(), F.struct(*VERSION)))
+    return one_per_key(apart, [*rule.key, "_version"], rule.prefer).drop("_version")
+
+
+def _of_preferred(rows: DataFrame, prefer: Sequence[Prefer], value: Column) -> Column:
+    return F.min_by(value, F.when(is_accepted(), rank(rows, prefer)))
+
+
+def _reject_losers(rows: DataFrame, rule: MergeRule) -> DataFrame:
+    reason = F.concat(F.lit(f"same {','.join(rule.key)} as "), F.col("winner_id").cast("string"))
+    return reject(rows, F.col("doc_id") != F.col("winner_id"), DUPLICATE, reason)

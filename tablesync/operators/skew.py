@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.operators.key_filters import thinned
-from tablesync.runtime.frames import is_small, reads_little
+from tablesync.runtime.sizes import is_small, reads_little
 
 SAMPLE_FRACTION = 0.01
 HOT_KEY_ROWS = 2_000
@@ -57,19 +57,19 @@ def lookup(
 
     Args:
         spread_by: columns that tell the rows of one key apart. They give a salt that is the same
-            when a task is retried.
+            when a task is retried. None are needed if ``rows`` is unique on the key.
         how: left, inner, left_semi or left_anti.
         where: a further join condition.
         profile: a cheaper frame that holds every key of ``rows`` at least as often.
     """
     key = list(key)
-    other = other.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in key})
     if is_small(other):
         return _join(rows, F.broadcast(other), key, how, where)
 
     profile = rows if profile is None else profile
+    other = other.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in key})
     other = thinned(other, profile, key)
-    hot = hot_key_test(profile, key)
+    hot = hot_key_test(profile, key) if spread_by else None
     if hot is None:
         return _join(rows, other, key, how, where)
 

@@ -14,7 +14,7 @@ from tablesync.operators.graph import linked_groups
 from tablesync.operators.skew import lookup, with_group_values
 from tablesync.runtime.frames import literal_rows, union_all, union_labelled
 from tablesync.runtime.scratch import materialize
-from tablesync.runtime.threads import for_each_table
+from tablesync.runtime.threads import parents_first
 from tablesync.sources.documents import Source
 
 REFERENCE_STATES = ("absent", "malformed", "resolved", "early", "dangling")
@@ -72,11 +72,9 @@ def blocking_documents(source: Source, tables: Sequence[TableSpec], cutoff: Inst
     Each document inherits the unsound ancestors of its parents, which are few however many children they
     have. ``depth`` is the longest of the dependants' shortest chains.
     """
-    documents = for_each_table(source.spark, tables, lambda table: _links_and_soundness(source, table, cutoff))
     ancestry: dict[str, DataFrame] = {}
 
-    def trace(table: TableSpec) -> None:
-        rows = documents[table.name]
+    def trace(table: TableSpec, rows: DataFrame) -> None:
         blocker = F.struct(F.lit(table.name).alias("table_name"), "doc_id").alias("blocker")
         routes = [rows.where(~F.col("sound")).select("doc_id", blocker, F.lit(0).alias("steps"))]
         for field in table.collection.references:
@@ -87,7 +85,7 @@ def blocking_documents(source: Source, tables: Sequence[TableSpec], cutoff: Inst
         shortest = union_all(routes).groupBy("doc_id", "blocker").agg(F.min("steps").alias("steps"))
         ancestry[table.collection.name] = materialize(shortest)
 
-    for_each_table(source.spark, tables, trace, parents_first=True)
+    parents_first(source.spark, tables, lambda table: _links_and_soundness(source, table, cutoff), trace)
     return (
         union_all(ancestry.values())
         .groupBy("blocker.table_name", "blocker.doc_id")

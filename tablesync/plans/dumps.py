@@ -14,7 +14,7 @@ from tablesync.model.storage_service import ALL_TABLES, tables_of
 from tablesync.operators import content_address
 from tablesync.operators.constraints import require_filled
 from tablesync.operators.reports import null_cells
-from tablesync.plans.loading import quarantine_name
+from tablesync.plans.quarantine import quarantine_name
 from tablesync.runtime.folders import Location
 from tablesync.runtime.frames import literal_rows, union_all, union_labelled
 from tablesync.runtime.scratch import materialize

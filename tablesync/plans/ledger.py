@@ -28,6 +28,9 @@ class Run(NamedTuple):
     end: datetime | None
 
 
+NO_RUN = Run(0, None, None)
+
+
 def read_ledger(tables: Tables, group: TableGroup) -> DataFrame:
     return tables.read(group.ledger, LEDGER_SCHEMA)
 
@@ -37,9 +40,13 @@ def last_run(ledger: DataFrame) -> Run:
 
     The highest id counts, not the latest end, so a deliberate replay winds the ledger back.
     """
-    bounds = [F.unix_micros(F.max_by(name, "id")) for name in ("dump_started_at", "dump_ended_at")]
-    run_id, *window = ledger.agg(F.max("id"), *bounds).first()
-    return Run(run_id or 0, *(None if micros is None else from_epoch_micros(micros) for micros in window))
+    runs = ledger.select("id", F.unix_micros("dump_started_at"), F.unix_micros("dump_ended_at"))
+    run_id, *window = runs.orderBy(F.desc("id")).first() or NO_RUN
+    return Run(run_id, *(None if micros is None else from_epoch_micros(micros) for micros in window))
+
+
+def read_last_run(tables: Tables, group: TableGroup) -> Run:
+    return last_run(read_ledger(tables, group)) if tables.has_files(group.ledger) else NO_RUN
 
 
 def record_run(

@@ -1,4 +1,4 @@
-"""Bring one batch into one table: screen it, quarantine what fails, merge the rest and verify it."""
+"""Bring one batch into one table: screen it, merge what passes and quarantine the rest, in a single write."""
 
 from __future__ import annotations
 
@@ -8,52 +8,39 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.model.spec import MergeRule, TableSpec
-from tablesync.operators.constraints import ConstraintError, violations
-from tablesync.operators.dedupe import ID_MAP_SCHEMA, follow_id_map
-from tablesync.operators.key_filters import thinned
-from tablesync.operators.merge import INSERTED, REJECTED, SKIPPED, UPDATED, merge_effects, with_actions
-from tablesync.operators.screening import (
-    ACCEPTED,
-    DUPLICATE,
-    SET_ASIDE,
-    reject_duplicates,
-    reject_orphans,
-    reject_unsound,
-)
-from tablesync.operators.skew import lookup
+from tablesync.model.spec import TableSpec
+from tablesync.operators.constraints import ConstraintError
+from tablesync.operators.merge import INSERTED, REJECTED, UPDATED, insert_effects, merge_effects, with_actions
+from tablesync.operators.screening import is_accepted, reject, reject_duplicates, reject_orphans, reject_unsound
+from tablesync.operators.verification import violations
 from tablesync.operators.versions import VERSION
+from tablesync.plans.id_maps import follow_id_maps
+from tablesync.plans.quarantine import quarantine
+from tablesync.runtime.scratch import reusable, scratch_scope
 from tablesync.sources.warehouse import Stored, Tables, Transaction, Warehouse
 
-_ID_MAP_RULE = MergeRule(key=("discarded_id",), update=("surviving_id",))
+UNCHANGED = "unchanged"
+QUARANTINED = "quarantined"
 
 
 @dataclass(frozen=True)
 class TableLoad:
-    """What became of one batch: its rows by outcome and, unless the table was empty, by merge action."""
+    """What became of one batch. ``rows`` holds all of it, sorted into inserted, updated, unchanged and quarantined."""
 
     table: TableSpec
-    screened: Stored
-    merged: Stored | None = None
+    rows: Stored
 
     def effects(self) -> DataFrame:
-        """The accepted rows in the shape of ``merge_effects``."""
-        if self.merged:
-            return self.merged.read()
-        nothing = F.lit(None).cast(f"struct<{self.table.schema}>")
-        accepted = self.screened.only(ACCEPTED).read()
-        return accepted.withColumns({"action": F.lit(INSERTED), "previous": nothing, "changed": F.lit(True)})
+        """The rows that passed screening, in the shape of ``merge_effects``."""
+        return self.rows.read().where(F.col("action").isNotNull())
 
     def written(self) -> Stored:
         """The rows that the batch added to the table or changed in it."""
-        stored = self.merged.only(INSERTED, UPDATED) if self.merged else self.screened.only(ACCEPTED)
-        return stored.select(self.table.column_names)
+        return self.rows.only(INSERTED, UPDATED).select(self.table.column_names)
 
     def touched(self) -> Stored:
         """The rows of the table that the batch reached, including those it left as they were."""
-        if not self.merged:
-            return self.written()
-        return self.merged.only(INSERTED, UPDATED, SKIPPED).select(self.table.column_names)
+        return self.rows.only(INSERTED, UPDATED, UNCHANGED).select(self.table.column_names)
 
     def table_with_actions(self, tables: Tables) -> DataFrame:
         """The whole table as published, with what this batch did to each row."""
@@ -63,56 +50,70 @@ class TableLoad:
 def prepare(flat: DataFrame, table: TableSpec) -> DataFrame:
     """Judge what needs no other table: soundness, and a primary key that documents can share."""
     rows = reject_unsound(flat)
-    return rows if table.columns[0].is_document_id else reject_duplicates(rows, table.merge)
+    return rows if table.columns[0].is_document_id else reject_duplicates(reusable(rows), table.merge)
+
+
+def prepare_unstaged(tables: Tables, flat: DataFrame, table: TableSpec) -> DataFrame:
+    """``prepare`` for rows that go to ``load_table`` directly, which must not compute many of them twice."""
+    rows = prepare(flat, table)
+    related = [table.name, *(key.parent.name for key in table.foreign_keys)]
+    joined_to = [tables.read_as_inserted(name) for name in related if tables.has_files(name)]
+    return reusable(rows, joined_to) if joined_to or table.foreign_keys or table.has_natural_key else rows
 
 
 def load_table(changes: Transaction, table: TableSpec, prepared: DataFrame) -> TableLoad:
     """Screen prepared rows against the parents as ``changes`` has them, and merge what passes."""
-    screened = screen(changes, table, prepared, parent_keys(changes, table))
-    accepted = screened.only(ACCEPTED)
-    if changes.has_files(table.name):
-        return TableLoad(table, screened, merge_rows(changes, table, accepted.read(), table.primary_key))
-    changes.replace(table.name, accepted.select(table.column_names))
-    return TableLoad(table, screened)
+    repointed = follow_id_maps(changes, table, prepared)
+    rows = reject_orphans(repointed, parent_keys(changes, table))
+    if table.has_natural_key:
+        rows = reject_duplicates(rows, table.merge, profile=repointed)
+    return merge_screened(changes, table, rows, table.primary_key, profile=repointed)
 
 
-def merge_into(target: Warehouse, table: TableSpec, flat: DataFrame) -> TableLoad:
+def load_alone(changes: Transaction, table: TableSpec, flat: DataFrame) -> TableLoad:
     """Merge flat rows into one table by itself, and so without checking its foreign keys."""
-    with target.transaction() as changes:
-        return load_table(changes, table.without_foreign_keys(), prepare(flat, table))
+    table = table.without_foreign_keys()
+    with scratch_scope():
+        return load_table(changes, table, prepare_unstaged(changes, flat, table))
 
 
-def screen(changes: Transaction, table: TableSpec, prepared: DataFrame, parents: Mapping[str, DataFrame]) -> Stored:
-    """Write rows by outcome and quarantine the rejected. Children first follow their parents' id maps."""
-    rows = prepared
-    for key in table.foreign_keys:
-        if changes.has_files(id_map_name(key.parent)):
-            rows = follow_id_map(rows, key.column, read_id_map(changes, key.parent), spread_by=["doc_id"])
-    if parents:
-        rows = reject_orphans(rows, parents)
-    if table.has_natural_key:
-        rows = reject_duplicates(rows, table.merge, profile=prepared)
-    screened = changes.write(table.name, rows, label=F.col("outcome"))
-    quarantine(changes, table, screened.only(*SET_ASIDE))
-    return screened
+def merge_into(target: Warehouse, table: TableSpec, flat: DataFrame) -> TableLoad:
+    """``load_alone`` as a transaction of its own."""
+    with target.transaction() as changes:
+        return load_alone(changes, table, flat)
+
 
+def merge_screened(
+    changes: Transaction, table: TableSpec, rows: DataFrame, primary_key: str | None, profile: DataFrame | None = None
+) -> TableLoad:
+    """Merge the accepted rows, which are unique on the merge key, and quarantine the others.
 
-def merge_rows(changes: Transaction, table: TableSpec, batch: DataFrame, primary_key: str | None) -> Stored:
-    """Merge screened rows that are unique on the merge key. Only rows that change the table are added to it."""
-    effects = merge_effects(changes.read(table.name, table.schema), batch, table.merge, primary_key)
-    clash = F.col("action") == REJECTED
-    verdicts = {"outcome": F.when(clash, REJECTED).otherwise(ACCEPTED), "reason": F.when(clash, "primary key is taken")}
-    merged = _apply(changes, table.name, table.column_names, table.merge, effects.withColumns(verdicts))
-    quarantine(changes, table, merged.only(REJECTED))
-    return merged
+    The batch is written once. The table then takes only the files of the rows that change it.
+    """
+    if changes.has_files(table.name):
+        stored = changes.read(table.name)
+        effects = merge_effects(
+            stored, rows, table.merge, primary_key, eligible=is_accepted(), spread_by=VERSION, profile=profile
+        )
+        effects = reject(effects, F.col("action") == REJECTED, REJECTED, F.lit("primary key is taken"))
+    else:
+        effects = insert_effects(rows, table.schema, is_accepted())
+
+    label = F.when(~is_accepted(), QUARANTINED).when(F.col("changed"), F.col("action")).otherwise(UNCHANGED)
+    written = changes.write(table.name, effects, label)
+    changes.append(table.name, written.only(INSERTED).select(table.column_names))
+    changes.update(table.name, written.only(UPDATED).select(table.column_names), table.merge.key)
+    quarantine(changes, table, written.only(QUARANTINED))
+    return TableLoad(table, written)
 
 
 def verify(changes: Transaction, table: TableSpec, written: Stored, parents: Mapping[str, DataFrame]) -> None:
     """Read back what was written and raise if it breaks a constraint, so that it is never published."""
     if not written.folders:
         return
-    broken = violations(table, written.read(), changes.read_as_inserted(table.name), parents).collect()
-    if broken:
+    rows = written.read()
+    whole = rows if changes.consists_of(table.name, written) else changes.read_as_inserted(table.name)
+    if broken := violations(table, rows, whole, parents).collect():
         raise ConstraintError(f"{table.name} would break " + ", ".join(f"{rule} ({n})" for rule, n in sorted(broken)))
 
 
@@ -122,54 +123,3 @@ def parent_keys(tables: Tables, table: TableSpec) -> dict[str, DataFrame]:
         key.column: tables.read_as_inserted(key.parent.name, key.parent.schema).select(key.parent.primary_key)
         for key in table.foreign_keys
     }
-
-
-def quarantine_name(name: str) -> str:
-    return f"{name}_quarantine"
-
-
-def quarantine(changes: Transaction, table: TableSpec, rejected: Stored) -> None:
-    changes.append(quarantine_name(table.name), rejected.select([*VERSION, *table.column_names, "outcome", "reason"]))
-
-
-def read_quarantine(tables: Tables, table: TableSpec) -> DataFrame:
-    """A table's rejected rows with ``outcome`` and ``reason``; once each, however often they were replayed."""
-    schema = f"doc_id bigint, changed_at timestamp, {table.schema}, outcome string, reason string"
-    return tables.read(quarantine_name(table.name), schema).dropDuplicates([*VERSION, "outcome"])
-
-
-def id_map_name(table: TableSpec) -> str:
-    return f"{table.name}_id_map"
-
-
-def read_id_map(tables: Tables, table: TableSpec) -> DataFrame:
-    """``discarded_id`` and ``surviving_id`` of the documents that were absorbed into another's row."""
-    return tables.read(id_map_name(table), ID_MAP_SCHEMA).where(F.col("discarded_id") != F.col("surviving_id"))
-
-
-def extend_id_map(changes: Transaction, load: TableLoad) -> None:
-    """Remember which row absorbed each document of a batch, for children that come now or later."""
-    name, discarded = id_map_name(load.table), F.col("doc_id").alias("discarded_id")
-    if not load.merged:
-        duplicates = load.screened.only(DUPLICATE).read()
-        changes.replace(name, duplicates.select(discarded, F.col("winner_id").alias("surviving_id")))
-        return
-
-    contenders = load.screened.only(ACCEPTED, DUPLICATE).read().select(discarded, "winner_id")
-    landed = load.merged.only(INSERTED, UPDATED, SKIPPED).read()
-    survivors = landed.select("winner_id", F.col(load.table.primary_key).alias("surviving_id"))
-    entries = lookup(contenders, survivors, ["winner_id"], spread_by=["discarded_id"], how="inner").drop("winner_id")
-    stored = thinned(changes.read(name, ID_MAP_SCHEMA), contenders, ["discarded_id"])
-    effects = merge_effects(stored, entries, _ID_MAP_RULE)
-    # A document that now has a row of its own needs an entry only to cancel an earlier one.
-    needed = F.col("previous").isNotNull() | (F.col("discarded_id") != F.col("surviving_id"))
-    _apply(changes, name, entries.columns, _ID_MAP_RULE, effects.where(F.col("changed") & needed))
-
-
-def _apply(changes: Transaction, name: str, columns: list[str], rule: MergeRule, effects: DataFrame) -> Stored:
-    """Write merge effects by action, and let the table take the inserts and the updates that matter."""
-    idle = (F.col("action") == UPDATED) & ~F.col("changed")
-    merged = changes.write(name, effects, label=F.when(idle, SKIPPED).otherwise(F.col("action")))
-    changes.append(name, merged.only(INSERTED).select(columns))
-    changes.update(name, merged.only(UPDATED).select(columns), rule.key)
-    return merged

@@ -12,7 +12,7 @@ from tablesync.model.spec import TableSpec
 from tablesync.model.storage_service import CONTENT, CORE, PIN, PIN_LOCATION, REQUESTS, UPLOAD
 from tablesync.operators.reports import row_key, time_or_null
 from tablesync.plans.catch_up import CatchUp, catch_up_table
-from tablesync.plans.ledger import last_run, read_ledger
+from tablesync.plans.ledger import last_run, read_last_run, read_ledger
 from tablesync.plans.migration import full_migration, partial_migration, retry_quarantined
 from tablesync.plans.strict_load import load_strictly
 from tablesync.queries.setting import DECEMBER_1, NOVEMBER_1, empty_target, stored_target
@@ -82,7 +82,7 @@ def catch_up_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume from the ledger's last run up to 1 December; report the new ledger row and each table's counts."""
     source, target = Source(spark, data_dir), _target_at_resume_point(spark, data_dir)
     migration = CatchUp(source, target, DECEMBER_1).run()
-    run = last_run(read_ledger(target.tables(), CORE))
+    run = read_last_run(target.tables(), CORE)
     return migration.summary().select(
         "table_name",
         F.lit(run.run_id).cast("bigint").alias("run_id"),
@@ -128,6 +128,6 @@ def strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def _target_at_resume_point(spark: SparkSession, data_dir: str) -> Warehouse:
     """A target with the stored ledger, and with all core tables loaded up to where that ledger resumes."""
     target = stored_target(spark, data_dir)
-    resume_from = last_run(read_ledger(target.tables(), CORE)).end or EPOCH
+    resume_from = read_last_run(target.tables(), CORE).end or EPOCH
     full_migration(Source(spark, data_dir), target, replace(CORE, ledger="initial_load_tracker"), resume_from)
     return target

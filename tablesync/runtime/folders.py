@@ -19,7 +19,7 @@ class Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def _hadoop(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def uri(self) -> str:
@@ -31,6 +31,11 @@ class Location:
         system, path = self._hadoop()
         return system.exists(path)
 
+    def size(self) -> int:
+        """The bytes in all files below this path."""
+        system, path = self._hadoop()
+        return system.getContentSummary(path).getLength()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The names in this folder that match a glob pattern, in ascending order."""
         return [status.getPath().getName() for status in self._matches(pattern)]

@@ -1,4 +1,4 @@
-"""Small DataFrame utilities: size checks, literal frames and unions."""
+"""Small DataFrame utilities: literal frames, unions and columns that are costly to compute."""
 
 from __future__ import annotations
 
@@ -6,41 +6,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark assumes when it plans a join.
-
-    It starts from file sizes, gives filters no credit and multiplies at joins, so it errs towards "large".
-    It does not see explodes: materialize an exploded frame before asking.
-    """
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def may_broadcast(spark: SparkSession) -> bool:
-    return _broadcast_limit(spark) >= 0
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return may_broadcast(rows.sparkSession) and estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
-
-
-def reads_little(rows: DataFrame) -> bool:
-    """Whether all the inputs of ``rows`` together are within that threshold, however they are joined."""
-    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    total = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return total <= _broadcast_limit(rows.sparkSession)
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jconf.autoBroadcastJoinThreshold()
-
-
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A handful of report or control rows, held in the plan so that no Python worker starts."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -59,3 +30,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def union_labelled(frames: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
     """Stack frames, with each one's name in a leading ``label`` column."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+
+
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """``withColumns`` for values that should be computed once per row, or not at all if nothing uses them.
+
+    Spark pushes a filter below a projection by copying each column's expression into every place that
+    mentions it. It does not do so for an expression that depends on the partition, if only in form.
+    """
+    always = F.spark_partition_id() >= 0
+    return rows.withColumns({name: F.when(always, value) for name, value in columns.items()}) if columns else rows

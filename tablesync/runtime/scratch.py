@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablesync.runtime.folders import Location, OwnFolder
+from tablesync.runtime.sizes import reads_little, reads_much
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
@@ -59,3 +60,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = (scratch_folder(spark, "rows") / "data").path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def reusable(rows: DataFrame, joined_to: Iterable[DataFrame] = ()) -> DataFrame:
+    """``rows``, materialized if joins to the given tables will look at them more than once.
+
+    Joins sample many rows for hot keys, and use the keys of few rows to thin a large table out.
+    """
+    return rows if reads_little(rows) and not any(map(reads_much, joined_to)) else materialize(rows)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,31 +13,57 @@ from pyspark.sql import SparkSession
 
 from tablesync.model.spec import TableSpec
 
+Extracted = TypeVar("Extracted")
 Result = TypeVar("Result")
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run all steps at once and return their results in order. A failure is raised once all have ended."""
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        futures = [_submit(pool, spark, step) for step in steps]
+    return [future.result() for future in futures]
+
+
 def for_each_table(
+    spark: SparkSession, tables: Sequence[TableSpec], work: Callable[[TableSpec], Result]
+) -> dict[str, Result]:
+    """Run ``work`` for all tables at once and return its results by table name."""
+    results = side_by_side(spark, *(partial(work, table) for table in tables))
+    return {table.name: result for table, result in zip(tables, results)}
+
+
+def parents_first(
     spark: SparkSession,
     tables: Sequence[TableSpec],
-    work: Callable[[TableSpec], Result],
-    *,
-    parents_first: bool = False,
+    extract: Callable[[TableSpec], Extracted],
+    finish: Callable[[TableSpec, Extracted], Result],
+    check: Callable[[TableSpec, Result], None] | None = None,
 ) -> dict[str, Result]:
-    """Run ``work`` for all tables at once and return its results by table name.
+    """``extract`` all tables at once, and ``finish`` each after those that its foreign keys name.
 
-    With ``parents_first`` a table waits for those of ``tables`` that its foreign keys name,
-    and does not start if one of them failed.
+    A table is not finished if one of its parents failed. A ``check`` of its result holds no other table up.
     """
-    futures: dict[str, Future] = {}
 
     def run(table: TableSpec, parents: list[Future]) -> Result:
+        extracted = extract(table)
         for parent in parents:
             parent.result()
-        return work(table)
+        return finish(table, extracted)
+
+    def checked(table: TableSpec) -> Result:
+        result = futures[table.name].result()
+        if check:
+            check(table, result)
+        return result
 
+    futures: dict[str, Future] = {}
     with ThreadPoolExecutor(max(len(tables), 1)) as pool:
         for table in sorted(tables, key=lambda table: table.depth):
-            names = [key.parent.name for key in table.foreign_keys] if parents_first else []
-            parents = [futures[name] for name in names if name in futures]
-            futures[table.name] = pool.submit(inheritable_thread_target(spark)(run), table, parents)
-    return {table.name: futures[table.name].result() for table in tables}
+            parents = [futures[key.parent.name] for key in table.foreign_keys if key.parent.name in futures]
+            futures[table.name] = _submit(pool, spark, partial(run, table, parents))
+        return for_each_table(spark, tables, checked)
+
+
+def _submit(pool: ThreadPoolExecutor, spark: SparkSession, step: Callable[[], Result]) -> Future:
+    """The step keeps the caller's job group and scratch scope."""
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(step))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,17 +10,15 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.times import ALL_TIME, Period, before
 from tablesync.model.spec import Collection, TableSpec
-from tablesync.operators.fields import open_bodies
-from tablesync.operators.mapping import flatten, followed_references, only_referenced
+from tablesync.operators.fields import open_fields
+from tablesync.operators.mapping import Keep, flatten, followed_references, only_referenced
 from tablesync.operators.versions import as_versions, distinct_versions, latest_versions
 from tablesync.runtime.frames import union_labelled
 
 
 def documents_of(rows: DataFrame, collection: Collection) -> DataFrame:
-    """The rows of a dataset that belong to ``collection``, with any JSON bodies opened."""
-    if collection.raw_json:
-        return open_bodies(rows.where(F.col("collection_name") == collection.name), collection.fields)
-    return rows
+    """The rows of a dataset that belong to ``collection``."""
+    return rows.where(F.col("collection_name") == collection.name) if collection.raw_json else rows
 
 
 @dataclass(frozen=True)
@@ -41,12 +39,14 @@ class Source:
         return rows if period == ALL_TIME else rows.where(period.contains(F.col("_ts")))
 
     def documents(self, collection: Collection, period: Period = ALL_TIME) -> DataFrame:
-        """A collection's versions with ``_ts`` in ``period``, copies included, ready for ``read_field``."""
+        """A collection's versions with ``_ts`` in ``period``, copies included."""
         return documents_of(self.dataset(collection, period), collection)
 
     def versions(self, table: TableSpec, period: Period = ALL_TIME, *columns: Column | str) -> DataFrame:
-        """``doc_id``, ``changed_at`` and ``columns`` of a table's documents, copies included."""
-        return as_versions(self.documents(table.collection, period), *columns)
+        """``doc_id``, ``changed_at`` and ``columns``, which may use ``read_field``; copies included."""
+        collection = table.collection
+        documents = open_fields(self.documents(collection, period), collection, collection.fields if columns else ())
+        return as_versions(documents, *columns)
 
     def snapshot(self, table: TableSpec, period: Period, *columns: Column | str) -> DataFrame:
         """``columns`` of each document's last version in ``period``."""
@@ -60,9 +60,7 @@ class Source:
         """The distinct versions of several tables: ``table_name``, ``doc_id``, ``changed_at``."""
         return union_labelled({table.name: distinct_versions(self.versions(table)) for table in tables})
 
-    def flat(
-        self, table: TableSpec, period: Period, keep: Callable[[DataFrame], DataFrame] = latest_versions
-    ) -> DataFrame:
+    def flat(self, table: TableSpec, period: Period, keep: Keep = latest_versions) -> DataFrame:
         """The flat rows, sound or not, that a run over ``period`` extracts.
 
         These are the documents whose last version before the end lies in the period, or all of them

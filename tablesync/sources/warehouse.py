@@ -9,19 +9,29 @@ run that dies leaves only folders that nothing points to. There is one writer at
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablesync.operators.key_filters import spares_the_table, without_keys
+from tablesync.model.spec import highest
+from tablesync.operators.dedupe import one_per_key
+from tablesync.operators.key_filters import without_keys
 from tablesync.runtime.folders import Location
 from tablesync.runtime.frames import literal_rows, union_all
+from tablesync.runtime.sizes import dwarfs
+from tablesync.runtime.threads import side_by_side
 
+# Recurring runs add folders and patches without end; beyond these numbers the small ones are rewritten as one.
+MAX_FOLDERS = 32
 MAX_PATCHES = 8
+# The manifest says what is complete, so a marker file in each folder would tell nothing.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -41,9 +51,9 @@ class Stored:
         """Write to a new ``location`` under ``root``. With ``label``, one pass sorts rows into folders."""
         relative = location.path.removeprefix((root / "").path)
         if label is None:
-            rows.write.parquet(location.path)
+            rows.write.options(**_WRITE_OPTIONS).parquet(location.path)
             return cls(root, {"": relative}, rows.schema)
-        rows.withColumn("part", label).write.partitionBy("part").parquet(location.path)
+        rows.withColumn("part", label).write.options(**_WRITE_OPTIONS).partitionBy("part").parquet(location.path)
         folders = {part.removeprefix("part="): f"{relative}/{part}" for part in location.names("part=*")}
         return cls(root, folders, rows.schema)
 
@@ -75,14 +85,17 @@ class Tables:
     def has_files(self, name: str) -> bool:
         return name in self._tables and bool(self._tables[name]["folders"])
 
+    def consists_of(self, name: str, rows: Stored) -> bool:
+        """Whether a table has no rows but these."""
+        return set(self._tables[name]["folders"]) == set(rows.folders.values())
+
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """A table's rows. A table that does not exist reads as empty if ``schema`` is given."""
         rows = self.read_as_inserted(name, schema)
         if not self._tables.get(name, {}).get("patches"):
             return rows
-        key, patches = self._tables[name]["key"], self._patches(name)
-        newest = patches.groupBy(*key).agg(F.max_by(F.struct(*rows.columns), "_patch").alias("row"))
-        return without_keys(rows, patches, key).unionByName(newest.select("row.*"))
+        patches = self._patches(name)
+        return without_keys(rows, patches, self._tables[name]["key"]).unionByName(self._newest(name, patches))
 
     def read_as_inserted(self, name: str, schema: str | None = None) -> DataFrame:
         """The rows without later updates: a plain scan, and enough for columns that never change."""
@@ -101,6 +114,11 @@ class Tables:
             for number, folders in enumerate(entry["patches"])
         )
 
+    def _newest(self, name: str, patches: DataFrame) -> DataFrame:
+        entry = self._tables[name]
+        newest = one_per_key(patches, entry["key"], [highest("_patch")]) if len(entry["patches"]) > 1 else patches
+        return newest.drop("_patch")
+
 
 class Transaction(Tables):
     """Unpublished changes. Reads see them, and threads may work on different tables at once."""
@@ -111,7 +129,7 @@ class Transaction(Tables):
 
     def write(self, name: str, rows: DataFrame, label: Column | None = None) -> Stored:
         """Write rows that belong to no table yet; parts of them can then join tables without a copy."""
-        return Stored.write(rows, self.root, self.folder.new_folder(name) / "rows", label)
+        return Stored.write(rows, self.root, self.folder / f"{name}-{uuid.uuid4().hex}", label)
 
     def adopt(self, name: str, path: str, schema: str) -> None:
         """Make existing Parquet files a table. They are neither copied nor ever changed."""
@@ -122,28 +140,37 @@ class Transaction(Tables):
         self._tables[name] = {"schema": stored.schema.jsonValue(), "folders": list(stored.folders.values())}
 
     def append(self, name: str, rows: DataFrame | Stored) -> None:
-        """Add rows, with no conflict handling. No existing file is read or rewritten."""
-        if name in self._tables:
-            self._tables[name]["folders"] += self._conforming(name, rows).folders.values()
-        else:
+        """Add rows, with no conflict handling."""
+        if name not in self._tables:
             self.replace(name, rows)
+            return
+        entry = self._tables[name]
+        entry["folders"] += self._conforming(name, rows).folders.values()
+        if len(entry["folders"]) > MAX_FOLDERS:
+            folders = sorted(entry["folders"], key=lambda folder: _locate(self.root, folder).size(), reverse=True)
+            large, small = folders[: MAX_FOLDERS // 2], folders[MAX_FOLDERS // 2 :]
+            combined = self.write(name, _read(self.root, small, StructType.fromJson(entry["schema"])))
+            entry["folders"] = [*large, *combined.folders.values()]
 
     def update(self, name: str, rows: DataFrame | Stored, key: Sequence[str]) -> None:
-        """Put ``rows`` in place of the stored rows with the same unique ``key``.
+        """Put ``rows`` in place of any stored rows with the same unique ``key``.
 
-        They are kept as a patch that readers lay over the table, so a small batch costs a small write.
-        The table is rewritten only when the patches are many, or too large to apply without a shuffle.
+        They are kept as a patch that ``read`` lays over the table, so a small batch costs a small write.
+        The table itself is rewritten only once its patches have grown to a good part of its size.
         """
         folders = list(self._conforming(name, rows).folders.values())
         if not folders:
             return
-        entry = self._tables[name]
-        if entry.get("key", list(key)) != list(key):
+        if self._tables[name].get("key", list(key)) != list(key):
             self.compact(name)
-            entry = self._tables[name]
+        entry = self._tables[name]
         entry.update(key=list(key), patches=[*entry.get("patches", []), folders])
-        cheap_to_read = spares_the_table(self.read_as_inserted(name), self._patches(name), key)
-        if len(entry["patches"]) > MAX_PATCHES or not cheap_to_read:
+        if len(entry["patches"]) <= MAX_PATCHES:
+            return
+        patches = self._patches(name)
+        if dwarfs(self.read_as_inserted(name), patches):
+            entry["patches"] = [list(self.write(name, self._newest(name, patches)).folders.values())]
+        else:
             self.compact(name)
 
     def forget(self, *names: str) -> None:
@@ -190,8 +217,7 @@ class Warehouse:
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace or create some tables in one step."""
         with self.transaction() as changes:
-            for name, rows in tables.items():
-                changes.replace(name, rows)
+            side_by_side(self.spark, *(partial(changes.replace, name, rows) for name, rows in tables.items()))
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -218,8 +244,12 @@ class Warehouse:
 def _read(root: Location, folders: Sequence[str], schema: StructType) -> DataFrame:
     if not folders:
         return literal_rows(root.spark, [], schema)
-    paths = [folder if ":/" in folder else (root / folder).path for folder in folders]
-    return root.spark.read.schema(schema).parquet(*paths)
+    return root.spark.read.schema(schema).parquet(*(_locate(root, folder).path for folder in folders))
+
+
+def _locate(root: Location, folder: str) -> Location:
+    """Adopted folders are named by URI, all others relative to the root."""
+    return Location(root.spark, folder) if ":/" in folder else root / folder
 
 
 def _column_types(schema: StructType) -> dict[str, str]:

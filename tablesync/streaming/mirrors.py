@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from tablesync.functions.times import utc_now
 from tablesync.model.spec import ColumnSpec, TableSpec, highest, lowest
 from tablesync.operators.constraints import require_filled
-from tablesync.operators.dedupe import one_per_key
 from tablesync.operators.mapping import flatten, followed_references, only_referenced
-from tablesync.operators.screening import ACCEPTED, INVALID, reject_unsound
-from tablesync.operators.versions import distinct_versions
-from tablesync.plans.loading import merge_rows, quarantine
+from tablesync.operators.screening import drop_superseded, reject_unsound
+from tablesync.operators.versions import distinct_versions, every_row
+from tablesync.plans.loading import merge_screened
 from tablesync.runtime.frames import literal_rows
+from tablesync.runtime.scratch import reusable
 from tablesync.sources.csv_dumps import stream_dumps
 from tablesync.sources.documents import Source, documents_of
 from tablesync.sources.warehouse import Transaction, Warehouse
@@ -46,8 +46,8 @@ def mirrored(table: TableSpec) -> TableSpec:
     )
 
 
-def sound_versions(changes: Transaction, table: TableSpec, batch: DataFrame, source: Source | None = None) -> DataFrame:
-    """Flatten a micro-batch's distinct versions, quarantine the unsound and return the rest.
+def screened_versions(table: TableSpec, batch: DataFrame, source: Source | None = None) -> DataFrame:
+    """A micro-batch's versions as flat rows, accepted if they are sound. Copies may remain.
 
     ``source`` supplies the documents that the table's references lead to, at their latest version.
     """
@@ -56,10 +56,8 @@ def sound_versions(changes: Transaction, table: TableSpec, batch: DataFrame, sou
         field.name: only_referenced(source.documents(field.points_to), documents, table.collection, field)
         for field in followed_references(table)
     }
-    flat = flatten(documents, table, linked, keep=distinct_versions)
-    screened = changes.write(table.name, reject_unsound(flat), label=F.col("outcome"))
-    quarantine(changes, table, screened.only(INVALID))
-    return screened.only(ACCEPTED).read()
+    # No salt can spread the copies of one version over a join, so they go first.
+    return reject_unsound(flatten(documents, table, linked, keep=distinct_versions if linked else every_row))
 
 
 def mirror_table(stream: DataFrame, table: TableSpec, target: Warehouse, source: Source | None = None) -> StreamJob:
@@ -67,8 +65,9 @@ def mirror_table(stream: DataFrame, table: TableSpec, target: Warehouse, source:
     table = mirrored(table)
 
     def apply(changes: Transaction, batch: DataFrame, batch_id: int) -> None:
-        versions = sound_versions(changes, table, batch, source)
-        merge_rows(changes, table, one_per_key(versions, table.merge.key, table.merge.prefer), primary_key=None)
+        newest = drop_superseded(screened_versions(table, batch, source), table.merge)
+        stored = changes.read_as_inserted(table.name, table.schema)
+        merge_screened(changes, table, reusable(newest, [stored]), primary_key=None)
         entry = (table.name, batch_id, utc_now())
         changes.append(BATCH_LEDGER, literal_rows(changes.spark, [entry], BATCH_LEDGER_SCHEMA))
 

@@ -11,16 +11,19 @@ from tablesync.functions import json_paths
 from tablesync.model.spec import ColumnSpec, ForeignKey, TableSpec
 from tablesync.operators.key_filters import thinned
 from tablesync.operators.mapping import flatten
-from tablesync.operators.screening import ACCEPTED, ORPHAN, reject_orphans
+from tablesync.operators.screening import ACCEPTED, INVALID, ORPHAN, reject_orphans
 from tablesync.operators.versions import VERSION, as_versions, distinct_versions, every_row
+from tablesync.plans.quarantine import quarantine
 from tablesync.runtime.frames import union_all
-from tablesync.runtime.scratch import materialize
+from tablesync.runtime.scratch import materialize, reusable
 from tablesync.sources.documents import documents_of
 from tablesync.sources.warehouse import Transaction, Warehouse
-from tablesync.streaming.mirrors import sound_versions
+from tablesync.streaming.mirrors import screened_versions
 from tablesync.streaming.runner import StreamJob
 
-UNKNOWN_COLLECTION, UNREADABLE, INVALID = DEAD_ROUTES = ("unknown_collection", "unreadable", "invalid")
+UNKNOWN_COLLECTION = "unknown_collection"
+UNREADABLE = "unreadable"
+DEAD_ROUTES = (UNKNOWN_COLLECTION, UNREADABLE, INVALID)
 DEAD_LETTERS = "dead_letters"
 DEAD_LETTER_SCHEMA = (
     "collection_name string, doc_id bigint, changed_at timestamp, route string, reason string, body string"
@@ -47,9 +50,9 @@ def route_documents(stream: DataFrame, tables: Sequence[TableSpec], target: Ware
     identity = ["collection_name", "id", "_ts"]
 
     def apply(changes: Transaction, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch.dropDuplicates(identity))
-        fresh = _not_among(arrived, changes.read(_ROUTED, _ROUTED_SCHEMA).toDF(*identity), identity)
-        routed = changes.write(_ROUTED, _with_routes(materialize(fresh), tables), label=F.col("route"))
+        seen = changes.read(_ROUTED, _ROUTED_SCHEMA).toDF(*identity)
+        fresh = materialize(_not_among(batch.dropDuplicates(identity), seen, identity))
+        routed = changes.write(_ROUTED, _with_routes(fresh, tables), label=F.col("route"))
         changes.append(_ROUTED, routed.select(["collection_name", *VERSION]))
         dead = routed.only(*DEAD_ROUTES).select(["collection_name", *VERSION, "route", "reason", "body"])
         changes.append(DEAD_LETTERS, dead)
@@ -63,16 +66,16 @@ def _with_routes(documents: DataFrame, tables: Sequence[TableSpec]) -> DataFrame
     strays = documents.where(~F.col("collection_name").isin([table.collection.name for table in tables]))
     verdict = [F.lit(UNKNOWN_COLLECTION).alias("route"), F.lit("unknown collection").alias("reason")]
     routed = [as_versions(strays, "collection_name", "body", *verdict)]
-    body = ColumnSpec("body", rule=lambda document: document["body"])
+    body = ColumnSpec("received", rule=lambda document: document["body"])
     for table in tables:
         flat = flatten(documents_of(documents, table.collection), table.with_columns(body), keep=every_row)
         # Only the few unsound bodies are parsed a second time, to tell the two kinds apart.
-        is_unreadable = json_paths.members(json_paths.parse_body(F.col("body"))).isNull()
+        is_unreadable = json_paths.members(json_paths.parse_body(F.col("received"))).isNull()
         route = F.when(F.col("sound"), table.name).when(is_unreadable, UNREADABLE).otherwise(INVALID)
         details = {
             "collection_name": F.lit(table.collection.name),
             "reason": F.when(F.col("route") == UNREADABLE, "not one JSON object").otherwise(F.col("reason")),
-            "body": F.when(~F.col("sound"), F.col("body")),
+            "body": F.when(~F.col("sound"), F.col("received")),
         }
         routed.append(flat.withColumn("route", route).withColumns(details))
     return union_all(routed)
@@ -92,12 +95,13 @@ def release_after_parents(
         parent_ids = batch.select("parent_id").dropna().distinct()
         changes.append(arrivals, _not_among(parent_ids, changes.read(arrivals, "parent_id bigint"), ["parent_id"]))
 
-        arrived = sound_versions(changes, table, batch.where(F.col("parent_id").isNull())).select(columns)
-        fresh = _not_among(arrived, changes.read(log_name(table), log_schema(table)), VERSION)
-        candidates = distinct_versions(fresh.unionByName(changes.read(waiting_name(table), log_schema(table))))
-        undecided = candidates.withColumns({"outcome": F.lit(ACCEPTED), "reason": F.lit(None).cast("string")})
-        judged = reject_orphans(undecided, {key.column: changes.read(arrivals)})
+        arrived = screened_versions(table, batch.where(F.col("parent_id").isNull()))
+        waiting = changes.read(waiting_name(table), log_schema(table)).withColumn("outcome", F.lit(ACCEPTED))
+        released, known = changes.read(log_name(table), log_schema(table)), changes.read(arrivals)
+        undecided = _not_among(distinct_versions(union_all([arrived, waiting])), released, VERSION)
+        judged = reject_orphans(reusable(undecided, [known]), {key.column: known})
         stored = changes.write(log_name(table), judged, label=F.col("outcome"))
+        quarantine(changes, table, stored.only(INVALID))
         changes.append(log_name(table), stored.only(ACCEPTED).select(columns))
         changes.replace(waiting_name(table), stored.only(ORPHAN).select(columns))
 

@@ -11,9 +11,10 @@ from tablesync.operators.constraints import ConstraintError
 from tablesync.plans import loading
 from tablesync.plans.catch_up import REPORT_TABLE, CatchUp, catch_up_table, single_table_group
 from tablesync.plans.database_sync import load_database
+from tablesync.plans.id_maps import read_id_map
 from tablesync.plans.ledger import read_ledger
-from tablesync.plans.loading import read_id_map, read_quarantine
 from tablesync.plans.migration import AlreadyLoadedError, full_migration, partial_migration, retry_quarantined
+from tablesync.plans.quarantine import read_quarantine
 from tablesync.plans.staging import Staging
 from tablesync.plans.strict_load import load_strictly
 from tablesync.sources.archive import read_manifest

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from tablesync.functions.times import instant
 from tablesync.model.storage_service import BACKUP, PIN, PIN_REQUEST
 from tablesync.operators import key_filters
-from tablesync.operators.constraints import ConstraintError, repeated_keys, violations, with_defaults
+from tablesync.operators.constraints import ConstraintError, repeated_keys, with_defaults
 from tablesync.operators.coverage import Coverage
 from tablesync.operators.graph import connected_components
 from tablesync.operators.ordering import RANGE, TOTAL, in_ranges, number_rows, over_earlier
 from tablesync.operators.quantiles import exact_percentiles
 from tablesync.operators.skew import lookup, with_group_values
+from tablesync.operators.verification import violations
 from tablesync.queries import histories, histories_sql, runs, runs_sql
 from tablesync.runtime.frames import literal_rows
 from tablesync.runtime.scratch import materialize

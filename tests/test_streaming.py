@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tablesync.functions.times import instant
 from tablesync.model.storage_service import BACKUP, COUNTERS, UPLOAD, USER
-from tablesync.plans.loading import read_quarantine
+from tablesync.plans.quarantine import read_quarantine
 from tablesync.queries import sql_parts, streams
 from tablesync.runtime.frames import literal_rows
 from tablesync.streaming import monitors, routing
