@@ -4,70 +4,152 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from argparse import Namespace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.functions.cid import canonical_if_legacy
 from tablesync.functions.times import instant, utc_now
+from tablesync.model.spec import TableSpec
 from tablesync.model.storage_service import ALL_TABLES, BACKUP, CONTENT, CORE, REQUESTS, UPLOAD
-from tablesync.plans.catch_up import CatchUp, validate_target
-from tablesync.plans.database_sync import load_database, update_database
+from tablesync.plans.catch_up import CatchUp
+from tablesync.plans.database_sync import import_database, load_database, update_database
 from tablesync.plans.dumps import dump_collections, ingest_dumps
-from tablesync.plans.migration import full_migration, partial_migration
+from tablesync.plans.ledger import read_last_run
+from tablesync.plans.migration import Migration, full_migration, partial_migration, retry_quarantined
 from tablesync.plans.repair import rebuild_tables, rekey
-from tablesync.plans.validation import count_rows
+from tablesync.plans.safety_copies import SafetyCopy
+from tablesync.plans.validation import count_rows, validate_group
+from tablesync.queries.catalog import all_queries
 from tablesync.runtime.session import build_session
 from tablesync.sources.documents import Source
 from tablesync.sources.jdbc import URL_SETTING, Database
 from tablesync.sources.warehouse import Warehouse
+from tablesync.streaming.feeds import ChangeFeed
+from tablesync.streaming.mirrors import mirror_table
 
-GROUPS = {group.name: group for group in (CORE, REQUESTS)}
-
+Job = Callable[[SparkSession, Namespace], DataFrame | None]
 
-def full(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+GROUPS = {group.name: group for group in (CORE, REQUESTS)}
+TABLES = {table.name: table for table in ALL_TABLES}
+FLAGS = {
+    "source": {"required": True, "help": "folder of exported collections"},
+    "format": {"default": "parquet", "choices": ["parquet", "orc", "json"], "help": "of the exports"},
+    "target": {"required": True, "help": "folder of the target tables"},
+    "group": {"default": CORE.name, "choices": list(GROUPS), "help": "which tables"},
+    "table": {"required": True, "choices": list(TABLES)},
+    "start": {"required": True, "type": instant, "help": "ISO text or epoch milliseconds"},
+    "end": {"type": instant, "help": "ISO text or epoch milliseconds; now if omitted"},
+    "database": {"action": "store_true", "help": f"include the tables of the database at {URL_SETTING}"},
+    "create-tables": {"action": "store_true", "help": "create the database's tables first"},
+    "folder": {"required": True, "help": "folder of files to write or to read"},
+    "collections": {"nargs": "+", "help": "all if omitted"},
+    "every": {"help": "an interval such as '1 minute'; if omitted, stop once all that has arrived is applied"},
+    "on-collision": {"default": "fail", "choices": ["fail", "merge"]},
+    "safety-copy": {"default": "before-rebuild", "help": "name of the safety copy"},
+    "keep-versions": {"default": 10, "type": int, "help": "how many of the latest versions must stay readable"},
+    "name": {"required": True, "choices": list(all_queries()), "metavar": "NAME", "help": "one that `queries` lists"},
+    "output": {"help": "new folder for the whole result as Parquet; if omitted, the first rows are shown"},
+}
+_MIGRATING = ("source", "format", "target", "group", "database")
+_commands: dict[Job, Sequence[str]] = {}
+
+
+def command(*flags: str) -> Callable[[Job], Job]:
+    """Make a function the subcommand of its name, with the given ``FLAGS``."""
+
+    def register(job: Job) -> Job:
+        _commands[job] = flags
+        return job
+
+    return register
+
+
+@command(*_MIGRATING, "end", "create-tables")
+def full(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load the snapshot at --end into empty tables."""
-    database = _database(spark, options)
-    migration = full_migration(_source(spark, options), _target(spark, options), GROUPS[options.group], options.end)
+    group, database = GROUPS[options.group], _optional_database(spark, options)
+    migration = full_migration(_source(spark, options), _target(spark, options), group, options.end)
     if database:
-        load_database(migration, database)
+        load_database(migration.tables, group, database, create_tables=options.create_tables)
     return migration.summary()
 
 
-def partial(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+@command(*_MIGRATING, "start", "end")
+def partial(spark: SparkSession, options: Namespace) -> DataFrame:
     """Merge the changes from --start until --end."""
-    source, target, database = _source(spark, options), _target(spark, options), _database(spark, options)
-    migration = partial_migration(source, target, GROUPS[options.group], options.start, options.end)
-    if database:
-        update_database(migration, database)
-    return migration.summary()
+    source, target, database = _source(spark, options), _target(spark, options), _optional_database(spark, options)
+    return _carry_on(partial_migration(source, target, GROUPS[options.group], options.start, options.end), database)
 
 
-def catch_up(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+@command(*_MIGRATING, "end")
+def catch_up(spark: SparkSession, options: Namespace) -> DataFrame:
     """Resume from the ledger: merge, archive, record and validate."""
-    source, target, database = _source(spark, options), _target(spark, options), _database(spark, options)
-    return CatchUp(source, target, options.end, GROUPS[options.group], database=database).run().summary()
+    source, target, database = _source(spark, options), _target(spark, options), _optional_database(spark, options)
+    return CatchUp(source, target, GROUPS[options.group], options.end, database=database).run().summary()
+
+
+@command(*_MIGRATING)
+def retry(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Give quarantined documents another try, as of the ledger's last run."""
+    source, target, database = _source(spark, options), _target(spark, options), _optional_database(spark, options)
+    group = GROUPS[options.group]
+    end = read_last_run(target.tables(), group).end
+    if end is None:
+        raise SystemExit(f"the ledger of {group.name} records no run")
+    return _carry_on(retry_quarantined(source, target, group, end), database)
 
 
-def validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+@command("source", "format", "folder", "target", "table", "every")
+def mirror(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Keep one table in step with the change files that arrive in --folder."""
+    table, target = TABLES[options.table], _target(spark, options)
+    stream = ChangeFeed(spark, options.folder).stream(table)
+    mirror_table(stream, table, target, _source(spark, options)).start(options.every).awaitTermination()
+    return _row_counts(target, [table])
+
+
+@command("source", "format", "target", "end", "database")
+def validate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Compare source and target counts at --end."""
-    return validate_target(_source(spark, options), _target(spark, options), options.end)
+    source, target, database = _source(spark, options), _target(spark, options), _optional_database(spark, options)
+    return validate_group(source, target, CORE, options.end, database)
 
 
-def dump(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+@command("source", "format", "folder", "end", "collections")
+def dump(spark: SparkSession, options: Namespace) -> DataFrame:
     """Export the snapshot at --end as CSV dumps."""
-    return dump_collections(_source(spark, options), options.end, options.folder, options.collections)
+    return dump_collections(_source(spark, options), ALL_TABLES, options.end, options.folder, options.collections)
 
 
-def ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+@command("folder", "target", "group")
+def ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     """Append a folder of CSV dumps to the target."""
     target, tables = _target(spark, options), GROUPS[options.group].tables
     ingest_dumps(options.folder, target, tables)
-    return count_rows({table.name: target.read(table.name) for table in tables})
+    return _row_counts(target, tables)
+
+
+@command("target", "group", "start")
+def pull(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Copy the database's tables into an empty target, whose next catch-up then begins at --start."""
+    target, group = _target(spark, options), GROUPS[options.group]
+    import_database(_database(spark), target, group, options.start)
+    return _row_counts(target, group.tables)
 
 
-def normalize_cids(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+@command("target", "group", "create-tables")
+def push(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Copy the target's tables into the database's empty ones."""
+    target, group = _target(spark, options), GROUPS[options.group]
+    load_database(target.tables(), group, _database(spark), create_tables=options.create_tables)
+    return _row_counts(target, group.tables)
+
+
+@command("target", "on-collision")
+def normalize_cids(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rewrite legacy content keys, and all that refers to them, to canonical form."""
     contents = rekey(_target(spark, options), CONTENT, ALL_TABLES, canonical_if_legacy, options.on_collision)
     return contents.agg(
@@ -76,43 +158,50 @@ def normalize_cids(spark: SparkSession, options: argparse.Namespace) -> DataFram
     )
 
 
-def rebuild(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Rebuild uploads and backups under their unique and foreign keys."""
+@command("target", "safety-copy")
+def rebuild(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Rebuild uploads and backups under their unique and foreign keys, after taking a safety copy."""
     return count_rows(rebuild_tables(_target(spark, options), [UPLOAD, BACKUP], safety_copy=options.safety_copy))
 
 
+@command("target", "safety-copy")
+def restore(spark: SparkSession, options: Namespace) -> None:
+    """Put the tables of a safety copy back."""
+    SafetyCopy(_target(spark, options), options.safety_copy).restore()
+
+
+@command("target", "keep-versions")
+def unused(spark: SparkSession, options: Namespace) -> None:
+    """List the target's folders that no recent version needs. Run it while nothing is writing."""
+    for path in _target(spark, options).unused_folders(options.keep_versions):
+        print(path)
+
+
+@command()
+def queries(spark: SparkSession, options: Namespace) -> None:
+    """List the ready-made queries."""
+    for name, function in all_queries().items():
+        print(f"{name}: {function.__doc__.splitlines()[0]}")
+
+
+@command("name", "source", "output")
+def query(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run a ready-made query."""
+    result = all_queries()[options.name](spark, options.source)
+    if not options.output:
+        return result
+    result.write.parquet(options.output)
+    return count_rows({"written_rows": spark.read.parquet(options.output)})
+
+
 def build_parser() -> argparse.ArgumentParser:
-    flags = {
-        "source": {"required": True, "help": "folder of exported collections"},
-        "format": {"default": "parquet", "choices": ["parquet", "orc", "json"], "help": "of the exports"},
-        "target": {"required": True, "help": "folder of the target tables"},
-        "group": {"default": CORE.name, "choices": list(GROUPS), "help": "which tables"},
-        "start": {"required": True, "type": instant, "help": "ISO text or epoch milliseconds"},
-        "end": {"default": utc_now(), "type": instant, "help": "ISO text or epoch milliseconds; now if omitted"},
-        "to-database": {"action": "store_true", "help": f"also write to the tables at {URL_SETTING}"},
-        "folder": {"required": True, "help": "folder of CSV dumps"},
-        "collections": {"nargs": "+", "help": "all if omitted"},
-        "on-collision": {"default": "fail", "choices": ["fail", "merge"]},
-        "safety-copy": {"default": "before-rebuild", "help": "name of the copy to take first"},
-    }
-    migrating = ["source", "format", "target", "group", "end", "to-database"]
-    commands = {
-        full: migrating,
-        partial: [*migrating, "start"],
-        catch_up: migrating,
-        validate: ["source", "format", "target", "end"],
-        dump: ["source", "format", "folder", "end", "collections"],
-        ingest: ["folder", "target", "group"],
-        normalize_cids: ["target", "on-collision"],
-        rebuild: ["target", "safety-copy"],
-    }
     parser = argparse.ArgumentParser(prog="tablesync", description="Migrate document collections to tables.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    for job, names in commands.items():
+    for job, flags in _commands.items():
         subparser = subparsers.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
-        subparser.set_defaults(job=job)
-        for name in names:
-            subparser.add_argument(f"--{name}", **flags[name])
+        subparser.set_defaults(job=job, end=utc_now())
+        for flag in flags:
+            subparser.add_argument(f"--{flag}", **FLAGS[flag])
     return parser
 
 
@@ -120,16 +209,36 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tablesync").setLevel(logging.INFO)
-    options.job(spark or build_session(), options).show(truncate=False)
+    report = options.job(spark or build_session(), options)
+    if report is not None:
+        report.show(truncate=False)
 
 
-def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
+def _carry_on(migration: Migration, database: Database | None) -> DataFrame:
+    if database:
+        update_database(migration, database)
+    return migration.summary()
+
+
+def _row_counts(target: Warehouse, tables: Sequence[TableSpec]) -> DataFrame:
+    held = target.tables()
+    return count_rows({table.name: held.read_as_inserted(table.name, table.schema) for table in tables})
+
+
+def _source(spark: SparkSession, options: Namespace) -> Source:
     return Source(spark, options.source, options.format)
 
 
-def _target(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+def _target(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.target)
 
 
-def _database(spark: SparkSession, options: argparse.Namespace) -> Database | None:
-    return Database(spark, spark.conf.get(URL_SETTING)) if options.to_database else None
+def _database(spark: SparkSession) -> Database:
+    url = spark.conf.get(URL_SETTING, None)
+    if not url:
+        raise SystemExit(f"set {URL_SETTING} to the JDBC address of the database")
+    return Database(spark, url)
+
+
+def _optional_database(spark: SparkSession, options: Namespace) -> Database | None:
+    return _database(spark) if options.database else None

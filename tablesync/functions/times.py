@@ -70,6 +70,12 @@ class Period:
             inside &= time < at(self.end)
         return inside
 
+    def overlaps_day(self, day: Column) -> Column:
+        """Whether any instant of a UTC day lies between the bounds."""
+        first = self.start.date() if self.start else date.min
+        last = (self.end - timedelta(microseconds=1)).date() if self.end else date.max
+        return day.between(first.isoformat(), last.isoformat())
+
 
 ALL_TIME = Period()
 

@@ -234,19 +234,36 @@ class TableSpec:
         return replace(self, foreign_keys=())
 
 
+@dataclass(frozen=True)
+class Counter:
+    """A running count of a table's source documents by the time in their ``field``.
+
+    Attributes:
+        key: the name under which it is stored.
+        label: its column in the validation report.
+        since: the time from which it counts if it was never saved.
+        dates_report: whether its last refresh is the time that the report shows for the source.
+    """
+
+    key: str
+    label: str
+    table: TableSpec
+    since: str = "1970-01-01"
+    field: str = "created"
+    dates_report: bool = False
+
+
 @dataclass(frozen=True)
 class TableGroup:
-    """Tables that migrate together, and the ledger that records how far they have come."""
+    """Tables that migrate together, the ledger of how far they have come, and the counters that validate them."""
 
     name: str
     tables: tuple[TableSpec, ...]
     ledger: str
+    counters: tuple[Counter, ...] = ()
 
-
-@dataclass(frozen=True)
-class Counter:
-    """A running count of a table's source documents: its stored key and its report column."""
-
-    key: str
-    label: str
-    table: TableSpec
+    @property
+    def own_counters(self) -> tuple[Counter, ...]:
+        """The counters of the tables that are in the group, which may have been narrowed to a few."""
+        names = {table.name for table in self.tables}
+        return tuple(counter for counter in self.counters if counter.table.name in names)

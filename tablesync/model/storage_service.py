@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from tablesync.functions.cid import canonical_cid
 from tablesync.model.spec import (
     Collection,
@@ -225,25 +223,16 @@ PIN_SYNC_REQUEST = TableSpec(
     foreign_keys=(ForeignKey("pin_id", PIN),),
 )
 
-CORE = TableGroup("core", (USER, AUTH_KEY, CONTENT, PIN_LOCATION, PIN, UPLOAD, BACKUP), "migration_tracker")
-REQUESTS = TableGroup("requests", (PIN_REQUEST, PIN_SYNC_REQUEST), "request_migration_tracker")
-ALL_TABLES = CORE.tables + REQUESTS.tables
-INDEXED_CORE_TABLES = tuple(table for table in CORE.tables if table.collection.indexed)
-
 # The source's running counters, and the time from which a counter that was never saved counts.
+COUNTING_SINCE = "2021-07-01"
 COUNTERS = (
-    Counter("users_total_v2", "users", USER),
-    Counter("content_total", "cids", CONTENT),
-    Counter("uploads_total_v2", "uploads", UPLOAD),
-    Counter("pins_total_v2", "pins", PIN),
+    Counter("users_total_v2", "users", USER, COUNTING_SINCE),
+    Counter("content_total", "cids", CONTENT, COUNTING_SINCE, dates_report=True),
+    Counter("uploads_total_v2", "uploads", UPLOAD, COUNTING_SINCE),
+    Counter("pins_total_v2", "pins", PIN, COUNTING_SINCE),
 )
-COUNTING_SINCE = "2021-07-01"
-
 
-def tables_of(collections: Iterable[str]) -> tuple[TableSpec, ...]:
-    """The tables that the named collections migrate to. An unknown name is refused."""
-    known = {table.collection.name: table for table in ALL_TABLES}
-    names = list(dict.fromkeys(collections))
-    if unknown := [name for name in names if name not in known]:
-        raise ValueError(f"unknown collections {unknown}; choose from {list(known)}")
-    return tuple(known[name] for name in names)
+CORE = TableGroup("core", (USER, AUTH_KEY, CONTENT, PIN_LOCATION, PIN, UPLOAD, BACKUP), "migration_tracker", COUNTERS)
+REQUESTS = TableGroup("requests", (PIN_REQUEST, PIN_SYNC_REQUEST), "request_migration_tracker")
+ALL_TABLES = CORE.tables + REQUESTS.tables
+INDEXED_CORE_TABLES = tuple(table for table in CORE.tables if table.collection.indexed)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablesync.functions.text import names_where
 from tablesync.functions.times import Instant, at
 from tablesync.model.spec import Collection, Moment, TableSpec
-from tablesync.operators.fields import open_fields, read_field, unparsed
+from tablesync.operators.fields import open_fields, read_field
 from tablesync.operators.skew import lookup
 from tablesync.operators.versions import as_versions, latest_versions
 
@@ -28,12 +28,12 @@ def null_violations(rows: DataFrame, required: Sequence[str]) -> DataFrame:
 def malformed_fields(documents: DataFrame, collection: Collection) -> DataFrame:
     """``doc_id``, ``field`` and ``raw_text`` for each malformed field of each document's last version."""
     fields = collection.checked_fields
-    latest = open_fields(latest_versions(as_versions(documents, *unparsed(collection, fields))), collection, fields)
     readings = {field.name: read_field(collection, field.name) for field in fields}
     findings = [F.when(reading.malformed, F.struct(F.lit(name), reading.text)) for name, reading in readings.items()]
     finding_type = "struct<field: string, raw_text: string>"
     listed = F.array(*(finding.cast(finding_type) for finding in findings)).cast(f"array<{finding_type}>")
-    return latest.select("doc_id", F.inline(listed)).where(F.col("field").isNotNull())
+    latest = latest_versions(as_versions(open_fields(documents, collection, fields), listed.alias("findings")))
+    return latest.select("doc_id", F.inline("findings")).where(F.col("field").isNotNull())
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:

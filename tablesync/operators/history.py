@@ -49,7 +49,8 @@ def lost_values(versions: DataFrame, column: str, is_known: Callable[[Column], C
     """
     known = is_known(F.col(column)).eqNullSafe(True)
     known_at = F.when(known, F.col("changed_at"))
-    latest = latest_versions(versions, F.max_by(column, known_at).alias("last_known"), F.max(known_at).alias("known_at"))
+    last_known = F.max_by(column, known_at).alias("last_known")
+    latest = latest_versions(versions, last_known, F.max(known_at).alias("known_at"))
     lost = latest.where(F.col("known_at") < F.col("changed_at"))
     unknown = versions.where(~known).select("doc_id", F.col("changed_at").alias("lost_at")).distinct()
     since = F.col("lost_at") > F.col("known_at")

@@ -8,6 +8,8 @@ whichever keys it picks.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,27 +19,45 @@ from tablesync.operators.key_filters import thinned
 from tablesync.runtime.sizes import is_small, reads_little
 
 SAMPLE_FRACTION = 0.01
+# A key is hot if it has this many rows and would also fill this share of an average task.
 HOT_KEY_ROWS = 2_000
-# A key outside the thousand most frequent holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
-SALTS_PER_PARTITION = 4
+HOT_TASK_SHARE = 0.5
+# A key that is not among this many most frequent ones holds less than that fraction of the rows.
+MAX_HOT_KEYS = 20_000
+SALTS_PER_TASK = 16
 
 
-def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
-    """A condition that holds for the most frequent values of ``key``; None if none could hurt."""
+def salt_counts(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """Into how many parts to split each value of ``key``: 1, or for a hot one more the more rows it has.
+
+    None if no value is hot.
+    """
     if reads_little(rows):
         return None
     hashed = F.xxhash64(*key)
-    frequent = (
-        rows.select(hashed.alias("hashed"))
-        .sample(SAMPLE_FRACTION, seed=0)
-        .groupBy("hashed")
-        .count()
-        .where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    return hashed.isin([row.hashed for row in frequent]) if frequent else None
+    counts = rows.select(hashed.alias("hashed")).sample(SAMPLE_FRACTION, seed=0).rollup("hashed").count()
+    frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION).orderBy(F.desc("count"))
+    sampled = dict(frequent.take(MAX_HOT_KEYS + 1))
+    per_task = sampled.pop(None, 0) / _shuffle_partitions(rows)
+
+    by_salts = defaultdict(list)
+    for value, count in sampled.items():
+        if count >= HOT_TASK_SHARE * per_task:
+            by_salts[2 ** math.ceil(math.log2(1 + SALTS_PER_TASK * count / per_task))].append(value)
+    hot = [F.when(hashed.isin(values), salts) for salts, values in by_salts.items()]
+    return F.coalesce(*hot, F.lit(1)) if hot else None
+
+
+def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """A condition that holds for the hot values of ``key``; None if there are none."""
+    salts = salt_counts(rows, key)
+    return None if salts is None else salts > 1
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
 def lookup(
@@ -69,12 +89,10 @@ def lookup(
     profile = rows if profile is None else profile
     other = other.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in key})
     other = thinned(other, profile, key)
-    hot = hot_key_test(profile, key) if spread_by else None
-    if hot is None:
+    salts = salt_counts(profile, key) if spread_by else None
+    if salts is None:
         return _join(rows, other, key, how, where)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(hot, SALTS_PER_PARTITION * partitions).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     replicated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return _join(salted, replicated, [*key, "_salt"], how, where).drop("_salt")

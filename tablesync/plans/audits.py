@@ -45,7 +45,8 @@ def audit_references(source: Source, tables: Sequence[TableSpec], cutoff: Instan
     judged = named.join(union_labelled(appearances, "collection"), ["collection", "doc_id"], "left")
     kinds = [(f"{table.name}.{field.name}",) for table in referring for field in table.collection.references]
     rows = union_all([literal_rows(source.spark, kinds, "reference string"), judged.withColumn("state", state)])
-    totals = [F.sum(F.when(F.col("state") == name, F.col("count")).otherwise(0)).alias(name) for name in REFERENCE_STATES]
+    counts = {name: F.when(F.col("state") == name, F.col("count")).otherwise(0) for name in REFERENCE_STATES}
+    totals = [F.sum(count).alias(name) for name, count in counts.items()]
     return rows.groupBy("reference").agg(*totals)
 
 

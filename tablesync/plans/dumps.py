@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tablesync.functions.cid import cid_text
 from tablesync.functions.times import Instant, Period, before
 from tablesync.model.spec import TableSpec
-from tablesync.model.storage_service import ALL_TABLES, tables_of
 from tablesync.operators import content_address
 from tablesync.operators.constraints import require_filled
 from tablesync.operators.reports import null_cells
@@ -27,14 +26,14 @@ from tablesync.sources.warehouse import Stored, Warehouse
 
 
 def dump_collections(
-    source: Source, cutoff: Instant, path: str, collections: Iterable[str] | None = None
+    source: Source, model: Sequence[TableSpec], cutoff: Instant, path: str, collections: Iterable[str] | None = None
 ) -> DataFrame:
-    """Write the snapshot at ``cutoff`` as one CSV dump per target table, and report on what reads back.
+    """Write the snapshot at ``cutoff`` as one CSV dump per table of ``model``, and report on what reads back.
 
     ``collections`` names the ones to dump, by default all. Unsound rows, and documents of collections that
     no table takes, go to ``quarantine/`` with their reasons.
     """
-    tables = ALL_TABLES if collections is None else tables_of(collections)
+    tables = model if collections is None else _tables_of(model, collections)
     spark, folder, period = source.spark, Location(source.spark, path), before(cutoff)
 
     def dump(table: TableSpec) -> DataFrame:
@@ -55,11 +54,20 @@ def dump_collections(
 
     reports = for_each_table(spark, tables, dump)
     datasets = {table.collection.dataset for table in tables}
-    for dataset, strays in source.strays([t for t in ALL_TABLES if t.collection.dataset in datasets], period).items():
+    for dataset, strays in source.strays([t for t in model if t.collection.dataset in datasets], period).items():
         strays.write.parquet((folder / "quarantine" / dataset).path)
     return union_labelled(reports)
 
 
+def _tables_of(model: Sequence[TableSpec], collections: Iterable[str]) -> list[TableSpec]:
+    """The tables that the named collections migrate to. An unknown name is refused."""
+    known = {table.collection.name: table for table in model}
+    names = list(dict.fromkeys(collections))
+    if unknown := [name for name in names if name not in known]:
+        raise ValueError(f"unknown collections {unknown}; choose from {list(known)}")
+    return [known[name] for name in names]
+
+
 def ingest_dumps(path: str, target: Warehouse, tables: Sequence[TableSpec]) -> None:
     """Append each table's dump to it, with no conflict handling.
 

@@ -14,19 +14,19 @@ from tablesync.runtime.scratch import reusable
 from tablesync.sources.warehouse import Tables, Transaction
 
 
-def id_map_name(table: TableSpec) -> str:
-    return f"{table.name}_id_map"
+def id_map_name(name: str) -> str:
+    return f"{name}_id_map"
 
 
 def read_id_map(tables: Tables, table: TableSpec) -> DataFrame:
     """``discarded_id`` and ``surviving_id`` of the documents that were absorbed into another's row."""
-    return tables.read(id_map_name(table), ID_MAP_SCHEMA).where(F.col("discarded_id") != F.col("surviving_id"))
+    return tables.read(id_map_name(table.name), ID_MAP_SCHEMA).where(F.col("discarded_id") != F.col("surviving_id"))
 
 
 def follow_id_maps(tables: Tables, table: TableSpec, rows: DataFrame) -> DataFrame:
     """Repoint the foreign keys of a table's flat rows from absorbed parents to their survivors."""
     for key in table.foreign_keys:
-        if tables.has_files(id_map_name(key.parent)):
+        if tables.has_files(id_map_name(key.parent.name)):
             repointed = follow_id_map(rows, key.column, read_id_map(tables, key.parent), spread_by=VERSION)
             rows = reusable(repointed, [tables.read_as_inserted(key.parent.name, key.parent.schema)])
     return rows
@@ -34,13 +34,13 @@ def follow_id_maps(tables: Tables, table: TableSpec, rows: DataFrame) -> DataFra
 
 def start_id_map(changes: Transaction, table: TableSpec, screened: DataFrame) -> None:
     """Map the duplicates among a table's first batch to their winners."""
-    changes.replace(id_map_name(table), absorbed_ids(screened))
+    changes.replace(id_map_name(table.name), absorbed_ids(screened))
 
 
 def extend_id_map(changes: Transaction, table: TableSpec, merged: DataFrame) -> None:
     """Map each document of a merged batch to the row in which it, or the one that beat it, ended up."""
-    if not changes.has_files(id_map_name(table)):
-        changes.replace(id_map_name(table), read_id_map(changes, table))
+    if not changes.has_files(id_map_name(table.name)):
+        changes.replace(id_map_name(table.name), read_id_map(changes, table))
     winners = merged.where(is_accepted()).select("doc_id", table.primary_key).toDF("discarded_id", "surviving_id")
     losers = absorbed_ids(merged).toDF("loser_id", "discarded_id")
     followers = lookup(losers, winners, ["discarded_id"], spread_by=["loser_id"], how="inner").drop("discarded_id")
@@ -50,15 +50,15 @@ def extend_id_map(changes: Transaction, table: TableSpec, merged: DataFrame) ->
     entries = lookup(winners.union(followers), known, ["discarded_id"], spread_by=(), profile=documents)
     # A document that has a row of its own needs an entry only to cancel an earlier one.
     news = entries.where(F.col("surviving_id") != F.coalesce("known_id", "discarded_id"))
-    changes.update(id_map_name(table), news.drop("known_id"), ["discarded_id"])
+    changes.update(id_map_name(table.name), news.drop("known_id"), ["discarded_id"])
 
 
 def forward_id_map(changes: Transaction, table: TableSpec, discarded: DataFrame) -> None:
     """Add stored rows that a repair discarded, and send the documents that they had absorbed after them."""
-    if changes.has_files(id_map_name(table)):
+    if changes.has_files(id_map_name(table.name)):
         older = read_id_map(changes, table).join(discarded, "discarded_id", "left_anti").toDF("discarded_id", "older")
         discarded = discarded.union(follow_id_map(older, "older", discarded, spread_by=["discarded_id"]))
-    changes.replace(id_map_name(table), discarded)
+    changes.replace(id_map_name(table.name), discarded)
 
 
 def absorbed_ids(screened: DataFrame) -> DataFrame:

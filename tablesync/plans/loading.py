@@ -91,7 +91,7 @@ def merge_screened(
     The batch is written once. The table then takes only the files of the rows that change it.
     """
     if changes.has_files(table.name):
-        stored = changes.read(table.name)
+        stored = changes.read(table.name).select(table.column_names)
         effects = merge_effects(
             stored, rows, table.merge, primary_key, eligible=is_accepted(), spread_by=VERSION, profile=profile
         )

@@ -13,6 +13,7 @@ from tablesync.functions.times import Instant, Period, at, before, utc_day
 from tablesync.model.spec import TableSpec
 from tablesync.operators.coverage import Coverage
 from tablesync.operators.key_filters import thinned
+from tablesync.operators.mapping import followed_references
 from tablesync.operators.reconcile import (
     DIFFERENT,
     EQUAL,
@@ -29,6 +30,7 @@ from tablesync.operators.reports import count_by_label
 from tablesync.operators.skew import lookup
 from tablesync.runtime.frames import union_labelled
 from tablesync.runtime.scratch import materialize
+from tablesync.runtime.threads import for_each_table
 from tablesync.sources.documents import Source
 
 SOURCE_ONLY_REASONS = ("updated_after_cutoff", "unsound", "ledger_gap", "not_loaded")
@@ -106,12 +108,11 @@ def audit_sample(source_rows: DataFrame, stored: DataFrame, key: str, fraction:
 
 def preview_merge(source: Source, tables: Sequence[TableSpec], old: Instant, new: Instant) -> DataFrame:
     """Per column that merges overwrite, how many values catching up from ``old`` to ``new`` would touch."""
-    return union_labelled(
-        {
-            table.name: column_changes(_then_and_now(source, table, table.merge.update, old, new), table.merge.update)
-            for table in tables
-        }
-    )
+
+    def of_table(table: TableSpec) -> DataFrame:
+        return column_changes(_then_and_now(source, table, table.merge.update, old, new), table.merge.update)
+
+    return union_labelled(for_each_table(source.spark, tables, of_table))
 
 
 def changes_never_merged(source: Source, tables: Sequence[TableSpec], old: Instant, new: Instant) -> DataFrame:
@@ -123,10 +124,13 @@ def changes_never_merged(source: Source, tables: Sequence[TableSpec], old: Insta
         names = F.explode(F.array(*(F.when(differs(name), name) for name in fixed))).alias("column_name")
         return pairs.select("doc_id", names, "source.changed_at").dropna(subset="column_name")
 
-    return union_labelled({table.name: of_table(table) for table in tables})
+    return union_labelled(for_each_table(source.spark, tables, of_table))
 
 
 def _then_and_now(source: Source, table: TableSpec, columns: Sequence[str], old: Instant, new: Instant) -> DataFrame:
     """Pairs of a document's sound flat rows: the new one as the source, the old one as the target."""
-    now, then = (source.flat(table, before(end)).where("sound").select("doc_id", *columns) for end in (new, old))
-    return pair_rows(now, then, "doc_id", "inner")
+    # A row that takes nothing from other documents can only have changed if its own document did.
+    reread = before(new) if followed_references(table) else Period(old, new)
+    now, then = (source.flat(table, period).select("doc_id", "sound", *columns) for period in (reread, before(old)))
+    pairs = pair_rows(now, then.where("sound"), "doc_id", "right")
+    return pairs.withColumn("source", F.coalesce("source", "target")).where("source.sound")

@@ -53,7 +53,8 @@ def validate_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     source = Source(spark, data_dir)
     tables = {table.name: read_stored(spark, data_dir, table) for table in (CONTENT, UPLOAD)}
     tables |= {table.name: source.sound_rows(table, UNTIL_NOVEMBER) for table in (USER, PIN)}
-    return validation.validate(source, tables, read_stored_ledger(spark, data_dir), empty_target(spark), NOVEMBER_1)
+    counted = {counter: tables[counter.table.name] for counter in COUNTERS}
+    return validation.validate(source, counted, read_stored_ledger(spark, data_dir), empty_target(spark), NOVEMBER_1)
 
 
 def update_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def update_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = [
         (instant(now), counter.key, *counted)
         for now in REFRESH_TIMES
-        for counter, counted in validation.refresh_counters(source, state, now).items()
+        for counter, counted in validation.refresh_counters(source, state, now, COUNTERS).items()
     ]
     return literal_rows(
         spark, rows, "refreshed_at timestamp, metric_key string, delta bigint, value bigint, updated timestamp"

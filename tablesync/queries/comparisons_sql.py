@@ -21,7 +21,8 @@ WITH created AS (SELECT {", ".join(f"{_created(table, JUL, NOV)} AS {name}" for
 held AS (SELECT {", ".join(f"{_held(table)} AS {name}" for name, table in _COUNTED.items())})
 SELECT 'source' AS name, *, CASE WHEN cids > 0 THEN {NOV} ELSE {JUL} END AS updated FROM created
 UNION ALL SELECT 'target', *, (SELECT arg_max(dump_ended_at, id) FROM migration_tracker) FROM held
-UNION ALL SELECT 'difference', {", ".join(f"{name} - (SELECT {name} FROM held)" for name in _COUNTED)}, NULL FROM created
+UNION ALL SELECT 'difference', {", ".join(f"{name} - (SELECT {name} FROM held)" for name in _COUNTED)}, NULL
+FROM created
 """
 
 
@@ -53,8 +54,10 @@ TARGET_TOTALS = sql.union(
 )
 
 _STORED_UPLOADS = f"""(
-    SELECT * REPLACE (canonical AS content_cid) FROM {sql.with_canonical("stored_upload", "content_cid", "canonical")})"""
-_STORED_CONTENTS = f"(SELECT * REPLACE (canonical AS cid) FROM {sql.with_canonical('stored_content', 'cid', 'canonical')})"
+    SELECT * REPLACE (canonical AS content_cid)
+    FROM {sql.with_canonical("stored_upload", "content_cid", "canonical")})"""
+_STORED_CONTENTS = f"""(
+    SELECT * REPLACE (canonical AS cid) FROM {sql.with_canonical("stored_content", "cid", "canonical")})"""
 _DIFFERING = ", ".join(f"CASE WHEN s.{c} IS DISTINCT FROM t.{c} THEN '{c}' END" for c in sql.COLUMNS["upload"])
 RECONCILE_UPLOAD_ROWS = f"""
 SELECT coalesce(s.id, t.id) AS id,

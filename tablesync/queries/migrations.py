@@ -11,6 +11,7 @@ from tablesync.functions.times import EPOCH, at
 from tablesync.model.spec import TableSpec
 from tablesync.model.storage_service import CONTENT, CORE, PIN, PIN_LOCATION, REQUESTS, UPLOAD
 from tablesync.operators.reports import row_key, time_or_null
+from tablesync.operators.versions import VERSION
 from tablesync.plans.catch_up import CatchUp, catch_up_table
 from tablesync.plans.ledger import last_run, read_last_run, read_ledger
 from tablesync.plans.migration import full_migration, partial_migration, retry_quarantined
@@ -75,13 +76,13 @@ def readmit_quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
     full_migration(source, target, CORE, NOVEMBER_1)
     partial_migration(source, target, CORE, NOVEMBER_1, DECEMBER_1)
     loads = retry_quarantined(source, target, CORE, DECEMBER_1).loads
-    return union_labelled({name: load.effects().select("doc_id", "changed_at", "action") for name, load in loads.items()})
+    return union_labelled({name: load.effects().select(*VERSION, "action") for name, load in loads.items()})
 
 
 def catch_up_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume from the ledger's last run up to 1 December; report the new ledger row and each table's counts."""
     source, target = Source(spark, data_dir), _target_at_resume_point(spark, data_dir)
-    migration = CatchUp(source, target, DECEMBER_1).run()
+    migration = CatchUp(source, target, CORE, DECEMBER_1).run()
     run = read_last_run(target.tables(), CORE)
     return migration.summary().select(
         "table_name",
@@ -102,10 +103,10 @@ def catch_up_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the uploads, which equal those of one undisturbed run, with the ledger's size and resume point.
     """
     source, target = Source(spark, data_dir), _target_at_resume_point(spark, data_dir)
-    CatchUp(source, target, DECEMBER_1).stage()
-    second = CatchUp(source, target, DECEMBER_1)
+    CatchUp(source, target, CORE, DECEMBER_1).stage()
+    second = CatchUp(source, target, CORE, DECEMBER_1)
     second.merge(second.stage())
-    CatchUp(source, target, DECEMBER_1).run()
+    CatchUp(source, target, CORE, DECEMBER_1).run()
 
     ledger = read_ledger(target.tables(), CORE)
     progress = {"ledger_rows": F.lit(ledger.count()).cast("bigint"), "checkpoint": at(last_run(ledger).end)}

@@ -50,7 +50,8 @@ def _run(
         batch = sql.winners(table, f"{name}_fit")
         steps[name] = f"SELECT * FROM {sql.merged(table, f'{after}_{table}', batch) if after else batch}"
         if table == "upload":
-            now = f"SELECT f.id AS absorbed, t.id AS survivor FROM {name}_fit f JOIN {name} t USING (user_id, source_cid)"
+            pairs = f"{name}_fit f JOIN {name} t USING (user_id, source_cid)"
+            now = f"SELECT f.id AS absorbed, t.id AS survivor FROM {pairs}"
             earlier = f"SELECT * FROM {after}_absorbed WHERE absorbed NOT IN (SELECT absorbed FROM ({now}))"
             steps[f"{run}_absorbed"] = f"{now} UNION ALL {earlier}" if after else now
     return ", ".join(f"{name} AS MATERIALIZED ({statement})" for name, statement in steps.items())
@@ -59,7 +60,8 @@ def _run(
 def _outcomes(table: str, values: str) -> str:
     return f"""
         SELECT '{table}' AS table_name, f.doc_id, {values},
-            CASE WHEN NOT f.sound THEN 'invalid' WHEN f.doc_id NOT IN (SELECT doc_id FROM load_{table}_fit) THEN 'orphan'
+            CASE WHEN NOT f.sound THEN 'invalid'
+                WHEN f.doc_id NOT IN (SELECT doc_id FROM load_{table}_fit) THEN 'orphan'
                 WHEN t.doc_id IS NULL THEN 'duplicate' ELSE 'loaded' END AS outcome
         FROM load_{table}_flat f LEFT JOIN load_{table} t ON f.doc_id = t.doc_id"""
 

@@ -6,7 +6,8 @@ from tablesync.queries.sql_parts import DEC, NOV, OCT
 
 def _with_new_cid(table: str, column: str) -> str:
     respelled = sql.with_canonical(table, column, "canonical")
-    return f"(SELECT *, CASE WHEN starts_with({column}, 'Qm') THEN canonical ELSE {column} END AS new_cid FROM {respelled})"
+    new_cid = f"CASE WHEN starts_with({column}, 'Qm') THEN canonical ELSE {column} END"
+    return f"(SELECT *, {new_cid} AS new_cid FROM {respelled})"
 
 
 NORMALIZE_CONTENT_KEYS = f"""

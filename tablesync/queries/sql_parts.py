@@ -192,7 +192,8 @@ def request_fields(documents: str) -> str:
 
 def flatten(table: str, documents: str, content_end: str = FOREVER) -> str:
     """The flat rows of ``documents``: doc_id, changed_at, the table's columns and sound."""
-    created, deleted = f"{time_of('data.created.value')} AS inserted_at", f"{time_of('data.deleted.value')} AS deleted_at"
+    created = f"{time_of('data.created.value')} AS inserted_at"
+    deleted = f"{time_of('data.deleted.value')} AS deleted_at"
     times = f"{created}, {updated_or_change_time()} AS updated_at"
     user_id = f"{id_of('data.user.value.id')} AS user_id"
     deleted_fits = f"(deleted_at IS NOT NULL OR {is_absent('data.deleted.value')})"
@@ -205,7 +206,8 @@ def flatten(table: str, documents: str, content_end: str = FOREVER) -> str:
     rows, values, fields_fit = {
         "user": (
             documents,
-            f"data.name, data.picture, data.email, data.issuer, data.github, data.publicAddress AS public_address, {times}",
+            "data.name, data.picture, data.email, data.issuer, data.github, "
+            f"data.publicAddress AS public_address, {times}",
             "true",
         ),
         "auth_key": (documents, f"data.name, data.secret, {user_id}, {times}, {deleted}", deleted_fits),
@@ -227,7 +229,8 @@ def flatten(table: str, documents: str, content_end: str = FOREVER) -> str:
         "upload": (
             with_content,
             f"{user_id}, {id_of('data.authToken.value.id')} AS auth_key_id, data.type, data.name, {times}, {deleted}",
-            f"type IN {TYPES} AND {deleted_fits} AND (auth_key_id IS NOT NULL OR {is_absent('data.authToken.value.id')})",
+            f"type IN {TYPES} AND {deleted_fits} "
+            f"AND (auth_key_id IS NOT NULL OR {is_absent('data.authToken.value.id')})",
         ),
         "backup": (documents, f"{id_of('data.upload.id')} AS upload_id, data.url, {created}", "true"),
         "pin_request": (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.functions.hashing import in_sample
-from tablesync.model.storage_service import CORE, UPLOAD
+from tablesync.model.storage_service import ALL_TABLES, CORE, UPLOAD
 from tablesync.operators.relations import closed_subset
 from tablesync.operators.reports import row_key
 from tablesync.plans.dumps import address_dump, dump_collections, ingest_dumps
@@ -23,7 +23,7 @@ from tablesync.sources.documents import Source
 
 def dump_all_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all nine collections as of 1 December as CSV dumps; report what was written and rejected."""
-    return dump_collections(Source(spark, data_dir), DECEMBER_1, scratch_folder(spark, "dump").path)
+    return dump_collections(Source(spark, data_dir), ALL_TABLES, DECEMBER_1, scratch_folder(spark, "dump").path)
 
 
 def ingest_csv_dump(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = (scratch_folder(spark, "rows") / "data").path
-    rows.write.parquet(path)
+    # Without dictionaries the write is quicker, and the file size stays closer to the size in memory.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

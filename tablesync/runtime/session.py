@@ -6,26 +6,33 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Otherwise each session, and so each start of a stream, compiles its own code and starts its own Python workers.
+_SHARED_WORKERS = {"spark.sql.artifact.isolation.enabled": "false"}
+
 # Results never depend on these settings; speed and memory use do.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing, without sorting, where the measured partitions are small enough for it.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The default, INT96, carries no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A migration runs hundreds of distinct stages; the default of 100 would compile each one again.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **_SHARED_WORKERS,
 }
 
-# Stream state holds a row per document seen, so it must be able to spill to disk.
-STATE_STORE_SETTINGS = {
+STREAM_SETTINGS = {
+    # Stream state holds a row per document seen, so it must be able to spill to disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    **_SHARED_WORKERS,
 }
 
 

@@ -15,6 +15,8 @@ from tablesync.operators.mapping import Keep, flatten, followed_references, only
 from tablesync.operators.versions import as_versions, distinct_versions, latest_versions
 from tablesync.runtime.frames import union_labelled
 
+DAY_FOLDER = "change_date"
+
 
 def documents_of(rows: DataFrame, collection: Collection) -> DataFrame:
     """The rows of a dataset that belong to ``collection``."""
@@ -25,7 +27,8 @@ def documents_of(rows: DataFrame, collection: Collection) -> DataFrame:
 class Source:
     """Reads ``<folder>/<dataset>.<file_format>`` for each collection, with its declared schema.
 
-    The format is parquet, orc or json. A period becomes a filter on ``_ts`` that reaches the scan.
+    The format is parquet, orc or json. A period becomes a filter on ``_ts`` that reaches the scan. If a dataset
+    has a ``change_date=<UTC day of _ts>`` subfolder per day, the files of other days are not even opened.
     """
 
     spark: SparkSession
@@ -36,6 +39,8 @@ class Source:
         """The rows of a collection's dataset as exported, whichever collection each belongs to."""
         reader = self.spark.read.schema(collection.schema).options(mode="FAILFAST", timeZone="UTC")
         rows = reader.load(f"{self.folder}/{collection.dataset}.{self.file_format}", self.file_format)
+        if DAY_FOLDER in rows.columns:
+            rows = rows.where(period.overlaps_day(F.col(DAY_FOLDER))).drop(DAY_FOLDER)
         return rows if period == ALL_TIME else rows.where(period.contains(F.col("_ts")))
 
     def documents(self, collection: Collection, period: Period = ALL_TIME) -> DataFrame:

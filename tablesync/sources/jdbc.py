@@ -8,19 +8,24 @@ run the JVMs in UTC.
 
 from __future__ import annotations
 
+import time
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.model.spec import ColumnSpec, TableSpec
+from tablesync.model.spec import ColumnSpec, ForeignKey, TableSpec
 from tablesync.operators.constraints import ConstraintError
 from tablesync.runtime.scratch import runs_in_one_process
 
 URL_SETTING = "spark.tablesync.jdbc.url"
+CONNECT_WAITS = (0.1, 0.4, 1.6, 6.4, 25.6)
+# The class of SQL states that stand for a failed connection.
+_UNREACHABLE = "08"
 _ARRIVAL = '"arrival"'
 _KEY_LENGTH = '"key_length"'
 
@@ -63,22 +68,20 @@ class Database:
         return DERBY if self.url.startswith("jdbc:derby:") else Dialect()
 
     @contextmanager
-    def transaction(self) -> Iterator:
+    def transaction(self) -> Iterator[Callable[[str], int]]:
         """Yield a function that runs one statement and returns its row count; commit at the end."""
-        jvm = self.spark._jvm
-        properties = jvm.java.util.Properties()
-        for name, value in self.properties.items():
-            properties.setProperty(name, value)
-        connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
-        try:
+        with closing(self._connect()) as connection:
             connection.setAutoCommit(False)
-            yield connection.createStatement().executeLargeUpdate
-            connection.commit()
-        except BaseException:
-            connection.rollback()
-            raise
-        finally:
-            connection.close()
+            try:
+                yield connection.createStatement().executeLargeUpdate
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
+    def has_table(self, name: str) -> bool:
+        with closing(self._connect()) as connection:
+            return connection.getMetaData().getTables(None, connection.getSchema(), name, None).next()
 
     def execute(self, statement: str) -> int:
         with self.transaction() as run:
@@ -93,6 +96,26 @@ class Database:
             key.append(_KEY_LENGTH)
         self.execute(f"CREATE TABLE {_quote(name or table.name)} ({', '.join(parts)}, PRIMARY KEY ({', '.join(key)}))")
 
+    def add_constraints(self, tables: Sequence[TableSpec]) -> None:
+        """Add the tables' further unique keys, and their foreign keys to the parents that exist; all or none.
+
+        A database that pads text would refuse keys that are in fact distinct, so there text keys only get an index.
+        """
+        statements = []
+        for table in tables:
+            name, key = _quote(table.name), ", ".join(map(_quote, table.merge.key))
+            if table.has_natural_key:
+                kind = "INDEX" if any(self._pads(table, column) for column in table.merge.key) else "UNIQUE INDEX"
+                statements.append(f"CREATE {kind} {_quote(f'{table.name}_merge_key')} ON {name} ({key})")
+            statements += [
+                f"ALTER TABLE {name} ADD {_foreign_key(link)}"
+                for link in table.foreign_keys
+                if not self._pads(table, link.column) and self.has_table(link.parent.name)
+            ]
+        with self.transaction() as run:
+            for statement in statements:
+                run(statement)
+
     def read(self, table: TableSpec) -> DataFrame:
         """A table, read over several connections. Filters and column choices run in the database."""
         options = self._options(_quote(table.name)) | {"fetchsize": str(self.batch_rows)}
@@ -137,6 +160,20 @@ class Database:
             with self.transaction() as run:
                 return {name: run(statement) for name, statement in statements.items()}
 
+    def _connect(self):
+        """A JDBC connection. A database that cannot be reached is tried again, after ever longer waits."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        for wait in (*CONNECT_WAITS, None):
+            try:
+                return java.sql.DriverManager.getConnection(self.url, properties)
+            except Py4JJavaError as error:
+                if wait is None or not (error.java_exception.getSQLState() or "").startswith(_UNREACHABLE):
+                    raise
+                time.sleep(wait)
+
     def _merge_statement(self, table: TableSpec, staging: str) -> str:
         rule = table.merge
         stored, incoming = (self._key_terms(table, rule.key, alias) for alias in ("t.", "s."))
@@ -162,7 +199,8 @@ class Database:
         sent = Observation()
         # A shuffle, not a coalesce, so that the connection limit does not throttle the work upstream.
         spread = rows.repartition(self.connections, rows.columns[0]).observe(sent, F.count("*").alias("rows"))
-        spread.write.format("jdbc").options(**self._options(landing), batchsize=self.batch_rows).mode("append").save()
+        writer = spread.sortWithinPartitions(rows.columns[0]).write.format("jdbc").mode("append")
+        writer.options(**self._options(landing), batchsize=self.batch_rows).save()
         return sent.get["rows"]
 
     def _row_count(self, quoted_name: str) -> int:
@@ -209,6 +247,11 @@ def embedded_database(spark: SparkSession, name: str) -> Database:
     return Database(spark, f"jdbc:derby:memory:{name};create=true")
 
 
+def _foreign_key(link: ForeignKey) -> str:
+    parent = f"{_quote(link.parent.name)} ({_quote(link.parent.primary_key)})"
+    return f"FOREIGN KEY ({_quote(link.column)}) REFERENCES {parent}{' ON DELETE CASCADE' * link.cascade}"
+
+
 def _is_newer(columns: Sequence[str]) -> str:
     first = _quote(columns[0])
     greater = f"s.{first} > t.{first}"

@@ -14,6 +14,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +83,11 @@ class Tables:
     def names(self) -> list[str]:
         return sorted(self._tables)
 
+    def folders(self) -> list[str]:
+        """Every folder that some table reads."""
+        entries = self._tables.values()
+        return [folder for entry in entries for folder in chain(entry["folders"], *entry.get("patches", []))]
+
     def has_files(self, name: str) -> bool:
         return name in self._tables and bool(self._tables[name]["folders"])
 
@@ -139,6 +145,9 @@ class Transaction(Tables):
         stored = self._stored(name, rows)
         self._tables[name] = {"schema": stored.schema.jsonValue(), "folders": list(stored.folders.values())}
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        side_by_side(self.spark, *(partial(self.replace, name, rows) for name, rows in tables.items()))
+
     def append(self, name: str, rows: DataFrame | Stored) -> None:
         """Add rows, with no conflict handling."""
         if name not in self._tables:
@@ -161,9 +170,9 @@ class Transaction(Tables):
         folders = list(self._conforming(name, rows).folders.values())
         if not folders:
             return
-        if self._tables[name].get("key", list(key)) != list(key):
-            self.compact(name)
         entry = self._tables[name]
+        if entry.get("patches") and entry["key"] != list(key):
+            self.compact(name)
         entry.update(key=list(key), patches=[*entry.get("patches", []), folders])
         if len(entry["patches"]) <= MAX_PATCHES:
             return
@@ -173,6 +182,14 @@ class Transaction(Tables):
         else:
             self.compact(name)
 
+    def add_columns(self, name: str, schema: str) -> None:
+        """Give a table the columns of ``schema`` that it lacks. They are null in rows written without them."""
+        entry = self._tables[name]
+        held = StructType.fromJson(entry["schema"])
+        if added := [field for field in StructType.fromDDL(schema) if field.name not in held.names]:
+            entry["schema"] = StructType([*held, *added]).jsonValue()
+            entry["optional"] = [*entry.get("optional", []), *(field.name for field in added)]
+
     def forget(self, *names: str) -> None:
         """Take tables out of the next version. Their files stay for the readers of earlier ones."""
         for name in names:
@@ -180,7 +197,8 @@ class Transaction(Tables):
 
     def compact(self, name: str) -> None:
         """Rewrite a table into one folder, with its patches applied."""
-        self.replace(name, self.read(name))
+        folders = list(self.write(name, self.read(name)).folders.values())
+        self._tables[name].update(folders=folders, patches=[])
 
     def manifest(self) -> dict:
         return {"tables": self._tables, "marks": self.marks}
@@ -189,9 +207,10 @@ class Transaction(Tables):
         return rows if isinstance(rows, Stored) else self.write(name, rows)
 
     def _conforming(self, name: str, rows: DataFrame | Stored) -> Stored:
-        declared = _column_types(StructType.fromJson(self._tables[name]["schema"]))
-        if _column_types(rows.schema) != declared:
-            raise ValueError(f"table {name} has the columns {declared}, not {_column_types(rows.schema)}")
+        entry = self._tables[name]
+        declared, given = _column_types(StructType.fromJson(entry["schema"])), _column_types(rows.schema)
+        if {column: declared[column] for column in entry.get("optional", [])} | given != declared:
+            raise ValueError(f"table {name} has the columns {declared}, not {given}")
         return self._stored(name, rows)
 
 
@@ -217,7 +236,22 @@ class Warehouse:
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace or create some tables in one step."""
         with self.transaction() as changes:
-            side_by_side(self.spark, *(partial(changes.replace, name, rows) for name, rows in tables.items()))
+            changes.replace_all(tables)
+
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The data and staging folders that none of the last versions needs, for whoever cleans up.
+
+        Ask while no job is writing, since a run's folders look unused until it publishes.
+        """
+        if keep_versions < 1:
+            raise ValueError("the latest version is always needed")
+        latest = self.version()
+        versions = range(max(latest - keep_versions, 0) + 1, latest + 1)
+        needed = {"/".join(folder.split("/")[:3]) for version in versions for folder in self.tables(version).folders()}
+        runs = [f"data/{run}" for run in (self.root / "data").names()]
+        written = [f"{run}/{name}" for run in runs for name in (self.root / run).names()]
+        staged = [f"staging/{run}" for run in (self.root / "staging").names()]
+        return [(self.root / folder).path for folder in written + staged if folder not in needed]
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:

@@ -15,6 +15,7 @@ from tablesync.operators.mapping import flatten, followed_references, only_refer
 from tablesync.operators.screening import drop_superseded, reject_unsound
 from tablesync.operators.versions import distinct_versions, every_row
 from tablesync.plans.loading import merge_screened
+from tablesync.plans.quarantine import quarantine_name
 from tablesync.runtime.frames import literal_rows
 from tablesync.runtime.scratch import reusable
 from tablesync.sources.csv_dumps import stream_dumps
@@ -61,10 +62,15 @@ def screened_versions(table: TableSpec, batch: DataFrame, source: Source | None
 
 
 def mirror_table(stream: DataFrame, table: TableSpec, target: Warehouse, source: Source | None = None) -> StreamJob:
-    """Merge every micro-batch into ``mirrored(table)`` and record it. Only the merge key is kept unique."""
+    """Merge every micro-batch into ``mirrored(table)`` and record it. Only the merge key is kept unique.
+
+    The stream may take over from a full migration, whose rows count as earlier versions than any it delivers.
+    """
     table = mirrored(table)
 
     def apply(changes: Transaction, batch: DataFrame, batch_id: int) -> None:
+        for name in {table.name, quarantine_name(table.name)}.intersection(changes.names()):
+            changes.add_columns(name, table.schema)
         newest = drop_superseded(screened_versions(table, batch, source), table.merge)
         stored = changes.read_as_inserted(table.name, table.schema)
         merge_screened(changes, table, reusable(newest, [stored]), primary_key=None)

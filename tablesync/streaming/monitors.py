@@ -7,13 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.functions.times import Instant, at, instant, utc_hour
+from tablesync.functions.times import at, instant, utc_hour
 from tablesync.model.spec import Counter
 from tablesync.operators.fields import read_field
 from tablesync.operators.versions import VERSION, as_versions
 from tablesync.plans.ledger import coverage_of
 from tablesync.plans.validation import COUNTER_SCHEMA
-from tablesync.runtime.frames import literal_rows, union_labelled
+from tablesync.runtime.frames import literal_rows, union_labelled, with_costly_columns
 from tablesync.sources.warehouse import Tables, Transaction, Warehouse
 from tablesync.streaming.runner import StreamJob, first_arrivals
 
@@ -24,13 +24,15 @@ HOURLY_BACKLOG_SCHEMA = (
 )
 
 
-def count_documents(streams: Mapping[Counter, DataFrame], since: Instant, target: Warehouse) -> StreamJob:
-    """Keep each counter at the number of documents created from ``since`` on, and the latest such time."""
-    created = {
-        counter.key: stream.select("id", read_field(counter.table.collection, "created").value.alias("created"))
-        for counter, stream in streams.items()
-    }
-    qualifying = union_labelled(created, "metric_key").where(F.col("created") >= at(since))
+def count_documents(streams: Mapping[Counter, DataFrame], target: Warehouse) -> StreamJob:
+    """Keep each counter at the number of documents created since it began to count, and the latest such time."""
+
+    def counted(counter: Counter) -> DataFrame:
+        created = read_field(counter.table.collection, counter.field).value
+        versions = with_costly_columns(streams[counter], {"created": created}).select("id", "created")
+        return versions.where(F.col("created") >= at(counter.since))
+
+    qualifying = union_labelled({counter.key: counted(counter) for counter in streams}, "metric_key")
     documents = first_arrivals(qualifying, ["metric_key", "id"], F.max("created").alias("updated"))
 
     def apply(changes: Transaction, batch: DataFrame, batch_id: int) -> None:
@@ -40,9 +42,9 @@ def count_documents(streams: Mapping[Counter, DataFrame], since: Instant, target
     return StreamJob("count_documents", documents, target, apply)
 
 
-def read_running_counters(tables: Tables, counters: Sequence[Counter], since: Instant) -> DataFrame:
-    """The counters of ``count_documents``. One that has counted nothing stands at 0 at ``since``."""
-    zeros = literal_rows(tables.spark, [(counter.key, 0, instant(since)) for counter in counters], COUNTER_SCHEMA)
+def read_running_counters(tables: Tables, counters: Sequence[Counter]) -> DataFrame:
+    """The counters of ``count_documents``. One that has counted nothing stands at 0 at the start of counting."""
+    zeros = literal_rows(tables.spark, [(c.key, 0, instant(c.since)) for c in counters], COUNTER_SCHEMA)
     return _added_up(zeros.union(tables.read(RUNNING_COUNTERS, COUNTER_SCHEMA)))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -12,9 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablesync.runtime.scratch import scratch_scope
-from tablesync.runtime.session import STATE_STORE_SETTINGS
+from tablesync.runtime.session import STREAM_SETTINGS
 from tablesync.sources.warehouse import Transaction, Warehouse
 
+# Starting a stream changes the session's settings for a moment.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -30,7 +34,7 @@ class StreamJob:
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self.apply_once)
         writer = writer.option("checkpointLocation", (self.target.root / "streams" / self.name).path)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _state_on_disk(self.stream.sparkSession):
+        with _starting, _stream_settings(self.stream.sparkSession):
             return writer.start()
 
     def apply_once(self, batch: DataFrame, batch_id: int) -> None:
@@ -66,11 +70,11 @@ def first_arrivals(stream: DataFrame, key: Sequence[str], *aggregates: Column) -
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let a stream that starts in this block keep its state in RocksDB, unless the session chose otherwise."""
-    unset = [name for name in STATE_STORE_SETTINGS if spark.conf.get(name, None) is None]
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Give a stream that starts in this block those of ``STREAM_SETTINGS`` that the session leaves unset."""
+    unset = [name for name in STREAM_SETTINGS if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_STORE_SETTINGS[name])
+        spark.conf.set(name, STREAM_SETTINGS[name])
     try:
         yield
     finally:

@@ -32,7 +32,7 @@ ODD_TIMES = [
     "2021-10-01 00:00:00Z", "2021-10-01T00:00:00.Z", "2021-10-01T00:00:00.1234567890Z", "2021-10-01T00:00:00Z\n",
     " 2021-10-01T00:00:00Z", "2021-10-01T00:00:00+00:00", "٢٠٢١-10-01T00:00:00Z", "1969-12-31T23:59:59.9999999Z",
 ]
-ODD_IDS = [None, "", "-1", "+1", " 1", "1\n", "1.0", "3.1e+17", "٣", "9223372036854775808", "9223372036854775807", "007"]
+ODD_IDS = [None, "", "-1", "+1", " 1", "1\n", "1.0", "3.1e+17", "٣", str(2**63), str(2**63 - 1), "007"]
 ODD_BODIES = [
     None, "", "{}", "[]", "null", '"text"', '{"cid": "cut', '{"cid":"a"} trailing', '{"cid":"a"}{"cid":"b"}',
     '{"cid":"a"},{"end":0}]}', "{'cid':'a'}", '{"cid":"a",}', '{"attempts":NaN}', '{"attempts":01}', '{"cid":"tab\t"}',
@@ -63,7 +63,8 @@ def spellings(seed: int) -> list[str]:
 
 
 ODD_CIDS = [
-    None, "", "z", "Qm" + "z" * 44, "Qm" + "1" * 44, spellings(0)[0] + " ", spellings(0)[0] + "\n", spellings(0)[2] + " ",
+    None, "", "z", "Qm" + "z" * 44, "Qm" + "1" * 44,
+    spellings(0)[0] + " ", spellings(0)[0] + "\n", spellings(0)[2] + " ",
     spellings(0)[2].upper(), spellings(0)[1][:-1], "z1" + spellings(0)[1][1:], "z" + spellings(0)[0],
     "z" + base58(b"\x01\x55\x00\x00"), "z" + base58(b"\x01\xd5\x00\x00\x01x"),
     "z" + base58(b"\x01\xa9\x02\x00\xc8\x01" + bytes(200)),
@@ -162,11 +163,19 @@ def awkward_tables(seed: int = 0, odd_share: float = 0.06) -> dict[str, list[dic
 
     def auth_token() -> dict:
         owner = dice.reference(30, "value", "id")
-        return times() | {"name": dice.text(), "secret": "made-up-" + dice.choice("ab"), "user": owner, "deleted": dice.time(0.4)}
+        return times() | {
+            "name": dice.text(),
+            "secret": "made-up-" + dice.choice("ab"),
+            "user": owner,
+            "deleted": dice.time(0.4),
+        }
 
     def content() -> dict:
         return times() | {"cid": dice.cid(), "dagSize": dice.choice([None, 0, -5, 7, 900, 2**63 - 1])}
 
+    def pin_location() -> dict:
+        return {name: dice.choice([None, "", "x"]) for name in ("peerId", "peerName", "region")}
+
     def pin() -> dict:
         return times() | {
             "status": dice.mostly(dice.choice(PIN_STATUSES[:3]), [None, "", "pinned", "Pinned "]),
@@ -207,7 +216,8 @@ def awkward_tables(seed: int = 0, odd_share: float = 0.06) -> dict[str, list[dic
         end = start + timedelta(hours=dice.choice([-12, 0, 1, 12, 12, 24, 60]))
         recorded = dice.choice([None, *(end + timedelta(seconds=seconds) for seconds in (-9e4, 30.0005, 4e3))])
         duration = dice.choice([None, 10**7, *[20_000 + abs(end - start).seconds] * 8])
-        return {"id": 3 * number, "duration": duration, "dump_started_at": start, "dump_ended_at": end, "inserted_at": recorded}
+        window = {"dump_started_at": start, "dump_ended_at": end}
+        return {"id": 3 * number, "duration": duration, **window, "inserted_at": recorded}
 
     stored_cids = {dice.cid() or "" for _ in range(60)} | set(filter(None, ODD_CIDS)) | set(spellings(0))
     open_runs = [{"id": number, "dump_ended_at": datetime(2021, 9, number, tzinfo=UTC)} for number in (4, 20)]
@@ -215,7 +225,7 @@ def awkward_tables(seed: int = 0, odd_share: float = 0.06) -> dict[str, list[dic
         "user_docs": dice.versions(30, user),
         "auth_token_docs": dice.versions(30, auth_token),
         "content_docs": dice.versions(50, content),
-        "pin_location_docs": dice.versions(8, lambda: {name: dice.choice([None, "", "x"]) for name in ("peerId", "peerName", "region")}),
+        "pin_location_docs": dice.versions(8, pin_location),
         "pin_docs": dice.versions(90, pin),
         "upload_docs": dice.versions(150, upload),
         "backup_docs": dice.versions(200, backup),

@@ -18,7 +18,8 @@ def _version(doc_id: int, day: str, fields: dict) -> dict:
 
 
 def user(doc_id: int, day: str, **fields) -> dict:
-    return _version(doc_id, day, {"name": "n", "email": "who@example.org", "issuer": "i", "publicAddress": "p"} | fields)
+    required = {"name": "n", "email": "who@example.org", "issuer": "i", "publicAddress": "p"}
+    return _version(doc_id, day, required | fields)
 
 
 def auth_token(doc_id: int, day: str, owner: int) -> dict:

@@ -74,7 +74,7 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make a few rows take the plans meant for many: nothing may be broadcast, and eight rows make a key hot."""
     with (
         settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
-        mock.patch.multiple(skew, SAMPLE_FRACTION=1.0, HOT_KEY_ROWS=8),
+        mock.patch.multiple(skew, SAMPLE_FRACTION=1.0, HOT_KEY_ROWS=8, HOT_TASK_SHARE=0),
     ):
         yield
 
@@ -83,5 +83,10 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def logical_plan_of(frame: DataFrame) -> str:
+    """The optimized plan, which unlike the physical one spells out every expression."""
+    return frame._jdf.queryExecution().optimizedPlan().toString()
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))

@@ -1,11 +1,15 @@
 from __future__ import annotations
 
+import uuid
+
 import pytest
 
 from tablesync.cli import main
+from tablesync.model.storage_service import USER
+from tablesync.sources.jdbc import URL_SETTING, embedded_database
 from tablesync.sources.warehouse import Warehouse
 from tests.documents import backup, content, upload, user
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 JULY, AUGUST, SEPTEMBER, OCTOBER = (f"2021-{month:02d}-01" for month in (7, 8, 9, 10))
 
@@ -40,6 +44,49 @@ def test_dump_ingest_and_repair(spark, source, tmp_path):
     main(["normalize-cids", "--target", target], spark)
     main(["rebuild", "--target", target], spark)
     assert rows_of(Warehouse(spark, target).read("backup").select("id", "upload_id")) == [(1, 1)]
+    main(["restore", "--target", target], spark)
+    assert rows_of(Warehouse(spark, target).read("backup").select("id", "upload_id")) == [(1, 2)]
+
+
+def test_a_stream_takes_over_from_a_full_load_and_hands_back(spark, source, source_of, target, tmp_path):
+    places = ["--source", source.folder, "--target", target.root.path]
+    main(["full", *places, "--end", SEPTEMBER], spark)
+    changes = source_of(user_docs=[user(1, OCTOBER, name="newest"), user(1, SEPTEMBER, name="late")])
+    changes.dataset(USER.collection).write.parquet(f"{tmp_path}/landing/user_docs/first")
+    main(["mirror", *places, "--folder", f"{tmp_path}/landing", "--table", "user"], spark)
+    assert rows_of(target.read("user").select("id", "name")) == [(1, "newest"), (2, "n")]
+
+    main(["partial", *places, "--start", SEPTEMBER], spark)
+    assert rows_of(target.read("user").select("id", "name")) == [(1, "newest"), (2, "n"), (3, "n")]
+
+
+def test_a_database_is_filled_and_then_taken_over_by_another_target(spark, source, tmp_path, capsys):
+    first, second = (["--target", str(tmp_path / name)] for name in ("first", "second"))
+    database = embedded_database(spark, uuid.uuid4().hex)
+    with pytest.raises(SystemExit, match=URL_SETTING):
+        main(["push", *first], spark)
+
+    with settings(spark, {URL_SETTING: database.url}):
+        main(["full", "--source", source.folder, *first, "--end", AUGUST], spark)
+        main(["push", *first, "--create-tables"], spark)
+        main(["pull", *second, "--start", AUGUST], spark)
+        main(["catch-up", "--source", source.folder, *second, "--end", SEPTEMBER, "--database"], spark)
+        capsys.readouterr()
+        main(["validate", "--source", source.folder, *first, "--database"], spark)
+    assert rows_of(database.read(USER).select("id")) == [(1,), (2,)]
+    assert "|target|2|1|1|0|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_a_retry_needs_an_earlier_run(spark, source, target):
+    with pytest.raises(SystemExit, match="records no run"):
+        main(["retry", "--source", source.folder, "--target", target.root.path], spark)
+
+
+def test_ready_made_queries_are_listed_and_run(spark, source, tmp_path, capsys):
+    main(["queries"], spark)
+    assert "map_users: The user snapshot" in capsys.readouterr().out
+    main(["query", "--name", "map_users", "--source", source.folder, "--output", str(tmp_path / "users")], spark)
+    assert spark.read.parquet(str(tmp_path / "users")).count() == 3
 
 
 def test_a_partial_run_needs_a_readable_start():

@@ -34,8 +34,9 @@ def close_to(exact: int):
 
 
 def test_distinct_keys_are_within_five_percent(spark, folder):
-    counts = "count(DISTINCT source_cid), count(DISTINCT id), count(DISTINCT (user_id, source_cid)), count(DISTINCT user_id)"
-    source, target = (sql_rows(folder, f"SELECT {counts} FROM {rows}")[0] for rows in (sql.sound("upload", NOV), "stored_upload"))
+    counts = ", ".join(f"count(DISTINCT {key})" for key in ("source_cid", "id", "(user_id, source_cid)", "user_id"))
+    sides = sql.sound("upload", NOV), "stored_upload"
+    source, target = (sql_rows(folder, f"SELECT {counts} FROM {rows}")[0] for rows in sides)
     rows = rows_of(estimates.approx_distinct_keys(spark, folder))
     names = ["cids", "ids", "upload_keys", "users"]
     assert [row[:3] for row in rows] == list(zip(names, map(close_to, source), map(close_to, target)))
@@ -82,7 +83,8 @@ def test_hot_references_are_all_reported_and_no_cold_one(spark, folder):
     reported = {row[:2]: row[2] for row in rows_of(estimates.approx_hot_references(spark, folder))}
     for name in ("pin.content", "pin.location", "upload.user", "upload.content"):
         table, field = name.split(".")
-        exact = dict(sql_rows(folder, f"SELECT {sql.id_of(f'data.{field}.value.id')}, count(*) FROM {table}_docs GROUP BY 1"))
+        parent_id = sql.id_of(f"data.{field}.value.id")
+        exact = dict(sql_rows(folder, f"SELECT {parent_id}, count(*) FROM {table}_docs GROUP BY 1"))
         exact.pop(None, None)
         total = sum(exact.values())
         for parent, rows in exact.items():
@@ -92,7 +94,7 @@ def test_hot_references_are_all_reported_and_no_cold_one(spark, folder):
 
 
 def test_a_frequent_value_stands_out_among_more_values_than_the_sketch_tracks(spark):
-    rows = spark.range(300_000).selectExpr("CASE WHEN id % 50 = 0 THEN -1 WHEN id % 101 = 0 THEN -2 ELSE id END AS value")
+    rows = spark.range(300_000).selectExpr("if(id % 50 = 0, -1, if(id % 101 = 0, -2, id)) AS value")
     assert rows_of(frequent_values(rows, ["value"], 0.015)) == [("value", -1, pytest.approx(6_000, abs=1_500))]
 
 
@@ -130,7 +132,8 @@ def test_predicted_durations_beat_the_training_mean(spark, folder):
 @pytest.mark.parametrize(("duration", "predicted"), [(None, None), (0, 0.0), (5_000, 5_000.0)])
 def test_one_run_or_none_is_enough_to_train_on(spark, source_of, tmp_path, duration, predicted):
     july, august, september = (instant(f"2021-0{month}-01") for month in (7, 8, 9))
-    ledger = literal_rows(spark, [(1, None, duration, july, august, None), (2, None, 9, august, september, None)], LEDGER_SCHEMA)
+    runs = [(1, None, duration, july, august, None), (2, None, 9, august, september, None)]
+    ledger = literal_rows(spark, runs, LEDGER_SCHEMA)
     result = cutover.predict_durations(ledger, source_of().change_log([USER]), september, str(tmp_path))
     assert rows_of(result) == [(2, 0, 9, predicted)]
 
@@ -139,19 +142,21 @@ def test_the_forecast_beats_the_mean_on_busy_collections(spark, folder):
     rows, first = rows_of(estimates.forecast_change_volume(spark, folder)), date(2021, 12, 1)
     days = [first + timedelta(days=offset) for offset in range(14)]
     for table in ("content", "pin", "upload"):
-        volumes = Counter(dict(sql_rows(folder, f"SELECT {sql.day_of('_ts')}, count(DISTINCT id) FROM {table}_docs GROUP BY 1")))
+        statement = f"SELECT {sql.day_of('_ts')}, count(DISTINCT id) FROM {table}_docs GROUP BY 1"
+        volumes = Counter(dict(sql_rows(folder, statement)))
         own = [row[1:] for row in rows if row[0] == table]
         assert [row[:2] for row in own] == [(day, volumes[day]) for day in days]
         assert all(0 <= forecast < math.inf for _, _, forecast in own)
         if sum(volumes[day] for day in days) >= 500:
             usual = sum(volume for day, volume in volumes.items() if day < first) / (first - min(volumes)).days
-            assert sum(abs(actual - forecast) for _, actual, forecast in own) < sum(abs(a - usual) for _, a, _ in own) / 2
+            baseline_error = sum(abs(actual - usual) for _, actual, _ in own)
+            assert sum(abs(actual - forecast) for _, actual, forecast in own) < baseline_error / 2
 
 
 def test_the_forecast_learns_weekends_ignores_a_burst_and_never_sees_the_future(source_of, tmp_path):
     days = [date(2021, 7, 5) + timedelta(days=offset) for offset in range(43)]
     volumes = {day: 5 if day.weekday() > 4 else 20 for day in days} | {days[37]: 400, days[42]: 900}
-    source = source_of(user_docs=[user(number, str(day)) for day, volume in volumes.items() for number in range(volume)])
+    source = source_of(user_docs=[user(n, str(day)) for day, volume in volumes.items() for n in range(volume)])
     forecasts = [row[3] for row in rows_of(cutover.forecast_volume(source, [USER], days[42], 7, str(tmp_path)))]
     assert forecasts == pytest.approx([20] * 5 + [5] * 2, rel=0.1)
 
@@ -177,6 +182,7 @@ def test_planted_incidents_are_flagged_and_ordinary_days_are_not(spark):
 def test_every_version_is_in_a_daily_batch_and_few_batches_are_unusual(spark, folder):
     batches = estimates.flag_unusual_batches(spark, folder)
     rows = rows_of(batches.select("table_name", "change_date", "versions", "unusual"))
-    exact = sql_rows(folder, f"SELECT table_name, {sql.day_of('_ts')}, count(*) FROM {sql.change_log(sql.INDEXED)} GROUP BY ALL")
+    changes = sql.change_log(sql.INDEXED)
+    exact = sql_rows(folder, f"SELECT table_name, {sql.day_of('_ts')}, count(*) FROM {changes} GROUP BY ALL")
     assert [row[:3] for row in rows if row[2]] == sorted(exact)
     assert sum(row[3] for row in rows) <= 0.05 * len(rows)

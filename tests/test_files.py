@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablesync.functions.times import ALL_TIME, Period, instant
-from tablesync.model.storage_service import AUTH_KEY, BACKUP, CONTENT, CORE, USER
+from tablesync.model.storage_service import ALL_TABLES, AUTH_KEY, BACKUP, CONTENT, CORE, USER
 from tablesync.plans.dumps import address_dump, dump_collections, ingest_dumps, ingest_with_rejects, rejects_name
 from tablesync.queries import sql_parts, transfers
 from tablesync.queries.setting import NOVEMBER
@@ -79,10 +79,10 @@ def test_bad_records_can_be_set_aside_with_their_text(target, tmp_path):
 def test_a_dump_quarantines_what_it_cannot_take(spark, awkward_dir, tmp_path):
     source = Source(spark, awkward_dir)
     with pytest.raises(ValueError, match="unknown collections"):
-        dump_collections(source, "2021-12-01", str(tmp_path), ["PinRequest", "PinLease"])
+        dump_collections(source, ALL_TABLES, "2021-12-01", str(tmp_path), ["PinRequest", "PinLease"])
     assert not list(tmp_path.iterdir())
 
-    report = dump_collections(source, "2021-12-01", str(tmp_path), ["PinRequest"]).first()
+    report = dump_collections(source, ALL_TABLES, "2021-12-01", str(tmp_path), ["PinRequest"]).first()
     rejected, strays = (spark.read.parquet(f"{tmp_path}/quarantine/{name}") for name in ("pin_request", "request_docs"))
     assert rejected.dropna(subset="reason").count() == report.rejected_rows > 0
     assert rows_of(strays.select("collection_name", "reason").distinct()) == [("pinrequest", "unknown collection")]
@@ -125,8 +125,9 @@ def test_the_archived_batch_holds_every_sound_change(spark, awkward_dir):
         f"SELECT '{table}' AS name, count(*) AS n FROM {sql_parts.sound(table, sql_parts.DEC, sql_parts.NOV)}"
         for table in sql_parts.CORE
     )
-    manifest = transfers.archive_batch(spark, awkward_dir).where("verified AND archive_name = 'migration-1638316800000'")
-    assert rows_of(manifest.select("table_name", "row_count")) == sorted(sql_rows(awkward_dir, counts))
+    manifest = transfers.archive_batch(spark, awkward_dir)
+    verified = manifest.where("verified AND archive_name = 'migration-1638316800000'")
+    assert rows_of(verified.select("table_name", "row_count")) == sorted(sql_rows(awkward_dir, counts))
 
 
 def _number(tag: int, value: int) -> bytes:
@@ -175,7 +176,8 @@ def test_a_dump_is_addressed_as_one_machine_would_address_its_bytes(spark, awkwa
         files[name] = files.get(name, b"") + chunk
     roots = {name: _file(content, 500, 9) for name, content in files.items()}
     roots[""] = _node(list(roots.values()), list(roots), b"\x08\x01")
-    expected = [(str(Path("migration-1638316800000", name)), base32(cid), *sizes) for name, (cid, *sizes) in roots.items()]
+    folder = Path("migration-1638316800000")
+    expected = [(str(folder / name), base32(cid), *sizes) for name, (cid, *sizes) in roots.items()]
     assert rows_of(report) == sorted(expected)
 
     header, *records = csv.reader(io.StringIO(files["auth_key.csv"].decode(), newline=""))

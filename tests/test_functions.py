@@ -125,7 +125,8 @@ def _types_by_python(body: str | None) -> list | None:
 
 def _types_by_spark(spark, bodies: list) -> list:
     members = F.col("data")
-    types = F.transform(json_paths.keys(members), lambda k: F.array(k, json_paths.type_of(json_paths.member(members, k))))
+    keys = json_paths.keys(members)
+    types = F.transform(keys, lambda k: F.array(k, json_paths.type_of(json_paths.member(members, k))))
     opened = open_bodies(literal_rows(spark, enumerate(bodies), "position int, body string"))
     return [row[1] for row in rows_of(opened.select("position", types.alias("types")))]
 
@@ -155,7 +156,8 @@ def test_json_cut_or_damaged_anywhere_reads_as_it_does_in_python(spark, document
 def test_a_fingerprint_ignores_order_and_notices_everything_else(spark):
     def of(rows):
         frame = literal_rows(spark, rows, "a string, b string, at timestamp")
-        return frame.select(row_digest(frame, frame.columns).alias("digest")).agg(fingerprint(F.col("digest"))).first()[0]
+        digests = frame.select(row_digest(frame, frame.columns).alias("digest"))
+        return digests.agg(fingerprint(F.col("digest"))).first()[0]
 
     noon, row, other = instant("2021-07-01T12:00"), ("ab", None, None), ("c", "d", None)
     variants = [[], [row], [row, row], [row] * 3, [("ab", "", None)], [("a", "b", None)], [(None, "ab", None)]]

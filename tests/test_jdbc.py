@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import uuid
+from unittest import mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -10,6 +11,7 @@ from tablesync.functions.times import instant
 from tablesync.model.storage_service import BACKUP, CONTENT, UPLOAD
 from tablesync.operators.constraints import ConstraintError
 from tablesync.runtime.frames import literal_rows
+from tablesync.sources import jdbc
 from tablesync.sources.jdbc import Database, embedded_database
 from tests.support import plan_of, rows_of
 
@@ -45,7 +47,7 @@ def table_names(database: Database) -> list[str]:
 def test_keys_that_differ_in_a_trailing_space_are_different_keys(spark, database):
     assert database.append(CONTENT, contents(spark, ("a", 1), ("a ", None))) == 2
     assert database.merge({CONTENT: contents(spark, ("a ", 2), ("a  ", 3))}) == {"content": 2}
-    assert rows_of(database.read(CONTENT)) == [(cid, size, EARLY, EARLY) for cid, size in (("a", 1), ("a ", 2), ("a  ", 3))]
+    assert rows_of(database.read(CONTENT)) == [(*row, EARLY, EARLY) for row in (("a", 1), ("a ", 2), ("a  ", 3))]
 
 
 def test_rows_that_a_retried_task_sends_twice_arrive_once(spark, database, monkeypatch):
@@ -90,3 +92,21 @@ def test_a_read_is_parallel_and_filtered_in_the_database(spark, database):
     legacy = database.read(BACKUP).where(F.col("url").startswith("Qm")).select("id")
     assert "numPartitions=8" in plan_of(legacy) and "*StringStartsWith(url,Qm)" in plan_of(legacy)
     assert rows_of(legacy) == [(10**17 + number,) for number in range(1, 100, 2)]
+
+
+def test_added_foreign_keys_refuse_orphans_and_cascade(spark, database):
+    database.append(UPLOAD, uploads(spark, (1, "a", "name", EARLY)))
+    database.append(BACKUP, backups(spark, (1, "u"), (2, "u ")))
+    database.add_constraints([BACKUP])
+    database.execute('DELETE FROM "upload"')
+    assert database.read(BACKUP).isEmpty()
+    with pytest.raises(Py4JJavaError, match="foreign key"):
+        database.append(BACKUP, backups(spark, (3, "v")))
+
+
+@pytest.mark.parametrize(("url", "retried"), [("jdbc:nowhere:db", True), ("jdbc:derby:memory:never-created", False)])
+def test_only_a_failure_to_reach_the_database_is_tried_again(spark, database, monkeypatch, url, retried):
+    monkeypatch.setattr(jdbc, "time", mock.Mock())
+    with pytest.raises(Py4JJavaError):
+        Database(spark, url).has_table("backup")
+    assert jdbc.time.sleep.call_count == len(jdbc.CONNECT_WAITS) * retried

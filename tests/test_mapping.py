@@ -3,13 +3,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tablesync.functions.times import ALL_TIME, Period, before, instant
+from tablesync.functions.times import ALL_TIME, Period, before, instant, utc_day
 from tablesync.model.spec import ColumnSpec
-from tablesync.model.storage_service import CONTENT, PIN, PIN_LOCATION, UPLOAD, USER
+from tablesync.model.storage_service import CONTENT, PIN, PIN_LOCATION, PIN_REQUEST, UPLOAD, USER
 from tablesync.sources.documents import Source
 from tests.awkward_data import spellings
 from tests.documents import content, time, upload, user
-from tests.support import data_dir, plan_of, rows_of, settings
+from tests.support import data_dir, logical_plan_of, plan_of, rows_of, settings
 
 JULY, AUGUST, SEPTEMBER = "2021-07-01", "2021-08-01", "2021-09-01"
 
@@ -91,3 +91,22 @@ def test_a_small_window_thins_a_large_parent_collection_before_its_shuffle(spark
         flat = source.flat(PIN, day)
         assert plan_of(flat).rindex("partial_max_by") < plan_of(flat).index("LeftSemi")
         assert rows_of(flat) == expected
+
+
+def test_a_window_opens_only_the_folders_of_its_days(spark, source_of, tmp_path):
+    days = [user(1, "2021-07-31"), user(2, AUGUST), user(3, "2021-08-31"), user(4, SEPTEMBER)]
+    whole = source_of(user_docs=days)
+    dated = whole.dataset(USER.collection).withColumn("change_date", utc_day(F.col("_ts")))
+    dated.write.partitionBy("change_date").parquet(f"{tmp_path}/user_docs.parquet")
+    by_day = Source(spark, str(tmp_path))
+    assert rows_of(by_day.flat(USER, ALL_TIME)) == rows_of(whole.flat(USER, ALL_TIME))
+
+    for day in ("2021-07-31", SEPTEMBER):
+        (tmp_path / f"user_docs.parquet/change_date={day}/unreadable.parquet").write_text("made-up damage")
+    assert rows_of(by_day.flat(USER, Period(AUGUST, SEPTEMBER)).select("id")) == [(2,), (3,)]
+
+
+def test_a_filter_on_soundness_does_not_repeat_the_parsing(spark):
+    source = Source(spark, data_dir("sf0.001"))
+    assert logical_plan_of(source.sound_rows(PIN_REQUEST, ALL_TIME)).count("regexp_replace") == 1
+    assert logical_plan_of(source.sound_rows(USER, ALL_TIME)).count("RLIKE") == len(USER.collection.checked_fields)

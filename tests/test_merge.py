@@ -20,7 +20,13 @@ IF_NEWER = MergeRule(("key",), ("name", "version"), if_newer=("version",), prefe
 IF_ABSENT = MergeRule(("key",), prefer=(lowest("id"),))
 
 TARGET = [("alone", 1, "a", 2), ("newer", 2, "a", 2), ("equal", 3, "a", 2), ("older", 4, "a", 2), ("null", 5, "a", 2)]
-BATCH = [("new", 11, "b", 1), ("newer", 12, "b", 3), ("equal", 13, "b", 2), ("older", 14, "b", 1), ("null", 15, None, 3)]
+BATCH = [
+    ("new", 11, "b", 1),
+    ("newer", 12, "b", 3),
+    ("equal", 13, "b", 2),
+    ("older", 14, "b", 1),
+    ("null", 15, None, 3),
+]
 
 
 def merged(spark, target, batch, rule, primary_key="id") -> list[tuple]:

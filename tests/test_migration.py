@@ -1,11 +1,17 @@
 from __future__ import annotations
 
+import shutil
 import uuid
+from collections.abc import Iterator
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tablesync.functions.times import EPOCH, Period, instant
+from tablesync.model.spec import ColumnSpec
 from tablesync.model.storage_service import BACKUP, CONTENT, CORE, UPLOAD, USER
 from tablesync.operators.constraints import ConstraintError
 from tablesync.plans import loading
@@ -22,7 +28,7 @@ from tablesync.sources.documents import Source
 from tablesync.sources.jdbc import embedded_database
 from tablesync.sources.warehouse import Warehouse
 from tests.documents import backup, content, time, upload, user
-from tests.support import rows_of
+from tests.support import data_dir, rows_of, settings
 
 JULY, AUGUST, SEPTEMBER, OCTOBER = (f"2021-{month:02d}-01" for month in (7, 8, 9, 10))
 GROUP = replace(CORE, tables=(USER, CONTENT, UPLOAD, BACKUP))
@@ -98,10 +104,38 @@ def test_documents_that_came_before_their_parents_get_in_on_a_retry(source_of, t
     assert rows_of(target.read("backup").select("id")) == [(1,)]
 
 
+def test_tasks_that_fail_and_run_again_load_no_row_twice(spark, awkward_dir, target, tmp_path, large):
+    @F.arrow_udf("string")
+    def failing_once(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    unreliable = UPLOAD.with_columns(ColumnSpec("name", convert=failing_once))
+    source, undisturbed = Source(spark, awkward_dir), Warehouse(spark, str(tmp_path / "undisturbed"))
+    full_migration(source, target, replace(GROUP, tables=(USER, CONTENT, unreliable, BACKUP)), "2021-12-01")
+    full_migration(source, undisturbed, GROUP, "2021-12-01")
+    assert contents_of(target) == contents_of(undisturbed)
+    assert not target.read("upload").isEmpty()
+
+
+def test_a_small_window_gives_the_same_tables_when_they_are_filtered_instead_of_shuffled(spark, target, tmp_path):
+    source, plain = Source(spark, data_dir("sf0.1")), Warehouse(spark, str(tmp_path / "plain"))
+    full_migration(source, plain, CORE, "2021-12-01")
+    shutil.copytree(plain.root.path, target.root.path)
+    for day, threshold in ((1, "1k"), (2, "16k")):
+        window = f"2021-12-0{day}", f"2021-12-0{day + 1}"
+        partial_migration(source, plain, CORE, *window)
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+            partial_migration(source, target, CORE, *window)
+    assert contents_of(target, CORE) == contents_of(plain, CORE)
+
+
 def test_staging_keeps_its_rejects_and_touches_no_table(source_of, target):
     source = source_of(content_docs=[content(1, JULY, "c"), content(2, JULY, "c"), content(3, JULY, None)])
     staging = Staging(target).extract(source, [CONTENT], Period(JULY, AUGUST))
-    assert rows_of(staging.quarantine(CONTENT).select("doc_id", "reason")) == [(1, "same cid as 2"), (3, "missing: cid")]
+    reasons = staging.quarantine(CONTENT).select("doc_id", "reason")
+    assert rows_of(reasons) == [(1, "same cid as 2"), (3, "missing: cid")]
     assert target.version() == 0
 
 
@@ -109,7 +143,7 @@ def test_a_catch_up_may_stop_after_any_step(spark, awkward_dir, target):
     source, end = Source(spark, awkward_dir), "2021-12-01"
     full_migration(source, target, CORE, "2021-11-01")
 
-    stopped = CatchUp(source, target, end)
+    stopped = CatchUp(source, target, CORE, end)
     staging = stopped.stage()
     assert target.version() == 1
     stopped.merge(staging)
@@ -117,7 +151,7 @@ def test_a_catch_up_may_stop_after_any_step(spark, awkward_dir, target):
     merged_once = contents_of(target, CORE)
     archive = stopped.archive(staging)
 
-    migration = CatchUp(source, target, end, clock=lambda: instant("2021-12-01T00:01")).run()
+    migration = CatchUp(source, target, CORE, end, clock=lambda: instant("2021-12-01T00:01")).run()
     assert contents_of(target, CORE) == merged_once
     assert not any(load.written().folders for load in migration.loads.values())
     assert rows_of(read_ledger(target.tables(), CORE).where("id > 1")) == [
@@ -125,14 +159,16 @@ def test_a_catch_up_may_stop_after_any_step(spark, awkward_dir, target):
     ]
     archives = target.root / "archives" / "core"
     assert archives.names() == [archive.name] and read_manifest(archives / archive.name) == archive
-    assert [staging.folder.path] == [(target.root / "staging" / name).path for name in (target.root / "staging").names()]
-    assert rows_of(target.read(REPORT_TABLE).select("name", "run_id")) == [("difference", 2), ("source", 2), ("target", 2)]
+    left_behind = target.root / "staging"
+    assert [staging.folder.path] == [(left_behind / name).path for name in left_behind.names()]
+    reported = target.read(REPORT_TABLE).select("name", "run_id")
+    assert rows_of(reported) == [("difference", 2), ("source", 2), ("target", 2)]
 
 
 def test_an_empty_ledger_means_from_the_beginning_and_a_finished_window_is_recorded_once(source_of, target):
     source, users_only = source_of(**PARENTS), replace(CORE, tables=(USER,))
     for _ in range(2):
-        CatchUp(source, target, AUGUST, users_only).run()
+        CatchUp(source, target, users_only, AUGUST).run()
     assert target.read("user").count() == 2
     windows = read_ledger(target.tables(), CORE).select("id", "dump_started_at", "dump_ended_at")
     assert rows_of(windows) == [(1, EPOCH, instant(AUGUST))]
@@ -145,11 +181,11 @@ def test_a_database_is_brought_level_even_if_a_run_stopped_before_reaching_it(sp
         backup_docs=[backup(1, AUGUST, 2, "u")],
     )
     database = embedded_database(spark, uuid.uuid4().hex)
-    loaded = load_database(full_migration(source, target, GROUP, AUGUST), database, create_tables=True)
+    loaded = load_database(full_migration(source, target, GROUP, AUGUST).tables, GROUP, database, create_tables=True)
     assert loaded == {"user": 2, "content": 1, "upload": 1, "backup": 0}
 
     partial_migration(source, target, GROUP, AUGUST, SEPTEMBER)
-    CatchUp(source, target, SEPTEMBER, GROUP, database=database).run()
+    CatchUp(source, target, GROUP, SEPTEMBER, database=database).run()
     assert {table.name: rows_of(database.read(table)) for table in GROUP.tables} == contents_of(target)
 
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablesync.functions.times import instant
+from tablesync.model.spec import ColumnSpec
 from tablesync.model.storage_service import BACKUP, PIN, PIN_REQUEST
 from tablesync.operators import key_filters
 from tablesync.operators.constraints import ConstraintError, repeated_keys, with_defaults
@@ -18,12 +19,12 @@ from tablesync.operators.coverage import Coverage
 from tablesync.operators.graph import connected_components
 from tablesync.operators.ordering import RANGE, TOTAL, in_ranges, number_rows, over_earlier
 from tablesync.operators.quantiles import exact_percentiles
-from tablesync.operators.skew import lookup, with_group_values
+from tablesync.operators.skew import lookup, salt_counts, with_group_values
 from tablesync.operators.verification import violations
 from tablesync.queries import histories, histories_sql, runs, runs_sql
 from tablesync.runtime.frames import literal_rows
 from tablesync.runtime.scratch import materialize
-from tests.support import assert_matches_sql, rows_of, settings
+from tests.support import assert_matches_sql, plan_of, rows_of, settings
 
 NOON = instant("2021-10-01T12:00")
 
@@ -41,7 +42,8 @@ def skewed(spark, hot: str):
 
 
 def largest_share(rows) -> float:
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("count"), F.max(rows.columns[-1])).collect()]
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("count"), F.max(rows.columns[-1]))
+    sizes = [row["count"] for row in tasks.collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -64,6 +66,15 @@ def test_no_task_gets_a_hot_key_whole(spark, many_tasks, hot):
         assert rows_of(sized.groupBy("size").count()) == [(1, 30_000), (30_000, 30_000)]
 
 
+def test_a_key_is_split_in_proportion_to_its_rows(spark):
+    key = "CASE WHEN id % 2 = 0 THEN -1 WHEN id % 10 = 1 THEN -2 WHEN id % 100 = 3 THEN -3 ELSE id END AS key"
+    rows = spark.range(1_000_000).selectExpr(key)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        salts = dict(rows_of(rows.where("key < 6").distinct().select("key", salt_counts(rows, ["key"]))))
+        assert salt_counts(rows.where("key > 0"), ["key"]) is None
+    assert salts[-1] > salts[-2] > salts[-3] == salts[5] == 1
+
+
 @pytest.mark.parametrize(("max_filter_keys", "filtered"), [(10_000, True), (1_000, False)])
 def test_a_batch_too_large_to_broadcast_is_matched_through_a_filter(spark, monkeypatch, max_filter_keys, filtered):
     monkeypatch.setattr(key_filters, "MAX_FILTER_KEYS", max_filter_keys)
@@ -71,7 +82,7 @@ def test_a_batch_too_large_to_broadcast_is_matched_through_a_filter(spark, monke
     batch = materialize(spark.range(0, 300_000, 50).selectExpr("int(nullif(id, 0)) AS key"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         kept, others = key_filters.thinned(table, batch, ["key"]), key_filters.without_keys(table, batch, ["key"])
-        assert key_filters.spares_the_table(table, batch, ["key"]) == filtered
+        assert ("bit_or" in plan_of(kept)) == ("bit_or" in plan_of(others)) == filtered
         assert kept.where("key > 0 AND key % 50 = 0").count() == 3_999
         assert kept.count() < 4_500 if filtered else kept is table
         assert rows_of(others.select("value")) == [(n,) for n in range(200_000) if n == 0 or n % 50]
@@ -79,7 +90,8 @@ def test_a_batch_too_large_to_broadcast_is_matched_through_a_filter(spark, monke
 
 @pytest.mark.parametrize("backwards", [False, True])
 def test_running_totals_carry_across_ranges(spark, many_tasks, backwards):
-    values = {key: [random.Random(key + i).choice([None, 1, 5]) for i in range(size)] for key, size in ((1, 90), (2, 9))}
+    sizes = {1: 90, 2: 9}
+    values = {key: [random.Random(key + i).choice([None, 1, 5]) for i in range(size)] for key, size in sizes.items()}
     rows = [(key, position, value) for key in values for position, value in enumerate(values[key])]
     ranged = in_ranges(literal_rows(spark, rows, "key int, position int, value int"), ["key", "position"])
     assert ranged.select(RANGE).distinct().count() > 4
@@ -106,7 +118,7 @@ def test_equal_rows_each_get_their_own_number(spark, many_tasks):
 
 def test_percentiles_are_exact_across_buckets(spark):
     dice = random.Random(0)
-    groups = {size: sorted(dice.choice([0, dice.randrange(-(10**6), 10**6)]) for _ in range(size)) for size in (1, 20, 999)}
+    groups = {n: sorted(dice.choice([0, dice.randrange(-(10**6), 10**6)]) for _ in range(n)) for n in (1, 20, 999)}
     counts = [(size, value, count) for size in groups for value, count in Counter([None, *groups[size]]).items()]
     histogram = literal_rows(spark, counts, "key int, value bigint, count bigint")
     expected = [(n, *(values[-(-n * p // 100) - 1] for p in (1, 50, 95, 100))) for n, values in groups.items()]
@@ -151,6 +163,14 @@ def test_a_new_row_may_not_repeat_a_stored_key(spark):
     assert rows_of(violations(BACKUP, written, stored.union(written), {})) == [("unique url", 1)]
 
 
+def test_keys_of_several_texts_are_not_confused(spark):
+    table = PIN.with_merge(key=("status", "content_cid", "inserted_at")).with_columns(ColumnSpec("status"))
+    later = NOON + timedelta(microseconds=1)
+    keys = [("a", "bc", NOON), ("ab", "c", NOON), ("ab", "c", later), (None, "c", NOON), (None, "c", NOON)]
+    pins = literal_rows(spark, [(n, a, b, 1, time, NOON) for n, (a, b, time) in enumerate(keys)], PIN.schema)
+    assert rows_of(violations(table, pins, pins, {})) == []
+
+
 def test_null_keys_do_not_repeat(spark):
     rows = literal_rows(spark, [(None,), (None,), ("a",), ("a",), ("a ",)], "key string")
     assert rows_of(repeated_keys(rows, ["key"])) == [("a", 2)]

@@ -72,19 +72,20 @@ def test_a_late_older_version_never_overwrites_and_a_replayed_batch_is_ignored(
 
 def test_counters_survive_a_replayed_batch_and_count_a_document_once(spark, target, feed, deliver, monkeypatch):
     users = COUNTERS[0]
-    job = monitors.count_documents({users: feed.stream(USER)}, JULY, target)
+    job = monitors.count_documents({users: feed.stream(USER)}, target)
     deliver(USER, user(1, JULY), user(1, JULY), user(2, JUNE))
     drain_but_die_before_the_checkpoint(job, monkeypatch)
     deliver(USER, user(1, SEPTEMBER), user(3, AUGUST))
     drain(job)
 
-    assert rows_of(monitors.read_running_counters(target.tables(), [users], JULY)) == [(users.key, 2, instant(SEPTEMBER))]
+    assert rows_of(monitors.read_running_counters(target.tables(), [users])) == [(users.key, 2, instant(SEPTEMBER))]
     assert list(Path(target.root.path).rglob("*.changelog")), "the state should be kept in RocksDB"
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_a_backup_waits_for_its_upload_and_is_released_once(target, feed, deliver):
-    job = routing.release_after_parents(feed.stream(BACKUP), feed.stream(UPLOAD), BACKUP, BACKUP.foreign_keys[0], target)
+    (upload_key,) = BACKUP.foreign_keys
+    job = routing.release_after_parents(feed.stream(BACKUP), feed.stream(UPLOAD), BACKUP, upload_key, target)
 
     def state() -> list:
         drain(job)

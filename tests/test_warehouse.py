@@ -5,6 +5,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablesync.runtime import scratch
 from tablesync.runtime.frames import literal_rows
@@ -55,6 +56,47 @@ def test_updates_are_patches_until_there_are_too_many(target, frame, monkeypatch
         assert (original_files <= set(target.read("a").inputFiles())) == (number <= 2)
 
 
+def test_many_small_patches_become_one_and_spare_a_large_table(spark, target, frame, monkeypatch):
+    monkeypatch.setattr(warehouse, "MAX_PATCHES", 2)
+    target.publish({"a": spark.range(20_000).selectExpr("int(id)", "md5(string(id)) AS name")})
+    original_files = set(target.read("a").inputFiles())
+    for row in [(1, "first"), (2, "second"), (1, None)]:
+        with target.transaction() as changes:
+            changes.update("a", frame(row), ["id"])
+    assert original_files < set(target.read("a").inputFiles())
+    assert len(target.tables().folders()) == 2
+    assert rows_of(target.read("a").where("id IN (1, 2)")) == [(1, None), (2, "second")]
+    assert target.read("a").count() == 20_000
+
+
+def test_appended_folders_do_not_pile_up(target, frame, monkeypatch):
+    monkeypatch.setattr(warehouse, "MAX_FOLDERS", 4)
+    for number in range(9):
+        with target.transaction() as changes:
+            changes.append("a", frame((number, "x")))
+        assert len(target.tables().folders()) <= 4
+    assert rows_of(target.read("a")) == [(number, "x") for number in range(9)]
+
+
+def test_only_folders_that_no_kept_version_reads_are_unused(target, frame):
+    for name in ("old", "new"):
+        target.publish({"a": frame((1, name))})
+    with target.transaction() as changes:
+        changes.update("a", changes.write("a", frame((1, "patched")), label=F.col("name")), ["id"])
+    assert target.unused_folders(keep_versions=3) == []
+    assert target.unused_folders() == [(target.root / folder).path for folder in target.tables(1).folders()]
+
+
+def test_an_added_column_is_null_in_rows_written_without_it(target, frame):
+    target.publish({"a": frame((1, "before"))})
+    with target.transaction() as changes:
+        changes.add_columns("a", "id int, rank int")
+        changes.append("a", frame((2, "with")).withColumn("rank", F.lit(7)))
+        changes.compact("a")
+        changes.append("a", frame((3, "after")))
+    assert rows_of(target.read("a")) == [(1, "before", None), (2, "with", 7), (3, "after", None)]
+
+
 def test_rows_of_another_shape_are_refused(target, frame):
     target.publish({"a": frame((1, "x"))})
     with pytest.raises(ValueError, match="has the columns"), target.transaction() as changes:
