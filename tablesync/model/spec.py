@@ -106,7 +106,7 @@ class ColumnSpec:
         source: the field to read, if it is not the one of like name. ``id`` is the document's id.
         via: a reference field; ``source`` is then read from the document that it names.
         fallback: stands in for an absent source value.
-        convert: applied to the value once it is read.
+        convert: respells the value once it is read. It must give null for null and for nothing else.
         rule: computes the value from the whole document (``id``, ``_ts``, ``data`` or ``body``) instead.
         default: fills the column when a batch omits it altogether.
         private: personal or secret, and so kept out of archives.
@@ -267,3 +267,12 @@ class TableGroup:
         """The counters of the tables that are in the group, which may have been narrowed to a few."""
         names = {table.name for table in self.tables}
         return tuple(counter for counter in self.counters if counter.table.name in names)
+
+    def with_suffix(self, suffix: str) -> TableGroup:
+        """A copy whose tables have ``suffix`` in their names and refer to each other by those."""
+        copies: dict[str, TableSpec] = {}
+        for table in sorted(self.tables, key=lambda table: table.depth):
+            keys = tuple(replace(key, parent=copies.get(key.parent.name, key.parent)) for key in table.foreign_keys)
+            copies[table.name] = replace(table, name=table.name + suffix, foreign_keys=keys)
+        counters = tuple(replace(counter, table=copies[counter.table.name]) for counter in self.own_counters)
+        return replace(self, tables=tuple(copies[table.name] for table in self.tables), counters=counters)

@@ -1,23 +1,40 @@
 """Match instants to time windows that may overlap, repeat or leave gaps, without a nested loop.
 
-Windows are cut at midnight, so a match is an equi-join on the day plus a comparison with the few
-pieces of that day.
+The time between the first and the last window's end is cut into as many equal slots as there are windows, and
+the windows are cut with it. A match is then an equi-join on the slot plus a comparison with its few pieces,
+whether runs come monthly or every minute.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.functions.numbers import floor_div
-from tablesync.functions.times import DAY_MICROS, day_number
 from tablesync.operators.ordering import GREATEST, in_ranges, over_earlier
 from tablesync.operators.skew import lookup
 from tablesync.operators.versions import VERSION
 from tablesync.runtime.scratch import materialize
 
+# In epoch microseconds, earlier than any time.
+_BEGINNING = -(2**62)
+
+
+class _Slots(NamedTuple):
+    """Slots of ``width`` microseconds from ``origin`` on. All earlier time is slot -1."""
+
+    origin: int
+    width: int
+
+    def number(self, micros: Column) -> Column:
+        return F.greatest(floor_div(micros - self.origin, self.width), F.lit(-1))
+
+    def start(self, number: Column) -> Column:
+        return F.when(number < 0, _BEGINNING).otherwise(number * self.width + self.origin)
+
 
 class Coverage:
     """The time covered by rows with a ``start`` (null: from the beginning) and an ``end`` (excluded)."""
@@ -42,10 +59,10 @@ class Coverage:
 
     def segments(self, *aggregates: Column) -> DataFrame:
         """Disjoint stretches within which the set of covering windows does not change."""
-        bounds = self._pieces.select("_day", F.explode(F.array("_low", "_high")).alias("_from")).distinct()
-        stretches = bounds.withColumn("_to", F.lead("_from").over(Window.partitionBy("_day").orderBy("_from")))
-        covered = stretches.join(self._pieces, "_day").where(_holds(F.col("_from")))
-        segments = covered.groupBy("_day", "_from", "_to").agg(F.count("*").alias("windows"), *aggregates)
+        bounds = self._pieces.select("_slot", F.explode(F.array("_low", "_high")).alias("_from")).distinct()
+        stretches = bounds.withColumn("_to", F.lead("_from").over(Window.partitionBy("_slot").orderBy("_from")))
+        covered = stretches.join(self._pieces, "_slot").where(_holds(F.col("_from")))
+        segments = covered.groupBy("_slot", "_from", "_to").agg(F.count("*").alias("windows"), *aggregates)
         return materialize(segments.withColumnsRenamed({"_from": "_low", "_to": "_high"}))
 
     def gaps(self) -> DataFrame:
@@ -56,25 +73,24 @@ class Coverage:
         return gaps.select(F.col("reached").alias("start"), F.col("start").alias("end"))
 
     @cached_property
-    def _first_day(self) -> int:
-        """A day before every bound. It stands for all earlier time, which only open windows hold."""
-        earliest = self._windows.agg(F.min(day_number(F.coalesce("start", "end")))).first()[0]
-        return (earliest or 0) - 1
+    def _slots(self) -> _Slots:
+        end = F.unix_micros("end")
+        first, last, count = self._windows.agg(F.min(end), F.max(end), F.count("*")).first()
+        return _Slots(first, (last - first) // count + 1) if count else _Slots(0, 1)
 
     @cached_property
     def _pieces(self) -> DataFrame:
-        start = F.coalesce(F.unix_micros("start"), F.lit(self._first_day * DAY_MICROS))
-        end = F.unix_micros("end")
-        days = F.sequence(floor_div(start, DAY_MICROS), floor_div(end - 1, DAY_MICROS))
-        midnight = F.col("_day") * DAY_MICROS
-        bounds = {"_low": F.greatest(start, midnight), "_high": F.least(end, midnight + DAY_MICROS)}
-        return materialize(self._windows.withColumn("_day", F.explode(days)).withColumns(bounds))
+        slots, slot = self._slots, F.col("_slot")
+        start, end = F.coalesce(F.unix_micros("start"), F.lit(_BEGINNING)), F.unix_micros("end")
+        touched = F.explode(F.sequence(slots.number(start), slots.number(end - 1)))
+        bounds = {"_low": F.greatest(start, slots.start(slot)), "_high": F.least(end, slots.start(slot + 1))}
+        return materialize(self._windows.withColumn("_slot", touched).withColumns(bounds))
 
     def _match(self, versions: DataFrame, pieces: DataFrame, how: str) -> DataFrame:
-        moment = F.greatest(F.unix_micros("changed_at"), F.lit(self._first_day * DAY_MICROS))
-        dated = versions.withColumn("_day", floor_div(moment, DAY_MICROS))
-        matched = lookup(dated, pieces, ["_day"], spread_by=VERSION, how=how, where=_holds(moment))
-        return matched.drop("_day", "_low", "_high")
+        moment = F.unix_micros("changed_at")
+        slotted = versions.withColumn("_slot", self._slots.number(moment))
+        matched = lookup(slotted, pieces, ["_slot"], spread_by=VERSION, how=how, where=_holds(moment))
+        return matched.drop("_slot", "_low", "_high")
 
 
 def _holds(micros: Column) -> Column:

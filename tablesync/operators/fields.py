@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -66,6 +66,17 @@ def open_fields(documents: DataFrame, collection: Collection, fields: Sequence[F
     return open_bodies(documents, fields) if collection.raw_json and fields else documents
 
 
+def parse_fields(
+    documents: DataFrame, collection: Collection, fields: Sequence[Field]
+) -> tuple[DataFrame, dict[Field, Reading]]:
+    """Parse ``fields`` into columns of their own, with readings that can then be used any number of times."""
+    readings = {field: read_field(collection, field.name) for field in fields}
+    names = {field: f"_value_{field.name}" for field in fields}
+    values = {names[field]: reading.value for field, reading in readings.items()}
+    parsed = with_costly_columns(open_fields(documents, collection, fields), values)
+    return parsed, {field: replace(reading, value=F.col(names[field])) for field, reading in readings.items()}
+
+
 def open_bodies(documents: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:
     """Parse each JSON ``body`` once.
 

@@ -84,8 +84,12 @@ def without_keys(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> Data
     return summary.certainly_absent(table, key).union(unmatched(summary.possibly_present(table, key)))
 
 
+def is_worth_thinning(table: DataFrame) -> bool:
+    return may_broadcast(table.sparkSession) and reads_much(table)
+
+
 def _filtering_pays(table: DataFrame, batch: DataFrame) -> bool:
-    return may_broadcast(table.sparkSession) and reads_much(table) and dwarfs(table, batch)
+    return is_worth_thinning(table) and dwarfs(table, batch)
 
 
 def _keys_of(batch: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:

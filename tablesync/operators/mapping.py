@@ -16,13 +16,11 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.text import names_where
 from tablesync.model.spec import Collection, ColumnSpec, Field, Moment, TableSpec
-from tablesync.operators.fields import Reading, open_fields, read_field, unparsed
-from tablesync.operators.key_filters import thinned
+from tablesync.operators.fields import Reading, open_fields, parse_fields, read_field, unparsed
+from tablesync.operators.key_filters import is_worth_thinning, thinned
 from tablesync.operators.skew import lookup
 from tablesync.operators.versions import VERSION, as_versions, latest_versions
-from tablesync.runtime.frames import with_costly_columns
 from tablesync.runtime.scratch import materialize
-from tablesync.runtime.sizes import reads_much
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -52,11 +50,12 @@ def flatten(
     for field, link in links.items():
         columns = [replace(column, via=None) for column in table.columns if column.via == field.name]
         parents, _ = _read_columns((linked or {})[field.name], field.points_to, columns, latest_versions)
-        fetched = parents.select(F.col("doc_id").alias(link.name), *(column.name for column in columns))
+        names = dict.fromkeys(name for column in columns for name in (column.name, _presence(column)))
+        fetched = parents.select(F.col("doc_id").alias(link.name), *names)
         profile = _referenced_ids(documents, collection, field).toDF(link.name)
         rows = lookup(rows, fetched, [link.name], spread_by=VERSION, profile=profile)
 
-    missing = {name: F.col(name).isNull() for name in table.required}
+    missing = {column.name: F.col(_presence(column)).isNull() for column in table.columns if column.required}
     is_malformed, is_incomplete = (reduce(or_, faults.values(), F.lit(False)) for faults in (malformed, missing))
     reason = F.when(is_malformed, F.concat(F.lit("malformed: "), names_where(malformed)))
     reason = reason.when(is_incomplete, F.concat(F.lit("missing: "), names_where(missing)))
@@ -66,7 +65,7 @@ def flatten(
 
 def only_referenced(parents: DataFrame, documents: DataFrame, collection: Collection, field: Field) -> DataFrame:
     """Thin a large collection out to what a batch of ``documents`` refers to, before it is shuffled."""
-    if not reads_much(parents):
+    if not is_worth_thinning(parents):
         return parents
     return thinned(parents, materialize(_referenced_ids(documents, collection, field).distinct()), ["id"])
 
@@ -87,23 +86,25 @@ def _read_columns(
     checked = [field for field in collection.checked_fields if field in sources.values()]
     late = [column for column in columns if column.is_document_id or sources.get(column) in checked]
     early = [_read_early(collection, column) for column in columns if column not in late]
-    kept = open_fields(keep(as_versions(documents, *early, *unparsed(collection, checked))), collection, checked)
+    kept = keep(as_versions(documents, *early, *unparsed(collection, checked)))
+    parsed, readings = parse_fields(kept, collection, checked)
 
-    values = {f"_value_{field.name}": read_field(collection, field.name).value for field in checked}
-    readings = {
-        field: replace(read_field(collection, field.name), value=F.col(name)) for field, name in zip(checked, values)
-    }
-    flags = {f"_malformed_{field.name}": reading.malformed for field, reading in readings.items()}
-
-    def final(column: ColumnSpec) -> Column:
+    finals = {}
+    for column in columns:
         value = F.col("doc_id" if column.is_document_id else column.name)
         if reading := readings.get(sources.get(column)):
             value = _with_fallback(reading, column, F.col("changed_at")).cast(column.sql_type)
-        return column.convert(value) if column.convert else value
+        if column.convert:
+            finals |= {column.name: column.convert(value), _presence(column): F.when(value.isNotNull(), True)}
+        elif column in late:
+            finals[column.name] = value
+    flags = {f"_malformed_{field.name}": reading.malformed for field, reading in readings.items()}
+    return parsed.withColumns(finals | flags), {field.name: F.col(flag) for field, flag in zip(readings, flags)}
+
 
-    finals = {column.name: final(column) for column in columns if column in late or column.convert}
-    rows = with_costly_columns(kept, values).withColumns(finals | flags)
-    return rows, {field.name: F.col(flag) for field, flag in zip(checked, flags)}
+def _presence(column: ColumnSpec) -> str:
+    """A column that is null where this one is. Soundness asks it, so that an unused conversion is never run."""
+    return f"_has_{column.name}" if column.convert else column.name
 
 
 def _read_early(collection: Collection, column: ColumnSpec) -> Column:

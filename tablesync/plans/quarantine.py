@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tablesync.model.spec import TableSpec
-from tablesync.operators.versions import VERSION
+from tablesync.operators.versions import VERSION, distinct_versions
 from tablesync.sources.warehouse import Stored, Tables, Transaction
 
 
@@ -21,3 +21,9 @@ def read_quarantine(tables: Tables, table: TableSpec) -> DataFrame:
     """A table's rejected rows with ``outcome`` and ``reason``; once each, however often they were replayed."""
     schema = f"doc_id bigint, changed_at timestamp, {table.schema}, outcome string, reason string"
     return tables.read(quarantine_name(table.name), schema).dropDuplicates([*VERSION, "outcome"])
+
+
+def read_strays(tables: Tables, dataset: str) -> DataFrame:
+    """The versions in a shared dataset that belonged to no known collection; likewise once each."""
+    schema = "doc_id bigint, changed_at timestamp, collection_name string, body string, reason string"
+    return distinct_versions(tables.read(quarantine_name(dataset), schema), "collection_name")

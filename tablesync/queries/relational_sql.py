@@ -1,5 +1,6 @@
 """The results of ``relational``, stated in SQL."""
 
+from tablesync.queries import migrations_sql
 from tablesync.queries import sql_parts as sql
 from tablesync.queries.sql_parts import DEC, NOV
 
@@ -14,3 +15,5 @@ RELATIONAL_STAGED_MERGE = f"""
 SELECT {sql.listed("content")}
 FROM {sql.merged("content", "stored_content", sql.winners("content", sql.sound("content", DEC, NOV)))}
 """
+
+RELATIONAL_MIGRATION = f"SELECT table_name, row_key, updated_at FROM ({migrations_sql.PARTIAL_MIGRATION_CORE})"

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The default, INT96, carries no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A load writes a few folders at once; with this many open files it need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "6",
     # A migration runs hundreds of distinct stages; the default of 100 would compile each one again.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -35,22 +35,24 @@ class Dialect:
     """Where databases differ.
 
     Attributes:
-        nullable_text: Spark sends a null text as its own default type, which must fit the column.
+        key_text: for required text that is compared: keys and labels.
+        long_text: for all other text. Spark sends a null text as its own default type, which must fit this one.
         pads_text: 'a' equals 'a ', so text keys also need their length to match exactly.
     """
 
-    text: str = "TEXT"
-    nullable_text: str = "TEXT"
+    key_text: str = "TEXT"
+    long_text: str = "TEXT"
     timestamp: str = "TIMESTAMP WITH TIME ZONE"
     pads_text: bool = False
 
-    def type_of(self, column: ColumnSpec) -> str:
+    def type_of(self, table: TableSpec, column: ColumnSpec) -> str:
         if column.sql_type == "string":
-            return self.text if column.required else self.nullable_text
+            keys = {table.primary_key, *table.merge.key, *(link.column for link in table.foreign_keys)}
+            return self.key_text if column.required and (column.labels or column.name in keys) else self.long_text
         return self.timestamp if column.sql_type == "timestamp" else column.sql_type.upper()
 
 
-DERBY = Dialect(text="VARCHAR(32672)", nullable_text="CLOB", timestamp="TIMESTAMP", pads_text=True)
+DERBY = Dialect(key_text="VARCHAR(32672)", long_text="CLOB", timestamp="TIMESTAMP", pads_text=True)
 
 
 @dataclass(frozen=True)
@@ -89,7 +91,7 @@ class Database:
 
     def create_table(self, table: TableSpec, name: str | None = None) -> None:
         """Create a typed table with its primary key and required columns."""
-        parts = [f"{_quote(c.name)} {self.dialect.type_of(c)}{' NOT NULL' * c.required}" for c in table.columns]
+        parts = [self._definition(table, column) + " NOT NULL" * column.required for column in table.columns]
         key = [_quote(table.primary_key)]
         if self._pads(table, table.primary_key):
             parts.append(f"{_KEY_LENGTH} INT NOT NULL")
@@ -126,7 +128,7 @@ class Database:
         """Add all rows exactly once, or none, and return their number. A key conflict is an error."""
         columns, values = self._insert_lists(table)
         landing = _quote(f"landing_{uuid.uuid4().hex}")
-        definitions = ", ".join(f"{_quote(c.name)} {self.dialect.type_of(c)}" for c in table.columns)
+        definitions = ", ".join(self._definition(table, column) for column in table.columns)
         self.execute(f"CREATE TABLE {landing} ({definitions})")
         try:
             sent = self._land(rows.select(table.column_names), landing)
@@ -174,6 +176,9 @@ class Database:
                     raise
                 time.sleep(wait)
 
+    def _definition(self, table: TableSpec, column: ColumnSpec) -> str:
+        return f"{_quote(column.name)} {self.dialect.type_of(table, column)}"
+
     def _merge_statement(self, table: TableSpec, staging: str) -> str:
         rule = table.merge
         stored, incoming = (self._key_terms(table, rule.key, alias) for alias in ("t.", "s."))

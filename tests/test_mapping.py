@@ -110,3 +110,8 @@ def test_a_filter_on_soundness_does_not_repeat_the_parsing(spark):
     source = Source(spark, data_dir("sf0.001"))
     assert logical_plan_of(source.sound_rows(PIN_REQUEST, ALL_TIME)).count("regexp_replace") == 1
     assert logical_plan_of(source.sound_rows(USER, ALL_TIME)).count("RLIKE") == len(USER.collection.checked_fields)
+
+
+def test_soundness_alone_needs_no_python(spark):
+    pins = Source(spark, data_dir("sf0.001")).sound_rows(PIN, ALL_TIME)
+    assert "ArrowEvalPython" not in plan_of(pins.drop("content_cid"))

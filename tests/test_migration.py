@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.times import EPOCH, Period, instant
 from tablesync.model.spec import ColumnSpec
-from tablesync.model.storage_service import BACKUP, CONTENT, CORE, UPLOAD, USER
+from tablesync.model.storage_service import BACKUP, CONTENT, CORE, REQUESTS, UPLOAD, USER
 from tablesync.operators.constraints import ConstraintError
 from tablesync.plans import loading
 from tablesync.plans.catch_up import REPORT_TABLE, CatchUp, catch_up_table, single_table_group
@@ -20,7 +20,7 @@ from tablesync.plans.database_sync import load_database
 from tablesync.plans.id_maps import read_id_map
 from tablesync.plans.ledger import read_ledger
 from tablesync.plans.migration import AlreadyLoadedError, full_migration, partial_migration, retry_quarantined
-from tablesync.plans.quarantine import read_quarantine
+from tablesync.plans.quarantine import read_quarantine, read_strays
 from tablesync.plans.staging import Staging
 from tablesync.plans.strict_load import load_strictly
 from tablesync.sources.archive import read_manifest
@@ -131,6 +131,21 @@ def test_a_small_window_gives_the_same_tables_when_they_are_filtered_instead_of_
     assert contents_of(target, CORE) == contents_of(plain, CORE)
 
 
+def test_a_request_window_can_be_replayed_and_leaves_the_core_tables_alone(spark, awkward_dir, target):
+    source, parents = Source(spark, awkward_dir), replace(CORE, tables=(CONTENT,))
+    core_files = full_migration(source, target, parents, "2021-12-01").tables.read("content").inputFiles()
+
+    def merged() -> tuple:
+        tables = partial_migration(source, target, REQUESTS, JULY, "2021-12-01").tables
+        rejected = [rows_of(read_quarantine(tables, table)) for table in REQUESTS.tables]
+        return contents_of(target, REQUESTS), rejected, rows_of(read_strays(tables, "request_docs"))
+
+    once = merged()
+    assert merged() == once
+    assert {stray[2] for stray in once[2]} == {"pinrequest"}
+    assert sorted(target.read("content").inputFiles()) == sorted(core_files)
+
+
 def test_staging_keeps_its_rejects_and_touches_no_table(source_of, target):
     source = source_of(content_docs=[content(1, JULY, "c"), content(2, JULY, "c"), content(3, JULY, None)])
     staging = Staging(target).extract(source, [CONTENT], Period(JULY, AUGUST))

@@ -41,7 +41,8 @@ def comparisons(request, spark) -> dict[str, Future]:
         query, statement = QUERIES[name]
         result = query(spark, folder)
         assert_matches_sql(result, folder, statement)
-        assert not any(join in plan_of(result) for join in ("CartesianProduct", "BroadcastNestedLoopJoin"))
+        plan = plan_of(result)
+        assert not any(step in plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
 
     with ExitStack() as stack:
         if request.param == "awkward":
