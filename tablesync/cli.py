@@ -14,11 +14,13 @@ from tablesync.functions.cid import canonical_if_legacy
 from tablesync.functions.times import instant, utc_now
 from tablesync.model.spec import TableSpec
 from tablesync.model.storage_service import ALL_TABLES, BACKUP, CONTENT, CORE, REQUESTS, UPLOAD
+from tablesync.plans import audits
 from tablesync.plans.catch_up import CatchUp
 from tablesync.plans.database_sync import import_database, load_database, update_database
 from tablesync.plans.dumps import dump_collections, ingest_dumps
-from tablesync.plans.ledger import read_last_run
+from tablesync.plans.ledger import describe_runs, read_last_run, read_ledger
 from tablesync.plans.migration import Migration, full_migration, partial_migration, retry_quarantined
+from tablesync.plans.reconciliation import table_differences
 from tablesync.plans.repair import rebuild_tables, rekey
 from tablesync.plans.safety_copies import SafetyCopy
 from tablesync.plans.validation import count_rows, validate_group
@@ -67,6 +69,15 @@ def command(*flags: str) -> Callable[[Job], Job]:
     return register
 
 
+@command("source", "format", "group", "end", "folder")
+def check(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Before a load, write to --folder what is missing, malformed or dangling in the snapshot at --end."""
+    source, tables = _source(spark, options), GROUPS[options.group].tables
+    checks = (audits.missing_values, audits.malformed_values, audits.audit_references)
+    findings = {audit.__name__: audit(source, tables, options.end) for audit in checks}
+    return count_rows({name: _written(rows, f"{options.folder}/{name}") for name, rows in findings.items()})
+
+
 @command(*_MIGRATING, "end", "create-tables")
 def full(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load the snapshot at --end into empty tables."""
@@ -118,6 +129,20 @@ def validate(spark: SparkSession, options: Namespace) -> DataFrame:
     return validate_group(source, target, CORE, options.end, database)
 
 
+@command("source", "format", "target", "table", "end", "folder")
+def reconcile(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Write to --folder the rows in which a table differs from the snapshot at --end."""
+    source, target, table = _source(spark, options), _target(spark, options), TABLES[options.table]
+    differences = table_differences(source, target.read(table.name), table, options.end)
+    return _written(differences, options.folder).groupBy("status", "differing_columns").count().orderBy(F.desc("count"))
+
+
+@command("target", "group")
+def runs(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show the ledger's latest runs."""
+    return describe_runs(read_ledger(_target(spark, options).tables(), GROUPS[options.group])).orderBy(F.desc("id"))
+
+
 @command("source", "format", "folder", "end", "collections")
 def dump(spark: SparkSession, options: Namespace) -> DataFrame:
     """Export the snapshot at --end as CSV dumps."""
@@ -188,10 +213,7 @@ def queries(spark: SparkSession, options: Namespace) -> None:
 def query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a ready-made query."""
     result = all_queries()[options.name](spark, options.source)
-    if not options.output:
-        return result
-    result.write.parquet(options.output)
-    return count_rows({"written_rows": spark.read.parquet(options.output)})
+    return count_rows({"written_rows": _written(result, options.output)}) if options.output else result
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -220,6 +242,11 @@ def _carry_on(migration: Migration, database: Database | None) -> DataFrame:
     return migration.summary()
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _row_counts(target: Warehouse, tables: Sequence[TableSpec]) -> DataFrame:
     held = target.tables()
     return count_rows({table.name: held.read_as_inserted(table.name, table.schema) for table in tables})

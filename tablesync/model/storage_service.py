@@ -18,6 +18,7 @@ from tablesync.model.spec import (
     lowest,
 )
 
+# The labels that a pin's status and an upload's type may take.
 PIN_STATUSES = ("Queued", "Pinning", "Pinned", "Failed", "Unpinned")
 UPLOAD_TYPES = ("Archive", "Blob", "Multipart")
 

@@ -30,6 +30,17 @@ def followed_references(table: TableSpec) -> list[Field]:
     return [table.collection.field(name) for name in dict.fromkeys(c.via for c in table.columns if c.via)]
 
 
+def linked_columns(parents: DataFrame, table: TableSpec, field: Field) -> DataFrame:
+    """What a table takes from the last versions of the documents behind a reference.
+
+    Values are converted here, and so once per parent and not once per child.
+    """
+    columns = [replace(column, via=None) for column in table.columns if column.via == field.name]
+    rows, _ = _read_columns(parents, field.points_to, columns, latest_versions)
+    names = dict.fromkeys(name for column in columns for name in (column.name, _presence(column)))
+    return rows.select(F.col("doc_id").alias(_link_name(field)), *names)
+
+
 def flatten(
     documents: DataFrame,
     table: TableSpec,
@@ -39,21 +50,15 @@ def flatten(
 ) -> DataFrame:
     """The flat row of each document's last version, or of the versions that ``keep`` picks.
 
-    ``linked`` gives the documents behind each of ``followed_references``. Their last versions are used,
-    and are converted once per parent, not once per child.
+    ``linked`` gives the ``linked_columns`` of each of the ``followed_references``, by field name.
     """
     collection, references = table.collection, followed_references(table)
-    links = {field: ColumnSpec(f"_link_{field.name}", "bigint", source=field.name) for field in references}
+    links = [ColumnSpec(_link_name(field), "bigint", source=field.name) for field in references]
     own = [column for column in table.columns if not column.via]
-    rows, malformed = _read_columns(documents, collection, [*own, *links.values()], keep)
-
-    for field, link in links.items():
-        columns = [replace(column, via=None) for column in table.columns if column.via == field.name]
-        parents, _ = _read_columns((linked or {})[field.name], field.points_to, columns, latest_versions)
-        names = dict.fromkeys(name for column in columns for name in (column.name, _presence(column)))
-        fetched = parents.select(F.col("doc_id").alias(link.name), *names)
+    rows, malformed = _read_columns(documents, collection, own + links, keep)
+    for field, link in zip(references, links):
         profile = _referenced_ids(documents, collection, field).toDF(link.name)
-        rows = lookup(rows, fetched, [link.name], spread_by=VERSION, profile=profile)
+        rows = lookup(rows, (linked or {})[field.name], [link.name], spread_by=VERSION, profile=profile)
 
     missing = {column.name: F.col(_presence(column)).isNull() for column in table.columns if column.required}
     is_malformed, is_incomplete = (reduce(or_, faults.values(), F.lit(False)) for faults in (malformed, missing))
@@ -70,6 +75,10 @@ def only_referenced(parents: DataFrame, documents: DataFrame, collection: Collec
     return thinned(parents, materialize(_referenced_ids(documents, collection, field).distinct()), ["id"])
 
 
+def _link_name(field: Field) -> str:
+    return f"_link_{field.name}"
+
+
 def _referenced_ids(documents: DataFrame, collection: Collection, field: Field) -> DataFrame:
     return open_fields(documents, collection, [field]).select(read_field(collection, field.name).value.alias("id"))
 

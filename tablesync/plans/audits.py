@@ -9,17 +9,37 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.times import Instant, at, before
 from tablesync.model.spec import ColumnSpec, TableSpec
+from tablesync.operators.constraints import malformed_fields, null_violations
 from tablesync.operators.fields import read_field
 from tablesync.operators.graph import linked_groups
 from tablesync.operators.skew import lookup, with_group_values
 from tablesync.runtime.frames import literal_rows, union_all, union_labelled
 from tablesync.runtime.scratch import materialize
-from tablesync.runtime.threads import parents_first
+from tablesync.runtime.threads import for_each_table, parents_first
 from tablesync.sources.documents import Source
 
 REFERENCE_STATES = ("absent", "malformed", "resolved", "early", "dangling")
 
 
+def missing_values(source: Source, tables: Sequence[TableSpec], cutoff: Instant) -> DataFrame:
+    """The documents of the snapshot that would leave required columns empty, with those columns' names."""
+
+    def check(table: TableSpec) -> DataFrame:
+        found = null_violations(source.flat(table, before(cutoff)), table.required)
+        return found.select("doc_id", "null_columns", "null_count")
+
+    return union_labelled(for_each_table(source.spark, tables, check))
+
+
+def malformed_values(source: Source, tables: Sequence[TableSpec], cutoff: Instant) -> DataFrame:
+    """The fields in the snapshot that fit neither their type nor their list of labels, with their text."""
+
+    def check(table: TableSpec) -> DataFrame:
+        return malformed_fields(source.documents(table.collection, before(cutoff)), table.collection)
+
+    return union_labelled(for_each_table(source.spark, tables, check))
+
+
 def audit_references(source: Source, tables: Sequence[TableSpec], cutoff: Instant) -> DataFrame:
     """Per kind of reference, how many documents of the snapshot have it in each of ``REFERENCE_STATES``.
 

@@ -12,6 +12,7 @@ from tablesync.functions.numbers import wide_sum
 from tablesync.functions.times import Instant, Period, at, before, utc_day
 from tablesync.model.spec import TableSpec
 from tablesync.operators.coverage import Coverage
+from tablesync.operators.dedupe import one_per_key
 from tablesync.operators.key_filters import thinned
 from tablesync.operators.mapping import followed_references
 from tablesync.operators.reconcile import (
@@ -37,6 +38,15 @@ SOURCE_ONLY_REASONS = ("updated_after_cutoff", "unsound", "ledger_gap", "not_loa
 TARGET_ONLY_REASONS = ("gone_from_source", "outside_counter")
 
 
+def table_differences(source: Source, stored: DataFrame, table: TableSpec, cutoff: Instant) -> DataFrame:
+    """The merge keys under which a table does not hold the preferred sound row of the snapshot at ``cutoff``."""
+    sound = source.flat(table, before(cutoff)).where("sound")
+    expected = one_per_key(sound, table.merge.key, table.merge.prefer) if table.merge.prefer else sound
+    key = F.struct(*table.merge.key).alias("key")
+    compared = compare_rows(*(rows.select(key, *table.column_names) for rows in (expected, stored)), "key")
+    return compared.where(F.col("status") != EQUAL)
+
+
 def daily_count_drift(sides: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     """Source and target rows per table and UTC day of ``inserted_at``, with the difference so far."""
     stacked = union_labelled(

@@ -10,11 +10,11 @@ from tablesync.functions.text import ascii_lower
 from tablesync.functions.times import ALL_TIME
 from tablesync.model.spec import TableSpec
 from tablesync.model.storage_service import ALL_TABLES, BACKUP, CONTENT, CORE, PIN_REQUEST, REQUESTS, UPLOAD, USER
-from tablesync.operators.constraints import malformed_fields, null_violations, orphans, repeated_keys
+from tablesync.operators.constraints import orphans, repeated_keys
 from tablesync.operators.profiling import json_field_usage, profile_columns
 from tablesync.operators.relations import with_child_count
 from tablesync.operators.versions import as_versions, distinct_versions
-from tablesync.plans.audits import audit_references, blocking_documents, identity_clusters, sharing_groups
+from tablesync.plans import audits
 from tablesync.queries.setting import DECEMBER_1, STORED_TABLES, UNTIL_DECEMBER, read_stored
 from tablesync.runtime.frames import union_all, union_labelled
 from tablesync.runtime.threads import for_each_table
@@ -23,23 +23,12 @@ from tablesync.sources.documents import Source
 
 def not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that would leave a required column empty, with the columns' names."""
-    source = Source(spark, data_dir)
-
-    def check(table: TableSpec) -> DataFrame:
-        found = null_violations(source.flat(table, UNTIL_DECEMBER), table.required)
-        return found.select("doc_id", "null_columns", "null_count")
-
-    return union_labelled(for_each_table(spark, ALL_TABLES, check))
+    return audits.missing_values(Source(spark, data_dir), ALL_TABLES, DECEMBER_1)
 
 
 def domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source values that fit neither their column's type nor its list of labels."""
-    source = Source(spark, data_dir)
-
-    def check(table: TableSpec) -> DataFrame:
-        return malformed_fields(source.documents(table.collection, UNTIL_DECEMBER), table.collection)
-
-    return union_labelled({table.name: check(table) for table in ALL_TABLES})
+    return audits.malformed_values(Source(spark, data_dir), ALL_TABLES, DECEMBER_1)
 
 
 def unique_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +65,7 @@ def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each kind of source reference, how many are absent, malformed, resolved, early or dangling."""
-    return audit_references(Source(spark, data_dir), ALL_TABLES, DECEMBER_1)
+    return audits.audit_references(Source(spark, data_dir), ALL_TABLES, DECEMBER_1)
 
 
 def cid_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,17 +104,18 @@ def request_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_blocking_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unsound documents, each with how many others depend on it, to repair the worst first."""
-    return blocking_documents(Source(spark, data_dir), ALL_TABLES, DECEMBER_1)
+    return audits.blocking_documents(Source(spark, data_dir), ALL_TABLES, DECEMBER_1)
 
 
 def duplicate_account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts grouped by chains of shared issuers, handles and e-mail addresses."""
     accounts = Source(spark, data_dir).snapshot(USER, ALL_TIME, "data.issuer", "data.github", "data.email")
     identifiers = {"issuer": F.col("issuer"), "github": F.col("github"), "email": ascii_lower(F.trim("email"))}
-    return identity_clusters(accounts.withColumnRenamed("doc_id", "id"), "id", identifiers)
+    return audits.identity_clusters(accounts.withColumnRenamed("doc_id", "id"), "id", identifiers)
 
 
 def independent_migration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users in groups that share no content, so that each group can be cut over or rolled back alone."""
-    groups = sharing_groups(read_stored(spark, data_dir, UPLOAD), "user_id", canonical_cid(F.col("content_cid")))
+    uploads = read_stored(spark, data_dir, UPLOAD)
+    groups = audits.sharing_groups(uploads, "user_id", canonical_cid(F.col("content_cid")))
     return groups.withColumnsRenamed({"owners": "group_users", "rows": "group_uploads", "items": "group_contents"})

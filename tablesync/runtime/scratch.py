@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tablesync.runtime.folders import Location, OwnFolder
 from tablesync.runtime.sizes import reads_little, reads_much
 
+# Without dictionaries a write is quicker, and the file's size stays closer to that of its rows in memory.
+SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
 
@@ -58,8 +61,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = (scratch_folder(spark, "rows") / "data").path
-    # Without dictionaries the write is quicker, and the file size stays closer to the size in memory.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    rows.write.options(**SCRATCH_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

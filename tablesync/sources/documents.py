@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.functions.times import ALL_TIME, Period, before
+from tablesync.functions.times import ALL_TIME, Instant, Period, before
 from tablesync.model.spec import Collection, TableSpec
 from tablesync.operators.fields import open_fields
-from tablesync.operators.mapping import Keep, flatten, followed_references, only_referenced
+from tablesync.operators.mapping import Keep, flatten, followed_references, linked_columns, only_referenced
 from tablesync.operators.versions import as_versions, distinct_versions, latest_versions
 from tablesync.runtime.frames import union_labelled
 
@@ -73,13 +73,21 @@ class Source:
         period's end, because a document may refer to one that changed long before. ``keep`` may
         pick other versions than the last.
         """
-        collection, everything = table.collection, before(period.end)
-        documents = self.documents(collection, period if collection.indexed else everything)
+        documents = self.documents(table.collection, period if table.collection.indexed else before(period.end))
+        linked = self.linked(table, period.end, needed_by=documents if period.start else None)
+        return flatten(documents, table, linked, keep=keep)
+
+    def linked(
+        self, table: TableSpec, end: Instant | None = None, needed_by: DataFrame | None = None
+    ) -> dict[str, DataFrame]:
+        """What ``flatten`` needs of other collections as of ``end``: for a batch of documents, or else for any."""
         linked = {}
         for field in followed_references(table):
-            parents = self.documents(field.points_to, everything)
-            linked[field.name] = only_referenced(parents, documents, collection, field) if period.start else parents
-        return flatten(documents, table, linked, keep=keep)
+            parents = self.documents(field.points_to, before(end))
+            if needed_by is not None:
+                parents = only_referenced(parents, needed_by, table.collection, field)
+            linked[field.name] = linked_columns(parents, table, field)
+        return linked
 
     def sound_rows(self, table: TableSpec, period: Period) -> DataFrame:
         """The sound flat rows of ``period``, with the table's columns only."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablesync.model.spec import TableSpec
 from tablesync.runtime.folders import Location
-from tablesync.runtime.scratch import scratch_folder
+from tablesync.runtime.scratch import SCRATCH_OPTIONS, scratch_folder
 from tablesync.runtime.threads import for_each_table
 from tablesync.sources.documents import Source
 from tablesync.streaming.runner import StreamJob
@@ -47,7 +47,8 @@ class Replay(ChangeFeed):
         def deal(table: TableSpec) -> None:
             delivery = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(deliveries))
             rows = source.dataset(table.collection).withColumn("delivery", delivery)
-            rows.write.partitionBy("delivery").parquet((self._waiting / table.collection.dataset).path)
+            writer = rows.write.options(**SCRATCH_OPTIONS).partitionBy("delivery")
+            writer.parquet((self._waiting / table.collection.dataset).path)
 
         for_each_table(source.spark, one_per_dataset, deal)
 

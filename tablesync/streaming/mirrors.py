@@ -5,19 +5,21 @@ The table itself is the state, so nothing is dropped for lateness and there is n
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.times import utc_now
 from tablesync.model.spec import ColumnSpec, TableSpec, highest, lowest
 from tablesync.operators.constraints import require_filled
-from tablesync.operators.mapping import flatten, followed_references, only_referenced
+from tablesync.operators.mapping import flatten
 from tablesync.operators.screening import drop_superseded, reject_unsound
 from tablesync.operators.versions import distinct_versions, every_row
 from tablesync.plans.loading import merge_screened
 from tablesync.plans.quarantine import quarantine_name
 from tablesync.runtime.frames import literal_rows
-from tablesync.runtime.scratch import reusable
+from tablesync.runtime.scratch import materialize, reusable
 from tablesync.sources.csv_dumps import stream_dumps
 from tablesync.sources.documents import Source, documents_of
 from tablesync.sources.warehouse import Transaction, Warehouse
@@ -47,31 +49,32 @@ def mirrored(table: TableSpec) -> TableSpec:
     )
 
 
-def screened_versions(table: TableSpec, batch: DataFrame, source: Source | None = None) -> DataFrame:
-    """A micro-batch's versions as flat rows, accepted if they are sound. Copies may remain.
-
-    ``source`` supplies the documents that the table's references lead to, at their latest version.
-    """
-    documents = documents_of(batch, table.collection)
-    linked = {
-        field.name: only_referenced(source.documents(field.points_to), documents, table.collection, field)
-        for field in followed_references(table)
-    }
+def screened_versions(
+    table: TableSpec, documents: DataFrame, linked: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """A micro-batch's versions as flat rows, accepted if they are sound. Copies may remain."""
     # No salt can spread the copies of one version over a join, so they go first.
     return reject_unsound(flatten(documents, table, linked, keep=distinct_versions if linked else every_row))
 
 
-def mirror_table(stream: DataFrame, table: TableSpec, target: Warehouse, source: Source | None = None) -> StreamJob:
+def mirror_table(
+    stream: DataFrame, table: TableSpec, target: Warehouse, source: Source, *, source_is_final: bool = False
+) -> StreamJob:
     """Merge every micro-batch into ``mirrored(table)`` and record it. Only the merge key is kept unique.
 
     The stream may take over from a full migration, whose rows count as earlier versions than any it delivers.
+    ``source`` supplies the documents that references lead to. It is read again for every micro-batch, unless it
+    is known not to change any more.
     """
     table = mirrored(table)
+    final = {name: materialize(rows) for name, rows in source.linked(table).items()} if source_is_final else {}
 
     def apply(changes: Transaction, batch: DataFrame, batch_id: int) -> None:
         for name in {table.name, quarantine_name(table.name)}.intersection(changes.names()):
             changes.add_columns(name, table.schema)
-        newest = drop_superseded(screened_versions(table, batch, source), table.merge)
+        documents = documents_of(batch, table.collection)
+        linked = final or source.linked(table, needed_by=documents)
+        newest = drop_superseded(screened_versions(table, documents, linked), table.merge)
         stored = changes.read_as_inserted(table.name, table.schema)
         merge_screened(changes, table, reusable(newest, [stored]), primary_key=None)
         entry = (table.name, batch_id, utc_now())

@@ -95,7 +95,7 @@ def release_after_parents(
         parent_ids = batch.select("parent_id").dropna().distinct()
         changes.append(arrivals, _not_among(parent_ids, changes.read(arrivals, "parent_id bigint"), ["parent_id"]))
 
-        arrived = screened_versions(table, batch.where(F.col("parent_id").isNull()))
+        arrived = screened_versions(table, documents_of(batch.where(F.col("parent_id").isNull()), table.collection))
         waiting = changes.read(waiting_name(table), log_schema(table)).withColumn("outcome", F.lit(ACCEPTED))
         released, known = changes.read(log_name(table), log_schema(table)), changes.read(arrivals)
         undecided = _not_among(distinct_versions(union_all([arrived, waiting])), released, VERSION)

@@ -5,6 +5,7 @@ import uuid
 import pytest
 
 from tablesync.cli import main
+from tablesync.functions.times import before
 from tablesync.model.storage_service import USER
 from tablesync.sources.jdbc import URL_SETTING, embedded_database
 from tablesync.sources.warehouse import Warehouse
@@ -77,6 +78,22 @@ def test_a_database_is_filled_and_then_taken_over_by_another_target(spark, sourc
     assert "|target|2|1|1|0|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_faults_and_differences_are_written_out(spark, source_of, target, tmp_path):
+    source = source_of(
+        user_docs=[user(1, JULY), user(1, AUGUST, name="new"), user(2, AUGUST), user(3, JULY, email=None)],
+        upload_docs=[upload(1, JULY, type="blob")],
+    )
+    main(["check", "--source", source.folder, "--folder", f"{tmp_path}/faults"], spark)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/faults/malformed_values")) == [("upload", 1, "type", "blob")]
+    assert ("user", 3, "email", 1) in rows_of(spark.read.parquet(f"{tmp_path}/faults/missing_values"))
+
+    target.publish({"user": source.sound_rows(USER, before(AUGUST))})
+    places = ["--source", source.folder, "--target", target.root.path, "--folder", f"{tmp_path}/differences"]
+    main(["reconcile", *places, "--table", "user"], spark)
+    differences = spark.read.parquet(f"{tmp_path}/differences").select("key.id", "status", "differing_columns")
+    assert rows_of(differences) == [(1, "different", "name,inserted_at,updated_at"), (2, "missing", None)]
+
+
 def test_a_retry_needs_an_earlier_run(spark, source, target):
     with pytest.raises(SystemExit, match="records no run"):
         main(["retry", "--source", source.folder, "--target", target.root.path], spark)

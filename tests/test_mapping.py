@@ -101,6 +101,7 @@ def test_a_window_opens_only_the_folders_of_its_days(spark, source_of, tmp_path)
     by_day = Source(spark, str(tmp_path))
     assert rows_of(by_day.flat(USER, ALL_TIME)) == rows_of(whole.flat(USER, ALL_TIME))
 
+    # Damaged files, made up for the test: opening one would fail the job.
     for day in ("2021-07-31", SEPTEMBER):
         (tmp_path / f"user_docs.parquet/change_date={day}/unreadable.parquet").write_text("made-up damage")
     assert rows_of(by_day.flat(USER, Period(AUGUST, SEPTEMBER)).select("id")) == [(2,), (3,)]
