@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.functions.numbers import floor_div
+from tablesync.functions.times import EPOCH, Period, from_epoch_micros
 from tablesync.operators.ordering import GREATEST, in_ranges, over_earlier
 from tablesync.operators.skew import lookup
 from tablesync.operators.versions import VERSION
@@ -24,10 +25,14 @@ _BEGINNING = -(2**62)
 
 
 class _Slots(NamedTuple):
-    """Slots of ``width`` microseconds from ``origin`` on. All earlier time is slot -1."""
+    """Slots of ``width`` microseconds from ``origin`` on. All earlier time is slot -1.
+
+    ``span`` reaches from the first window's start to the last one's end.
+    """
 
     origin: int
     width: int
+    span: Period
 
     def number(self, micros: Column) -> Column:
         return F.greatest(floor_div(micros - self.origin, self.width), F.lit(-1))
@@ -43,8 +48,11 @@ class Coverage:
         self._windows = windows.where(F.col("start").isNull() | (F.col("start") < F.col("end")))
 
     def covering(self, versions: DataFrame) -> DataFrame:
-        """One row per version and window that holds its ``changed_at``, with the window's columns."""
-        return self._match(versions, self._pieces, "inner")
+        """One row per version and window that holds its ``changed_at``, with the window's columns.
+
+        Versions before the first window and after the last are filtered out at their scan.
+        """
+        return self._match(versions.where(self._slots.span.contains(F.col("changed_at"))), self._pieces, "inner")
 
     def annotate(self, versions: DataFrame, *aggregates: Column) -> DataFrame:
         """Add ``windows``, how many hold each version's ``changed_at``, and ``aggregates`` over those.
@@ -74,14 +82,18 @@ class Coverage:
 
     @cached_property
     def _slots(self) -> _Slots:
-        end = F.unix_micros("end")
-        first, last, count = self._windows.agg(F.min(end), F.max(end), F.count("*")).first()
-        return _Slots(first, (last - first) // count + 1) if count else _Slots(0, 1)
+        start, end = _bounds()
+        extent = self._windows.agg(F.min(start), F.min(end), F.max(end), F.count("*"))
+        earliest, first_end, last_end, count = extent.first()
+        if not count:
+            return _Slots(0, 1, Period(EPOCH, EPOCH))
+        span = Period(None if earliest == _BEGINNING else from_epoch_micros(earliest), from_epoch_micros(last_end))
+        return _Slots(first_end, (last_end - first_end) // count + 1, span)
 
     @cached_property
     def _pieces(self) -> DataFrame:
         slots, slot = self._slots, F.col("_slot")
-        start, end = F.coalesce(F.unix_micros("start"), F.lit(_BEGINNING)), F.unix_micros("end")
+        start, end = _bounds()
         touched = F.explode(F.sequence(slots.number(start), slots.number(end - 1)))
         bounds = {"_low": F.greatest(start, slots.start(slot)), "_high": F.least(end, slots.start(slot + 1))}
         return materialize(self._windows.withColumn("_slot", touched).withColumns(bounds))
@@ -93,5 +105,9 @@ class Coverage:
         return matched.drop("_slot", "_low", "_high")
 
 
+def _bounds() -> tuple[Column, Column]:
+    return F.coalesce(F.unix_micros("start"), F.lit(_BEGINNING)), F.unix_micros("end")
+
+
 def _holds(micros: Column) -> Column:
     return (F.col("_low") <= micros) & (micros < F.col("_high"))

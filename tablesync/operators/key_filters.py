@@ -1,7 +1,7 @@
 """Let a batch meet a much larger table without shuffling the table.
 
-A few keys are broadcast as they are. Up to ``MAX_FILTER_KEYS`` are broadcast as a Bloom filter, so that only
-the table's rows that may match go on to the exact join. Beyond that, the join shuffles both sides.
+A few keys are broadcast as they are. More are broadcast as a Bloom filter of bounded size, so that only the
+table's rows that may match go on to the exact join. With too many even for that, the join shuffles both sides.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from tablesync.runtime.sizes import dwarfs, is_small, may_broadcast, reads_much
 BITS_PER_KEY = 16
 # That is a filter of 200 MB.
 MAX_FILTER_KEYS = 100_000_000
+# Filled with this many times the keys it was sized for, a filter still turns two in three others away.
+MAX_OVERFILL = 4
 _BLOCK_WORDS = 8
 
 
@@ -34,7 +36,7 @@ class KeyFilter:
 
     @classmethod
     def build(cls, keys: DataFrame, key_count: int | None = None) -> KeyFilter:
-        """Summarise the rows of ``keys``, all of whose columns make up the key."""
+        """Summarise ``keys``, all of whose columns make up the key, in a filter sized for ``key_count`` of them."""
         bits = (keys.count() if key_count is None else key_count) * BITS_PER_KEY
         block_count = max(1, math.ceil(bits / (64 * _BLOCK_WORDS)))
         words = [F.bit_or(_bit(word)).alias(f"_word_{word}") for word in range(_BLOCK_WORDS)]
@@ -99,9 +101,9 @@ def _keys_of(batch: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFram
 
 def _broadcast_filter(keys: DataFrame) -> KeyFilter | None:
     key_count = keys.count()
-    if key_count > MAX_FILTER_KEYS:
+    if key_count > MAX_OVERFILL * MAX_FILTER_KEYS:
         return None
-    summary = KeyFilter.build(keys, key_count)
+    summary = KeyFilter.build(keys, min(key_count, MAX_FILTER_KEYS))
     return KeyFilter(F.broadcast(summary.blocks), summary.block_count)
 
 

@@ -24,6 +24,7 @@ from tablesync.operators.verification import violations
 from tablesync.queries import histories, histories_sql, runs, runs_sql
 from tablesync.runtime.frames import literal_rows
 from tablesync.runtime.scratch import materialize
+from tablesync.sources.documents import Source
 from tests.support import assert_matches_sql, plan_of, rows_of, settings
 
 NOON = instant("2021-10-01T12:00")
@@ -88,6 +89,15 @@ def test_a_batch_too_large_to_broadcast_is_matched_through_a_filter(spark, monke
         assert rows_of(others.select("value")) == [(n,) for n in range(200_000) if n == 0 or n % 50]
 
 
+def test_an_overfilled_filter_still_thins_and_loses_no_match(spark, monkeypatch):
+    monkeypatch.setattr(key_filters, "MAX_FILTER_KEYS", 4_000 // key_filters.MAX_OVERFILL)
+    table, batch = materialize(spark.range(200_000)), materialize(spark.range(0, 200_000, 50))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        kept = key_filters.thinned(table, batch, ["id"])
+        assert kept.where("id % 50 = 0").count() == 4_000
+        assert kept.count() - 4_000 < 196_000 / 3
+
+
 @pytest.mark.parametrize("backwards", [False, True])
 def test_running_totals_carry_across_ranges(spark, many_tasks, backwards):
     sizes = {1: 90, 2: 9}
@@ -139,6 +149,13 @@ def test_coverage_of_overlapping_nested_empty_and_open_windows(spark):
     assert rows_of(coverage.gaps()) == [(hour(12), hour(36)), (hour(101), hour(150))]
 
 
+def test_only_the_time_that_windows_span_is_read(spark, awkward_dir):
+    windows = literal_rows(spark, [(NOON, NOON + timedelta(days=1))], "start timestamp, end timestamp")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(Coverage(windows).covering(Source(spark, awkward_dir).change_log([PIN, BACKUP])))
+    assert plan.count("GreaterThanOrEqual(_ts") == plan.count("LessThan(_ts") == 2
+
+
 @pytest.mark.parametrize("finish_edges", [0, 100, 10_000])
 def test_components_of_long_chains_stars_and_rings(spark, finish_edges):
     ids = random.Random(0).sample(range(10**17, 10**17 + 10**6), 500)
