@@ -6,16 +6,19 @@ Only values that look like a base58 spelling are sent to Python.
 
 from __future__ import annotations
 
-import base64
 import sys
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# The base58btc alphabet, and the two spellings that use it: version 0, and version 1 with prefix z.
+# The two alphabets, and the spellings in base58btc: version 0, and version 1 with prefix z.
+BASE32 = "abcdefghijklmnopqrstuvwxyz234567"
 BASE58 = "123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz"
 BASE58_SPELLING = rf"\A(Qm[{BASE58}]{{44}}|z[{BASE58}]+)\z"
 LEGACY_PREFIX = "Qm"
@@ -26,19 +29,36 @@ DAG_PB_HEADER = b"\x01\x70"
 RAW_HEADER = b"\x01\x55"
 
 _DIGIT_VALUES = bytes.maketrans(BASE58.encode(), bytes(range(58)))
+_LETTERS = bytes.maketrans(bytes(range(32)), BASE32.encode())
+# This many base58 digits fit one 64-bit integer.
+_GROUP = 10
 
 
 def cid_text(binary: bytes) -> str:
     """The canonical spelling of a binary CID."""
-    return "b" + base64.b32encode(binary).decode().rstrip("=").lower()
+    return _cid_texts([binary])[0]
 
 
-def _from_base58(text: str) -> bytes:
-    number = 0
-    for digit in text.encode().translate(_DIGIT_VALUES):
-        number = number * 58 + digit
-    leading_zeros = len(text) - len(text.lstrip("1"))
-    return number.to_bytes(leading_zeros + (number.bit_length() + 7) // 8)
+def _cid_texts(binaries: Sequence[bytes]) -> list[str]:
+    """Encode all in one go. Five bytes give eight letters, so each is first filled up to a multiple of five."""
+    filled = [binary + bytes(-len(binary) % 5) for binary in binaries]
+    bits = np.unpackbits(np.frombuffer(b"".join(filled), np.uint8)).reshape(-1, 5)
+    letters = (bits @ np.uint8([16, 8, 4, 2, 1])).tobytes().translate(_LETTERS).decode()
+    starts = accumulate((len(binary) // 5 * 8 for binary in filled), initial=0)
+    return ["b" + letters[start : start + (len(binary) * 8 + 4) // 5] for binary, start in zip(binaries, starts)]
+
+
+def _from_base58(texts: Sequence[str]) -> Iterator[bytes]:
+    """NumPy adds up the digits of each group, which leaves Python a tenth of the steps."""
+    filled = ["1" * (-len(text) % _GROUP) + text for text in texts]
+    digits = np.frombuffer("".join(filled).encode().translate(_DIGIT_VALUES), np.uint8).reshape(-1, _GROUP)
+    groups, base = iter((digits @ 58 ** np.arange(_GROUP, dtype=np.int64)[::-1]).tolist()), 58**_GROUP
+    for text, whole in zip(texts, filled):
+        number = 0
+        for group in islice(groups, len(whole) // _GROUP):
+            number = number * base + group
+        leading_zeros = len(text) - len(text.lstrip("1"))
+        yield number.to_bytes(leading_zeros + (number.bit_length() + 7) // 8)
 
 
 def _is_version_1(binary: bytes) -> bool:
@@ -58,18 +78,19 @@ def _is_version_1(binary: bytes) -> bool:
     return False
 
 
-def _respell(text: str) -> str | None:
+def _as_version_1(text: str, binary: bytes) -> bytes:
+    """The CID that a decoded spelling stands for; empty if it is none."""
     if text.startswith(LEGACY_PREFIX):
-        binary = _from_base58(text)
-        return cid_text(DAG_PB_HEADER + binary) if binary.startswith(SHA256_HEADER) else None
-    binary = _from_base58(text[1:])
-    return cid_text(binary) if _is_version_1(binary) else None
+        return DAG_PB_HEADER + binary if binary.startswith(SHA256_HEADER) else b""
+    return binary if _is_version_1(binary) else b""
 
 
 def _respell_batch(spellings: pa.Array) -> pa.Array:
     distinct = spellings.dictionary_encode()
-    respelled = pa.array(map(_respell, distinct.dictionary.to_pylist()), pa.string())
-    return respelled.take(distinct.indices)
+    texts = distinct.dictionary.to_pylist()
+    binaries = list(map(_as_version_1, texts, _from_base58([text.removeprefix("z") for text in texts])))
+    respelled = [text if binary else None for text, binary in zip(_cid_texts(binaries), binaries)]
+    return pa.array(respelled, pa.string()).take(distinct.indices)
 
 
 def canonical_cid(cid: Column) -> Column:

@@ -80,6 +80,7 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[str], first: int = 1
             *rows.columns, F.spark_partition_id().alias(RANGE), F.monotonically_increasing_id().alias("_serial")
         )
     )
+    # One row per shuffle partition, however many rows there are.
     ranges = sorted(placed.groupBy(RANGE).agg(F.min("_serial"), F.count("*")).collect())
     starts = accumulate((size for _, _, size in ranges), initial=first)
     shifts = [(number, start - serial) for (number, serial, _), start in zip(ranges, starts)]
