@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from tablesync.functions.text import names_where
 from tablesync.functions.times import Instant, at
 from tablesync.model.spec import Collection, Moment, TableSpec
-from tablesync.operators.fields import open_fields, read_field
+from tablesync.operators.fields import read_field
 from tablesync.operators.skew import lookup
-from tablesync.operators.versions import as_versions, latest_versions
 
 
 class ConstraintError(ValueError):
@@ -25,15 +24,14 @@ def null_violations(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     return named.where(F.col("null_columns") != "").withColumn("null_count", F.size(F.split("null_columns", ",")))
 
 
-def malformed_fields(documents: DataFrame, collection: Collection) -> DataFrame:
-    """``doc_id``, ``field`` and ``raw_text`` for each malformed field of each document's last version."""
-    fields = collection.checked_fields
-    readings = {field.name: read_field(collection, field.name) for field in fields}
-    findings = [F.when(reading.malformed, F.struct(F.lit(name), reading.text)) for name, reading in readings.items()]
-    finding_type = "struct<field: string, raw_text: string>"
-    listed = F.array(*(finding.cast(finding_type) for finding in findings)).cast(f"array<{finding_type}>")
-    latest = latest_versions(as_versions(open_fields(documents, collection, fields), listed.alias("findings")))
-    return latest.select("doc_id", F.inline("findings")).where(F.col("field").isNotNull())
+def malformed_fields(collection: Collection) -> Column:
+    """An array with an entry per field of a document: ``field`` and ``raw_text`` if it is malformed, else null."""
+    readings = {field.name: read_field(collection, field.name) for field in collection.checked_fields}
+    findings = [
+        F.when(reading.malformed, F.struct(F.lit(name).alias("field"), reading.text.alias("raw_text")))
+        for name, reading in readings.items()
+    ]
+    return F.array(*findings).cast("array<struct<field: string, raw_text: string>>")
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:

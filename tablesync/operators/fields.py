@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +35,6 @@ class Reading:
         return ~(fits | self.absent)
 
 
-@cache
 def read_field(collection: Collection, name: str) -> Reading:
     """Expressions for one field, over documents that went through ``open_fields``."""
     field = collection.field(name)
@@ -84,12 +82,8 @@ def open_bodies(documents: DataFrame, fields: Sequence[Field] = ()) -> DataFrame
     """
     parsed = with_costly_columns(documents, {"data": json_paths.parse_body(F.col("body"))})
     opened = parsed.withColumn("data", json_paths.members(F.col("data")))
-    return with_costly_columns(opened, {_node_column(field): _node(field) for field in fields})
-
-
-@cache
-def _node(field: Field) -> Column:
-    return json_paths.node_at(F.col("data"), field.path)
+    nodes = {_node_column(field): json_paths.node_at(F.col("data"), field.path) for field in fields}
+    return with_costly_columns(opened, nodes)
 
 
 def _node_column(field: Field) -> str:

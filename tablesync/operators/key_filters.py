@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tablesync.runtime.sizes import dwarfs, is_small, may_broadcast, reads_much
 
 BITS_PER_KEY = 16
-# That is a filter of 200 MB.
+# That is a filter of 200 MB. A cluster with memory to spare may allow more keys through the setting.
 MAX_FILTER_KEYS = 100_000_000
+MAX_FILTER_KEYS_SETTING = "spark.tablesync.maxFilterKeys"
 # Filled with this many times the keys it was sized for, a filter still turns two in three others away.
 MAX_OVERFILL = 4
 _BLOCK_WORDS = 8
@@ -100,10 +101,11 @@ def _keys_of(batch: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFram
 
 
 def _broadcast_filter(keys: DataFrame) -> KeyFilter | None:
+    capacity = int(keys.sparkSession.conf.get(MAX_FILTER_KEYS_SETTING, str(MAX_FILTER_KEYS)))
     key_count = keys.count()
-    if key_count > MAX_OVERFILL * MAX_FILTER_KEYS:
+    if key_count > MAX_OVERFILL * capacity:
         return None
-    summary = KeyFilter.build(keys, min(key_count, MAX_FILTER_KEYS))
+    summary = KeyFilter.build(keys, min(key_count, capacity))
     return KeyFilter(F.broadcast(summary.blocks), summary.block_count)
 
 

@@ -35,7 +35,8 @@ def malformed_values(source: Source, tables: Sequence[TableSpec], cutoff: Instan
     """The fields in the snapshot that fit neither their type nor their list of labels, with their text."""
 
     def check(table: TableSpec) -> DataFrame:
-        return malformed_fields(source.documents(table.collection, before(cutoff)), table.collection)
+        snapshot = source.snapshot(table, before(cutoff), malformed_fields(table.collection).alias("findings"))
+        return snapshot.select("doc_id", F.inline("findings")).where(F.col("field").isNotNull())
 
     return union_labelled(for_each_table(source.spark, tables, check))
 

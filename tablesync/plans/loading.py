@@ -101,7 +101,7 @@ def merge_screened(
 
     label = F.when(~is_accepted(), QUARANTINED).when(F.col("changed"), F.col("action")).otherwise(UNCHANGED)
     written = changes.write(table.name, effects, label)
-    changes.append(table.name, written.only(INSERTED).select(table.column_names))
+    changes.append(table.name, written.only(INSERTED).select(table.column_names), keys_are_new=True)
     changes.update(table.name, written.only(UPDATED).select(table.column_names), table.merge.key)
     quarantine(changes, table, written.only(QUARANTINED))
     return TableLoad(table, written)

@@ -72,9 +72,11 @@ def map_changed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_request_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed fields out of every raw JSON request version. A bad value costs only its own column."""
     request, sync_request = PIN_REQUEST.collection, PIN_SYNC_REQUEST.collection
-    versions = as_versions(
-        open_bodies(Source(spark, data_dir).dataset(request), request.fields + sync_request.fields),
+    bodies = as_versions(Source(spark, data_dir).dataset(request), "collection_name", "body")
+    return open_bodies(distinct_versions(bodies, "collection_name"), request.fields + sync_request.fields).select(
         "collection_name",
+        F.col("doc_id").alias("id"),
+        "changed_at",
         F.col("data").isNotNull().alias("readable"),
         read_field(request, "cid").value.alias("cid"),
         read_field(request, "attempts").value.alias("attempts"),
@@ -82,10 +84,6 @@ def extract_request_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         read_field(request, "created").value.alias("created"),
         read_field(request, "updated").value.alias("updated"),
     )
-    values = ["changed_at", "readable", "cid", "attempts", "pin_id", "created", "updated"]
-    return distinct_versions(versions, "collection_name").select(
-        "collection_name", F.col("doc_id").alias("id"), *values
-    )
 
 
 def normalize_cids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tablesync.functions.times import ALL_TIME, Instant, Period, before
 from tablesync.model.spec import Collection, TableSpec
 from tablesync.operators.fields import open_fields
 from tablesync.operators.mapping import Keep, flatten, followed_references, linked_columns, only_referenced
-from tablesync.operators.versions import as_versions, distinct_versions, latest_versions
+from tablesync.operators.versions import VERSION, as_versions, distinct_versions, latest_versions
 from tablesync.runtime.frames import union_labelled
 
 DAY_FOLDER = "change_date"
@@ -54,8 +54,12 @@ class Source:
         return as_versions(documents, *columns)
 
     def snapshot(self, table: TableSpec, period: Period, *columns: Column | str) -> DataFrame:
-        """``columns`` of each document's last version in ``period``."""
-        return latest_versions(self.versions(table, period, *columns))
+        """``columns`` of each document's last version in ``period``. Of raw JSON, only that version is parsed."""
+        collection = table.collection
+        if not collection.raw_json:
+            return latest_versions(self.versions(table, period, *columns))
+        bodies = latest_versions(as_versions(self.documents(collection, period), "body"))
+        return open_fields(bodies, collection, collection.fields).select(*VERSION, *columns)
 
     def document_ids(self, table: TableSpec) -> DataFrame:
         """The distinct ``id`` of every document that has a version, whenever and whatever it is."""

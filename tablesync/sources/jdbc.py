@@ -124,6 +124,9 @@ class Database:
         reader = self.spark.read.format("jdbc").options(**options, **self._strides(table))
         return reader.load().select(table.column_names)
 
+    def count(self, table: TableSpec) -> int:
+        return self._row_count(_quote(table.name))
+
     def append(self, table: TableSpec, rows: DataFrame, name: str | None = None) -> int:
         """Add all rows exactly once, or none, and return their number. A key conflict is an error."""
         columns, values = self._insert_lists(table)

@@ -69,7 +69,12 @@ class Stored:
 
 
 class Tables:
-    """The tables of one manifest."""
+    """The tables of one manifest.
+
+    A table's entry has its ``schema``, the ``optional`` columns that a write may leave out, its ``folders`` and,
+    once rows were updated, the ``patches`` with the ``key`` on which they apply. ``marks`` are numbers that
+    jobs publish together with the tables.
+    """
 
     def __init__(self, root: Location, manifest: dict):
         self.root = root
@@ -143,17 +148,27 @@ class Transaction(Tables):
 
     def replace(self, name: str, rows: DataFrame | Stored) -> None:
         stored = self._stored(name, rows)
-        self._tables[name] = {"schema": stored.schema.jsonValue(), "folders": list(stored.folders.values())}
+        optional = self._tables.get(name, {}).get("optional", [])
+        self._tables[name] = {
+            "schema": stored.schema.jsonValue(),
+            "optional": [column for column in optional if column in stored.schema.names],
+            "folders": list(stored.folders.values()),
+        }
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         side_by_side(self.spark, *(partial(self.replace, name, rows) for name, rows in tables.items()))
 
-    def append(self, name: str, rows: DataFrame | Stored) -> None:
-        """Add rows, with no conflict handling."""
+    def append(self, name: str, rows: DataFrame | Stored, *, keys_are_new: bool = False) -> None:
+        """Add rows, with no conflict handling.
+
+        A patch would hide a row with one of its keys, so patches are applied first unless ``keys_are_new``.
+        """
         if name not in self._tables:
             self.replace(name, rows)
             return
         entry = self._tables[name]
+        if entry.get("patches") and not keys_are_new:
+            self.compact(name)
         entry["folders"] += self._conforming(name, rows).folders.values()
         if len(entry["folders"]) > MAX_FOLDERS:
             folders = sorted(entry["folders"], key=lambda folder: _locate(self.root, folder).size(), reverse=True)

@@ -88,6 +88,16 @@ def test_backups_follow_their_upload_from_run_to_run(source_of, target):
     assert rows_of(read_id_map(target.tables(), UPLOAD)) == [(3, 2)]
 
 
+def test_later_windows_leave_the_files_of_the_first_load_in_place(source_of, target):
+    source = source_of(user_docs=[user(n, day) for i, day in enumerate((JULY, AUGUST, SEPTEMBER)) for n in (9, i)])
+    users_only = replace(CORE, tables=(USER,))
+    first_files = full_migration(source, target, users_only, AUGUST).tables.read("user").inputFiles()
+    partial_migration(source, target, users_only, AUGUST, SEPTEMBER)
+    partial_migration(source, target, users_only, SEPTEMBER, OCTOBER)
+    assert set(first_files) < set(target.read("user").inputFiles())
+    assert rows_of(target.read("user").where("id = 9").select("updated_at")) == [(instant(SEPTEMBER),)]
+
+
 def test_documents_that_came_before_their_parents_get_in_on_a_retry(source_of, target):
     source = source_of(
         user_docs=[user(1, JULY)],
@@ -204,6 +214,18 @@ def test_a_database_is_brought_level_even_if_a_run_stopped_before_reaching_it(sp
     assert {table.name: rows_of(database.read(table)) for table in GROUP.tables} == contents_of(target)
 
 
+def test_a_database_load_that_stopped_is_finished_by_repeating_it(spark, source_of, target):
+    group, database = replace(CORE, tables=(USER, CONTENT)), embedded_database(spark, uuid.uuid4().hex)
+    tables = full_migration(source_of(**PARENTS), target, group, AUGUST).tables
+    database.create_table(USER)
+    database.append(USER, tables.read("user"))
+    assert load_database(tables, group, database, create_tables=True) == {"user": 0, "content": 1}
+
+    database.execute('DELETE FROM "user" WHERE "id" = 1')
+    with pytest.raises(AlreadyLoadedError, match="other rows"):
+        load_database(tables, group, database)
+
+
 def test_a_series_of_single_table_runs_resumes_where_it_stopped(source_of, target):
     source = source_of(user_docs=[user(1, JULY), user(2, JULY), user(2, AUGUST), user(3, SEPTEMBER)])
     catch_up_table(source, target, USER, AUGUST)

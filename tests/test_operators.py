@@ -89,10 +89,10 @@ def test_a_batch_too_large_to_broadcast_is_matched_through_a_filter(spark, monke
         assert rows_of(others.select("value")) == [(n,) for n in range(200_000) if n == 0 or n % 50]
 
 
-def test_an_overfilled_filter_still_thins_and_loses_no_match(spark, monkeypatch):
-    monkeypatch.setattr(key_filters, "MAX_FILTER_KEYS", 4_000 // key_filters.MAX_OVERFILL)
+def test_an_overfilled_filter_still_thins_and_loses_no_match(spark):
+    capacity = {key_filters.MAX_FILTER_KEYS_SETTING: str(4_000 // key_filters.MAX_OVERFILL)}
     table, batch = materialize(spark.range(200_000)), materialize(spark.range(0, 200_000, 50))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+    with settings(spark, capacity | {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         kept = key_filters.thinned(table, batch, ["id"])
         assert kept.where("id % 50 = 0").count() == 4_000
         assert kept.count() - 4_000 < 196_000 / 3

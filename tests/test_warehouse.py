@@ -69,6 +69,14 @@ def test_many_small_patches_become_one_and_spare_a_large_table(spark, target, fr
     assert target.read("a").count() == 20_000
 
 
+def test_an_earlier_update_does_not_hide_a_row_appended_under_the_same_key(target, frame):
+    target.publish({"a": frame((1, "old"))})
+    with target.transaction() as changes:
+        changes.update("a", frame((1, "updated")), ["id"])
+        changes.append("a", frame((1, "appended")))
+    assert rows_of(target.read("a")) == [(1, "appended"), (1, "updated")]
+
+
 def test_appended_folders_do_not_pile_up(target, frame, monkeypatch):
     monkeypatch.setattr(warehouse, "MAX_FOLDERS", 4)
     for number in range(9):
@@ -93,6 +101,7 @@ def test_an_added_column_is_null_in_rows_written_without_it(target, frame):
         changes.add_columns("a", "id int, rank int")
         changes.append("a", frame((2, "with")).withColumn("rank", F.lit(7)))
         changes.compact("a")
+        changes.replace("a", changes.read("a"))
         changes.append("a", frame((3, "after")))
     assert rows_of(target.read("a")) == [(1, "before", None), (2, "with", 7), (3, "after", None)]
 
