@@ -1,23 +1,22 @@
 """Groups of members that are linked, through chains of any length, by tokens they share.
 
 Connected components are found by randomised contraction (Bögeholz, Brand and Todor, "In-database
-connected component analysis", ICDE 2020). Every node joins the neighbour with the least hash, which
-shrinks the graph by a constant factor per step whatever its shape, so the steps are logarithmic.
+connected component analysis", ICDE 2020). Every node joins the neighbour that comes first in a random
+order, which shrinks the graph by a constant factor whatever its shape, so the steps are logarithmic.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.operators.skew import lookup, with_group_values
 from tablesync.runtime.scratch import materialize
 
-# Once the graph has shrunk to this many edges, one task is faster than further steps.
-FINISH_EDGES = 200_000
+# Under one order a group gathers round its first node, so most groups are gone before the order is drawn anew.
+STEPS_PER_ORDER = 3
 
 
 def linked_groups(holdings: DataFrame, member: str, token: Sequence[str]) -> DataFrame:
@@ -32,12 +31,11 @@ def linked_groups(holdings: DataFrame, member: str, token: Sequence[str]) -> Dat
     return connected_components(edges).withColumnRenamed("node", member)
 
 
-def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node that an edge (``left``, ``right``) links to another."""
-    edges = _simple(edges)
-    steps = []
-    while edges.count() > finish_edges:
-        leaders = _leaders(edges, seed=len(steps))
+    edges, steps = _simple(edges), []
+    while not steps or not edges.isEmpty():
+        leaders = _leaders(edges, order=len(steps) // STEPS_PER_ORDER)
         steps.append(leaders)
         contracted = edges
         for side in ("left", "right"):
@@ -45,7 +43,7 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
             contracted = lookup(contracted, named, [side], spread_by=["left", "right"], profile=edges)
         edges = _simple(contracted.select(F.col("left_leader").alias("left"), F.col("right_leader").alias("right")))
 
-    labels = _finish(edges)
+    labels = steps.pop().toDF("node", "component")
     for leaders in reversed(steps):
         found = lookup(leaders, labels.toDF("leader", "component"), ["leader"], spread_by=["node"])
         labels = materialize(found.select("node", F.coalesce("component", "leader").alias("component")))
@@ -57,31 +55,16 @@ def _simple(edges: DataFrame) -> DataFrame:
     return materialize(ordered.where(F.col("left") != F.col("right")).distinct())
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the least hash among itself and its neighbours."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), side).alias("hash"), F.col(side).alias("id")) for side in edges.columns]
-    offers = edges.select(F.explode(F.array("left", "right")).alias("node"), F.least(*ends).alias("offer"))
-    return materialize(offers.groupBy("node").agg(F.min_by("offer.id", "offer.hash").alias("leader")))
+def _leaders(edges: DataFrame, order: int) -> DataFrame:
+    """For each node, the first among itself and its neighbours.
 
+    Order 0 is that of the ids, under which a star around its least member takes a single step.
+    """
 
-def _finish(edges: DataFrame) -> DataFrame:
-    """Union-find over a graph whose size the caller has checked."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for left, right in zip(batch["left"].to_pylist(), batch["right"].to_pylist()):
-                parent[root(left)] = root(right)
-        nodes = list(parent)
-        yield pa.record_batch(
-            {"node": pa.array(nodes, pa.int64()), "component": pa.array(map(root, nodes), pa.int64())}
-        )
+    def ranked(side: str) -> Column:
+        rank = F.xxhash64(F.lit(order), side) if order else F.col(side)
+        return F.struct(rank.alias("rank"), F.col(side).alias("id"))
 
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
+    first = F.least(*map(ranked, edges.columns))
+    offers = edges.select(F.explode(F.array("left", "right")).alias("node"), first.alias("offer"))
+    return materialize(offers.groupBy("node").agg(F.min_by("offer.id", "offer.rank").alias("leader")))

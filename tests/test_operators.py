@@ -156,13 +156,13 @@ def test_only_the_time_that_windows_span_is_read(spark, awkward_dir):
     assert plan.count("GreaterThanOrEqual(_ts") == plan.count("LessThan(_ts") == 2
 
 
-@pytest.mark.parametrize("finish_edges", [0, 100, 10_000])
-def test_components_of_long_chains_stars_and_rings(spark, finish_edges):
-    ids = random.Random(0).sample(range(10**17, 10**17 + 10**6), 500)
+@pytest.mark.parametrize("arranged", [list, sorted])
+def test_components_of_long_chains_stars_and_rings(spark, arranged):
+    ids = arranged(random.Random(0).sample(range(10**17, 10**17 + 10**6), 500))
     bounds = list(accumulate([300, 150, 48, 2], initial=0))
     chain, star, ring, pair = groups = [ids[start:end] for start, end in zip(bounds, bounds[1:])]
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *zip(ring, ring[1:] + ring[:1]), pair, pair]
-    labels = connected_components(literal_rows(spark, edges, "left bigint, right bigint"), finish_edges)
+    labels = connected_components(literal_rows(spark, edges, "left bigint, right bigint"))
     found = [row[1] for row in rows_of(labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))))]
     assert sorted(found) == sorted(map(sorted, groups))
 
