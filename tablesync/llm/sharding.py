@@ -108,7 +108,7 @@ def _look_up(rows: DataFrame, directory: DataFrame) -> DataFrame:
 
     A shallower bucket fills several slots. Deeper ones share a slot, so one deep split does not blow the index up.
     """
-    bits, depth, hashed = directory.count().bit_length(), F.col("depth"), F.col("hash")
+    bits, depth, hashed = max(directory.count(), 1).bit_length(), F.col("depth"), F.col("hash")
     span = F.pow(2.0, F.greatest(bits - depth, F.lit(0))).cast("bigint")
     first = _leading(F.col("prefix"), depth, F.least(depth, F.lit(bits))) * span
     slots = directory.select(F.explode(F.sequence(first, first + span - 1)).alias("slot"), "depth", "prefix", "shard")
