@@ -1,8 +1,7 @@
 """Match instants to time windows that may overlap, repeat or leave gaps, without a nested loop.
 
-The time between the first and the last window's end is cut into as many equal slots as there are windows, and
-the windows are cut with it. A match is then an equi-join on the slot plus a comparison with its few pieces,
-whether runs come monthly or every minute.
+Time is cut into slots at the quantiles of the windows' ends, and the windows are cut with it. A match is then
+an equi-join on the slot plus a comparison with its few pieces, however unevenly the runs are spread.
 """
 
 from __future__ import annotations
@@ -13,32 +12,29 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.functions.numbers import floor_div
+from tablesync.functions.ranges import array_of, range_number, split_points
 from tablesync.functions.times import EPOCH, Period, from_epoch_micros
 from tablesync.operators.ordering import GREATEST, in_ranges, over_earlier
 from tablesync.operators.skew import lookup
 from tablesync.operators.versions import VERSION
 from tablesync.runtime.scratch import materialize
 
+MAX_SLOTS = 50_000
 # In epoch microseconds, earlier than any time.
 _BEGINNING = -(2**62)
 
 
 class _Slots(NamedTuple):
-    """Slots of ``width`` microseconds from ``origin`` on. All earlier time is slot -1.
+    """The slots between ``cuts``, in epoch microseconds. ``span`` reaches from the first start to the last end."""
 
-    ``span`` reaches from the first window's start to the last one's end.
-    """
-
-    origin: int
-    width: int
+    cuts: list[int]
     span: Period
 
     def number(self, micros: Column) -> Column:
-        return F.greatest(floor_div(micros - self.origin, self.width), F.lit(-1))
+        return range_number(micros, self.cuts)
 
     def start(self, number: Column) -> Column:
-        return F.when(number < 0, _BEGINNING).otherwise(number * self.width + self.origin)
+        return array_of([_BEGINNING, *self.cuts, -_BEGINNING])[number]
 
 
 class Coverage:
@@ -83,12 +79,12 @@ class Coverage:
     @cached_property
     def _slots(self) -> _Slots:
         start, end = _bounds()
-        extent = self._windows.agg(F.min(start), F.min(end), F.max(end), F.count("*"))
-        earliest, first_end, last_end, count = extent.first()
+        extent = self._windows.agg(F.min(start), F.max(end), F.count("*"))
+        earliest, last_end, count = extent.first()
         if not count:
-            return _Slots(0, 1, Period(EPOCH, EPOCH))
+            return _Slots([], Period(EPOCH, EPOCH))
         span = Period(None if earliest == _BEGINNING else from_epoch_micros(earliest), from_epoch_micros(last_end))
-        return _Slots(first_end, (last_end - first_end) // count + 1, span)
+        return _Slots(split_points(self._windows, end, min(count, MAX_SLOTS)), span)
 
     @cached_property
     def _pieces(self) -> DataFrame:
