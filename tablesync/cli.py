@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,21 +15,26 @@ from tablesync.functions.times import instant, utc_now
 from tablesync.model.spec import TableSpec
 from tablesync.model.storage_service import ALL_TABLES, BACKUP, CONTENT, CORE, REQUESTS, UPLOAD
 from tablesync.plans import audits
-from tablesync.plans.catch_up import CatchUp
-from tablesync.plans.database_sync import import_database, load_database, update_database
+from tablesync.plans.catch_up import CatchUp, catch_up_database
+from tablesync.plans.database_repair import rebuild_database, rekey_database
+from tablesync.plans.database_sync import import_database, ingest_into_database, load_database, update_database
+from tablesync.plans.drift import purge_gone, resync_ranges
 from tablesync.plans.dumps import dump_collections, ingest_dumps
-from tablesync.plans.ledger import describe_runs, read_last_run, read_ledger
+from tablesync.plans.ledger import describe_runs, ledger_table, read_last_run, read_ledger
 from tablesync.plans.migration import Migration, full_migration, partial_migration, retry_quarantined
 from tablesync.plans.reconciliation import table_differences
+from tablesync.plans.recovery import rebuild_from_archives
 from tablesync.plans.repair import rebuild_tables, rekey
 from tablesync.plans.safety_copies import SafetyCopy
 from tablesync.plans.validation import count_rows, validate_group
 from tablesync.queries.catalog import all_queries
+from tablesync.runtime.frames import literal_rows
 from tablesync.runtime.session import build_session
 from tablesync.sources.documents import Source
-from tablesync.sources.jdbc import URL_SETTING, Database
+from tablesync.sources.jdbc import URL_SETTING, Database, session_database
 from tablesync.sources.warehouse import Warehouse
 from tablesync.streaming.feeds import ChangeFeed
+from tablesync.streaming.handover import hand_over
 from tablesync.streaming.mirrors import mirror_table
 
 Job = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -43,9 +48,12 @@ FLAGS = {
     "group": {"default": CORE.name, "choices": list(GROUPS), "help": "which tables"},
     "table": {"required": True, "choices": list(TABLES)},
     "start": {"required": True, "type": instant, "help": "ISO text or epoch milliseconds"},
+    "current-until": {"type": instant, "help": "where the next catch-up begins; by default as the ledger says"},
     "end": {"type": instant, "help": "ISO text or epoch milliseconds; now if omitted"},
     "database": {"action": "store_true", "help": f"include the tables of the database at {URL_SETTING}"},
     "create-tables": {"action": "store_true", "help": "create the database's tables first"},
+    "staging": {"action": "store_true", "help": "load the database's staging tables instead of its target tables"},
+    "width": {"default": 10**11, "type": int, "help": "how many consecutive ids make a range"},
     "folder": {"required": True, "help": "folder of files to write or to read"},
     "collections": {"nargs": "+", "help": "all if omitted"},
     "every": {"help": "an interval such as '1 minute'; if omitted, stop once all that has arrived is applied"},
@@ -102,6 +110,14 @@ def catch_up(spark: SparkSession, options: Namespace) -> DataFrame:
     return CatchUp(source, target, GROUPS[options.group], options.end, database=database).run().summary()
 
 
+@command("source", "format", "target", "group", "end")
+def take_over(spark: SparkSession, options: Namespace) -> DataFrame | None:
+    """Catch the database up from its own ledger and its own rows, with --target as the workspace."""
+    source, workspace = _source(spark, options), _target(spark, options)
+    migration = catch_up_database(source, _database(spark), workspace, GROUPS[options.group], options.end)
+    return migration and migration.summary()
+
+
 @command(*_MIGRATING)
 def retry(spark: SparkSession, options: Namespace) -> DataFrame:
     """Give quarantined documents another try, as of the ledger's last run."""
@@ -122,6 +138,15 @@ def mirror(spark: SparkSession, options: Namespace) -> DataFrame:
     return _row_counts(target, [table])
 
 
+@command("source", "format", "folder", "target", "group", "every")
+def stream(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Hand a migrated group of tables over to the change files that arrive in --folder."""
+    group, target, feed = GROUPS[options.group], _target(spark, options), ChangeFeed(spark, options.folder)
+    streams = {table: feed.stream(table) for table in group.tables}
+    hand_over(streams, group, target, _source(spark, options)).start(options.every).awaitTermination()
+    return _row_counts(target, group.tables)
+
+
 @command("source", "format", "target", "end", "database")
 def validate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Compare source and target counts at --end."""
@@ -157,11 +182,18 @@ def ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     return _row_counts(target, tables)
 
 
-@command("target", "group", "start")
+@command("folder", "group", "staging")
+def ingest_database(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Append a folder of CSV dumps to the database."""
+    tables = GROUPS[options.group].tables
+    return _by_table(spark, ingest_into_database(options.folder, _database(spark), tables, staging=options.staging))
+
+
+@command("target", "group", "current-until")
 def pull(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Copy the database's tables into an empty target, whose next catch-up then begins at --start."""
+    """Copy the database's tables and its ledger into an empty target."""
     target, group = _target(spark, options), GROUPS[options.group]
-    import_database(_database(spark), target, group, options.start)
+    import_database(_database(spark), target, group, options.current_until)
     return _row_counts(target, group.tables)
 
 
@@ -173,20 +205,49 @@ def push(spark: SparkSession, options: Namespace) -> DataFrame:
     return _row_counts(target, group.tables)
 
 
-@command("target", "on-collision")
+@command("target", "on-collision", "database")
 def normalize_cids(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rewrite legacy content keys, and all that refers to them, to canonical form."""
-    contents = rekey(_target(spark, options), CONTENT, ALL_TABLES, canonical_if_legacy, options.on_collision)
+    arguments = _target(spark, options), CONTENT, ALL_TABLES, canonical_if_legacy, options.on_collision
+    contents = rekey_database(_database(spark), *arguments) if options.database else rekey(*arguments)
     return contents.agg(
         F.count_if(F.col("cid") != F.col("old_key")).alias("rewritten"),
         F.count_if(F.col("merged_rows") > 1).alias("collisions"),
     )
 
 
-@command("target", "safety-copy")
+@command("target", "safety-copy", "database")
 def rebuild(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rebuild uploads and backups under their unique and foreign keys, after taking a safety copy."""
-    return count_rows(rebuild_tables(_target(spark, options), [UPLOAD, BACKUP], safety_copy=options.safety_copy))
+    target, tables = _target(spark, options), [UPLOAD, BACKUP]
+    if options.database:
+        return count_rows(rebuild_database(_database(spark), target, tables))
+    return count_rows(rebuild_tables(target, tables, safety_copy=options.safety_copy))
+
+
+@command("source", "format", "target")
+def purge(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Remove the rows whose documents are gone from the source for good, and all that depends on them."""
+    target = _target(spark, options)
+    held = [table for table in ALL_TABLES if table.name in target.tables().names()]
+    return _by_table(spark, purge_gone(_source(spark, options), target, held).removed)
+
+
+@command("source", "format", "target", "table", "end", "width")
+def resync(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Copy again the id ranges in which a table differs from the snapshot at --end, without checking its keys."""
+    source, target = _source(spark, options), _target(spark, options)
+    return resync_ranges(source, target, [TABLES[options.table]], options.end, options.width)
+
+
+@command("folder", "target", "group", "database")
+def recover(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Rebuild tables in --target from the archives of the former target in --folder, by its ledger or the database's."""
+    former, target, group = Warehouse(spark, options.folder), _target(spark, options), GROUPS[options.group]
+    database = _optional_database(spark, options)
+    ledger = database.read(ledger_table(group.ledger)) if database else read_ledger(former.tables(), group)
+    rebuild_from_archives(ledger, former.root / "archives" / group.name, target, group)
+    return _row_counts(target, group.tables)
 
 
 @command("target", "safety-copy")
@@ -249,7 +310,11 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
 
 def _row_counts(target: Warehouse, tables: Sequence[TableSpec]) -> DataFrame:
     held = target.tables()
-    return count_rows({table.name: held.read_as_inserted(table.name, table.schema) for table in tables})
+    return count_rows({table.name: held.read(table.name, table.schema) for table in tables})
+
+
+def _by_table(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:
+    return literal_rows(spark, counts.items(), "table_name string, rows bigint")
 
 
 def _source(spark: SparkSession, options: Namespace) -> Source:
@@ -261,10 +326,9 @@ def _target(spark: SparkSession, options: Namespace) -> Warehouse:
 
 
 def _database(spark: SparkSession) -> Database:
-    url = spark.conf.get(URL_SETTING, None)
-    if not url:
+    if not spark.conf.get(URL_SETTING, None):
         raise SystemExit(f"set {URL_SETTING} to the JDBC address of the database")
-    return Database(spark, url)
+    return session_database(spark)
 
 
 def _optional_database(spark: SparkSession, options: Namespace) -> Database | None:

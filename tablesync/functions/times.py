@@ -36,6 +36,10 @@ def from_epoch_micros(micros: int) -> datetime:
     return EPOCH + timedelta(microseconds=micros)
 
 
+def epoch_micros(value: Instant) -> int:
+    return (instant(value) - EPOCH) // timedelta(microseconds=1)
+
+
 def epoch_millis(value: Instant) -> int:
     return (instant(value) - EPOCH) // timedelta(milliseconds=1)
 
@@ -46,7 +50,7 @@ def utc_now() -> datetime:
 
 def at(value: Instant) -> Column:
     """A timestamp constant; comparisons with it are pushed down to the scan."""
-    return F.timestamp_micros(F.lit((instant(value) - EPOCH) // timedelta(microseconds=1)))
+    return F.timestamp_micros(F.lit(epoch_micros(value)))
 
 
 @dataclass(frozen=True, init=False)

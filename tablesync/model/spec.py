@@ -269,10 +269,11 @@ class TableGroup:
         return tuple(counter for counter in self.counters if counter.table.name in names)
 
     def with_suffix(self, suffix: str) -> TableGroup:
-        """A copy whose tables have ``suffix`` in their names and refer to each other by those."""
+        """A copy whose tables and ledger have ``suffix`` in their names and refer to each other by those."""
         copies: dict[str, TableSpec] = {}
         for table in sorted(self.tables, key=lambda table: table.depth):
             keys = tuple(replace(key, parent=copies.get(key.parent.name, key.parent)) for key in table.foreign_keys)
             copies[table.name] = replace(table, name=table.name + suffix, foreign_keys=keys)
         counters = tuple(replace(counter, table=copies[counter.table.name]) for counter in self.own_counters)
-        return replace(self, tables=tuple(copies[table.name] for table in self.tables), counters=counters)
+        tables = tuple(copies[table.name] for table in self.tables)
+        return replace(self, tables=tables, ledger=self.ledger + suffix, counters=counters)

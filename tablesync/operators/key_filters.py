@@ -1,8 +1,4 @@
-"""Let a batch meet a much larger table without shuffling the table.
-
-A few keys are broadcast as they are. More are broadcast as a Bloom filter of bounded size, so that only the
-table's rows that may match go on to the exact join. With too many even for that, the join shuffles both sides.
-"""
+"""A summary of a set of keys that can be stored, and asked which keys are certainly not in the set."""
 
 from __future__ import annotations
 
@@ -13,14 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.runtime.sizes import dwarfs, is_small, may_broadcast, reads_much
-
 BITS_PER_KEY = 16
-# That is a filter of 200 MB. A cluster with memory to spare may allow more keys through the setting.
-MAX_FILTER_KEYS = 100_000_000
-MAX_FILTER_KEYS_SETTING = "spark.tablesync.maxFilterKeys"
-# Filled with this many times the keys it was sized for, a filter still turns two in three others away.
-MAX_OVERFILL = 4
 _BLOCK_WORDS = 8
 
 
@@ -36,9 +25,9 @@ class KeyFilter:
     block_count: int
 
     @classmethod
-    def build(cls, keys: DataFrame, key_count: int | None = None) -> KeyFilter:
-        """Summarise ``keys``, all of whose columns make up the key, in a filter sized for ``key_count`` of them."""
-        bits = (keys.count() if key_count is None else key_count) * BITS_PER_KEY
+    def build(cls, keys: DataFrame) -> KeyFilter:
+        """Summarise ``keys``, all of whose columns make up the key."""
+        bits = keys.count() * BITS_PER_KEY
         block_count = max(1, math.ceil(bits / (64 * _BLOCK_WORDS)))
         words = [F.bit_or(_bit(word)).alias(f"_word_{word}") for word in range(_BLOCK_WORDS)]
         return cls(_hashed(keys, keys.columns, block_count).groupBy("_block").agg(*words), block_count)
@@ -51,62 +40,10 @@ class KeyFilter:
         any_block = table.select("block_count").first()
         return cls(table.drop("block_count"), any_block.block_count if any_block else 1)
 
-    def possibly_present(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        return self._probe(rows, key, True)
-
     def certainly_absent(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        return self._probe(rows, key, False)
-
-    def _probe(self, rows: DataFrame, key: Sequence[str], wanted: bool) -> DataFrame:
         probed = _hashed(rows, key, self.block_count).join(self.blocks, "_block", "left")
         set_bits = [F.col(f"_word_{word}").bitwiseAND(_bit(word)) != 0 for word in range(_BLOCK_WORDS)]
-        return probed.where(F.least(*set_bits).eqNullSafe(True) == wanted).select(rows.columns)
-
-
-def thinned(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``table`` with all its rows that share a key with ``batch``, and as few others as a scan can tell."""
-    if not _filtering_pays(table, batch):
-        return table
-    keys = _keys_of(batch, table, key)
-    if is_small(keys):
-        return table.join(F.broadcast(keys), list(key), "left_semi").select(table.columns)
-    summary = _broadcast_filter(keys)
-    return summary.possibly_present(table, key) if summary else table
-
-
-def without_keys(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Exactly the rows of ``table`` that share no key with ``batch``."""
-    keys = _keys_of(batch, table, key)
-
-    def unmatched(rows: DataFrame) -> DataFrame:
-        return rows.join(keys, list(key), "left_anti").select(table.columns)
-
-    summary = _broadcast_filter(keys) if _filtering_pays(table, batch) and not is_small(keys) else None
-    if summary is None:
-        return unmatched(table)
-    return summary.certainly_absent(table, key).union(unmatched(summary.possibly_present(table, key)))
-
-
-def is_worth_thinning(table: DataFrame) -> bool:
-    return may_broadcast(table.sparkSession) and reads_much(table)
-
-
-def _filtering_pays(table: DataFrame, batch: DataFrame) -> bool:
-    return is_worth_thinning(table) and dwarfs(table, batch)
-
-
-def _keys_of(batch: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The batch's keys in the table's types, since equal values of different types hash differently."""
-    return batch.select(*(F.col(name).cast(table.schema[name].dataType) for name in key))
-
-
-def _broadcast_filter(keys: DataFrame) -> KeyFilter | None:
-    capacity = int(keys.sparkSession.conf.get(MAX_FILTER_KEYS_SETTING, str(MAX_FILTER_KEYS)))
-    key_count = keys.count()
-    if key_count > MAX_OVERFILL * capacity:
-        return None
-    summary = KeyFilter.build(keys, min(key_count, capacity))
-    return KeyFilter(F.broadcast(summary.blocks), summary.block_count)
+        return probed.where(~F.least(*set_bits).eqNullSafe(True)).select(rows.columns)
 
 
 def _hashed(rows: DataFrame, key: Sequence[str], block_count: int) -> DataFrame:

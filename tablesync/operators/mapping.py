@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
-from operator import or_
+from operator import attrgetter, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +17,8 @@ from pyspark.sql import functions as F
 from tablesync.functions.text import names_where
 from tablesync.model.spec import Collection, ColumnSpec, Field, Moment, TableSpec
 from tablesync.operators.fields import Reading, open_fields, parse_fields, read_field, unparsed
-from tablesync.operators.key_filters import is_worth_thinning, thinned
 from tablesync.operators.skew import lookup
 from tablesync.operators.versions import VERSION, as_versions, latest_versions
-from tablesync.runtime.scratch import materialize
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -30,15 +28,32 @@ def followed_references(table: TableSpec) -> list[Field]:
     return [table.collection.field(name) for name in dict.fromkeys(c.via for c in table.columns if c.via)]
 
 
-def linked_columns(parents: DataFrame, table: TableSpec, field: Field) -> DataFrame:
-    """What a table takes from the last versions of the documents behind a reference.
+def linked_table(collection: Collection, tables: Sequence[TableSpec], own: TableSpec | None = None) -> TableSpec:
+    """A table of ``collection`` with every value that ``tables`` take from it through references.
 
-    Values are converted here, and so once per parent and not once per child.
+    It extends the collection's ``own`` table, if one is given, whose columns are used where they hold the same value.
     """
-    columns = [replace(column, via=None) for column in table.columns if column.via == field.name]
-    rows, _ = _read_columns(parents, field.points_to, columns, latest_versions)
-    names = dict.fromkeys(name for column in columns for name in (column.name, _presence(column)))
-    return rows.select(F.col("doc_id").alias(_link_name(field)), *names)
+    table = own or TableSpec(collection.name, collection, ())
+    for child in tables:
+        for column in child.columns:
+            is_taken = column.via and child.collection.field(column.via).points_to is collection
+            if is_taken and not _same_value(table, column):
+                name = f"_linked_{len(table.columns)}"
+                table = table.with_columns(replace(column, name=name, source=column.field_name, via=None, required=False))
+    return table
+
+
+def linked_columns(parents: DataFrame, parent_table: TableSpec, table: TableSpec, field: Field) -> DataFrame:
+    """What ``table`` takes through a reference, from the flat rows of a ``linked_table``.
+
+    Values are converted there, and so once per parent and not once per child.
+    """
+    values = {_link_name(field): F.col("doc_id")}
+    for column in table.columns:
+        if column.via == field.name:
+            held = _same_value(parent_table, column)
+            values |= {column.name: F.col(held.name), _presence(column): F.col(_presence(held))}
+    return parents.select(*(value.alias(name) for name, value in values.items()))
 
 
 def flatten(
@@ -47,17 +62,35 @@ def flatten(
     linked: Mapping[str, DataFrame] | None = None,
     *,
     keep: Keep = latest_versions,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """The flat row of each document's last version, or of the versions that ``keep`` picks.
 
-    ``linked`` gives the ``linked_columns`` of each of the ``followed_references``, by field name.
+    ``linked`` gives the ``linked_columns`` of each of the ``followed_references``, by field name. The columns
+    to ``carry`` pass through.
     """
+    return flatten_for_linking(documents, table, linked, keep=keep, carry=carry).select(*flat_columns(table), *carry)
+
+
+def flat_columns(table: TableSpec) -> list[str]:
+    return [*VERSION, *table.column_names, "sound", "reason"]
+
+
+def flatten_for_linking(
+    documents: DataFrame,
+    table: TableSpec,
+    linked: Mapping[str, DataFrame] | None = None,
+    *,
+    keep: Keep = latest_versions,
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """``flatten``, with the flags that let ``linked_columns`` tell a value is there without converting it."""
     collection, references = table.collection, followed_references(table)
     links = [ColumnSpec(_link_name(field), "bigint", source=field.name) for field in references]
     own = [column for column in table.columns if not column.via]
-    rows, malformed = _read_columns(documents, collection, own + links, keep)
+    rows, malformed = _read_columns(documents, collection, own + links, keep, carry)
     for field, link in zip(references, links):
-        profile = _referenced_ids(documents, collection, field).toDF(link.name)
+        profile = referenced_ids(documents, collection, field).toDF(link.name)
         rows = lookup(rows, (linked or {})[field.name], [link.name], spread_by=VERSION, profile=profile)
 
     missing = {column.name: F.col(_presence(column)).isNull() for column in table.columns if column.required}
@@ -65,26 +98,26 @@ def flatten(
     reason = F.when(is_malformed, F.concat(F.lit("malformed: "), names_where(malformed)))
     reason = reason.when(is_incomplete, F.concat(F.lit("missing: "), names_where(missing)))
     sound = ~(is_malformed | is_incomplete)
-    return rows.select(*VERSION, *table.column_names, sound.alias("sound"), reason.alias("reason"))
+    flags = [_presence(column) for column in own if column.convert]
+    return rows.select(*VERSION, *table.column_names, sound.alias("sound"), reason.alias("reason"), *carry, *flags)
 
 
-def only_referenced(parents: DataFrame, documents: DataFrame, collection: Collection, field: Field) -> DataFrame:
-    """Thin a large collection out to what a batch of ``documents`` refers to, before it is shuffled."""
-    if not is_worth_thinning(parents):
-        return parents
-    return thinned(parents, materialize(_referenced_ids(documents, collection, field).distinct()), ["id"])
+def referenced_ids(documents: DataFrame, collection: Collection, field: Field) -> DataFrame:
+    """The ``id`` that each version names in a reference field."""
+    return open_fields(documents, collection, [field]).select(read_field(collection, field.name).value.alias("id"))
 
 
 def _link_name(field: Field) -> str:
     return f"_link_{field.name}"
 
 
-def _referenced_ids(documents: DataFrame, collection: Collection, field: Field) -> DataFrame:
-    return open_fields(documents, collection, [field]).select(read_field(collection, field.name).value.alias("id"))
+def _same_value(table: TableSpec, wanted: ColumnSpec) -> ColumnSpec | None:
+    recipe = attrgetter("field_name", "sql_type", "fallback", "convert", "rule")
+    return next((column for column in table.columns if recipe(column) == recipe(wanted)), None)
 
 
 def _read_columns(
-    documents: DataFrame, collection: Collection, columns: Sequence[ColumnSpec], keep: Keep
+    documents: DataFrame, collection: Collection, columns: Sequence[ColumnSpec], keep: Keep, carry: Sequence[str]
 ) -> tuple[DataFrame, dict[str, Column]]:
     """``columns`` of the versions that ``keep`` picks and, by field name, whether each is malformed there.
 
@@ -95,7 +128,7 @@ def _read_columns(
     checked = [field for field in collection.checked_fields if field in sources.values()]
     late = [column for column in columns if column.is_document_id or sources.get(column) in checked]
     early = [_read_early(collection, column) for column in columns if column not in late]
-    kept = keep(as_versions(documents, *early, *unparsed(collection, checked)))
+    kept = keep(as_versions(documents, *early, *unparsed(collection, checked), *carry))
     parsed, readings = parse_fields(kept, collection, checked)
 
     finals = {}

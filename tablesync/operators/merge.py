@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tablesync.model.spec import MergeRule
 from tablesync.operators.dedupe import one_per_key
-from tablesync.operators.key_filters import thinned
 from tablesync.operators.skew import lookup
 
 INSERTED = "inserted"
@@ -46,7 +45,7 @@ def merge_effects(
     met = lookup(
         incoming, _by_key(target, rule), rule.key, spread_by=spread_by, where=F.col("_eligible"), profile=profile
     )
-    return _resolve(_with_taken_ids(met, target, profile, rule, primary_key), target, batch, rule)
+    return _resolve(_with_taken_ids(met, target, rule, primary_key), target, batch, rule)
 
 
 def insert_effects(batch: DataFrame, schema: str, eligible: Column) -> DataFrame:
@@ -57,21 +56,22 @@ def insert_effects(batch: DataFrame, schema: str, eligible: Column) -> DataFrame
 
 def merge(target: DataFrame, batch: DataFrame, rule: MergeRule, primary_key: str | None = None) -> DataFrame:
     """The whole merged table, with each row's ``action``. The rule settles repeated keys in the batch."""
-    batch = one_per_key(batch, rule.key, rule.prefer)
-    met = _by_key(target, rule).join(batch.withColumn("_eligible", F.lit(True)), list(rule.key), "full")
-    rows = _resolve(_with_taken_ids(met, target, batch, rule, primary_key), target, batch, rule)
-    return rows.where(F.col("action") != REJECTED).select(*target.columns, "action")
-
-
-def with_actions(merged: DataFrame, effects: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add ``action``, ``previous`` and ``changed`` from ``merge_effects`` to the table after the merge."""
-    applied = effects.where(F.col("action") != REJECTED).select(*key, "action", "previous", "changed")
-    return merged.join(applied, list(key), "left").select(
-        *merged.columns,
-        F.coalesce("action", F.lit(UNTOUCHED)).alias("action"),
-        F.when(F.col("action").isNull(), F.struct(*merged.columns)).otherwise(F.col("previous")).alias("previous"),
-        F.coalesce("changed", F.lit(False)).alias("changed"),
-    )
+    effects = merge_effects(target, one_per_key(batch, rule.key, rule.prefer), rule, primary_key)
+    return with_actions(target, effects, rule.key).select(*target.columns, "action")
+
+
+def with_actions(rows: DataFrame, effects: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``rows`` after a merge, with the ``action``, ``previous`` and ``changed`` of ``merge_effects``.
+
+    The effects already hold the final values, so they simply take the place of the rows that they matched.
+    """
+    applied = effects.where(F.col("action") != REJECTED)
+    others = as_untouched(rows.join(applied, list(key), "left_anti").select(rows.columns))
+    return others.union(applied.select(others.columns))
+
+
+def as_untouched(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"action": F.lit(UNTOUCHED), "previous": F.struct(*rows.columns), "changed": F.lit(False)})
 
 
 def soft_delete_action(tombstone: str = "deleted_at") -> Column:
@@ -89,14 +89,11 @@ def _by_key(target: DataFrame, rule: MergeRule) -> DataFrame:
     return target.select(*rule.key, F.struct(*target.columns).alias("previous"))
 
 
-def _with_taken_ids(
-    met: DataFrame, target: DataFrame, batch: DataFrame, rule: MergeRule, primary_key: str | None
-) -> DataFrame:
+def _with_taken_ids(met: DataFrame, target: DataFrame, rule: MergeRule, primary_key: str | None) -> DataFrame:
     """Add ``_taken``, which is not null if the target holds a row's primary key."""
     if not primary_key or rule.key == (primary_key,):
         return met.withColumn("_taken", F.lit(None))
-    ids = thinned(target.select(primary_key), batch, [primary_key]).toDF("_taken")
-    return met.join(ids, F.coalesce(primary_key, F.col("previous")[primary_key]) == F.col("_taken"), "left")
+    return met.join(target.select(primary_key).toDF("_taken"), F.col(primary_key) == F.col("_taken"), "left")
 
 
 def _resolve(met: DataFrame, target: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
@@ -106,8 +103,7 @@ def _resolve(met: DataFrame, target: DataFrame, batch: DataFrame, rule: MergeRul
     if rule.if_newer:
         overwrites &= F.struct(*rule.if_newer) > _fields(previous, rule.if_newer)
     action = (
-        F.when(F.col("_eligible").isNull(), UNTOUCHED)
-        .when(~F.col("_eligible"), None)
+        F.when(~F.col("_eligible"), None)
         .when(previous.isNotNull(), F.when(overwrites, UPDATED).otherwise(SKIPPED))
         .when(F.col("_taken").isNotNull(), REJECTED)
         .otherwise(INSERTED)

@@ -15,8 +15,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.operators.key_filters import thinned
-from tablesync.runtime.sizes import is_small, reads_little
+from tablesync.runtime.scratch import materialize
+from tablesync.runtime.sizes import reads_little
 
 SAMPLE_FRACTION = 0.01
 # A key is hot if it has this many rows and would also fill this share of an average task.
@@ -72,8 +72,7 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, which may crowd on a few keys, to ``other``, which has few rows per key.
 
-    A small ``other`` is broadcast, and small ``rows`` thin ``other`` out first. If both are large,
-    hot keys are salted and their rows of ``other`` are replicated.
+    An ``other`` from small files is broadcast. Otherwise hot keys are salted, and their rows of ``other`` replicated.
 
     Args:
         spread_by: columns that tell the rows of one key apart. They give a salt that is the same
@@ -83,16 +82,13 @@ def lookup(
         profile: a cheaper frame that holds every key of ``rows`` at least as often.
     """
     key = list(key)
-    if is_small(other):
+    if reads_little(other):
         return _join(rows, F.broadcast(other), key, how, where)
-
-    profile = rows if profile is None else profile
-    other = other.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in key})
-    other = thinned(other, profile, key)
-    salts = salt_counts(profile, key) if spread_by else None
+    salts = salt_counts(rows if profile is None else profile, key) if spread_by else None
     if salts is None:
         return _join(rows, other, key, how, where)
 
+    other = other.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in key})
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     replicated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return _join(salted, replicated, [*key, "_salt"], how, where).drop("_salt")
@@ -112,15 +108,14 @@ def with_group_values(
 ) -> DataFrame:
     """Add to each row the ``aggregates`` of all rows that share its key.
 
-    Ordinary groups use a window. Hot groups are aggregated map-side and their results, one row for
-    each of at most ``MAX_HOT_KEYS`` keys, are broadcast back, so their rows are never shuffled.
+    Ordinary groups use a window. Hot groups are aggregated map-side, and their results are looked up.
     """
     windowed = {name: value.over(Window.partitionBy(*key)) for name, value in aggregates.items()}
     hot = hot_key_test(rows if profile is None else profile, key)
     if hot is None:
         return rows.withColumns(windowed)
 
-    crowded = rows.where(hot).withColumn("_group", F.struct(*key))
+    crowded = materialize(rows.where(hot)).withColumn("_group", F.struct(*key))
     values = crowded.groupBy("_group").agg(*(value.alias(name) for name, value in aggregates.items()))
-    spread = crowded.join(F.broadcast(values), "_group").drop("_group")
+    spread = lookup(crowded, materialize(values), ["_group"], spread_by=rows.columns).drop("_group")
     return rows.where(~hot).withColumns(windowed).unionByName(spread)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.hashing import row_text
 from tablesync.model.spec import TableSpec
-from tablesync.operators.key_filters import thinned
 from tablesync.runtime.frames import union_all
 
 _ENTRY = "struct<rule: int, number: bigint, text: string>"
@@ -24,8 +23,8 @@ _ENTRY = "struct<rule: int, number: bigint, text: string>"
 def violations(table: TableSpec, written: DataFrame, whole: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """``rule`` and ``count`` for each constraint that newly ``written`` rows break.
 
-    ``whole`` is the table including them, of which only unique columns are read; pass ``written`` itself if
-    there are no other rows. ``parents`` maps each foreign key column to its parent's keys.
+    ``whole`` holds them and all stored rows that could share a key with them; pass ``written`` itself if
+    there are no others. ``parents`` maps each foreign key column to its parent's keys.
     """
     unique = {f"unique {' '.join(key)}": key for key in table.unique_keys}
     foreign = {f"foreign key {column}": (column,) for column in parents}
@@ -43,7 +42,7 @@ def violations(table: TableSpec, written: DataFrame, whole: DataFrame, parents:
     holders = {rule: parents[column].toDF(column) for rule, (column,) in foreign.items()}
     holders |= {} if whole is written else dict.fromkeys(unique, whole)
     for rule, rows in holders.items():
-        held = thinned(rows, written, keys[rule]).select(entries[rule].alias("entry"))
+        held = rows.select(entries[rule].alias("entry"))
         sides.append(held.select("entry.*", F.lit(False).alias("claims"), F.lit(True).alias("holds")))
 
     by_key = union_all(sides).groupBy("rule", "number", "text")

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.functions.times import Period, before
+from tablesync.functions.times import Instant, Period, before
+from tablesync.runtime.scratch import reusable
 
 VERSION = ("doc_id", "changed_at")
 
@@ -36,11 +37,21 @@ def latest_versions(versions: DataFrame, *aggregates: Column) -> DataFrame:
     return versions.groupBy("doc_id").agg(F.max("changed_at").alias("changed_at"), *aggregates, *values)
 
 
-def changed_documents(versions: DataFrame, period: Period, *, indexed: bool = True) -> DataFrame:
-    """The documents that a run over ``period`` extracts: ``doc_id``, ``changed_at`` and ``is_new``.
+def changed_documents(versions: DataFrame, changes: DataFrame, period: Period, *within: str) -> DataFrame:
+    """The documents among ``changes``: ``doc_id``, their last ``changed_at``, and ``is_new`` in ``period``.
 
-    Without a change index that is every document that exists at the period's end.
+    The changes are aggregated first. Of the earlier ``versions`` only the ids are read, and only to look for those
+    documents. ``within`` names columns that are part of a document's identity.
     """
-    known = versions.select(*VERSION).where(before(period.end).contains(F.col("changed_at")))
-    documents = latest_versions(known, period.contains(F.min("changed_at")).alias("is_new"))
-    return documents.where(period.contains(F.col("changed_at"))) if indexed else documents
+    identity = [*within, "doc_id"]
+    changed = reusable(changes.groupBy(identity).agg(F.max("changed_at").alias("changed_at")))
+    earlier = versions.where(before(period.start).contains(F.col("changed_at")) & F.lit(period.start is not None))
+    known = earlier.select(identity).distinct().join(changed, identity, "left_semi").withColumn("is_new", F.lit(False))
+    return changed.join(known, identity, "left").fillna({"is_new": True})
+
+
+def versions_at(documents: DataFrame, earlier: Instant) -> DataFrame:
+    """Each document's ``id``, its last version ``now``, and ``then`` its last one before ``earlier``, if any."""
+    version, changed_at = F.struct(*(name for name in documents.columns if name != "id")), F.col("_ts")
+    then = F.max_by(version, F.when(before(earlier).contains(changed_at), changed_at))
+    return documents.groupBy("id").agg(then.alias("then"), F.max_by(version, changed_at).alias("now"))

@@ -22,7 +22,7 @@ def append_with_defaults(target: Warehouse, table: TableSpec, batch: DataFrame,
 def append_with_new_ids(target: Warehouse, table: TableSpec, batch: DataFrame, order: Sequence[str]) -> DataFrame:
     """Append a batch without ids, numbered in ``order`` after the table's highest; return the new rows."""
     with target.transaction() as changes:
-        stored = changes.read_as_inserted(table.name, table.schema)
+        stored = changes.read(table.name, table.schema)
         numbered = changes.write(table.name, assign_ids(stored, batch, order, table.primary_key))
         changes.append(table.name, numbered.select(table.column_names))
     return numbered.select(table.column_names).read()

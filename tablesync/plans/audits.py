@@ -16,16 +16,17 @@ from tablesync.operators.skew import lookup, with_group_values
 from tablesync.runtime.frames import literal_rows, union_all, union_labelled
 from tablesync.runtime.scratch import materialize
 from tablesync.runtime.threads import for_each_table, parents_first
-from tablesync.sources.documents import Source
+from tablesync.sources.documents import Extraction, Source
 
 REFERENCE_STATES = ("absent", "malformed", "resolved", "early", "dangling")
 
 
 def missing_values(source: Source, tables: Sequence[TableSpec], cutoff: Instant) -> DataFrame:
     """The documents of the snapshot that would leave required columns empty, with those columns' names."""
+    extraction = Extraction(source, tables, before(cutoff))
 
     def check(table: TableSpec) -> DataFrame:
-        found = null_violations(source.flat(table, before(cutoff)), table.required)
+        found = null_violations(extraction.flat(table), table.required)
         return found.select("doc_id", "null_columns", "null_count")
 
     return union_labelled(for_each_table(source.spark, tables, check))

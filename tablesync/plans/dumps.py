@@ -1,4 +1,4 @@
-"""Export collections as CSV dumps, load dumps into tables, and give a dump its content address."""
+"""Export collections as CSV dumps, and load dumps into tables."""
 
 from __future__ import annotations
 
@@ -7,21 +7,18 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.functions.cid import cid_text
-from tablesync.functions.times import Instant, Period, before
+from tablesync.functions.times import Instant, before
 from tablesync.model.spec import TableSpec
-from tablesync.operators import content_address
 from tablesync.operators.constraints import require_filled
 from tablesync.operators.reports import null_cells
 from tablesync.plans.quarantine import quarantine_name
 from tablesync.runtime.folders import Location
-from tablesync.runtime.frames import literal_rows, union_all, union_labelled
-from tablesync.runtime.scratch import materialize
+from tablesync.runtime.frames import union_all, union_labelled
+from tablesync.runtime.scratch import scratch_scope
 from tablesync.runtime.threads import for_each_table
 from tablesync.sources import csv_dumps
-from tablesync.sources.archive import archive_name, public_part
 from tablesync.sources.csv_dumps import dump_of, read_dump, read_unchecked_dump, require_dumps, write_dump
-from tablesync.sources.documents import Source
+from tablesync.sources.documents import Extraction, Source
 from tablesync.sources.warehouse import Stored, Warehouse
 
 
@@ -35,16 +32,20 @@ def dump_collections(
     """
     tables = model if collections is None else _tables_of(model, collections)
     spark, folder, period = source.spark, Location(source.spark, path), before(cutoff)
+    extraction = Extraction(source, tables, period)
 
     def dump(table: TableSpec) -> DataFrame:
-        flat = source.flat(table, period).persist()
-        try:
-            write_dump(flat.where("sound").select(table.column_names), dump_of(folder, table).path)
-            rejected = Stored.write(flat.where("not sound").drop("sound"), folder, folder / "quarantine" / table.name)
-        finally:
-            flat.unpersist()
+        draft, rejects = folder.new_folder("draft"), folder / "quarantine" / table.name
+        stored = Stored.write(extraction.flat(table), draft, draft / "rows", F.col("sound"))
+        write_dump(stored.only("true").select(table.column_names).read(), dump_of(folder, table).path)
+        for unsound in stored.only("false").folders.values():
+            (draft / unsound).move_to(rejects)
+        rejects.make()
+        draft.remove()
+
+        rejected = spark.read.schema(stored.schema).parquet(rejects.path)
         written = read_dump(spark, dump_of(folder, table).path, table.schema)
-        rows = union_all([written.select(null_cells(table).alias("nulls")), rejected.read().select("reason")])
+        rows = union_all([written.select(null_cells(table).alias("nulls")), rejected.select("reason")])
         return rows.agg(
             F.lit(",".join(table.column_names)).alias("header"),
             F.count("nulls").alias("written_rows"),
@@ -52,7 +53,9 @@ def dump_collections(
             F.count("reason").alias("rejected_rows"),
         )
 
-    reports = for_each_table(spark, tables, dump)
+    (folder / "quarantine").make()
+    with scratch_scope():
+        reports = for_each_table(spark, tables, dump)
     datasets = {table.collection.dataset for table in tables}
     for dataset, strays in source.strays([t for t in model if t.collection.dataset in datasets], period).items():
         strays.write.parquet((folder / "quarantine" / dataset).path)
@@ -100,45 +103,3 @@ def ingest_with_rejects(path: str, target: Warehouse, table: TableSpec) -> None:
         changes.append(
             rejects_name(table), stored.only("rejected").select([table.primary_key, "raw", "outcome", "reason"])
         )
-
-
-def address_dump(
-    source: Source,
-    tables: Sequence[TableSpec],
-    period: Period,
-    blocks_path: str,
-    chunk_bytes: int = content_address.CHUNK_BYTES,
-    links_per_block: int = content_address.LINKS_PER_BLOCK,
-) -> DataFrame:
-    """The CID of a run's dump folder and of each file in it: ``path``, ``cid``, ``bytes``, ``dag_size``.
-
-    The folder holds one CSV file per table, without private columns and in document order, so equal rows
-    give an equal address. Its blocks are written under ``blocks_path``, ready for a content-addressed store.
-    """
-    spark, folder = source.spark, Location(source.spark, blocks_path)
-    lines = for_each_table(spark, tables, lambda table: materialize(_dump_lines(source.flat(table, period), table)))
-    levels: list[DataFrame] = []
-
-    def store(blocks: DataFrame) -> DataFrame:
-        levels.append(Stored.write(blocks, folder, folder / f"level={len(levels)}").read().drop("bytes"))
-        return levels[-1]
-
-    roots, level = [], store(content_address.chunk_blocks(union_all(lines.values()), chunk_bytes))
-    while branching := [row.file for row in level.where(F.col("index") == 1).select("file").collect()]:
-        roots.append(level.where(~F.col("file").isin(branching)))
-        level = store(content_address.parent_blocks(level.where(F.col("file").isin(branching)), links_per_block))
-    files = union_all([*roots, level])
-    entries = union_all([store(content_address.directory_block(files)), files]).collect()
-    name = archive_name(period.end)
-    rows = [(f"{name}/{e.file}".rstrip("/"), cid_text(bytes(e.cid)), e.file_size, e.tree_size) for e in entries]
-    return literal_rows(spark, sorted(rows), "path string, cid string, bytes bigint, dag_size bigint")
-
-
-def _dump_lines(flat: DataFrame, table: TableSpec) -> DataFrame:
-    """A table's CSV file as ``file``, ``position`` and binary ``line``. The header has no position."""
-    columns = public_part(table).column_names
-    record = F.to_csv(F.struct(*columns), csv_dumps.WRITE_OPTIONS)
-    records = flat.where("sound").select(F.col("doc_id").alias("position"), record.alias("text"))
-    header = literal_rows(flat.sparkSession, [(None, ",".join(columns))], "position bigint, text string")
-    line = F.concat("text", F.lit("\n")).cast("binary")
-    return header.union(records).select(F.lit(f"{table.name}.csv").alias("file"), "position", line.alias("line"))

@@ -18,17 +18,18 @@ def id_map_name(name: str) -> str:
     return f"{name}_id_map"
 
 
-def read_id_map(tables: Tables, table: TableSpec) -> DataFrame:
+def read_id_map(tables: Tables, table: TableSpec, near: DataFrame | None = None) -> DataFrame:
     """``discarded_id`` and ``surviving_id`` of the documents that were absorbed into another's row."""
-    return tables.read(id_map_name(table.name), ID_MAP_SCHEMA).where(F.col("discarded_id") != F.col("surviving_id"))
+    return tables.read(id_map_name(table.name), ID_MAP_SCHEMA, near=near)
 
 
 def follow_id_maps(tables: Tables, table: TableSpec, rows: DataFrame) -> DataFrame:
     """Repoint the foreign keys of a table's flat rows from absorbed parents to their survivors."""
     for key in table.foreign_keys:
         if tables.has_files(id_map_name(key.parent.name)):
-            repointed = follow_id_map(rows, key.column, read_id_map(tables, key.parent), spread_by=VERSION)
-            rows = reusable(repointed, [tables.read_as_inserted(key.parent.name, key.parent.schema)])
+            id_map = read_id_map(tables, key.parent, rows.select(key.column))
+            repointed = follow_id_map(rows, key.column, id_map, spread_by=VERSION)
+            rows = reusable(repointed, [tables.read(key.parent.name, key.parent.schema)])
     return rows
 
 
@@ -39,18 +40,17 @@ def start_id_map(changes: Transaction, table: TableSpec, screened: DataFrame) ->
 
 def extend_id_map(changes: Transaction, table: TableSpec, merged: DataFrame) -> None:
     """Map each document of a merged batch to the row in which it, or the one that beat it, ended up."""
-    if not changes.has_files(id_map_name(table.name)):
-        changes.replace(id_map_name(table.name), read_id_map(changes, table))
     winners = merged.where(is_accepted()).select("doc_id", table.primary_key).toDF("discarded_id", "surviving_id")
     losers = absorbed_ids(merged).toDF("loser_id", "discarded_id")
     followers = lookup(losers, winners, ["discarded_id"], spread_by=["loser_id"], how="inner").drop("discarded_id")
+    record_survivors(changes, table, winners.union(followers))
 
-    known = read_id_map(changes, table).toDF("discarded_id", "known_id")
-    documents = merged.select(F.col("doc_id").alias("discarded_id"))
-    entries = lookup(winners.union(followers), known, ["discarded_id"], spread_by=(), profile=documents)
-    # A document that has a row of its own needs an entry only to cancel an earlier one.
-    news = entries.where(F.col("surviving_id") != F.coalesce("known_id", "discarded_id"))
-    changes.update(id_map_name(table.name), news.drop("known_id"), ["discarded_id"])
+
+def record_survivors(changes: Transaction, table: TableSpec, placed: DataFrame) -> None:
+    """Enter pairs of a document's id and its row's. A document with a row of its own cancels its earlier entry."""
+    label = F.when(F.col("discarded_id") != F.col("surviving_id"), "absorbed").otherwise("own")
+    pairs = changes.write(id_map_name(table.name), placed.toDF("discarded_id", "surviving_id"), label)
+    changes.append(id_map_name(table.name), pairs.only("absorbed"), removing=pairs.select(["discarded_id"]))
 
 
 def forward_id_map(changes: Transaction, table: TableSpec, discarded: DataFrame) -> None:

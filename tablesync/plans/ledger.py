@@ -8,18 +8,33 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.functions.times import Period, from_epoch_micros, millis_between
-from tablesync.model.spec import TableGroup
+from tablesync.functions.times import Period, epoch_micros, from_epoch_micros, millis_between
+from tablesync.model.spec import Collection, ColumnSpec, TableGroup, TableSpec
 from tablesync.operators.coverage import Coverage
 from tablesync.operators.ordering import GREATEST, in_ranges, over_earlier
 from tablesync.runtime.frames import literal_rows
+from tablesync.sources.archive import Archive
 from tablesync.sources.warehouse import Tables, Transaction
 
-LEDGER_SCHEMA = (
-    "id bigint, cid string, duration bigint, dump_started_at timestamp, dump_ended_at timestamp, inserted_at timestamp"
+_COLUMNS = (
+    ColumnSpec("id", "bigint", required=True),
+    ColumnSpec("cid"),
+    ColumnSpec("duration", "bigint"),
+    ColumnSpec("dump_started_at", "timestamp"),
+    ColumnSpec("dump_ended_at", "timestamp", required=True),
+    ColumnSpec("inserted_at", "timestamp"),
 )
 
 
+def ledger_table(name: str) -> TableSpec:
+    """A ledger as a database keeps it. ``cid`` is the id of the run's archive, which depends on its rows alone."""
+    return TableSpec(name, Collection("Run", name, ()), _COLUMNS)
+
+
+# The warehouse also keeps the address of the archive's files in a content-addressed store.
+LEDGER_SCHEMA = f"{ledger_table('ledger').schema}, dump_cid string"
+
+
 class Run(NamedTuple):
     """A recorded run's id and window."""
 
@@ -56,13 +71,24 @@ def record_run(
     period: Period,
     recorded_at: datetime,
     *,
-    archive_id: str | None = None,
+    archive: Archive | None = None,
     duration_ms: int | None = None,
 ) -> None:
-    row = (run_id, archive_id, duration_ms, period.start, period.end, recorded_at)
+    archive_id, dump_cid = (archive.archive_id, archive.dump_cid) if archive else (None, None)
+    row = (run_id, archive_id, duration_ms, period.start, period.end, recorded_at, dump_cid)
     changes.append(group.ledger, literal_rows(changes.spark, [row], LEDGER_SCHEMA))
 
 
+def loaded_until(tables: Tables, table: TableSpec) -> datetime | None:
+    """The latest end of a window that was merged into a table, whether or not a ledger records it."""
+    micros = tables.marks.get(f"{table.name}_loaded_until") if table.name in tables.names() else None
+    return None if micros is None else from_epoch_micros(micros)
+
+
+def mark_loaded(changes: Transaction, table: TableSpec, end: datetime) -> None:
+    changes.marks[f"{table.name}_loaded_until"] = epoch_micros(max(end, loaded_until(changes, table) or end))
+
+
 def coverage_of(ledger: DataFrame) -> Coverage:
     """The runs' windows, each with its ``run_id`` and ``recorded_at``."""
     return Coverage(

@@ -1,4 +1,4 @@
-"""Bring one batch into one table: screen it, merge what passes and quarantine the rest, in a single write."""
+"""Bring one batch into one table: screen it, merge what passes and quarantine the rest."""
 
 from __future__ import annotations
 
@@ -10,17 +10,27 @@ from pyspark.sql import functions as F
 
 from tablesync.model.spec import TableSpec
 from tablesync.operators.constraints import ConstraintError
-from tablesync.operators.merge import INSERTED, REJECTED, UPDATED, insert_effects, merge_effects, with_actions
+from tablesync.operators.merge import (
+    INSERTED,
+    REJECTED,
+    UPDATED,
+    as_untouched,
+    insert_effects,
+    merge_effects,
+    with_actions,
+)
 from tablesync.operators.screening import is_accepted, reject, reject_duplicates, reject_orphans, reject_unsound
 from tablesync.operators.verification import violations
 from tablesync.operators.versions import VERSION
 from tablesync.plans.id_maps import follow_id_maps
 from tablesync.plans.quarantine import quarantine
 from tablesync.runtime.scratch import reusable, scratch_scope
+from tablesync.runtime.threads import side_by_side
 from tablesync.sources.warehouse import Stored, Tables, Transaction, Warehouse
 
 UNCHANGED = "unchanged"
 QUARANTINED = "quarantined"
+TAKEN = "primary key is taken"
 
 
 @dataclass(frozen=True)
@@ -38,13 +48,20 @@ class TableLoad:
         """The rows that the batch added to the table or changed in it."""
         return self.rows.only(INSERTED, UPDATED).select(self.table.column_names)
 
+    def with_new_keys(self) -> Stored:
+        """The written rows that could break a key. An update cannot, unless it overwrites a foreign key."""
+        repoints = any(key.column in self.table.merge.update for key in self.table.foreign_keys)
+        return self.written() if repoints else self.written().only(INSERTED)
+
     def touched(self) -> Stored:
         """The rows of the table that the batch reached, including those it left as they were."""
         return self.rows.only(INSERTED, UPDATED, UNCHANGED).select(self.table.column_names)
 
     def table_with_actions(self, tables: Tables) -> DataFrame:
-        """The whole table as published, with what this batch did to each row."""
-        return with_actions(tables.read(self.table.name), self.effects(), self.table.merge.key)
+        """The whole table as published, with what this batch did to each row. Other ranges are only scanned."""
+        effects = self.effects()
+        near, far = tables.split(self.table.name, effects.select(self.table.primary_key))
+        return with_actions(near, effects, self.table.merge.key).union(as_untouched(far))
 
 
 def prepare(flat: DataFrame, table: TableSpec) -> DataFrame:
@@ -57,14 +74,14 @@ def prepare_unstaged(tables: Tables, flat: DataFrame, table: TableSpec) -> DataF
     """``prepare`` for rows that go to ``load_table`` directly, which must not compute many of them twice."""
     rows = prepare(flat, table)
     related = [table.name, *(key.parent.name for key in table.foreign_keys)]
-    joined_to = [tables.read_as_inserted(name) for name in related if tables.has_files(name)]
+    joined_to = [tables.read(name) for name in related if tables.has_files(name)]
     return reusable(rows, joined_to) if joined_to or table.foreign_keys or table.has_natural_key else rows
 
 
 def load_table(changes: Transaction, table: TableSpec, prepared: DataFrame) -> TableLoad:
     """Screen prepared rows against the parents as ``changes`` has them, and merge what passes."""
     repointed = follow_id_maps(changes, table, prepared)
-    rows = reject_orphans(repointed, parent_keys(changes, table))
+    rows = reject_orphans(repointed, parent_keys(changes, table, repointed))
     if table.has_natural_key:
         rows = reject_duplicates(rows, table.merge, profile=repointed)
     return merge_screened(changes, table, rows, table.primary_key, profile=repointed)
@@ -88,38 +105,57 @@ def merge_screened(
 ) -> TableLoad:
     """Merge the accepted rows, which are unique on the merge key, and quarantine the others.
 
-    The batch is written once. The table then takes only the files of the rows that change it.
+    The batch meets only the ranges of the table that could hold its rows, and those it changes are written anew.
     """
     if changes.has_files(table.name):
-        stored = changes.read(table.name).select(table.column_names)
+        stored = rows_near(changes, table, rows if profile is None else profile)
         effects = merge_effects(
             stored, rows, table.merge, primary_key, eligible=is_accepted(), spread_by=VERSION, profile=profile
         )
-        effects = reject(effects, F.col("action") == REJECTED, REJECTED, F.lit("primary key is taken"))
+        effects = reject(effects, F.col("action") == REJECTED, REJECTED, F.lit(TAKEN))
     else:
         effects = insert_effects(rows, table.schema, is_accepted())
 
     label = F.when(~is_accepted(), QUARANTINED).when(F.col("changed"), F.col("action")).otherwise(UNCHANGED)
-    written = changes.write(table.name, effects, label)
-    changes.append(table.name, written.only(INSERTED).select(table.column_names), keys_are_new=True)
-    changes.update(table.name, written.only(UPDATED).select(table.column_names), table.merge.key)
-    quarantine(changes, table, written.only(QUARANTINED))
-    return TableLoad(table, written)
+    load = TableLoad(table, changes.write(table.name, effects, label))
+    outdated = load.rows.only(UPDATED).select(list(dict.fromkeys([table.primary_key, *table.merge.key])))
+    side_by_side(
+        changes.spark,
+        lambda: changes.append(table.name, load.written(), removing=outdated),
+        lambda: quarantine(changes, table, load.rows, QUARANTINED),
+    )
+    return load
+
+
+def rows_near(tables: Tables, table: TableSpec, batch: DataFrame) -> DataFrame:
+    """The ranges of a table in which a row could share its primary key or its merge key with one of ``batch``.
+
+    Ranges go by the primary key. Any other key is first looked up in the table's key columns alone.
+    """
+    ids = batch.select(table.primary_key)
+    if table.has_natural_key:
+        key = list(table.merge.key)
+        matched = tables.read(table.name, table.schema).join(batch.select(key).distinct(), key, "left_semi")
+        ids = ids.union(matched.select(table.primary_key))
+    return tables.read(table.name, table.schema, near=ids)
 
 
-def verify(changes: Transaction, table: TableSpec, written: Stored, parents: Mapping[str, DataFrame]) -> None:
+def verify(changes: Transaction, table: TableSpec, written: Stored, parents: Mapping[str, DataFrame] | None = None) -> None:
     """Read back what was written and raise if it breaks a constraint, so that it is never published."""
     if not written.folders:
         return
     rows = written.read()
-    whole = rows if changes.consists_of(table.name, written) else changes.read_as_inserted(table.name)
+    whole = rows if changes.consists_of(table.name, written) else rows_near(changes, table, rows)
+    parents = parent_keys(changes, table, rows) if parents is None else parents
     if broken := violations(table, rows, whole, parents).collect():
         raise ConstraintError(f"{table.name} would break " + ", ".join(f"{rule} ({n})" for rule, n in sorted(broken)))
 
 
-def parent_keys(tables: Tables, table: TableSpec) -> dict[str, DataFrame]:
-    """For each foreign key column, the primary keys of its parent table."""
-    return {
-        key.column: tables.read_as_inserted(key.parent.name, key.parent.schema).select(key.parent.primary_key)
-        for key in table.foreign_keys
-    }
+def parent_keys(tables: Tables, table: TableSpec, rows: DataFrame | None = None) -> dict[str, DataFrame]:
+    """For each foreign key column, the primary keys of its parent table, or of the ranges that ``rows`` point to."""
+
+    def keys(column: str, parent: TableSpec) -> DataFrame:
+        near = None if rows is None else rows.select(column)
+        return tables.read(parent.name, parent.schema, near=near).select(parent.primary_key)
+
+    return {key.column: keys(key.column, key.parent) for key in table.foreign_keys}

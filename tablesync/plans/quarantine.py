@@ -1,11 +1,11 @@
-"""The quarantine: beside each table, the rows that loads turned away, each with its outcome and reason."""
+"""The quarantine: beside each table, the versions that loads turned away, each once with its outcome and reason."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from tablesync.model.spec import TableSpec
-from tablesync.operators.versions import VERSION, distinct_versions
+from tablesync.operators.versions import VERSION
 from tablesync.sources.warehouse import Stored, Tables, Transaction
 
 
@@ -13,17 +13,26 @@ def quarantine_name(name: str) -> str:
     return f"{name}_quarantine"
 
 
-def quarantine(changes: Transaction, table: TableSpec, rejected: Stored) -> None:
-    changes.append(quarantine_name(table.name), rejected.select([*VERSION, *table.column_names, "outcome", "reason"]))
+def quarantine(changes: Transaction, table: TableSpec, judged: Stored, *rejected: str) -> None:
+    """Enter the ``judged`` versions with a ``rejected`` label. Earlier entries for any of them are resolved.
 
+    A version that is turned away again therefore stays a single entry, and one that gets in leaves.
+    """
+    entries = judged.only(*rejected).select([*VERSION, *table.column_names, "outcome", "reason"])
+    changes.append(quarantine_name(table.name), entries, removing=judged.select(VERSION))
 
-def read_quarantine(tables: Tables, table: TableSpec) -> DataFrame:
-    """A table's rejected rows with ``outcome`` and ``reason``; once each, however often they were replayed."""
+
+def read_quarantine(tables: Tables, table: TableSpec, near: DataFrame | None = None) -> DataFrame:
+    """A table's rejected rows with ``outcome`` and ``reason``, or those ``near`` some document ids."""
     schema = f"doc_id bigint, changed_at timestamp, {table.schema}, outcome string, reason string"
-    return tables.read(quarantine_name(table.name), schema).dropDuplicates([*VERSION, "outcome"])
+    return tables.read(quarantine_name(table.name), schema, near=near)
+
+
+def quarantine_strays(changes: Transaction, dataset: str, strays: DataFrame) -> None:
+    changes.update(quarantine_name(dataset), strays, [*VERSION, "collection_name"])
 
 
 def read_strays(tables: Tables, dataset: str) -> DataFrame:
-    """The versions in a shared dataset that belonged to no known collection; likewise once each."""
+    """The versions in a shared dataset that belonged to no known collection."""
     schema = "doc_id bigint, changed_at timestamp, collection_name string, body string, reason string"
-    return distinct_versions(tables.read(quarantine_name(dataset), schema), "collection_name")
+    return tables.read(quarantine_name(dataset), schema)

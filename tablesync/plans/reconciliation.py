@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from tablesync.functions.hashing import in_sample
 from tablesync.functions.numbers import wide_sum
 from tablesync.functions.times import Instant, Period, at, before, utc_day
-from tablesync.model.spec import TableSpec
+from tablesync.model.spec import Collection, TableSpec
 from tablesync.operators.coverage import Coverage
 from tablesync.operators.dedupe import one_per_key
-from tablesync.operators.key_filters import thinned
-from tablesync.operators.mapping import followed_references
+from tablesync.operators.mapping import flatten, flatten_for_linking, followed_references, linked_columns, linked_table
 from tablesync.operators.reconcile import (
     DIFFERENT,
     EQUAL,
@@ -23,14 +22,14 @@ from tablesync.operators.reconcile import (
     column_changes,
     compare_rows,
     differs,
-    pair_rows,
     rows_by_side,
     stack_sides,
 )
 from tablesync.operators.reports import count_by_label
 from tablesync.operators.skew import lookup
+from tablesync.operators.versions import every_row, versions_at
 from tablesync.runtime.frames import union_labelled
-from tablesync.runtime.scratch import materialize
+from tablesync.runtime.scratch import materialize, reusable
 from tablesync.runtime.threads import for_each_table
 from tablesync.sources.documents import Source
 
@@ -106,7 +105,7 @@ def audit_sample(source_rows: DataFrame, stored: DataFrame, key: str, fraction:
     counted = source_rows.observe(population, F.count("*").alias("rows"))
     drawn = in_sample(F.col(key), fraction)
     sample = materialize(counted.where(drawn))
-    compared = compare_rows(sample, thinned(stored.where(drawn).select(sample.columns), sample, [key]), key, "left")
+    compared = compare_rows(sample, stored.where(drawn).select(sample.columns), key, "left")
     counts = count_by_label(compared, "status", (MISSING, DIFFERENT, EQUAL), "sampled_rows", F.count("*").alias("size"))
     return counts.select(
         "status",
@@ -118,29 +117,55 @@ def audit_sample(source_rows: DataFrame, stored: DataFrame, key: str, fraction:
 
 def preview_merge(source: Source, tables: Sequence[TableSpec], old: Instant, new: Instant) -> DataFrame:
     """Per column that merges overwrite, how many values catching up from ``old`` to ``new`` would touch."""
-
-    def of_table(table: TableSpec) -> DataFrame:
-        return column_changes(_then_and_now(source, table, table.merge.update, old, new), table.merge.update)
-
-    return union_labelled(for_each_table(source.spark, tables, of_table))
+    pairs = _then_and_now(source, tables, old, new)
+    return union_labelled(for_each_table(source.spark, tables, lambda t: column_changes(pairs(t), t.merge.update)))
 
 
 def changes_never_merged(source: Source, tables: Sequence[TableSpec], old: Instant, new: Instant) -> DataFrame:
     """The documents and columns that changed from ``old`` to ``new`` although merges never overwrite them."""
+    pairs = _then_and_now(source, tables, old, new)
 
     def of_table(table: TableSpec) -> DataFrame:
         fixed = [c.name for c in table.columns if c.name not in table.merge.update and not c.is_document_id]
-        pairs = _then_and_now(source, table, [*fixed, "changed_at"], old, new)
         names = F.explode(F.array(*(F.when(differs(name), name) for name in fixed))).alias("column_name")
-        return pairs.select("doc_id", names, "source.changed_at").dropna(subset="column_name")
+        return pairs(table).select("doc_id", names, "source.changed_at").dropna(subset="column_name")
 
     return union_labelled(for_each_table(source.spark, tables, of_table))
 
 
-def _then_and_now(source: Source, table: TableSpec, columns: Sequence[str], old: Instant, new: Instant) -> DataFrame:
-    """Pairs of a document's sound flat rows: the new one as the source, the old one as the target."""
-    # A row that takes nothing from other documents can only have changed if its own document did.
-    reread = before(new) if followed_references(table) else Period(old, new)
-    now, then = (source.flat(table, period).select("doc_id", "sound", *columns) for period in (reread, before(old)))
-    pairs = pair_rows(now, then.where("sound"), "doc_id", "right")
-    return pairs.withColumn("source", F.coalesce("source", "target")).where("source.sound")
+def _then_and_now(
+    source: Source, tables: Sequence[TableSpec], old: Instant, new: Instant
+) -> Callable[[TableSpec], DataFrame]:
+    """For a table, pairs of each document's sound flat rows: the new one as the source, the old one as the target.
+
+    One aggregate finds both versions of a document, and all tables share the lookup of those they refer to.
+    """
+
+    def both_versions(collection: Collection) -> DataFrame:
+        return versions_at(source.documents(collection, before(new)), old)
+
+    def lookup_of(collection: Collection) -> tuple[DataFrame, TableSpec]:
+        sides = both_versions(collection).unpivot("id", ["then", "now"], "side", "version").dropna(subset="version")
+        parent = linked_table(collection, tables)
+        rows = flatten_for_linking(sides.select("id", "side", "version.*"), parent, keep=every_row, carry=["side"])
+        return materialize(rows.drop("sound", "reason")), parent
+
+    referred_to = {field.points_to for table in tables for field in followed_references(table)}
+    lookups = {collection: lookup_of(collection) for collection in referred_to}
+
+    def flatten_side(pairs: DataFrame, table: TableSpec, side: str, other: str) -> DataFrame:
+        linked = {}
+        for field in followed_references(table):
+            parents, parent = lookups[field.points_to]
+            linked[field.name] = linked_columns(parents.where(F.col("side") == side), parent, table, field)
+        flat = flatten(pairs.select("id", f"{side}.*", other), table, linked, keep=every_row, carry=[other])
+        row = F.struct("changed_at", *table.column_names).alias(side)
+        return flat.where("sound").select(F.col("doc_id").alias("id"), row, other)
+
+    def pairs_of(table: TableSpec) -> DataFrame:
+        pairs = both_versions(table.collection).dropna(subset="then")
+        for side, other in (("then", "now"), ("now", "then")):
+            pairs = flatten_side(reusable(pairs) if followed_references(table) else pairs, table, side, other)
+        return pairs.withColumnsRenamed({"id": "doc_id", "now": "source", "then": "target"})
+
+    return pairs_of

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablesync.functions.times import Instant, before
 from tablesync.model.spec import TableGroup, TableSpec
 from tablesync.operators.constraints import ConstraintError
-from tablesync.plans.loading import parent_keys, verify
+from tablesync.plans.loading import verify
 from tablesync.runtime.frames import literal_rows
 from tablesync.runtime.threads import for_each_table
 from tablesync.sources.documents import Source
@@ -59,7 +59,7 @@ def _commit(target: Warehouse, table: TableSpec, rows: DataFrame) -> str:
         with target.transaction() as changes:
             written = changes.write(table.name, rows)
             changes.append(table.name, written)
-            verify(changes, table, written, parent_keys(changes, table))
+            verify(changes, table, written)
     except ConstraintError:
         return FAILED
     return LOADED

@@ -18,11 +18,10 @@ from tablesync.queries import (
     relational,
     repairs,
     runs,
-    streams,
     transfers,
 )
 
-_MOVING = (extraction, transfers, merges, migrations, relational, streams, repairs)
+_MOVING = (extraction, transfers, merges, migrations, relational, repairs)
 _REPORTING = (checks, comparisons, histories, runs, estimates)
 
 

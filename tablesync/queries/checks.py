@@ -18,7 +18,7 @@ from tablesync.plans import audits
 from tablesync.queries.setting import DECEMBER_1, STORED_TABLES, UNTIL_DECEMBER, read_stored
 from tablesync.runtime.frames import union_all, union_labelled
 from tablesync.runtime.threads import for_each_table
-from tablesync.sources.documents import Source
+from tablesync.sources.documents import Extraction, Source
 
 
 def not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def unique_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored rows whose foreign keys match no parent. A parent that is not stored is sought in the source."""
+    """The stored uploads and backups whose foreign keys match no parent. Users and keys are sought in the source."""
 
     def keys_of(parent: TableSpec) -> DataFrame:
         if parent in STORED_TABLES:
@@ -86,9 +86,9 @@ def cid_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and text lengths of every core column, to see what constraints the data can bear."""
-    source = Source(spark, data_dir)
+    snapshot = Extraction(Source(spark, data_dir), CORE.tables, UNTIL_DECEMBER)
     return profile_columns(
-        for_each_table(spark, CORE.tables, lambda table: source.flat(table, UNTIL_DECEMBER).select(table.column_names))
+        for_each_table(spark, CORE.tables, lambda table: snapshot.flat(table).select(table.column_names))
     )
 
 

@@ -48,7 +48,7 @@ ID_RANGE_WIDTHS = tuple(10**digits for digits in range(16, 10, -1))
 def validate_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source counters, target row counts and their difference on 1 November.
 
-    Users and pins are not stored, so what a load would have kept of them stands in for the target.
+    For users and pins, what a load would have kept of them stands in for the target.
     """
     source = Source(spark, data_dir)
     tables = {table.name: read_stored(spark, data_dir, table) for table in (CONTENT, UPLOAD)}

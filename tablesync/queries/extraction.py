@@ -31,11 +31,9 @@ def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that a run over November must extract from each collection, and which of them are new."""
     source = Source(spark, data_dir)
-    changed = {
-        table.name: changed_documents(source.versions(table), NOVEMBER, indexed=table.collection.indexed)
-        for table in ALL_TABLES
-    }
-    return union_labelled(changed).withColumnRenamed("doc_id", "id")
+    versions = union_labelled({table.name: source.versions(table) for table in ALL_TABLES})
+    changes = union_labelled({table.name: as_versions(source.changes(table, NOVEMBER)) for table in ALL_TABLES})
+    return changed_documents(versions, changes, NOVEMBER, "table_name").withColumnRenamed("doc_id", "id")
 
 
 def land_json_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_pins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge one day's pin changes into the largest table, writing the batch and not the table."""
+    """Merge one day's pin changes into the largest table, rewriting only the ranges of ids that they touch."""
     return _advance(spark, data_dir, PIN, Period(DECEMBER_1, "2021-12-02")).select(*PIN.column_names, "action")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablesync.functions.times import EPOCH, at
 from tablesync.model.spec import TableSpec
 from tablesync.model.storage_service import CONTENT, CORE, PIN, PIN_LOCATION, REQUESTS, UPLOAD
+from tablesync.operators.merge import INSERTED, UPDATED
 from tablesync.operators.reports import row_key, time_or_null
 from tablesync.operators.versions import VERSION
 from tablesync.plans.catch_up import CatchUp, catch_up_table
@@ -76,7 +77,8 @@ def readmit_quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
     full_migration(source, target, CORE, NOVEMBER_1)
     partial_migration(source, target, CORE, NOVEMBER_1, DECEMBER_1)
     loads = retry_quarantined(source, target, CORE, DECEMBER_1).loads
-    return union_labelled({name: load.effects().select(*VERSION, "action") for name, load in loads.items()})
+    retried = union_labelled({name: load.effects().select(*VERSION, "action") for name, load in loads.items()})
+    return retried.where(F.col("action").isin(INSERTED, UPDATED))
 
 
 def catch_up_migration(spark: SparkSession, data_dir: str) -> DataFrame:

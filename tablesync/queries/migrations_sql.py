@@ -1,60 +1,13 @@
 """The results of ``migrations``, stated in SQL."""
 
-from collections.abc import Sequence
 from itertools import pairwise
 
 from tablesync.queries import sql_parts as sql
-from tablesync.queries.sql_parts import BEGINNING, DEC, NOV
-
-_FOREIGN_KEYS = {
-    "auth_key": {"user_id": "user"},
-    "pin": {"content_cid": "content", "pin_location_id": "pin_location"},
-    "upload": {"user_id": "user", "auth_key_id": "auth_key", "content_cid": "content"},
-    "backup": {"upload_id": "upload"},
-    "pin_request": {"content_cid": "content"},
-    "pin_sync_request": {"pin_id": "pin"},
-}
+from tablesync.queries.sql_parts import BEGINNING, DEC, NOV, RESUME_FROM
+
 _REQUESTS = ["pin_request", "pin_sync_request"]
 _REQUESTS_AND_PARENTS = ["content", "pin_location", "pin", *_REQUESTS]
 _REQUEST_COLUMNS = "content_cid, attempts, pin_id, inserted_at, updated_at"
-_RESUME_FROM = f"(SELECT coalesce(arg_max(dump_ended_at, id), {sql.midnight('1970-01-01')}) FROM migration_tracker)"
-
-
-def _has_parents(table: str, run: str) -> str:
-    checks = [
-        f"({column} IS NULL OR {column} IN (SELECT {sql.COLUMNS[parent][0]} FROM {run}_{parent}))"
-        for column, parent in _FOREIGN_KEYS.get(table, {}).items()
-    ]
-    return " AND ".join(["true", *checks])
-
-
-def _failed_in(table: str, runs: Sequence[str]) -> str:
-    versions = "SELECT doc_id, changed_at FROM"
-    return sql.union(f"{versions} {run}_{table}_flat EXCEPT {versions} {run}_{table}_fit" for run in runs)
-
-
-def _run(
-    run: str, tables: list[str], end: str, start: str = BEGINNING, after: str = "", retrying: Sequence[str] = ()
-) -> str:
-    """Steps of one run: ``<run>_<table>_flat``, ``_fit`` (sound, with parents) and the table afterwards."""
-    steps = {}
-    for table in tables:
-        name = f"{run}_{table}"
-        only_failed = f"SEMI JOIN ({_failed_in(table, retrying)}) USING (doc_id, changed_at)" if retrying else ""
-        steps[f"{name}_flat"] = f"SELECT * FROM {sql.flat(table, end, start)} {only_failed}"
-        rows = f"{name}_flat"
-        if table == "backup":
-            repointed = "SELECT b.* REPLACE (coalesce(survivor, upload_id) AS upload_id)"
-            rows = f"({repointed} FROM {rows} b LEFT JOIN {run}_absorbed ON upload_id = absorbed)"
-        steps[f"{name}_fit"] = f"SELECT * FROM {rows} WHERE sound AND {_has_parents(table, run)}"
-        batch = sql.winners(table, f"{name}_fit")
-        steps[name] = f"SELECT * FROM {sql.merged(table, f'{after}_{table}', batch) if after else batch}"
-        if table == "upload":
-            pairs = f"{name}_fit f JOIN {name} t USING (user_id, source_cid)"
-            now = f"SELECT f.id AS absorbed, t.id AS survivor FROM {pairs}"
-            earlier = f"SELECT * FROM {after}_absorbed WHERE absorbed NOT IN (SELECT absorbed FROM ({now}))"
-            steps[f"{run}_absorbed"] = f"{now} UNION ALL {earlier}" if after else now
-    return ", ".join(f"{name} AS MATERIALIZED ({statement})" for name, statement in steps.items())
 
 
 def _outcomes(table: str, values: str) -> str:
@@ -72,18 +25,18 @@ def _key_and(table: str, time: str) -> str:
 
 
 FULL_MIGRATION_CORE = f"""
-WITH {_run("load", sql.CORE, DEC)}
+WITH {sql.run_steps("load", sql.CORE, DEC)}
 SELECT table_name, doc_id, outcome, row_key, inserted_at
 FROM ({sql.union(_outcomes(table, _key_and(table, "inserted_at")) for table in sql.CORE)})
 """
 
 FULL_MIGRATION_REQUESTS = f"""
-WITH {_run("load", _REQUESTS_AND_PARENTS, DEC)}
+WITH {sql.run_steps("load", _REQUESTS_AND_PARENTS, DEC)}
 SELECT table_name, doc_id AS id, outcome, {_REQUEST_COLUMNS}
 FROM ({sql.union(_outcomes(table, sql.listed(table, "t.")) for table in _REQUESTS)})
 """
 
-_NOVEMBER_MERGED = f"WITH {_run('load', sql.CORE, NOV)}, {_run('next', sql.CORE, DEC, NOV, 'load')} "
+_NOVEMBER_MERGED = f"WITH {sql.run_steps('load', sql.CORE, NOV)}, {sql.run_steps('next', sql.CORE, DEC, NOV, 'load')} "
 PARTIAL_MIGRATION_CORE = _NOVEMBER_MERGED + sql.union(
     f"SELECT table_name, row_key, action, updated_at FROM ("
     f"SELECT '{table}' AS table_name, action, {_key_and(table, 'updated_at')} FROM next_{table} t)"
@@ -93,12 +46,13 @@ PARTIAL_MIGRATION_CORE = _NOVEMBER_MERGED + sql.union(
 
 def _readmitted(table: str) -> str:
     return f"""
-        SELECT '{table}' AS table_name, doc_id, changed_at, coalesce(action, 'rejected') AS action
-        FROM {sql.winners(table, f"retry_{table}_fit")} LEFT JOIN retry_{table} USING ({sql.MERGE_KEY[table]})"""
+        SELECT '{table}' AS table_name, doc_id, changed_at, action
+        FROM {sql.winners(table, f"retry_{table}_fit")} JOIN retry_{table} USING ({sql.MERGE_KEY[table]})
+        WHERE action IN ('inserted', 'updated')"""
 
 
 READMIT_QUARANTINED = f"""
-{_NOVEMBER_MERGED}, {_run("retry", sql.CORE, DEC, after="next", retrying=["load", "next"])}
+{_NOVEMBER_MERGED}, {sql.run_steps("retry", sql.CORE, DEC, after="next", retrying=["load", "next"])}
 {sql.union(map(_readmitted, sql.CORE))}
 """
 
@@ -108,14 +62,16 @@ _MERGED_REQUESTS = sql.union(
     for table in _REQUESTS
 )
 PARTIAL_MIGRATION_REQUESTS = f"""
-WITH {_run("load", _REQUESTS_AND_PARENTS, NOV)}, {_run("next", _REQUESTS_AND_PARENTS, DEC)}
+WITH {sql.run_steps("load", _REQUESTS_AND_PARENTS, NOV)}, {sql.run_steps("next", _REQUESTS_AND_PARENTS, DEC)}
 SELECT table_name, id, action, {_REQUEST_COLUMNS} FROM ({_MERGED_REQUESTS})
 """
 
-_CAUGHT_UP = f"WITH {_run('load', sql.CORE, _RESUME_FROM)}, {_run('next', sql.CORE, DEC, _RESUME_FROM, 'load')} "
+_CAUGHT_UP = f"""
+WITH {sql.run_steps("load", sql.CORE, RESUME_FROM)}, {sql.run_steps("next", sql.CORE, DEC, RESUME_FROM, "load")}
+"""
 CATCH_UP_MIGRATION = _CAUGHT_UP + sql.union(
     f"""SELECT '{table}' AS table_name, (SELECT coalesce(max(id), 0) + 1 FROM migration_tracker) AS run_id,
-            {_RESUME_FROM} AS dump_started_at, {DEC} AS dump_ended_at, 'migration-' || epoch_ms({DEC}) AS archive_name,
+            {RESUME_FROM} AS dump_started_at, {DEC} AS dump_ended_at, 'migration-' || epoch_ms({DEC}) AS archive_name,
             (SELECT count(*) FROM next_{table}_flat) AS extracted_docs,
             {sql.count_where("action = 'inserted'")} AS inserted_rows,
             {sql.count_where("action = 'updated'")} AS updated_rows, count(*) AS target_rows
@@ -145,7 +101,7 @@ REPEATED_CATCH_UP = f"WITH {_monthly_runs()} SELECT * FROM run_7"
 
 
 def _strict_verdict(table: str) -> str:
-    blocked = [f"(SELECT status FROM {parent}_verdict) <> 'loaded'" for parent in _FOREIGN_KEYS.get(table, {}).values()]
+    blocked = [f"(SELECT status FROM {parent}_verdict) <> 'loaded'" for parent in sql.FOREIGN_KEYS.get(table, {}).values()]
     return f"""
         all_{table} AS MATERIALIZED (SELECT * FROM {sql.flat(table, DEC)}),
         {table}_verdict AS MATERIALIZED (
@@ -157,7 +113,7 @@ def _strict_verdict(table: str) -> str:
                     {sql.count_where("sound")} - count(DISTINCT ({sql.MERGE_KEY[table]})) FILTER (WHERE sound)
                         AS surplus_rows,
                     {sql.count_where("NOT has_parents")} AS orphans
-                FROM (SELECT *, {_has_parents(table, "all")} AS has_parents FROM all_{table})))"""
+                FROM (SELECT *, {sql.has_parents(table, "all")} AS has_parents FROM all_{table})))"""
 
 
 STRICT_LOAD = f"""

@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.cid import canonical_if_legacy
 from tablesync.functions.times import at
+from tablesync.model.spec import TableSpec
 from tablesync.model.storage_service import AUTH_KEY, BACKUP, CONTENT, CORE, UPLOAD, USER
 from tablesync.operators.relations import with_child_count
-from tablesync.plans import repair
+from tablesync.operators.reports import list_rows
+from tablesync.plans import drift, repair
 from tablesync.queries.setting import NOVEMBER, NOVEMBER_1, OCTOBER_1, STORED_TABLES, stored_target
 from tablesync.runtime.frames import union_labelled
 from tablesync.sources.documents import Source
 
 log = logging.getLogger(__name__)
 
+# Ids have 18 digits, so this width groups them by their first seven.
+RESYNC_WIDTH = 10**11
+
 
 def normalize_content_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite legacy content keys to canonical form, merging collisions; uploads follow their content."""
@@ -60,3 +65,24 @@ def backfill_missed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     target = stored_target(spark, data_dir, UPLOAD)
     load = repair.backfill_missed(Source(spark, data_dir), target, CORE, UPLOAD, NOVEMBER_1)
     return load.effects().select(*UPLOAD.column_names, F.col("changed_at").alias("missed_at"), "action")
+
+
+def propagate_hard_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the stored rows whose documents are gone for good, with their dependants; tell each row's outcome."""
+    target = stored_target(spark, data_dir, *CORE.tables)
+    purge = drift.purge_gone(Source(spark, data_dir), target, CORE.tables)
+    log.info("removed rows: %s", purge.removed)
+    tables = target.tables()
+
+    def account(table: TableSpec) -> DataFrame:
+        remaining = tables.read(table.name).withColumn("present", F.lit(True))
+        return purge.outcomes[table.name].join(remaining, table.primary_key, "left").fillna({"present": False})
+
+    return list_rows(CORE.tables, account, ["outcome", "present", "auth_key_id"])
+
+
+def resync_differing_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy again the id ranges in which the stored tables differ from the source on 1 November, and compare anew."""
+    tables = [table for table in CORE.tables if table.columns[0].is_document_id]
+    target = stored_target(spark, data_dir, *tables)
+    return drift.resync_ranges(Source(spark, data_dir), target, tables, NOVEMBER_1, RESYNC_WIDTH)

@@ -3,19 +3,12 @@
 from tablesync.queries import sql_parts as sql
 from tablesync.queries.sql_parts import DEC, NOV, OCT
 
-
-def _with_new_cid(table: str, column: str) -> str:
-    respelled = sql.with_canonical(table, column, "canonical")
-    new_cid = f"CASE WHEN starts_with({column}, 'Qm') THEN canonical ELSE {column} END"
-    return f"(SELECT *, {new_cid} AS new_cid FROM {respelled})"
-
-
 NORMALIZE_CONTENT_KEYS = f"""
 SELECT new_cid AS cid, c.cid AS old_cid, dag_size, inserted_at, updated_at,
     count(*) OVER (PARTITION BY new_cid) AS merged_rows, coalesce(pointing, 0) AS uploads
-FROM {_with_new_cid("stored_content", "cid")} c
+FROM {sql.with_new_cid("stored_content", "cid")} c
 LEFT JOIN (
-    SELECT new_cid, count(*) AS pointing FROM {_with_new_cid("stored_upload", "content_cid")} GROUP BY new_cid
+    SELECT new_cid, count(*) AS pointing FROM {sql.with_new_cid("stored_upload", "content_cid")} GROUP BY new_cid
 ) USING (new_cid)
 QUALIFY row_number() OVER (PARTITION BY new_cid ORDER BY updated_at DESC, c.cid) = 1
 """
@@ -56,3 +49,45 @@ BACKFILL_MISSED_UPLOADS = f"""
 SELECT {sql.listed("upload")}, missed_at, action
 FROM {sql.merged("upload", "stored_upload", _MISSED, "b.changed_at AS missed_at", key="id")} WHERE action <> 'untouched'
 """
+
+
+def _purged(table: str) -> str:
+    def removed(parent: str) -> str:
+        return f"(SELECT {sql.COLUMNS[parent][0]} FROM {parent}_purged WHERE outcome IN ('gone', 'dependant'))"
+
+    rows, is_gone = f"stored_{table}", f"id NOT IN (SELECT id FROM {sql.DOCUMENTS[table]})"
+    if table == "content":
+        known = sql.with_canonical("(SELECT data.cid FROM content_docs WHERE data.cid IS NOT NULL)", "cid", "known")
+        rows, is_gone = sql.with_canonical(rows, "cid", "sought"), f"sought NOT IN (SELECT known FROM {known})"
+    links = sql.FOREIGN_KEYS.get(table, {})
+    depends = [f"{column} IN {removed(parent)}" for column, parent in links.items() if column != "auth_key_id"]
+    is_detached = f"auth_key_id IN {removed('auth_key')}" if table == "upload" else "false"
+    return f"""{table}_purged AS MATERIALIZED (
+        SELECT *, CASE WHEN {is_gone} THEN 'gone' WHEN {" OR ".join(["false", *depends])} THEN 'dependant'
+            WHEN {is_detached} THEN 'detached' ELSE 'kept' END AS outcome
+        FROM {rows})"""
+
+
+PROPAGATE_HARD_DELETES = f"""
+WITH {", ".join(map(_purged, sql.CORE))}
+SELECT table_name, row_key, outcome, outcome IN ('kept', 'detached') AS present,
+    CASE WHEN outcome = 'kept' THEN auth_key_id END AS auth_key_id
+FROM ({sql.union(sql.keyed(table, f"{table}_purged") for table in sql.CORE)})
+"""
+
+
+def _resynced(table: str) -> str:
+    stored = f"stored_{table}"
+    if "content_cid" in sql.COLUMNS[table]:
+        stored = f"(SELECT * REPLACE (spelling AS content_cid) FROM {sql.with_canonical(stored, 'content_cid', 'spelling')})"
+    differs = " OR ".join(f"s.{column} IS DISTINCT FROM t.{column}" for column in sql.COLUMNS[table])
+    return f"""
+        SELECT '{table}' AS table_name,
+            coalesce(s.id, t.id) // 100000000000 - (coalesce(s.id, t.id) % 100000000000 < 0)::INT AS range_id,
+            {sql.count_where("t.id IS NULL")} AS missing_rows, {sql.count_where("s.id IS NULL")} AS extra_rows,
+            {sql.count_where(f"s.id = t.id AND ({differs})")} AS different_rows,
+            count(s.id) AS target_rows, false AS still_differs
+        FROM {sql.sound(table, NOV)} s FULL JOIN {stored} t ON s.id = t.id GROUP BY 2 HAVING bool_or({differs})"""
+
+
+RESYNC_DIFFERING_RANGES = sql.union(_resynced(table) for table in sql.CORE if table != "content")

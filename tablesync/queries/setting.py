@@ -22,6 +22,7 @@ NOVEMBER = Period(NOVEMBER_1, DECEMBER_1)
 # A window that reaches back into what the stored tables already hold.
 OVERLAPPING = Period("2021-10-15", DECEMBER_1)
 
+# The stored tables that most reports look at. The other core tables are stored too.
 STORED_TABLES = (CONTENT, UPLOAD, BACKUP)
 
 

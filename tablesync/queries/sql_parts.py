@@ -6,7 +6,7 @@ The statements expect one view per input table.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 
 def midnight(day: str) -> str:
@@ -291,3 +291,67 @@ def merged(table: str, target: str, batch: str, extras: str = "", key: str | Non
         SELECT {", ".join(map(value, COLUMNS[table]))}, {action} AS action {extras and ","} {extras}
         FROM held t FULL JOIN {batch} b ON {matches}
         WHERE t.{primary} IS NOT NULL OR b.{primary} NOT IN (SELECT {primary} FROM held))"""
+
+
+FOREIGN_KEYS = {
+    "auth_key": {"user_id": "user"},
+    "pin": {"content_cid": "content", "pin_location_id": "pin_location"},
+    "upload": {"user_id": "user", "auth_key_id": "auth_key", "content_cid": "content"},
+    "backup": {"upload_id": "upload"},
+    "pin_request": {"content_cid": "content"},
+    "pin_sync_request": {"pin_id": "pin"},
+}
+RESUME_FROM = f"(SELECT coalesce(arg_max(dump_ended_at, id), {midnight('1970-01-01')}) FROM migration_tracker)"
+
+
+def has_parents(table: str, run: str) -> str:
+    checks = [
+        f"({column} IS NULL OR {column} IN (SELECT {COLUMNS[parent][0]} FROM {run}_{parent}))"
+        for column, parent in FOREIGN_KEYS.get(table, {}).items()
+    ]
+    return " AND ".join(["true", *checks])
+
+
+def _failed_in(table: str, runs: Sequence[str]) -> str:
+    versions = "SELECT doc_id, changed_at FROM"
+    return union(f"{versions} {run}_{table}_flat EXCEPT {versions} {run}_{table}_fit" for run in runs)
+
+
+def run_steps(
+    run: str,
+    tables: list[str],
+    end: str,
+    start: str = BEGINNING,
+    after: str = "",
+    retrying: Sequence[str] = (),
+    winner: dict[str, str] = WINNER,
+) -> str:
+    """Steps of one run: ``<run>_<table>_flat``, ``_fit`` (sound, with parents) and the table afterwards."""
+    steps = {}
+    for table in tables:
+        name = f"{run}_{table}"
+        only_failed = f"SEMI JOIN ({_failed_in(table, retrying)}) USING (doc_id, changed_at)" if retrying else ""
+        steps[f"{name}_flat"] = f"SELECT * FROM {flat(table, end, start)} {only_failed}"
+        rows = f"{name}_flat"
+        if table == "backup":
+            repointed = "SELECT b.* REPLACE (coalesce(survivor, upload_id) AS upload_id)"
+            rows = f"({repointed} FROM {rows} b LEFT JOIN {run}_absorbed ON upload_id = absorbed)"
+        steps[f"{name}_fit"] = f"SELECT * FROM {rows} WHERE sound AND {has_parents(table, run)}"
+        batch = first_per_key(f"{name}_fit", MERGE_KEY[table], winner[table])
+        steps[name] = f"SELECT * FROM {merged(table, f'{after}_{table}', batch) if after else batch}"
+        if table == "upload":
+            pairs = f"{name}_fit f JOIN {name} t USING (user_id, source_cid)"
+            now = f"SELECT f.id AS absorbed, t.id AS survivor FROM {pairs}"
+            earlier = f"SELECT * FROM {after}_absorbed WHERE absorbed NOT IN (SELECT absorbed FROM ({now}))"
+            steps[f"{run}_absorbed"] = f"{now} UNION ALL {earlier}" if after else now
+    return ", ".join(f"{name} AS MATERIALIZED ({statement})" for name, statement in steps.items())
+
+
+def keyed(table: str, rows: str, name: str = "") -> str:
+    return f"SELECT '{name or table}' AS table_name, {COLUMNS[table][0]}::VARCHAR AS row_key, * FROM {rows}"
+
+
+def with_new_cid(table: str, column: str) -> str:
+    """A table with ``new_cid``: the canonical form of a legacy CID, and any other as it is."""
+    new_cid = f"CASE WHEN starts_with({column}, 'Qm') THEN canonical ELSE {column} END"
+    return f"(SELECT *, {new_cid} AS new_cid FROM {with_canonical(table, column, 'canonical')})"

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 from dataclasses import astuple
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.functions.hashing import in_sample
+from tablesync.functions.times import Period
 from tablesync.model.storage_service import ALL_TABLES, CORE, UPLOAD
 from tablesync.operators.relations import closed_subset
-from tablesync.operators.reports import row_key
-from tablesync.plans.dumps import address_dump, dump_collections, ingest_dumps
-from tablesync.queries.setting import DECEMBER_1, NOVEMBER, STORED_TABLES, empty_target, read_stored
+from tablesync.operators.reports import list_rows, row_key
+from tablesync.plans.dumps import dump_collections, ingest_dumps
+from tablesync.plans.ledger import read_ledger
+from tablesync.plans.recovery import archive_window, rebuild_from_archives
+from tablesync.queries.setting import DECEMBER_1, NOVEMBER, NOVEMBER_1, OCTOBER_1, STORED_TABLES, empty_target, read_stored
 from tablesync.runtime.frames import literal_rows, union_labelled
 from tablesync.runtime.scratch import scratch_folder
 from tablesync.runtime.threads import for_each_table
-from tablesync.sources.archive import write_archive
+from tablesync.sources.archive import address_dump
 from tablesync.sources.csv_dumps import dump_of, write_dump
 from tablesync.sources.documents import Source
 
@@ -38,9 +42,8 @@ def ingest_csv_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive November's changes without e-mail addresses and secrets; return the verified manifest."""
-    source = Source(spark, data_dir)
-    rows = for_each_table(spark, CORE.tables, lambda table: source.sound_rows(table, NOVEMBER))
-    archive = write_archive(scratch_folder(spark, "archives"), NOVEMBER.end, CORE.tables, rows)
+    archives = scratch_folder(spark, "archives")
+    archive = archive_window(Source(spark, data_dir), CORE, NOVEMBER, archives, empty_target(spark))
     manifest = literal_rows(
         spark,
         map(astuple, archive.tables),
@@ -50,8 +53,22 @@ def archive_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_content_address(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CIDs under which a content-addressed store would hold November's dump folder and its files."""
-    return address_dump(Source(spark, data_dir), CORE.tables, NOVEMBER, scratch_folder(spark, "blocks").path)
+    """Archive November's run; return the CIDs of its dump folder, which the ledger records, and of each table's."""
+    archives = scratch_folder(spark, "archives")
+    archive = archive_window(Source(spark, data_dir), CORE, NOVEMBER, archives, empty_target(spark))
+    addresses = address_dump(archives / archive.name / archive.dump)
+    rows = [(f"{archive.name}/{name}".rstrip("/"), *address, archive.archive_id) for name, address in addresses.items()]
+    return literal_rows(spark, sorted(rows), "path string, cid string, bytes bigint, dag_size bigint, archive_id string")
+
+
+def restore_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive three windows, rebuild the core tables from those alone, and tell which archive last wrote each row."""
+    archives, ledger, target = scratch_folder(spark, "archives"), empty_target(spark), empty_target(spark)
+    for window in pairwise([None, OCTOBER_1, NOVEMBER_1, DECEMBER_1]):
+        archive_window(Source(spark, data_dir), CORE, Period(*window), archives, ledger)
+    tables = rebuild_from_archives(read_ledger(ledger.tables(), CORE), archives, target, CORE)
+    values = ("name", "status", "dag_size", "content_cid", "upload_id", "inserted_at", "updated_at", "deleted_at")
+    return list_rows(CORE.tables, lambda table: tables.read(table.name), ["archive_name", *values])
 
 
 def rehearsal_subset(spark: SparkSession, data_dir: str, fraction: float = 0.25) -> DataFrame:

@@ -1,7 +1,7 @@
 """The results of ``transfers``, stated in SQL."""
 
 from tablesync.queries import sql_parts as sql
-from tablesync.queries.sql_parts import DEC
+from tablesync.queries.sql_parts import BEGINNING, DEC, NOV, OCT
 
 
 def _nulls(table: str) -> str:
@@ -25,3 +25,22 @@ SELECT 'upload' AS table_name, id::VARCHAR AS row_key, inserted_at FROM uploads
 UNION ALL SELECT 'backup', id::VARCHAR, inserted_at FROM stored_backup WHERE upload_id IN (SELECT id FROM uploads)
 UNION ALL SELECT 'content', cid, inserted_at FROM stored_content WHERE cid IN (SELECT content_cid FROM uploads)
 """
+
+_ARCHIVED_WINNER = sql.WINNER | {"content": "updated_at DESC, dag_size DESC, inserted_at DESC"}
+_ARCHIVES = (("first", OCT, BEGINNING, ""), ("second", NOV, OCT, "first"), ("third", DEC, NOV, "second"))
+
+
+def _restored(table: str) -> str:
+    key = sql.COLUMNS[table][0]
+    end = f"""CASE WHEN action IN ('inserted', 'updated') THEN {DEC}
+        WHEN {key} IN (SELECT {key} FROM second_{table} WHERE action IN ('inserted', 'updated')) THEN {NOV}
+        ELSE {OCT} END"""
+    return sql.keyed(table, f"(SELECT *, 'migration-' || epoch_ms({end}) AS archive_name FROM third_{table})")
+
+
+RESTORE_FROM_ARCHIVES = f"""
+WITH {", ".join(sql.run_steps(run, sql.CORE, *window, winner=_ARCHIVED_WINNER) for run, *window in _ARCHIVES)}
+SELECT table_name, row_key, archive_name, name, status, dag_size, content_cid, upload_id, inserted_at, updated_at,
+    deleted_at
+FROM ({sql.union(map(_restored, sql.CORE))})
+"""

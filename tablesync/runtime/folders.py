@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from dataclasses import dataclass
 
@@ -38,16 +39,8 @@ class Location:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The names in this folder that match a glob pattern, in ascending order."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest of ``names(pattern)``, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
-    def _matches(self, pattern: str):
         system, path = (self / pattern)._hadoop()
-        return system.globStatus(path) or []
+        return [status.getPath().getName() for status in system.globStatus(path) or []]
 
     def read_text(self) -> str:
         system, path = self._hadoop()
@@ -58,7 +51,10 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Make this file appear whole or not at all. An existing file is never replaced."""
+        """Make this file appear whole or not at all. An existing file is never replaced.
+
+        Of two writers at the same moment one is refused on local disks and HDFS, but not on object stores.
+        """
         folder, _, name = self.path.rpartition("/")
         draft = Location(self.spark, f"{folder}/_{name}.{uuid.uuid4().hex}.draft")
         system, path = draft._hadoop()
@@ -67,7 +63,14 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.move_to(self)
+        try:
+            if system.getUri().getScheme() == "file":
+                # A local rename would replace the file; a link refuses to.
+                os.link(path.toUri().getPath(), self._hadoop()[1].toUri().getPath())
+            else:
+                draft.move_to(self)
+        finally:
+            system.delete(path, False)
 
     def move_to(self, destination: Location) -> None:
         system, path = self._hadoop()

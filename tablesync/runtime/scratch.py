@@ -10,7 +10,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tablesync.runtime.folders import Location, OwnFolder
-from tablesync.runtime.sizes import reads_little, reads_much
+from tablesync.runtime.sizes import reads_little
 
 # Without dictionaries a write is quicker, and the file's size stays closer to that of its rows in memory.
 SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false"}
@@ -25,14 +25,10 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 def shared_root(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not path:
-        if not runs_in_one_process(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tablesync-"))
-        path = context.getCheckpointDir()
-    return Location(spark, path)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and not runs_in_one_process(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return Location(spark, path or f"file:{tempfile.gettempdir()}")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
@@ -66,8 +62,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def reusable(rows: DataFrame, joined_to: Iterable[DataFrame] = ()) -> DataFrame:
-    """``rows``, materialized if joins to the given tables will look at them more than once.
+    """``rows``, materialized unless they and the tables they are joined to are all small.
 
-    Joins sample many rows for hot keys, and use the keys of few rows to thin a large table out.
+    A large join looks at them more than once: for their hot keys, and for the ranges of the table that they touch.
     """
-    return rows if reads_little(rows) and not any(map(reads_much, joined_to)) else materialize(rows)
+    return rows if all(map(reads_little, (rows, *joined_to))) else materialize(rows)

@@ -1,45 +1,23 @@
-"""Size checks that pick between a plain plan and one that pays off only for much data. They run no job."""
+"""The size check that spares small inputs the precautions meant for large ones. It runs no job."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-# Up to this many times the broadcast threshold, shuffling a table is quicker than the jobs that would avoid it.
-LARGE_FACTOR = 8
-# A table this many times the size of a batch is worth treating differently from it.
-DWARFING_FACTOR = 4
-
-
-def may_broadcast(spark: SparkSession) -> bool:
-    return _broadcast_limit(spark) >= 0
+import re
 
+from pyspark.sql import DataFrame, SparkSession
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's own estimate of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``.
+from tablesync.runtime.folders import Location
 
-    The estimate starts from file sizes, gives filters no credit and multiplies at joins, so it errs towards
-    "large". It does not see explodes: materialize an exploded frame before asking.
-    """
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(rows.sparkSession)
+# More files than this are not measured one by one; they count as large.
+_MOST_SMALL_FILES = 256
 
 
 def reads_little(rows: DataFrame) -> bool:
-    """Whether all the inputs of ``rows`` together are within that threshold, however they are joined."""
-    return _input_bytes(rows) <= _broadcast_limit(rows.sparkSession)
-
-
-def reads_much(rows: DataFrame) -> bool:
-    return _input_bytes(rows) > LARGE_FACTOR * _broadcast_limit(rows.sparkSession)
-
-
-def dwarfs(table: DataFrame, batch: DataFrame) -> bool:
-    return _input_bytes(table) >= DWARFING_FACTOR * _input_bytes(batch)
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+    """Whether ``rows`` come from files that together are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    return 0 < len(files) <= _MOST_SMALL_FILES and sum(Location(spark, file).size() for file in files) <= _limit(spark)
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jconf.autoBroadcastJoinThreshold()
+def _limit(spark: SparkSession) -> int:
+    number, unit = re.match(r"(-?\d+)(\w?)", spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit)

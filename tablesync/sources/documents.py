@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import threading
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,9 +12,19 @@ from pyspark.sql import functions as F
 from tablesync.functions.times import ALL_TIME, Instant, Period, before
 from tablesync.model.spec import Collection, TableSpec
 from tablesync.operators.fields import open_fields
-from tablesync.operators.mapping import Keep, flatten, followed_references, linked_columns, only_referenced
+from tablesync.operators.mapping import (
+    Keep,
+    flat_columns,
+    flatten,
+    flatten_for_linking,
+    followed_references,
+    linked_columns,
+    linked_table,
+    referenced_ids,
+)
 from tablesync.operators.versions import VERSION, as_versions, distinct_versions, latest_versions
-from tablesync.runtime.frames import union_labelled
+from tablesync.runtime.frames import union_all, union_labelled
+from tablesync.runtime.scratch import materialize, reusable
 
 DAY_FOLDER = "change_date"
 
@@ -47,6 +58,10 @@ class Source:
         """A collection's versions with ``_ts`` in ``period``, copies included."""
         return documents_of(self.dataset(collection, period), collection)
 
+    def changes(self, table: TableSpec, period: Period) -> DataFrame:
+        """The versions that a run over ``period`` looks at: without a change index, all before its end."""
+        return self.documents(table.collection, period if table.collection.indexed else before(period.end))
+
     def versions(self, table: TableSpec, period: Period = ALL_TIME, *columns: Column | str) -> DataFrame:
         """``doc_id``, ``changed_at`` and ``columns``, which may use ``read_field``; copies included."""
         collection = table.collection
@@ -77,7 +92,7 @@ class Source:
         period's end, because a document may refer to one that changed long before. ``keep`` may
         pick other versions than the last.
         """
-        documents = self.documents(table.collection, period if table.collection.indexed else before(period.end))
+        documents = self.changes(table, period)
         linked = self.linked(table, period.end, needed_by=documents if period.start else None)
         return flatten(documents, table, linked, keep=keep)
 
@@ -87,12 +102,18 @@ class Source:
         """What ``flatten`` needs of other collections as of ``end``: for a batch of documents, or else for any."""
         linked = {}
         for field in followed_references(table):
-            parents = self.documents(field.points_to, before(end))
-            if needed_by is not None:
-                parents = only_referenced(parents, needed_by, table.collection, field)
-            linked[field.name] = linked_columns(parents, table, field)
+            named = [] if needed_by is None else [referenced_ids(needed_by, table.collection, field)]
+            parent = linked_table(field.points_to, [table])
+            linked[field.name] = linked_columns(self.parents(parent, end, named), parent, table, field)
         return linked
 
+    def parents(self, table: TableSpec, end: Instant | None, named: Sequence[DataFrame]) -> DataFrame:
+        """The rows of a ``linked_table`` as of ``end``. Given frames of ids, only those are shuffled and converted."""
+        documents = self.documents(table.collection, before(end))
+        if named:
+            documents = documents.join(reusable(union_all(named).distinct()), "id", "left_semi")
+        return flatten_for_linking(documents, table)
+
     def sound_rows(self, table: TableSpec, period: Period) -> DataFrame:
         """The sound flat rows of ``period``, with the table's columns only."""
         return self.flat(table, period).where("sound").select(table.column_names)
@@ -109,3 +130,47 @@ class Source:
             versions = as_versions(rows, "collection_name", "body", F.lit("unknown collection").alias("reason"))
             strays[dataset] = distinct_versions(versions, "collection_name")
         return strays
+
+
+class Extraction:
+    """``Source.flat`` for several tables over one period, which may be asked for from several threads.
+
+    A collection that they refer to is read, converted and stored once for all of them. In a snapshot, the same
+    pass also gives that collection's own table.
+    """
+
+    def __init__(self, source: Source, tables: Sequence[TableSpec], period: Period):
+        self._source, self._tables, self._period = source, tables, period
+        self._followed = [(table, field) for table in tables for field in followed_references(table)]
+        self._locks = {field.points_to: threading.Lock() for _, field in self._followed}
+        self._own = {} if period.start else {t.collection: t for t in tables if self._serves_as_parent(t)}
+        self._stored: dict[Collection, tuple[DataFrame, TableSpec]] = {}
+
+    def flat(self, table: TableSpec) -> DataFrame:
+        if self._own.get(table.collection) is table:
+            return self._parents(table.collection)[0].select(flat_columns(table))
+        linked = {
+            field.name: linked_columns(*self._parents(field.points_to), table, field)
+            for field in followed_references(table)
+        }
+        return flatten(self._source.changes(table, self._period), table, linked)
+
+    def sound_rows(self, table: TableSpec) -> DataFrame:
+        return self.flat(table).where("sound").select(table.column_names)
+
+    def _serves_as_parent(self, table: TableSpec) -> bool:
+        """Only if it already reads every field that is taken from it, since any field read can make it unsound."""
+        taken = {column.field_name for column in linked_table(table.collection, self._tables).columns}
+        return bool(taken) and taken <= {column.field_name for column in table.columns} and not followed_references(table)
+
+    def _parents(self, collection: Collection) -> tuple[DataFrame, TableSpec]:
+        with self._locks[collection]:
+            if collection not in self._stored:
+                parent = linked_table(collection, self._tables, self._own.get(collection))
+                named = [
+                    referenced_ids(self._source.changes(table, self._period), table.collection, field)
+                    for table, field in self._followed
+                    if field.points_to is collection and self._period.start
+                ]
+                self._stored[collection] = materialize(self._source.parents(parent, self._period.end, named)), parent
+        return self._stored[collection]

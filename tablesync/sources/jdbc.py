@@ -1,9 +1,8 @@
-"""A relational database as a target: parallel bulk loads, applied by one set-based transaction.
+"""A relational database as a target: parallel bulk loads, applied by set-based statements.
 
 Spark commits each partition of a JDBC write by itself, and a retried task sends its rows again. So
-executors only ever write to a throwaway landing table. One statement then moves each row on, once.
-The SQL is standard (identity columns, MERGE). Where the database keeps timestamps without a zone,
-run the JVMs in UTC.
+executors only ever write to a staging table of the call's own, from which the database takes each row
+once. Where the database keeps timestamps without a zone, run the JVMs in UTC.
 """
 
 from __future__ import annotations
@@ -13,51 +12,32 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.model.spec import ColumnSpec, ForeignKey, TableSpec
+from tablesync.model.spec import TableSpec
 from tablesync.operators.constraints import ConstraintError
 from tablesync.runtime.scratch import runs_in_one_process
+from tablesync.runtime.threads import side_by_side
+from tablesync.sources.dialects import DERBY, Dialect, quote
 
 URL_SETTING = "spark.tablesync.jdbc.url"
+CONNECTIONS_SETTING = "spark.tablesync.jdbc.connections"
+BATCH_ROWS_SETTING = "spark.tablesync.jdbc.batchRows"
+# Followed by the name of a connection property, such as user, password or sslmode.
+PROPERTY_SETTINGS = "spark.tablesync.jdbc.property."
 CONNECT_WAITS = (0.1, 0.4, 1.6, 6.4, 25.6)
 # The class of SQL states that stand for a failed connection.
 _UNREACHABLE = "08"
 _ARRIVAL = '"arrival"'
-_KEY_LENGTH = '"key_length"'
-
-
-@dataclass(frozen=True)
-class Dialect:
-    """Where databases differ.
-
-    Attributes:
-        key_text: for required text that is compared: keys and labels.
-        long_text: for all other text. Spark sends a null text as its own default type, which must fit this one.
-        pads_text: 'a' equals 'a ', so text keys also need their length to match exactly.
-    """
-
-    key_text: str = "TEXT"
-    long_text: str = "TEXT"
-    timestamp: str = "TIMESTAMP WITH TIME ZONE"
-    pads_text: bool = False
-
-    def type_of(self, table: TableSpec, column: ColumnSpec) -> str:
-        if column.sql_type == "string":
-            keys = {table.primary_key, *table.merge.key, *(link.column for link in table.foreign_keys)}
-            return self.key_text if column.required and (column.labels or column.name in keys) else self.long_text
-        return self.timestamp if column.sql_type == "timestamp" else column.sql_type.upper()
-
-
-DERBY = Dialect(key_text="VARCHAR(32672)", long_text="CLOB", timestamp="TIMESTAMP", pads_text=True)
 
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC database. ``connections`` caps how many tasks talk to it at once."""
+    """A JDBC database. ``connections`` is how many tasks or statements work on a table at once."""
 
     spark: SparkSession
     url: str = field(repr=False)
@@ -85,91 +65,132 @@ class Database:
         with closing(self._connect()) as connection:
             return connection.getMetaData().getTables(None, connection.getSchema(), name, None).next()
 
-    def execute(self, statement: str) -> int:
+    def execute(self, *statements: str) -> list[int]:
+        """Run statements in one transaction, and return their row counts."""
         with self.transaction() as run:
-            return run(statement)
+            return [run(statement) for statement in statements]
 
-    def create_table(self, table: TableSpec, name: str | None = None) -> None:
-        """Create a typed table with its primary key and required columns."""
-        parts = [self._definition(table, column) + " NOT NULL" * column.required for column in table.columns]
-        key = [_quote(table.primary_key)]
-        if self._pads(table, table.primary_key):
-            parts.append(f"{_KEY_LENGTH} INT NOT NULL")
-            key.append(_KEY_LENGTH)
-        self.execute(f"CREATE TABLE {_quote(name or table.name)} ({', '.join(parts)}, PRIMARY KEY ({', '.join(key)}))")
+    def create_table(self, table: TableSpec, *, check_labels: bool = True) -> None:
+        """Create a typed table with its primary key, required columns, defaults and lists of labels."""
+        self.execute(self.dialect.create_table(table, check_labels=check_labels))
 
-    def add_constraints(self, tables: Sequence[TableSpec]) -> None:
-        """Add the tables' further unique keys, and their foreign keys to the parents that exist; all or none.
+    def copy_tables(self, names: Mapping[TableSpec, str]) -> None:
+        """Copy tables verbatim to new ones of the given names, all or none."""
+        steps = [(self.dialect.create_like(t, name), self.dialect.insert(t, name, t.name)) for t, name in names.items()]
+        self.execute(*(statement for pair in steps for statement in pair))
 
-        A database that pads text would refuse keys that are in fact distinct, so there text keys only get an index.
-        """
-        statements = []
-        for table in tables:
-            name, key = _quote(table.name), ", ".join(map(_quote, table.merge.key))
-            if table.has_natural_key:
-                kind = "INDEX" if any(self._pads(table, column) for column in table.merge.key) else "UNIQUE INDEX"
-                statements.append(f"CREATE {kind} {_quote(f'{table.name}_merge_key')} ON {name} ({key})")
-            statements += [
-                f"ALTER TABLE {name} ADD {_foreign_key(link)}"
-                for link in table.foreign_keys
-                if not self._pads(table, link.column) and self.has_table(link.parent.name)
-            ]
-        with self.transaction() as run:
-            for statement in statements:
-                run(statement)
+    def add_constraints(self, tables: Sequence[TableSpec]) -> None:
+        """Add the unique keys that the tables lack, and their foreign keys to the parents that exist; all or none."""
+        self.execute(*self._missing_constraints(tables))
 
     def read(self, table: TableSpec) -> DataFrame:
         """A table, read over several connections. Filters and column choices run in the database."""
-        options = self._options(_quote(table.name)) | {"fetchsize": str(self.batch_rows)}
+        options = self._options(quote(table.name)) | {"fetchsize": str(self.batch_rows)}
         reader = self.spark.read.format("jdbc").options(**options, **self._strides(table))
         return reader.load().select(table.column_names)
 
     def count(self, table: TableSpec) -> int:
-        return self._row_count(_quote(table.name))
-
-    def append(self, table: TableSpec, rows: DataFrame, name: str | None = None) -> int:
-        """Add all rows exactly once, or none, and return their number. A key conflict is an error."""
-        columns, values = self._insert_lists(table)
-        landing = _quote(f"landing_{uuid.uuid4().hex}")
-        definitions = ", ".join(self._definition(table, column) for column in table.columns)
-        self.execute(f"CREATE TABLE {landing} ({definitions})")
-        try:
-            sent = self._land(rows.select(table.column_names), landing)
-            with self.transaction() as run:
-                if self._row_count(landing) > sent:
-                    run(f"ALTER TABLE {landing} ADD COLUMN {_ARRIVAL} BIGINT GENERATED ALWAYS AS IDENTITY")
-                    key = ", ".join(self._key_terms(table, [table.primary_key]))
-                    firsts = f"SELECT MIN({_ARRIVAL}) FROM {landing} GROUP BY {key}"
-                    run(f"DELETE FROM {landing} WHERE {_ARRIVAL} NOT IN ({firsts})")
-                added = run(f"INSERT INTO {_quote(name or table.name)} ({columns}) SELECT {values} FROM {landing}")
-                if added != sent:
-                    raise ConstraintError(f"{sent} rows for {table.name} hold only {added} primary keys")
-            return added
-        finally:
-            self.execute(f"DROP TABLE {landing}")
+        return self._number("COUNT(*)", table.name)
 
-    def merge(self, batches: Mapping[TableSpec, DataFrame]) -> dict[str, int]:
-        """Stage batches that are unique on their merge keys, and merge them all in one transaction.
+    def append(self, table: TableSpec, rows: DataFrame) -> int:
+        """Add all rows exactly once and return their number. If the database refuses one, it takes none.
 
-        Returns the rows inserted or updated per table. Staging tables have a primary key and nothing
-        else, belong to this call alone, and are dropped whether or not it succeeds.
+        Ranges of the key move over from staging side by side, and are committed only when all have succeeded.
         """
+        with self._staged(table.with_merge(key=(table.primary_key,)), rows) as staging, ExitStack() as transactions:
+            insert = self.dialect.insert(table, table.name, staging)
+            moves = [
+                partial(transactions.enter_context(self.transaction()), insert + condition)
+                for condition in self._key_ranges(table, staging)
+            ]
+            return sum(side_by_side(self.spark, *moves))
+
+    def merge(
+        self,
+        batches: Mapping[TableSpec, DataFrame],
+        *,
+        deleting: Mapping[TableSpec, DataFrame] | None = None,
+        enforcing: Sequence[TableSpec] = (),
+    ) -> dict[str, int]:
+        """Merge batches that are unique on their merge keys; return the rows inserted or updated per table.
+
+        The same transaction then deletes the rows with the primary keys in ``deleting``, children first, and adds
+        the constraints of the tables in ``enforcing``.
+        """
+        merges, deletes = {}, []
         with ExitStack() as cleanup:
-            statements = {}
             for table in sorted(batches, key=lambda table: table.depth):
-                staging = f"{table.name}_imported_{uuid.uuid4().hex[:12]}"
-                self.create_table(table, staging)
-                cleanup.callback(self.execute, f"DROP TABLE {_quote(staging)}")
-                self.append(table, batches[table], staging)
-                statements[table.name] = self._merge_statement(table, staging)
+                merges[table.name] = self.dialect.merge(table, cleanup.enter_context(self._staged(table, batches[table])))
+            for table in sorted(deleting or {}, key=lambda table: -table.depth):
+                keys = cleanup.enter_context(self._staged(table.only(table.primary_key), deleting[table]))
+                deletes.append(self.dialect.delete(table, keys))
+            constraints = self._missing_constraints(enforcing)
             with self.transaction() as run:
-                return {name: run(statement) for name, statement in statements.items()}
+                written = {name: sum(map(run, statements)) for name, statements in merges.items()}
+                for statement in deletes + constraints:
+                    run(statement)
+        return written
+
+    @contextmanager
+    def _staged(self, table: TableSpec, rows: DataFrame) -> Iterator[str]:
+        """A keyed table without foreign keys that holds each row once, and is dropped however the block ends."""
+        staging = f"{table.name}_imported_{uuid.uuid4().hex[:12]}"
+        self.execute(self.dialect.create_like(table, staging))
+        try:
+            sent = self._land(rows.select(table.column_names), staging)
+            if self._number("COUNT(*)", staging) > sent:
+                key = ", ".join(self.dialect.key_terms(table, [table.primary_key]))
+                firsts = f"SELECT MIN({_ARRIVAL}) FROM {quote(staging)} GROUP BY {key}"
+                self.execute(
+                    f"ALTER TABLE {quote(staging)} ADD COLUMN {_ARRIVAL} BIGINT GENERATED ALWAYS AS IDENTITY",
+                    f"DELETE FROM {quote(staging)} WHERE {_ARRIVAL} NOT IN ({firsts})",
+                )
+                if (keys := self._number("COUNT(*)", staging)) != sent:
+                    raise ConstraintError(f"{sent} rows for {table.name} hold only {keys} primary keys")
+            self.execute(*self.dialect.staging_keys(table, staging))
+            yield staging
+        finally:
+            self.execute(f"DROP TABLE {quote(staging)}")
+
+    def _land(self, rows: DataFrame, staging: str) -> int:
+        """Write rows at least once each, and return how many Spark produced."""
+        sent = Observation()
+        # A shuffle, not a coalesce, so that the connection limit does not throttle the work upstream.
+        spread = rows.repartition(self.connections, rows.columns[0]).observe(sent, F.count("*").alias("rows"))
+        writer = spread.sortWithinPartitions(rows.columns[0]).write.format("jdbc").mode("append")
+        writer.options(**self._options(quote(staging)), batchsize=self.batch_rows).save()
+        return sent.get["rows"]
+
+    def _key_ranges(self, table: TableSpec, staging: str) -> list[str]:
+        """Clauses that share a staged batch out between the connections. A key that is no number gives just one."""
+        if table.columns[0].sql_type not in ("int", "bigint"):
+            return [""]
+        key = quote(table.primary_key)
+        low, high = (self._number(f"{end}({key})", staging) for end in ("MIN", "MAX"))
+        width = (high - low) // self.connections + 1
+        return [f" WHERE {key} BETWEEN {start} AND {min(start + width - 1, high)}" for start in range(low, high + 1, width)]
+
+    def _missing_constraints(self, tables: Sequence[TableSpec]) -> list[str]:
+        statements = []
+        for table in tables:
+            with closing(self._connect()) as connection:
+                catalog, where = connection.getMetaData(), (None, connection.getSchema(), table.name)
+                indexes = _column(catalog.getIndexInfo(*where, True, True), "INDEX_NAME")
+                referring = _column(catalog.getImportedKeys(*where), "FKCOLUMN_NAME")
+            if table.has_natural_key and (index := f"{table.name}_merge_key") not in indexes:
+                statements.append(self.dialect.unique_key(table, index))
+            statements += [
+                self.dialect.foreign_key(table, link, f"{table.name}_{link.column}_fkey")
+                for link in table.foreign_keys
+                if link.column not in referring and self.has_table(link.parent.name)
+            ]
+        return statements
 
     def _connect(self):
         """A JDBC connection. A database that cannot be reached is tried again, after ever longer waits."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
-        for name, value in self.properties.items():
+        for name, value in self._properties().items():
             properties.setProperty(name, value)
         for wait in (*CONNECT_WAITS, None):
             try:
@@ -179,72 +200,44 @@ class Database:
                     raise
                 time.sleep(wait)
 
-    def _definition(self, table: TableSpec, column: ColumnSpec) -> str:
-        return f"{_quote(column.name)} {self.dialect.type_of(table, column)}"
-
-    def _merge_statement(self, table: TableSpec, staging: str) -> str:
-        rule = table.merge
-        stored, incoming = (self._key_terms(table, rule.key, alias) for alias in ("t.", "s."))
-        clauses = [
-            f"MERGE INTO {_quote(table.name)} t USING {_quote(staging)} s",
-            "ON " + " AND ".join(f"{left} = {right}" for left, right in zip(stored, incoming)),
-        ]
-        if rule.update:
-            guard = f" AND ({_is_newer(rule.if_newer)})" if rule.if_newer else ""
-            assignments = ", ".join(f"{_quote(name)} = s.{_quote(name)}" for name in rule.update)
-            clauses.append(f"WHEN MATCHED{guard} THEN UPDATE SET {assignments}")
-        columns, values = self._insert_lists(table, "s.")
-        return " ".join([*clauses, f"WHEN NOT MATCHED THEN INSERT ({columns}) VALUES ({values})"])
-
-    def _insert_lists(self, table: TableSpec, alias: str = "") -> tuple[str, str]:
-        values = {_quote(name): alias + _quote(name) for name in table.column_names}
-        if self._pads(table, table.primary_key):
-            values[_KEY_LENGTH] = f"LENGTH({alias}{_quote(table.primary_key)})"
-        return ", ".join(values), ", ".join(values.values())
-
-    def _land(self, rows: DataFrame, landing: str) -> int:
-        """Write rows at least once each, and return how many distinct ones Spark produced."""
-        sent = Observation()
-        # A shuffle, not a coalesce, so that the connection limit does not throttle the work upstream.
-        spread = rows.repartition(self.connections, rows.columns[0]).observe(sent, F.count("*").alias("rows"))
-        writer = spread.sortWithinPartitions(rows.columns[0]).write.format("jdbc").mode("append")
-        writer.options(**self._options(landing), batchsize=self.batch_rows).save()
-        return sent.get["rows"]
-
-    def _row_count(self, quoted_name: str) -> int:
-        return self._query(f'SELECT COUNT(*) AS "rows" FROM {quoted_name}').first()[0]
+    def _number(self, aggregate: str, name: str) -> int:
+        """A whole-number aggregate over a table; 0 for null."""
+        with closing(self._connect()) as connection:
+            (value,) = _column(connection.createStatement().executeQuery(f"SELECT {aggregate} FROM {quote(name)}"), 1)
+        return int(value or 0)
 
     def _strides(self, table: TableSpec) -> dict[str, str]:
         """Split a read on the first required number or time. The outer strides are open-ended."""
         ranged = next((c for c in table.columns if c.required and c.sql_type in ("bigint", "timestamp")), None)
         if ranged is None:
             return {}
-        column = _quote(ranged.name)
-        bounds = self._query(f'SELECT MIN({column}) AS "low", MAX({column}) AS "high" FROM {_quote(table.name)}')
+        column = quote(ranged.name)
+        query = f'(SELECT MIN({column}) AS "low", MAX({column}) AS "high" FROM {quote(table.name)}) q'
+        bounds = self.spark.read.format("jdbc").options(**self._options(query)).load()
         low, high = bounds.select(F.col("low").cast("string"), F.col("high").cast("string")).first()
         if low is None:
             return {}
         return {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
 
-    def _query(self, query: str) -> DataFrame:
-        return self.spark.read.format("jdbc").options(**self._options(f"({query}) q")).load()
+    def _properties(self) -> dict[str, str]:
+        """PostgreSQL takes text for an enum column only if the text is sent without a type."""
+        return ({"stringtype": "unspecified"} if self.url.startswith("jdbc:postgresql:") else {}) | dict(self.properties)
 
     def _options(self, relation: str) -> dict[str, str]:
-        return {**self.properties, "url": self.url, "dbtable": relation}
-
-    def _pads(self, table: TableSpec, name: str) -> bool:
-        return self.dialect.pads_text and any(c.name == name and c.sql_type == "string" for c in table.columns)
-
-    def _key_terms(self, table: TableSpec, key: Sequence[str], alias: str = "") -> list[str]:
-        """Expressions that are all equal only if the keys are exactly equal."""
-        lengths = [f"LENGTH({alias}{_quote(name)})" for name in key if self._pads(table, name)]
-        return [alias + _quote(name) for name in key] + lengths
+        return self._properties() | {"url": self.url, "dbtable": relation}
 
 
 def session_database(spark: SparkSession) -> Database:
-    """The database that ``URL_SETTING`` names, or else an embedded one."""
-    url = spark.conf.get(URL_SETTING, None)
-    return Database(spark, url) if url else embedded_database(spark, "tablesync")
+    """The database that the session's ``spark.tablesync.jdbc`` settings describe, or else a new embedded one."""
+    settings = spark.conf.getAll
+    named = {name: value for name, value in settings.items() if name.startswith(PROPERTY_SETTINGS)}
+    return Database(
+        spark,
+        settings.get(URL_SETTING) or embedded_database(spark, uuid.uuid4().hex).url,
+        {name.removeprefix(PROPERTY_SETTINGS): value for name, value in named.items()},
+        int(settings.get(CONNECTIONS_SETTING, Database.connections)),
+        int(settings.get(BATCH_ROWS_SETTING, Database.batch_rows)),
+    )
 
 
 def embedded_database(spark: SparkSession, name: str) -> Database:
@@ -255,16 +248,6 @@ def embedded_database(spark: SparkSession, name: str) -> Database:
     return Database(spark, f"jdbc:derby:memory:{name};create=true")
 
 
-def _foreign_key(link: ForeignKey) -> str:
-    parent = f"{_quote(link.parent.name)} ({_quote(link.parent.primary_key)})"
-    return f"FOREIGN KEY ({_quote(link.column)}) REFERENCES {parent}{' ON DELETE CASCADE' * link.cascade}"
-
-
-def _is_newer(columns: Sequence[str]) -> str:
-    first = _quote(columns[0])
-    greater = f"s.{first} > t.{first}"
-    return f"{greater} OR (s.{first} = t.{first} AND ({_is_newer(columns[1:])}))" if columns[1:] else greater
-
-
-def _quote(identifier: str) -> str:
-    return '"' + identifier.replace('"', '""') + '"'
+def _column(results, column: str | int) -> list[str | None]:
+    """One column of a small JDBC result, as text."""
+    return [results.getString(column) for _ in iter(results.next, False)]

@@ -54,7 +54,7 @@ class JsonHistory:
         return versions.where(period.contains(F.col("_ts")))
 
     def _index(self) -> tuple[int, dict[str, str]]:
-        name = self.root.last_name("index-*.json")
+        name = max(self.root.names("index-*.json"), default=None)
         if name is None:
             return 0, {}
         return int(name.removeprefix("index-").removesuffix(".json")), json.loads((self.root / name).read_text())

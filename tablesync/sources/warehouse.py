@@ -4,33 +4,34 @@ Plain Parquet has no transactions, and overwriting a folder that is being read l
 folders are written once and never changed, and a numbered manifest says which of them make up each
 table. Publishing is the creation of the next manifest: readers see all of a run or none of it, and a
 run that dies leaves only folders that nothing points to. There is one writer at a time.
+
+Each folder of a table holds one range of its key. A batch rewrites the ranges that it touches and no others.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType, TimestampType
 
-from tablesync.model.spec import highest
-from tablesync.operators.dedupe import one_per_key
-from tablesync.operators.key_filters import without_keys
+from tablesync.functions.ranges import range_number, split_points
 from tablesync.runtime.folders import Location
 from tablesync.runtime.frames import literal_rows, union_all
-from tablesync.runtime.sizes import dwarfs
 from tablesync.runtime.threads import side_by_side
 
-# Recurring runs add folders and patches without end; beyond these numbers the small ones are rewritten as one.
-MAX_FOLDERS = 32
-MAX_PATCHES = 8
+# A range that grows beyond this many bytes is cut into pieces of half the size.
+RANGE_BYTES = 2**28
+RANGE_BYTES_SETTING = "spark.tablesync.rangeBytes"
+_LOWEST = -(2**63)
 # The manifest says what is complete, so a marker file in each folder would tell nothing.
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
@@ -68,67 +69,89 @@ class Stored:
         return _read(self.root, list(self.folders.values()), self.schema)
 
 
-class Tables:
-    """The tables of one manifest.
+class Range(NamedTuple):
+    """The folders with the rows whose key lies from ``start`` up to the next range's. The first has no lower end."""
+
+    start: int
+    folders: list[str]
+
 
-    A table's entry has its ``schema``, the ``optional`` columns that a write may leave out, its ``folders`` and,
-    once rows were updated, the ``patches`` with the ``key`` on which they apply. ``marks`` are numbers that
-    jobs publish together with the tables.
-    """
+@dataclass(frozen=True)
+class Layout:
+    """A table's columns, and its ranges of the column ``key``. Text keys are ranged by their hash."""
+
+    schema: StructType
+    key: str
+    ranges: list[Range]
+
+    def position(self) -> Column:
+        kind = self.schema[self.key].dataType
+        value = F.col(self.key).cast(kind)
+        if isinstance(kind, TimestampType):
+            return F.unix_micros(value)
+        return value.cast("bigint") if isinstance(kind, IntegralType) else F.xxhash64(value)
+
+    def shares(self, keys: DataFrame) -> dict[int, float]:
+        """By index, the ranges in which some of ``keys`` fall, and what share of them. A single range takes no job."""
+        if len(self.ranges) == 1:
+            return {0: 1.0}
+        index = range_number(self.position(), [start for start, _ in self.ranges[1:]])
+        counts = dict(keys.toDF(self.key).groupBy(index).count().collect())
+        total = sum(counts.values())
+        return {index: count / total for index, count in counts.items()}
+
+    def folders(self, indexes: Sequence[int] | None = None) -> list[str]:
+        chosen = self.ranges if indexes is None else [self.ranges[index] for index in indexes]
+        return [folder for _, folders in chosen for folder in folders]
+
+
+class Tables:
+    """The tables of one manifest, and the ``marks``: numbers that jobs publish together with them."""
 
     def __init__(self, root: Location, manifest: dict):
         self.root = root
-        self._tables: dict[str, dict] = manifest["tables"]
         self.marks: dict[str, int] = manifest["marks"]
+        self._layouts = {
+            name: Layout(StructType.fromJson(entry["schema"]), entry["key"], [Range(*part) for part in entry["ranges"]])
+            for name, entry in manifest["tables"].items()
+        }
 
     @property
     def spark(self) -> SparkSession:
         return self.root.spark
 
     def names(self) -> list[str]:
-        return sorted(self._tables)
+        return sorted(self._layouts)
 
     def folders(self) -> list[str]:
         """Every folder that some table reads."""
-        entries = self._tables.values()
-        return [folder for entry in entries for folder in chain(entry["folders"], *entry.get("patches", []))]
+        return [folder for layout in self._layouts.values() for folder in layout.folders()]
 
     def has_files(self, name: str) -> bool:
-        return name in self._tables and bool(self._tables[name]["folders"])
+        return name in self._layouts and bool(self._layouts[name].folders())
 
     def consists_of(self, name: str, rows: Stored) -> bool:
-        """Whether a table has no rows but these."""
-        return set(self._tables[name]["folders"]) == set(rows.folders.values())
+        """Whether a table has no files but these."""
+        return set(self._layouts[name].folders()) == set(rows.folders.values())
 
-    def read(self, name: str, schema: str | None = None) -> DataFrame:
-        """A table's rows. A table that does not exist reads as empty if ``schema`` is given."""
-        rows = self.read_as_inserted(name, schema)
-        if not self._tables.get(name, {}).get("patches"):
-            return rows
-        patches = self._patches(name)
-        return without_keys(rows, patches, self._tables[name]["key"]).unionByName(self._newest(name, patches))
-
-    def read_as_inserted(self, name: str, schema: str | None = None) -> DataFrame:
-        """The rows without later updates: a plain scan, and enough for columns that never change."""
-        if name in self._tables:
-            entry = self._tables[name]
-            return _read(self.root, entry["folders"], StructType.fromJson(entry["schema"]))
-        if schema is None:
-            raise KeyError(f"no table {name} in {self.root.path}")
-        return literal_rows(self.spark, [], schema)
-
-    def _patches(self, name: str) -> DataFrame:
-        entry = self._tables[name]
-        schema = StructType.fromJson(entry["schema"])
-        return union_all(
-            _read(self.root, folders, schema).withColumn("_patch", F.lit(number))
-            for number, folders in enumerate(entry["patches"])
-        )
-
-    def _newest(self, name: str, patches: DataFrame) -> DataFrame:
-        entry = self._tables[name]
-        newest = one_per_key(patches, entry["key"], [highest("_patch")]) if len(entry["patches"]) > 1 else patches
-        return newest.drop("_patch")
+    def read(self, name: str, schema: str | None = None, *, near: DataFrame | None = None) -> DataFrame:
+        """A table's rows, or only the ranges that could hold the keys in the one-column frame ``near``.
+
+        A table that does not exist reads as empty if ``schema`` is given.
+        """
+        if name not in self._layouts:
+            if schema is None:
+                raise KeyError(f"no table {name} in {self.root.path}")
+            return literal_rows(self.spark, [], schema)
+        layout = self._layouts[name]
+        return _read(self.root, layout.folders(None if near is None else list(layout.shares(near))), layout.schema)
+
+    def split(self, name: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """A table in two parts: the ranges that could hold one of ``keys``, and the others."""
+        layout = self._layouts[name]
+        near = layout.shares(keys)
+        far = [index for index in range(len(layout.ranges)) if index not in near]
+        return tuple(_read(self.root, layout.folders(list(indexes)), layout.schema) for indexes in (near, far))
 
 
 class Transaction(Tables):
@@ -139,7 +162,7 @@ class Transaction(Tables):
         self.folder = (root / "data").new_folder("run")
 
     def write(self, name: str, rows: DataFrame, label: Column | None = None) -> Stored:
-        """Write rows that belong to no table yet; parts of them can then join tables without a copy."""
+        """Write rows that belong to no table yet; parts of them can then become tables without a copy."""
         return Stored.write(rows, self.root, self.folder / f"{name}-{uuid.uuid4().hex}", label)
 
     def adopt(self, name: str, path: str, schema: str) -> None:
@@ -147,86 +170,76 @@ class Transaction(Tables):
         self.replace(name, Stored(self.root, {"": Location(self.spark, path).uri()}, StructType.fromDDL(schema)))
 
     def replace(self, name: str, rows: DataFrame | Stored) -> None:
+        """Make ``rows`` a table of one range of its first column. The next batch cuts that up if it is large."""
         stored = self._stored(name, rows)
-        optional = self._tables.get(name, {}).get("optional", [])
-        self._tables[name] = {
-            "schema": stored.schema.jsonValue(),
-            "optional": [column for column in optional if column in stored.schema.names],
-            "folders": list(stored.folders.values()),
-        }
+        whole = Range(_LOWEST, list(stored.folders.values()))
+        self._layouts[name] = Layout(stored.schema, stored.schema.names[0], [whole])
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         side_by_side(self.spark, *(partial(self.replace, name, rows) for name, rows in tables.items()))
 
-    def append(self, name: str, rows: DataFrame | Stored, *, keys_are_new: bool = False) -> None:
-        """Add rows, with no conflict handling.
+    def append(
+        self, name: str, rows: DataFrame | Stored, *, removing: Stored | None = None, ranged_by: str | None = None
+    ) -> None:
+        """Add ``rows``, after taking out the stored rows that equal one of ``removing`` in all its columns.
 
-        A patch would hide a row with one of its keys, so patches are applied first unless ``keys_are_new``.
+        Those must include the table's key, which for a new table is ``ranged_by`` or else its first column.
         """
-        if name not in self._tables:
-            self.replace(name, rows)
-            return
-        entry = self._tables[name]
-        if entry.get("patches") and not keys_are_new:
-            self.compact(name)
-        entry["folders"] += self._conforming(name, rows).folders.values()
-        if len(entry["folders"]) > MAX_FOLDERS:
-            folders = sorted(entry["folders"], key=lambda folder: _locate(self.root, folder).size(), reverse=True)
-            large, small = folders[: MAX_FOLDERS // 2], folders[MAX_FOLDERS // 2 :]
-            combined = self.write(name, _read(self.root, small, StructType.fromJson(entry["schema"])))
-            entry["folders"] = [*large, *combined.folders.values()]
+        added = self._stored(name, rows)
+        layout = self._layouts.setdefault(name, Layout(added.schema, ranged_by or added.schema.names[0], _no_ranges()))
+        if (declared := _column_types(layout.schema)) != (given := _column_types(added.schema)):
+            raise ValueError(f"table {name} has the columns {declared}, not {given}")
+        gone = removing.read() if removing and removing.folders and layout.folders() else None
+        if added.folders or gone is not None:
+            self._layouts[name] = replace(layout, ranges=self._rewrite(name, layout, added, gone) or _no_ranges())
 
     def update(self, name: str, rows: DataFrame | Stored, key: Sequence[str]) -> None:
-        """Put ``rows`` in place of any stored rows with the same unique ``key``.
-
-        They are kept as a patch that ``read`` lays over the table, so a small batch costs a small write.
-        The table itself is rewritten only once its patches have grown to a good part of its size.
-        """
-        folders = list(self._conforming(name, rows).folders.values())
-        if not folders:
-            return
-        entry = self._tables[name]
-        if entry.get("patches") and entry["key"] != list(key):
-            self.compact(name)
-        entry.update(key=list(key), patches=[*entry.get("patches", []), folders])
-        if len(entry["patches"]) <= MAX_PATCHES:
-            return
-        patches = self._patches(name)
-        if dwarfs(self.read_as_inserted(name), patches):
-            entry["patches"] = [list(self.write(name, self._newest(name, patches)).folders.values())]
-        else:
-            self.compact(name)
-
-    def add_columns(self, name: str, schema: str) -> None:
-        """Give a table the columns of ``schema`` that it lacks. They are null in rows written without them."""
-        entry = self._tables[name]
-        held = StructType.fromJson(entry["schema"])
-        if added := [field for field in StructType.fromDDL(schema) if field.name not in held.names]:
-            entry["schema"] = StructType([*held, *added]).jsonValue()
-            entry["optional"] = [*entry.get("optional", []), *(field.name for field in added)]
+        """Put ``rows`` in place of any stored rows with the same ``key``."""
+        stored = self._stored(name, rows)
+        self.append(name, stored, removing=stored.select(key))
 
     def forget(self, *names: str) -> None:
         """Take tables out of the next version. Their files stay for the readers of earlier ones."""
         for name in names:
-            self._tables.pop(name, None)
-
-    def compact(self, name: str) -> None:
-        """Rewrite a table into one folder, with its patches applied."""
-        folders = list(self.write(name, self.read(name)).folders.values())
-        self._tables[name].update(folders=folders, patches=[])
+            self._layouts.pop(name, None)
 
     def manifest(self) -> dict:
-        return {"tables": self._tables, "marks": self.marks}
+        tables = {name: vars(layout) | {"schema": layout.schema.jsonValue()} for name, layout in self._layouts.items()}
+        return {"tables": tables, "marks": self.marks}
 
     def _stored(self, name: str, rows: DataFrame | Stored) -> Stored:
         return rows if isinstance(rows, Stored) else self.write(name, rows)
 
-    def _conforming(self, name: str, rows: DataFrame | Stored) -> Stored:
-        entry = self._tables[name]
-        declared, given = _column_types(StructType.fromJson(entry["schema"])), _column_types(rows.schema)
-        if {column: declared[column] for column in entry.get("optional", [])} | given != declared:
-            raise ValueError(f"table {name} has the columns {declared}, not {given}")
-        return self._stored(name, rows)
+    def _rewrite(self, name: str, layout: Layout, added: Stored, gone: DataFrame | None) -> list[Range]:
+        """The table's ranges, with those that the change touches written anew and cut where they grow too large."""
+        limit = int(self.spark.conf.get(RANGE_BYTES_SETTING, str(RANGE_BYTES)))
+        added_bytes = self._size(list(added.folders.values()))
+        if not layout.folders() and added_bytes <= limit:
+            return [Range(_LOWEST, list(added.folders.values()))]
+
+        new = added.read()
+        touched = layout.shares(union_all(side.select(layout.key) for side in (new, gone) if side is not None))
+        old = _read(self.root, layout.folders(list(touched)), layout.schema)
+        if gone is not None:
+            old = old.join(gone.select(F.struct("*").alias("_gone")), F.struct(*gone.columns) == F.col("_gone"), "anti")
+        rows, position = old.unionByName(new), layout.position()
+
+        starts = [_LOWEST, *(start for start, _ in layout.ranges[1:])]
+        sizes = {index: self._size(layout.folders([index])) + share * added_bytes for index, share in touched.items()}
+        cuts = {starts[index] for index in touched}
+        if large := [index for index, size in sizes.items() if size > limit]:
+            pieces = math.ceil(2 * sum(sizes[index] for index in large) / limit)
+            cuts.update(split_points(rows.where(range_number(position, starts[1:]).isin(large)), position, pieces))
+        cuts = sorted(cuts)
+
+        label = range_number(position, cuts[1:]) if cuts[1:] else F.lit(0)
+        written = self.write(name, rows.repartition(label) if cuts[1:] else rows, label)
+        kept = [part for index, part in enumerate(layout.ranges) if index not in touched]
+        ranges = sorted([*kept, *(Range(cuts[int(index)], [folder]) for index, folder in written.folders.items())])
+        return [first._replace(start=_LOWEST) for first in ranges[:1]] + ranges[1:]
+
+    def _size(self, folders: Sequence[str]) -> int:
+        return sum(_locate(self.root, folder).size() for folder in folders)
 
 
 class Warehouse:
@@ -235,11 +248,16 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.root = Location(spark, path)
+        self._seen = 0
 
     def version(self) -> int:
-        """The number of publications so far."""
-        name = (self.root / "versions").last_name("[0-9]*.json")
-        return int(name.removesuffix(".json")) if name else 0
+        """The number of publications so far. Manifests are numbered without gaps, so a few probes find the last."""
+        version, step = self._seen, 1
+        while step:
+            found = self._manifest_file(version + step).exists()
+            version, step = (version + step, 2 * step) if found else (version, step // 2)
+        self._seen = version
+        return version
 
     def tables(self, version: int | None = None) -> Tables:
         """A consistent view of all tables, by default the latest."""
@@ -262,11 +280,15 @@ class Warehouse:
             raise ValueError("the latest version is always needed")
         latest = self.version()
         versions = range(max(latest - keep_versions, 0) + 1, latest + 1)
-        needed = {"/".join(folder.split("/")[:3]) for version in versions for folder in self.tables(version).folders()}
-        runs = [f"data/{run}" for run in (self.root / "data").names()]
-        written = [f"{run}/{name}" for run in runs for name in (self.root / run).names()]
-        staged = [f"staging/{run}" for run in (self.root / "staging").names()]
-        return [(self.root / folder).path for folder in written + staged if folder not in needed]
+        needed = {folder for version in versions for folder in self.tables(version).folders()}
+        partly_needed = {folder.rpartition("/")[0] for folder in needed}
+
+        def inside(folder: str) -> list[str]:
+            return [f"{folder}/{name}" for name in (self.root / folder).names()]
+
+        writes = [write for run in inside("data") for write in inside(run)]
+        parts = [part for write in writes for part in (inside(write) if write in partly_needed else [write])]
+        return [(self.root / folder).path for folder in parts + inside("staging") if folder not in needed]
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -279,7 +301,7 @@ class Warehouse:
             changes.folder.remove()
             raise
         try:
-            self._manifest_file(version + 1).create_text(json.dumps(changes.manifest(), indent=1))
+            self._manifest_file(version + 1).create_text(json.dumps(changes.manifest()))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root.path} moved past version {version}") from error
 
@@ -290,6 +312,10 @@ class Warehouse:
         return json.loads(self._manifest_file(version).read_text()) if version else {"tables": {}, "marks": {}}
 
 
+def _no_ranges() -> list[Range]:
+    return [Range(_LOWEST, [])]
+
+
 def _read(root: Location, folders: Sequence[str], schema: StructType) -> DataFrame:
     if not folders:
         return literal_rows(root.spark, [], schema)

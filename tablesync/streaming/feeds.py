@@ -1,18 +1,11 @@
-"""Change streams from a landing folder, and a way to replay a stored history through one."""
+"""Change streams from a landing folder."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablesync.model.spec import TableSpec
 from tablesync.runtime.folders import Location
-from tablesync.runtime.scratch import SCRATCH_OPTIONS, scratch_folder
-from tablesync.runtime.threads import for_each_table
-from tablesync.sources.documents import Source
-from tablesync.streaming.runner import StreamJob
 
 
 class ChangeFeed:
@@ -28,39 +21,3 @@ class ChangeFeed:
         folder.make()
         reader = self.landing.spark.readStream.schema(table.collection.schema)
         return reader.options(recursiveFileLookup=True, **self._limits).parquet(folder.path)
-
-
-class Replay(ChangeFeed):
-    """A feed that delivers a source's whole history out of order, to rehearse a streaming job on real data.
-
-    Rows are dealt to the deliveries regardless of time and id, so versions come late and copies come apart.
-    """
-
-    def __init__(self, source: Source, tables: Sequence[TableSpec], deliveries: int = 3):
-        folder = scratch_folder(source.spark, "replay")
-        super().__init__(source.spark, (folder / "landing").path)
-        self._waiting = folder / "waiting"
-        self._deliveries = deliveries
-        one_per_dataset = list({table.collection.dataset: table for table in tables}.values())
-        self._datasets = [table.collection.dataset for table in one_per_dataset]
-
-        def deal(table: TableSpec) -> None:
-            delivery = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(deliveries))
-            rows = source.dataset(table.collection).withColumn("delivery", delivery)
-            writer = rows.write.options(**SCRATCH_OPTIONS).partitionBy("delivery")
-            writer.parquet((self._waiting / table.collection.dataset).path)
-
-        for_each_table(source.spark, one_per_dataset, deal)
-
-    def deliver(self, number: int) -> None:
-        for dataset in self._datasets:
-            delivery = self._waiting / dataset / f"delivery={number}"
-            if delivery.exists():
-                (self.landing / dataset).make()
-                delivery.move_to(self.landing / dataset / f"delivery-{number}")
-
-    def run(self, job: StreamJob) -> None:
-        """Hand over one delivery at a time. The job stops after each and resumes from its checkpoint."""
-        for number in range(self._deliveries):
-            self.deliver(number)
-            job.start().awaitTermination()

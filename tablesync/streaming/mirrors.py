@@ -5,80 +5,57 @@ The table itself is the state, so nothing is dropped for lateness and there is n
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.times import utc_now
-from tablesync.model.spec import ColumnSpec, TableSpec, highest, lowest
+from tablesync.model.spec import TableSpec
 from tablesync.operators.constraints import require_filled
-from tablesync.operators.mapping import flatten
-from tablesync.operators.screening import drop_superseded, reject_unsound
-from tablesync.operators.versions import distinct_versions, every_row
+from tablesync.operators.screening import drop_superseded
+from tablesync.plans.catch_up import single_table_group
 from tablesync.plans.loading import merge_screened
-from tablesync.plans.quarantine import quarantine_name
 from tablesync.runtime.frames import literal_rows
-from tablesync.runtime.scratch import materialize, reusable
+from tablesync.runtime.scratch import materialize
+from tablesync.runtime.threads import side_by_side
 from tablesync.sources.csv_dumps import stream_dumps
 from tablesync.sources.documents import Source, documents_of
 from tablesync.sources.warehouse import Transaction, Warehouse
+from tablesync.streaming.handover import hand_over
 from tablesync.streaming.runner import StreamJob
+from tablesync.streaming.versioning import mirrored, screened_versions
 
 BATCH_LEDGER = "stream_batches"
 BATCH_LEDGER_SCHEMA = "table_name string, batch_id bigint, applied_at timestamp"
 
-_VERSION_COLUMNS = (
-    ColumnSpec("version_id", "bigint", source="id"),
-    ColumnSpec("version_at", "timestamp", rule=lambda document: document["_ts"]),
-)
-
-
-def mirrored(table: TableSpec) -> TableSpec:
-    """A table as a stream keeps it.
-
-    If it takes updates, each row also records which version last wrote it, and only a later version may
-    write it again. That makes the outcome the same in whatever order and batches the versions arrive.
-    """
-    if not table.merge.update:
-        return table.with_merge(prefer=(lowest("changed_at"), lowest("doc_id")))
-    version = tuple(column.name for column in _VERSION_COLUMNS)
-    newer = table.merge.if_newer + version if table.merge.if_newer else version[::-1]
-    return table.with_columns(*_VERSION_COLUMNS).with_merge(
-        update=table.merge.update + version, if_newer=newer, prefer=tuple(map(highest, newer))
-    )
-
-
-def screened_versions(
-    table: TableSpec, documents: DataFrame, linked: Mapping[str, DataFrame] | None = None
-) -> DataFrame:
-    """A micro-batch's versions as flat rows, accepted if they are sound. Copies may remain."""
-    # No salt can spread the copies of one version over a join, so they go first.
-    return reject_unsound(flatten(documents, table, linked, keep=distinct_versions if linked else every_row))
-
 
 def mirror_table(
     stream: DataFrame, table: TableSpec, target: Warehouse, source: Source, *, source_is_final: bool = False
 ) -> StreamJob:
     """Merge every micro-batch into ``mirrored(table)`` and record it. Only the merge key is kept unique.
 
-    The stream may take over from a full migration, whose rows count as earlier versions than any it delivers.
-    ``source`` supplies the documents that references lead to. It is read again for every micro-batch, unless it
-    is known not to change any more.
+    That is for a table of the stream's own. One that other jobs have loaded must keep its rows and all its keys,
+    so for such a table this is ``hand_over``. ``source`` supplies the documents that references lead to. It is
+    read again for every micro-batch, unless it is known not to change any more.
     """
+    held, owned = target.tables(), f"{table.name}_is_mirror"
+    if table.name in held.names() and owned not in held.marks:
+        return hand_over({table: stream}, single_table_group(table), target, source, source_is_final=source_is_final)
     table = mirrored(table)
     final = {name: materialize(rows) for name, rows in source.linked(table).items()} if source_is_final else {}
 
-    def apply(changes: Transaction, batch: DataFrame, batch_id: int) -> None:
-        for name in {table.name, quarantine_name(table.name)}.intersection(changes.names()):
-            changes.add_columns(name, table.schema)
-        documents = documents_of(batch, table.collection)
+    def merge(changes: Transaction, documents: DataFrame) -> None:
         linked = final or source.linked(table, needed_by=documents)
         newest = drop_superseded(screened_versions(table, documents, linked), table.merge)
-        stored = changes.read_as_inserted(table.name, table.schema)
-        merge_screened(changes, table, reusable(newest, [stored]), primary_key=None)
-        entry = (table.name, batch_id, utc_now())
-        changes.append(BATCH_LEDGER, literal_rows(changes.spark, [entry], BATCH_LEDGER_SCHEMA))
+        merge_screened(changes, table, materialize(newest) if changes.has_files(table.name) else newest, None)
+
+    def apply(changes: Transaction, batch: DataFrame, batch_id: int) -> None:
+        changes.marks[owned] = 1
+        entry = literal_rows(changes.spark, [(table.name, batch_id, utc_now())], BATCH_LEDGER_SCHEMA)
+        side_by_side(
+            changes.spark,
+            lambda: merge(changes, documents_of(batch, table.collection)),
+            lambda: changes.append(BATCH_LEDGER, entry, ranged_by="applied_at"),
+        )
 
     return StreamJob(f"mirror_{table.name}", stream, target, apply)
 

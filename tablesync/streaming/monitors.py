@@ -13,7 +13,7 @@ from tablesync.operators.fields import read_field
 from tablesync.operators.versions import VERSION, as_versions
 from tablesync.plans.ledger import coverage_of
 from tablesync.plans.validation import COUNTER_SCHEMA
-from tablesync.runtime.frames import literal_rows, union_labelled, with_costly_columns
+from tablesync.runtime.frames import literal_rows, union_all, union_labelled, with_costly_columns
 from tablesync.sources.warehouse import Tables, Transaction, Warehouse
 from tablesync.streaming.runner import StreamJob, first_arrivals
 
@@ -33,13 +33,13 @@ def count_documents(streams: Mapping[Counter, DataFrame], target: Warehouse) ->
         return versions.where(F.col("created") >= at(counter.since))
 
     qualifying = union_labelled({counter.key: counted(counter) for counter in streams}, "metric_key")
-    documents = first_arrivals(qualifying, ["metric_key", "id"], F.max("created").alias("updated"))
+    firsts = first_arrivals(qualifying.drop("created"), ["metric_key", "id"]).selectExpr("metric_key", "1L AS value")
+    gains = union_all([firsts, qualifying.select("metric_key", F.col("created").alias("updated"))])
 
     def apply(changes: Transaction, batch: DataFrame, batch_id: int) -> None:
-        gains = batch.select("metric_key", F.col("is_first").cast("bigint").alias("value"), "updated")
-        changes.replace(RUNNING_COUNTERS, _added_up(changes.read(RUNNING_COUNTERS, COUNTER_SCHEMA).union(gains)))
+        changes.replace(RUNNING_COUNTERS, _added_up(changes.read(RUNNING_COUNTERS, COUNTER_SCHEMA).union(batch)))
 
-    return StreamJob("count_documents", documents, target, apply)
+    return StreamJob("count_documents", gains, target, apply)
 
 
 def read_running_counters(tables: Tables, counters: Sequence[Counter]) -> DataFrame:
@@ -59,7 +59,7 @@ def monitor_backlog(streams: Mapping[str, DataFrame], ledger: DataFrame, target:
     versions = union_labelled({name: as_versions(stream) for name, stream in streams.items()})
 
     def apply(changes: Transaction, batch: DataFrame, batch_id: int) -> None:
-        gains = coverage.annotate_with(batch.where("is_first"), segments).select(
+        gains = coverage.annotate_with(batch, segments).select(
             "table_name",
             utc_hour(F.col("changed_at")),
             F.lit(1).cast("bigint"),

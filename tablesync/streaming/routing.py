@@ -1,25 +1,29 @@
-"""Streams that send each document version to exactly one place, once."""
+"""Streams that send each document version to exactly one place, once.
+
+Logs are ranged by change time, so a micro-batch reads and rewrites only the stretches of time that it touches.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions import json_paths
 from tablesync.model.spec import ColumnSpec, ForeignKey, TableSpec
-from tablesync.operators.key_filters import thinned
 from tablesync.operators.mapping import flatten
 from tablesync.operators.screening import ACCEPTED, INVALID, ORPHAN, reject_orphans
 from tablesync.operators.versions import VERSION, as_versions, distinct_versions, every_row
 from tablesync.plans.quarantine import quarantine
 from tablesync.runtime.frames import union_all
-from tablesync.runtime.scratch import materialize, reusable
+from tablesync.runtime.scratch import materialize
+from tablesync.runtime.threads import side_by_side
 from tablesync.sources.documents import documents_of
 from tablesync.sources.warehouse import Transaction, Warehouse
-from tablesync.streaming.mirrors import screened_versions
 from tablesync.streaming.runner import StreamJob
+from tablesync.streaming.versioning import log_schema, screened_versions
 
 UNKNOWN_COLLECTION = "unknown_collection"
 UNREADABLE = "unreadable"
@@ -41,23 +45,19 @@ def waiting_name(table: TableSpec) -> str:
     return f"{table.name}_waiting"
 
 
-def log_schema(table: TableSpec) -> str:
-    return f"doc_id bigint, changed_at timestamp, {table.schema}"
-
-
 def route_documents(stream: DataFrame, tables: Sequence[TableSpec], target: Warehouse) -> StreamJob:
     """Split one stream of raw JSON documents into a typed log per table and a dead-letter table."""
     identity = ["collection_name", "id", "_ts"]
 
     def apply(changes: Transaction, batch: DataFrame, batch_id: int) -> None:
-        seen = changes.read(_ROUTED, _ROUTED_SCHEMA).toDF(*identity)
-        fresh = materialize(_not_among(batch.dropDuplicates(identity), seen, identity))
+        arrived = materialize(batch.dropDuplicates(identity))
+        seen = changes.read(_ROUTED, _ROUTED_SCHEMA, near=arrived.select("_ts")).toDF(*identity)
+        fresh = materialize(arrived.join(seen, identity, "left_anti"))
         routed = changes.write(_ROUTED, _with_routes(fresh, tables), label=F.col("route"))
-        changes.append(_ROUTED, routed.select(["collection_name", *VERSION]))
-        dead = routed.only(*DEAD_ROUTES).select(["collection_name", *VERSION, "route", "reason", "body"])
-        changes.append(DEAD_LETTERS, dead)
-        for table in tables:
-            changes.append(log_name(table), routed.only(table.name).select([*VERSION, *table.column_names]))
+        logs = {log_name(table): routed.only(table.name).select([*VERSION, *table.column_names]) for table in tables}
+        logs[DEAD_LETTERS] = routed.only(*DEAD_ROUTES).select(["collection_name", *VERSION, "route", "reason", "body"])
+        logs[_ROUTED] = routed.select(["collection_name", *VERSION])
+        side_by_side(changes.spark, *(partial(changes.append, *log, ranged_by="changed_at") for log in logs.items()))
 
     return StreamJob("route_documents", stream, target, apply)
 
@@ -92,22 +92,24 @@ def release_after_parents(
     columns = [*VERSION, *table.column_names]
 
     def apply(changes: Transaction, batch: DataFrame, batch_id: int) -> None:
-        parent_ids = batch.select("parent_id").dropna().distinct()
-        changes.append(arrivals, _not_among(parent_ids, changes.read(arrivals, "parent_id bigint"), ["parent_id"]))
+        batch = materialize(batch)
+        changes.update(arrivals, batch.select("parent_id").dropna().distinct(), ["parent_id"])
 
         arrived = screened_versions(table, documents_of(batch.where(F.col("parent_id").isNull()), table.collection))
-        waiting = changes.read(waiting_name(table), log_schema(table)).withColumn("outcome", F.lit(ACCEPTED))
-        released, known = changes.read(log_name(table), log_schema(table)), changes.read(arrivals)
-        undecided = _not_among(distinct_versions(union_all([arrived, waiting])), released, VERSION)
-        judged = reject_orphans(reusable(undecided, [known]), {key.column: known})
+        released = changes.read(log_name(table), log_schema(table), near=arrived.select("changed_at"))
+        awaited = F.col(key.column) == F.col("parent_id")
+        woken = changes.read(waiting_name(table), log_schema(table)).join(batch.select("parent_id"), awaited, "left_semi")
+        fresh = arrived.join(released, list(VERSION), "left_anti")
+        undecided = materialize(distinct_versions(union_all([fresh, woken.withColumn("outcome", F.lit(ACCEPTED))])))
+        judged = reject_orphans(undecided, {key.column: changes.read(arrivals, near=undecided.select(key.column))})
         stored = changes.write(log_name(table), judged, label=F.col("outcome"))
-        quarantine(changes, table, stored.only(INVALID))
-        changes.append(log_name(table), stored.only(ACCEPTED).select(columns))
-        changes.replace(waiting_name(table), stored.only(ORPHAN).select(columns))
+        held, freed = (stored.only(outcome).select(columns) for outcome in (ORPHAN, ACCEPTED))
+        side_by_side(
+            changes.spark,
+            lambda: quarantine(changes, table, stored.only(INVALID), INVALID),
+            lambda: changes.append(log_name(table), freed, ranged_by="changed_at"),
+            lambda: changes.append(waiting_name(table), held, removing=stored.select(VERSION)),
+        )
 
     both = union_all([children, parents.select(F.col("id").alias("parent_id"))])
     return StreamJob(f"release_{table.name}", both, target, apply)
-
-
-def _not_among(rows: DataFrame, seen: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.join(thinned(seen.select(*key), rows, key), list(key), "left_anti")

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,6 +16,7 @@ from tablesync.runtime.scratch import scratch_scope
 from tablesync.runtime.session import STREAM_SETTINGS
 from tablesync.sources.warehouse import Transaction, Warehouse
 
+_SALTS = 64
 # Starting a stream changes the session's settings for a moment.
 _starting = threading.Lock()
 
@@ -59,14 +60,13 @@ class StreamJob:
         return token.read_text()
 
 
-def first_arrivals(stream: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Per micro-batch, one row for each key in it, with ``is_first`` if no earlier batch had the key.
+def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first row of each key that the stream ever has. There is no watermark: a row counts however late it comes.
 
-    Unlike ``dropDuplicates`` this is an aggregate, so the copies of a busy key are combined before the
-    shuffle. There is no watermark, because a row counts however late it comes.
+    Repeats are dropped in two steps, the first of which spreads the copies of a busy key over several tasks.
     """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    return stamped.groupBy(*key).agg((F.min("_batch_time") == F.max("_batch_time")).alias("is_first"), *aggregates)
+    spread = stream.withColumn("_salt", F.spark_partition_id() % _SALTS).dropDuplicates([*key, "_salt"])
+    return spread.drop("_salt").dropDuplicates(list(key))
 
 
 @contextmanager

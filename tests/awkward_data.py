@@ -18,7 +18,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tablesync.model.storage_service import ALL_TABLES, BACKUP, CONTENT, PIN_STATUSES, UPLOAD, UPLOAD_TYPES
+from tablesync.model.storage_service import ALL_TABLES, CORE, PIN_STATUSES, UPLOAD_TYPES
 from tablesync.plans.ledger import LEDGER_SCHEMA
 
 FIRST_ID = 309_999_999_999_999_990
@@ -243,13 +243,30 @@ def awkward_tables(seed: int = 0, odd_share: float = 0.06) -> dict[str, list[dic
             for number in range(0, 220, 3)
         ],
         "migration_tracker": [run(number) for number in range(1, 40)] + open_runs,
+        "stored_user": [
+            stamps() | dict.fromkeys(("name", "email", "issuer", "public_address"), "x") | {"id": document_id(number)}
+            for number in range(34)
+            if number % 9 != 4
+        ],
+        "stored_auth_key": [
+            stamps() | {"id": document_id(number), "name": "", "secret": "made-up", "user_id": dice.some_id(34)}
+            for number in range(33)
+            if number % 9 != 4
+        ],
+        "stored_pin_location": [{"id": document_id(number), "peer_id": ""} for number in (0, 1, 2, 4, 5, 6, 8, 9)],
+        "stored_pin": [
+            stamps()
+            | {"id": document_id(number), "status": dice.choice(PIN_STATUSES), "content_cid": dice.cid() or ""}
+            | {"pin_location_id": dice.some_id(10)}
+            for number in range(0, 110, 2)
+        ],
     }
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write an input folder; a table that is not given is empty. Needs an active Spark session."""
     schemas = {table.collection.dataset: table.collection.schema for table in ALL_TABLES}
-    schemas |= {f"stored_{table.name}": table.schema for table in (CONTENT, UPLOAD, BACKUP)}
+    schemas |= {f"stored_{table.name}": table.schema for table in CORE.tables}
     schemas["migration_tracker"] = LEDGER_SCHEMA
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in schemas.items():

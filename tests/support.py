@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tablesync.operators import skew
+from tablesync.sources.warehouse import RANGE_BYTES_SETTING
 
 
 def data_dir(scale: str) -> str:
@@ -70,10 +71,10 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
 
 
 @contextmanager
-def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make a few rows take the plans meant for many: nothing may be broadcast, and eight rows make a key hot."""
+def as_if_large(spark: SparkSession, broadcast_limit: str = "-1") -> Iterator[None]:
+    """Make a few rows take the plans meant for many: tables have several ranges, and eight rows make a key hot."""
     with (
-        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit, RANGE_BYTES_SETTING: "16000"}),
         mock.patch.multiple(skew, SAMPLE_FRACTION=1.0, HOT_KEY_ROWS=8, HOT_TASK_SHARE=0),
     ):
         yield

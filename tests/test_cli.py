@@ -6,7 +6,8 @@ import pytest
 
 from tablesync.cli import main
 from tablesync.functions.times import before
-from tablesync.model.storage_service import USER
+from tablesync.model.storage_service import BACKUP, CORE, USER
+from tablesync.plans.ledger import ledger_table
 from tablesync.sources.jdbc import URL_SETTING, embedded_database
 from tablesync.sources.warehouse import Warehouse
 from tests.documents import backup, content, upload, user
@@ -70,7 +71,7 @@ def test_a_database_is_filled_and_then_taken_over_by_another_target(spark, sourc
     with settings(spark, {URL_SETTING: database.url}):
         main(["full", "--source", source.folder, *first, "--end", AUGUST], spark)
         main(["push", *first, "--create-tables"], spark)
-        main(["pull", *second, "--start", AUGUST], spark)
+        main(["pull", *second], spark)
         main(["catch-up", "--source", source.folder, *second, "--end", SEPTEMBER, "--database"], spark)
         capsys.readouterr()
         main(["validate", "--source", source.folder, *first, "--database"], spark)
@@ -78,6 +79,29 @@ def test_a_database_is_filled_and_then_taken_over_by_another_target(spark, sourc
     assert "|target|2|1|1|0|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_dumps_are_loaded_repaired_and_caught_up_inside_a_database(spark, source, target, tmp_path):
+    database, folder = embedded_database(spark, uuid.uuid4().hex), str(tmp_path / "dump")
+    for table in (*CORE.tables, ledger_table(CORE.ledger)):
+        database.create_table(table)
+    main(["dump", "--source", source.folder, "--folder", folder, "--end", AUGUST], spark)
+    with settings(spark, {URL_SETTING: database.url}):
+        main(["ingest-database", "--folder", folder], spark)
+        main(["normalize-cids", "--target", target.root.path, "--database"], spark)
+        main(["rebuild", "--target", target.root.path, "--database"], spark)
+        main(["take-over", "--source", source.folder, "--target", target.root.path, "--end", SEPTEMBER], spark)
+        main(["recover", "--folder", target.root.path, "--target", str(tmp_path / "recovered"), "--database"], spark)
+    assert rows_of(database.read(BACKUP).select("id", "upload_id")) == [(1, 1)]
+    assert database.count(USER) == Warehouse(spark, str(tmp_path / "recovered")).read("user").count() == 2
+
+
+def test_rows_are_purged_and_copied_again(spark, source, source_of, target):
+    target.publish({"user": source.sound_rows(USER, before(OCTOBER))})
+    main(["purge", "--source", source_of(user_docs=[user(1, JULY)]).folder, "--target", target.root.path], spark)
+    assert rows_of(target.read("user").select("id")) == [(1,)]
+    main(["resync", "--source", source.folder, "--target", target.root.path, "--table", "user", "--width", "2"], spark)
+    assert rows_of(target.read("user").select("id")) == [(1,), (2,), (3,)]
+
+
 def test_faults_and_differences_are_written_out(spark, source_of, target, tmp_path):
     source = source_of(
         user_docs=[user(1, JULY), user(1, AUGUST, name="new"), user(2, AUGUST), user(3, JULY, email=None)],

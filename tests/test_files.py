@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import hashlib
 import io
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -12,15 +13,19 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.times import ALL_TIME, Period, instant
 from tablesync.model.storage_service import ALL_TABLES, AUTH_KEY, BACKUP, CONTENT, CORE, USER
-from tablesync.plans.dumps import address_dump, dump_collections, ingest_dumps, ingest_with_rejects, rejects_name
+from tablesync.plans.dumps import dump_collections, ingest_dumps, ingest_with_rejects, rejects_name
+from tablesync.plans.ledger import read_ledger
+from tablesync.plans.recovery import archive_window, rebuild_from_archives
 from tablesync.queries import sql_parts, transfers
 from tablesync.queries.setting import NOVEMBER
 from tablesync.runtime.folders import Location
 from tablesync.runtime.frames import literal_rows
-from tablesync.sources.archive import ArchiveError, read_manifest, write_archive
+from tablesync.sources import archive as archiving
+from tablesync.sources.archive import ArchiveError, address_dump, read_manifest, write_archive
 from tablesync.sources.csv_dumps import read_dump, write_dump
 from tablesync.sources.documents import Source
 from tablesync.sources.json_history import JsonHistory
+from tablesync.sources.warehouse import Warehouse
 from tests.awkward_data import ODD_TEXTS, base32
 from tests.documents import auth_token, user
 from tests.support import in_order, rows_of, settings, sql_rows
@@ -166,27 +171,53 @@ def test_the_plain_tree_builder_gives_the_well_known_address_of_an_empty_folder(
     assert base32(_node([], [], b"\x08\x01")[0]) == "bafybeiczsscdsbs7ffqz55asqdf3smv6klcw3gofszvwlyarci47bgf354"
 
 
-def test_a_dump_is_addressed_as_one_machine_would_address_its_bytes(spark, awkward_dir, tmp_path):
-    source = Source(spark, awkward_dir)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        report = address_dump(source, CORE.tables, NOVEMBER, str(tmp_path), chunk_bytes=500, links_per_block=9)
-
-    files: dict[str, bytes] = {}
-    for name, _, chunk in rows_of(spark.read.parquet(f"{tmp_path}/level=0").select("file", "index", "bytes")):
-        files[name] = files.get(name, b"") + chunk
-    roots = {name: _file(content, 500, 9) for name, content in files.items()}
-    roots[""] = _node(list(roots.values()), list(roots), b"\x08\x01")
-    folder = Path("migration-1638316800000")
-    expected = [(str(folder / name), base32(cid), *sizes) for name, (cid, *sizes) in roots.items()]
-    assert rows_of(report) == sorted(expected)
-
-    header, *records = csv.reader(io.StringIO(files["auth_key.csv"].decode(), newline=""))
-    assert "secret" not in header
+def _folder(path: Path, chunk_bytes: int = 1 << 20, width: int = 1024) -> tuple[bytes, int, int]:
+    if path.is_file():
+        return _file(path.read_bytes(), chunk_bytes, width)
+    entries = sorted(entry for entry in path.iterdir() if not entry.name.startswith("."))
+    return _node([_folder(entry, chunk_bytes, width) for entry in entries], [e.name for e in entries], b"\x08\x01")
+
+
+def test_the_ledger_records_the_address_of_the_archived_files(spark, awkward_dir, target, tmp_path, monkeypatch):
+    monkeypatch.setattr(archiving, "ROWS_PER_PART", 20)
+    source, archives = Source(spark, awkward_dir), Location(spark, str(tmp_path))
+    archive = archive_window(source, CORE, NOVEMBER, archives / "first", target)
+    dump = tmp_path / "first" / archive.name / archive.dump
+    recorded = rows_of(read_ledger(target.tables(), CORE).select("cid", "dump_cid"))
+    assert recorded == [(archive.archive_id, base32(_folder(dump)[0]))]
+    assert len(list(dump.glob("backup.csv/part-*"))) > 1
+
+    cid, *sizes = _folder(dump, 500, 9)
+    assert address_dump(Location(spark, str(dump)), chunk_bytes=500, links_per_block=9)[""] == (base32(cid), *sizes)
+    with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
+        assert archive_window(source, CORE, NOVEMBER, archives / "second", target).dump_cid == archive.dump_cid
+
+    parts = [list(csv.reader(io.StringIO(p.read_bytes().decode(), newline=""))) for p in dump.glob("auth_key.csv/part-*")]
+    assert "secret" not in parts[0][0]
     keys = rows_of(source.sound_rows(AUTH_KEY, NOVEMBER).select("id", "name"))
-    assert [(int(record[0]), record[1]) for record in records] == keys
+    assert sorted((int(record[0]), record[1]) for part in parts for record in part[1:]) == keys
 
 
 def test_an_empty_dump_has_an_address_too(spark, empty_dir):
     addresses = dict(rows_of(transfers.archive_content_address(spark, empty_dir).select("path", "cid")))
+    header_only = _node([_file(HEADER.encode(), 1 << 20, 1024)], ["part-000000.csv"], b"\x08\x01")
     assert len(addresses) == 8
-    assert addresses["migration-1638316800000/backup.csv"] == base32(_file(HEADER.encode(), 1 << 20, 1024)[0])
+    assert addresses["migration-1638316800000/backup.csv"] == base32(header_only[0])
+
+
+def test_tables_are_rebuilt_only_from_archives_that_match_the_ledger(spark, source_of, target, tmp_path):
+    source = source_of(user_docs=[user(1, "2021-07-01"), user(2, "2021-07-01"), user(2, "2021-08-01", name="new")])
+    group, archives = replace(CORE, tables=(USER,)), Location(spark, str(tmp_path / "archives"))
+    windows = Period(None, "2021-08-01"), Period("2021-08-01", "2021-09-01")
+    first, second = (archive_window(source, group, window, archives, target) for window in windows)
+    ledger, rebuilt = read_ledger(target.tables(), group), Warehouse(spark, str(tmp_path / "rebuilt"))
+
+    with pytest.raises(ArchiveError, match="missing"):
+        rebuild_from_archives(ledger, archives / "nowhere", rebuilt, group)
+    with pytest.raises(ArchiveError, match="does not hold"):
+        rebuild_from_archives(ledger.withColumn("cid", F.lit(first.archive_id)), archives, rebuilt, group)
+    assert rebuilt.version() == 0
+
+    users = rebuild_from_archives(ledger, archives, rebuilt, group).read("user")
+    assert "email" not in users.columns
+    assert rows_of(users.select("id", "name", "archive_name")) == [(1, "n", first.name), (2, "new", second.name)]

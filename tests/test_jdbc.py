@@ -1,19 +1,29 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 from unittest import mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from tablesync.functions.cid import canonical_if_legacy
 from tablesync.functions.times import instant
-from tablesync.model.storage_service import BACKUP, CONTENT, UPLOAD
+from tablesync.model.storage_service import AUTH_KEY, BACKUP, CONTENT, CORE, PIN_REQUEST, UPLOAD, USER
 from tablesync.operators.constraints import ConstraintError
+from tablesync.plans.catch_up import CatchUp, catch_up_database
+from tablesync.plans.database_repair import rebuild_database, rekey_database
+from tablesync.plans.database_sync import ingest_into_database
+from tablesync.plans.ledger import ledger_table
+from tablesync.plans.quarantine import read_quarantine
 from tablesync.runtime.frames import literal_rows
 from tablesync.sources import jdbc
-from tablesync.sources.jdbc import Database, embedded_database
-from tests.support import plan_of, rows_of
+from tablesync.sources.dialects import Dialect
+from tablesync.sources.jdbc import Database, embedded_database, session_database
+from tests.awkward_data import spellings
+from tests.documents import user
+from tests.support import plan_of, rows_of, settings
 
 EARLY, LATE = instant("2021-07-01T00:00:00.000001"), instant("2021-08-01")
 
@@ -110,3 +120,77 @@ def test_only_a_failure_to_reach_the_database_is_tried_again(spark, database, mo
     with pytest.raises(Py4JJavaError):
         Database(spark, url).has_table("backup")
     assert jdbc.time.sleep.call_count == len(jdbc.CONNECT_WAITS) * retried
+
+
+def test_connection_settings_come_from_the_session(spark):
+    chosen = {"url": "jdbc:postgresql://example.org/db", "connections": "32", "batchRows": "5", "property.ssl": "true"}
+    with settings(spark, {f"spark.tablesync.jdbc.{name}": value for name, value in chosen.items()}):
+        database = session_database(spark)
+    assert database == Database(spark, chosen["url"], {"ssl": "true"}, connections=32, batch_rows=5)
+    assert database._options("t")["stringtype"] == "unspecified"
+
+
+def test_created_tables_have_defaults_and_refuse_unknown_labels(spark, database):
+    statement = Dialect().create_table(PIN_REQUEST, check_labels=True)
+    assert '"attempts" INT DEFAULT 0' in statement and "DEFAULT CURRENT_TIMESTAMP NOT NULL" in statement
+    for label in ("blob", "Blob "):
+        with pytest.raises(Py4JJavaError, match="check constraint"):
+            database.append(UPLOAD, uploads(spark, (1, "a", None, EARLY)).withColumn("type", F.lit(label)))
+
+
+def test_dumps_go_to_staging_without_touching_the_target_and_a_refused_record_loads_nothing(database, tmp_path):
+    records = [f"{number},1,u,2021-07-01T00:00:00Z" for number in range(40)]
+    (tmp_path / "backup.csv").write_text("\n".join(["a,b,c,d", *records]))
+    with pytest.raises(FileNotFoundError, match="no dump of content"):
+        ingest_into_database(str(tmp_path), database, [BACKUP, CONTENT])
+    assert ingest_into_database(str(tmp_path), database, [BACKUP], staging=True) == {"backup_imported": 40}
+
+    (tmp_path / "backup.csv").write_text("\n".join(["a,b,c,d", *records, records[0]]))
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        ingest_into_database(str(tmp_path), database, [BACKUP])
+    assert database.count(BACKUP) == 0
+
+
+def test_repairs_reach_the_database_which_then_enforces_exact_keys(spark, database, target):
+    legacy, _, canonical = spellings(1)
+    for table in (USER, AUTH_KEY):
+        database.create_table(table)
+    database.append(USER, literal_rows(spark, [(1, *"nnnnnn", EARLY, EARLY)], USER.schema))
+    database.append(CONTENT, contents(spark, (legacy, 1), (canonical, 2)))
+    repeated = uploads(spark, (1, "a", "old", EARLY), (2, "a", "new", LATE))
+    database.append(UPLOAD, repeated.withColumn("content_cid", F.lit(legacy)))
+    database.append(BACKUP, backups(spark, (1, "u"), (2, "u"), (3, "u ")).withColumn("upload_id", F.lit(2)))
+    with pytest.raises(ConstraintError, match="collide"):
+        rekey_database(database, target, CONTENT, CORE.tables, canonical_if_legacy)
+    assert database.count(CONTENT) == 2
+
+    for _ in range(2):
+        rekey_database(database, target, CONTENT, CORE.tables, canonical_if_legacy, "merge")
+        rebuild_database(database, target, [UPLOAD, BACKUP])
+        assert rows_of(database.read(CONTENT).select("cid", "dag_size")) == [(canonical, 1)]
+        assert rows_of(database.read(UPLOAD).select("id", "content_cid", "name")) == [(1, canonical, "new")]
+        assert rows_of(database.read(BACKUP).select("id", "upload_id")) == [(1, 1), (3, 1)]
+        assert database.count(replace(BACKUP, name="backup_safe")) == 3
+
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.append(BACKUP, backups(spark, (4, "u ")))
+    with pytest.raises(Py4JJavaError, match="foreign key"):
+        database.append(UPLOAD, uploads(spark, (5, "b", None, LATE)).withColumn("content_cid", F.lit(canonical + " ")))
+
+
+def test_a_database_is_caught_up_from_its_own_ledger_even_after_a_stop(spark, source_of, database, target, monkeypatch):
+    source = source_of(user_docs=[user(1, "2021-07-01"), user(2, "2021-08-01"), user(3, "2021-08-01", email=None)])
+    group, ledger = replace(CORE, tables=(USER,)), ledger_table(CORE.ledger)
+    for table in (USER, ledger):
+        database.create_table(table)
+    database.append(ledger, literal_rows(spark, [(7, None, None, None, LATE, None)], ledger.schema))
+
+    with monkeypatch.context() as faulty, pytest.raises(RuntimeError, match="power cut"):
+        faulty.setattr(CatchUp, "record", mock.Mock(side_effect=RuntimeError("power cut")))
+        catch_up_database(source, database, target, group, "2021-09-01")
+    assert catch_up_database(source, database, target, group, "2021-09-01")
+    assert not catch_up_database(source, database, target, group, "2021-09-01")
+
+    assert rows_of(database.read(USER).select("id")) == [(2,)]
+    assert rows_of(database.read(ledger).select("id", "dump_started_at")) == [(7, None), (8, LATE)]
+    assert rows_of(read_quarantine(target.tables(), USER).select("doc_id")) == [(3,)]

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tablesync.functions.times import ALL_TIME, Period, before, instant, utc_day
 from tablesync.model.spec import ColumnSpec
 from tablesync.model.storage_service import CONTENT, PIN, PIN_LOCATION, PIN_REQUEST, UPLOAD, USER
-from tablesync.sources.documents import Source
+from tablesync.queries import comparisons, extraction
+from tablesync.sources.documents import Extraction, Source
 from tests.awkward_data import spellings
 from tests.documents import content, time, upload, user
 from tests.support import data_dir, logical_plan_of, plan_of, rows_of, settings
@@ -93,6 +94,29 @@ def test_a_small_window_thins_a_large_parent_collection_before_its_shuffle(spark
         assert rows_of(flat) == expected
 
 
+@pytest.mark.parametrize("period", [before(SEPTEMBER), Period(AUGUST, SEPTEMBER)], ids=["snapshot", "window"])
+def test_the_tables_of_a_run_share_one_stored_lookup_of_contents(spark, period):
+    source = Source(spark, data_dir("sf0.001"))
+    shared = Extraction(source, [CONTENT, PIN, UPLOAD], period)
+    for table in (CONTENT, PIN, UPLOAD):
+        plan, reads_for_itself = plan_of(shared.flat(table)), table is CONTENT and period.start is not None
+        assert plan.count("ArrowEvalPython") == plan.count("content_docs") == reads_for_itself
+        assert rows_of(shared.flat(table)) == rows_of(source.flat(table, period))
+    assert set(shared.flat(PIN).inputFiles()) & set(shared.flat(UPLOAD).inputFiles())
+
+
+def test_an_incremental_scan_bounds_the_changes_of_each_indexed_collection(spark):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(extraction.incremental_scan(spark, data_dir("sf0.001")))
+    assert plan.count("GreaterThanOrEqual(_ts") >= 8 and "data:struct" not in plan
+
+
+def test_old_and_new_versions_come_from_one_scan_of_each_collection(spark):
+    plan = plan_of(comparisons.uncarried_changes(spark, data_dir("sf0.001")))
+    assert [plan.count(f"{name}_docs") for name in ("user", "content", "pin", "upload")] == [1, 1, 1, 1]
+    assert plan.count("ArrowEvalPython") == 2
+
+
 def test_a_window_opens_only_the_folders_of_its_days(spark, source_of, tmp_path):
     days = [user(1, "2021-07-31"), user(2, AUGUST), user(3, "2021-08-31"), user(4, SEPTEMBER)]
     whole = source_of(user_docs=days)

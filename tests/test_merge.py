@@ -8,10 +8,10 @@ from pyspark.errors import SparkRuntimeException
 from tablesync.model.spec import MergeRule, highest, lowest
 from tablesync.operators.dedupe import collapse, collapsed_ids, one_per_key
 from tablesync.operators.merge import merge, merge_effects, soft_delete_action
+from tablesync.queries import merges
 from tablesync.runtime.frames import literal_rows
-from tablesync.runtime.scratch import materialize
 from tests import support
-from tests.support import in_order, plan_of, rows_of
+from tests.support import in_order, rows_of
 
 SCHEMA = "key string, id bigint, name string, version int"
 NEWEST = (highest("version"), highest("id"))
@@ -116,10 +116,12 @@ def test_a_merge_equals_a_loop_over_the_batch_and_can_be_repeated(spark, target,
     assert once == twice == in_order(table.values())
 
 
-def test_a_small_batch_filters_a_large_target_at_its_scan(spark):
-    target = materialize(spark.range(50_000).selectExpr("string(id) AS key", "id", "'a' AS name", "1 AS version"))
-    batch = literal_rows(spark, [("7", 99_999, "b", 2), ("new", 8, "b", 2)], SCHEMA)
-    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
-        effects = merge_effects(target, batch, IF_NEWER, "id")
-        assert plan_of(effects).count("LeftSemi, BuildRight") == plan_of(effects).count("FileScan") == 2
-        assert rows_of(effects.select("key", "id", "action")) == [("7", 7, "updated"), ("new", 8, "rejected")]
+def test_the_ranges_that_a_large_batch_leaves_alone_are_read_once_and_never_shuffled(spark):
+    with support.as_if_large(spark):
+        result = merges.upsert_pins(spark, support.data_dir("sf0.01"))
+        union = result._jdf.queryExecution().executedPlan().initialPlan()
+        touched, _, untouched = (union.children().apply(index) for index in range(3))
+    assert "Exchange" in touched.toString()
+    assert "Exchange" not in untouched.toString() and untouched.toString().count("FileScan") == 1
+    near, far = (set(side.collectLeaves().head().relation().inputFiles()) for side in (touched, untouched))
+    assert far and not near & far

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 import shutil
 import uuid
 from collections.abc import Iterator
@@ -11,8 +12,8 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tablesync.functions.times import EPOCH, Period, instant
-from tablesync.model.spec import ColumnSpec
-from tablesync.model.storage_service import BACKUP, CONTENT, CORE, REQUESTS, UPLOAD, USER
+from tablesync.model.spec import ColumnSpec, Counter
+from tablesync.model.storage_service import BACKUP, CONTENT, CORE, PIN_REQUEST, REQUESTS, UPLOAD, USER
 from tablesync.operators.constraints import ConstraintError
 from tablesync.plans import loading
 from tablesync.plans.catch_up import REPORT_TABLE, CatchUp, catch_up_table, single_table_group
@@ -23,10 +24,11 @@ from tablesync.plans.migration import AlreadyLoadedError, full_migration, partia
 from tablesync.plans.quarantine import read_quarantine, read_strays
 from tablesync.plans.staging import Staging
 from tablesync.plans.strict_load import load_strictly
+from tablesync.plans.validation import count_created, validate_group
 from tablesync.sources.archive import read_manifest
 from tablesync.sources.documents import Source
 from tablesync.sources.jdbc import embedded_database
-from tablesync.sources.warehouse import Warehouse
+from tablesync.sources.warehouse import RANGE_BYTES_SETTING, Warehouse
 from tests.documents import backup, content, time, upload, user
 from tests.support import data_dir, rows_of, settings
 
@@ -55,7 +57,7 @@ def test_a_full_load_accounts_for_every_document_and_cannot_be_doubled(source_of
         (3, "orphan", "no parent: user_id"),
         (4, "invalid", "malformed: type"),
     ]
-    assert rows_of(read_ledger(tables, GROUP)) == [(1, None, None, None, instant(AUGUST), instant(SEPTEMBER))]
+    assert rows_of(read_ledger(tables, GROUP)) == [(1, None, None, None, instant(AUGUST), instant(SEPTEMBER), None)]
     assert (target.root / "staging").names() == []
     with pytest.raises(AlreadyLoadedError):
         full_migration(source, target, GROUP, AUGUST)
@@ -88,13 +90,14 @@ def test_backups_follow_their_upload_from_run_to_run(source_of, target):
     assert rows_of(read_id_map(target.tables(), UPLOAD)) == [(3, 2)]
 
 
-def test_later_windows_leave_the_files_of_the_first_load_in_place(source_of, target):
-    source = source_of(user_docs=[user(n, day) for i, day in enumerate((JULY, AUGUST, SEPTEMBER)) for n in (9, i)])
+def test_later_windows_leave_the_other_ranges_of_the_first_load_in_place(spark, source_of, target):
+    source = source_of(user_docs=[*(user(n, JULY) for n in range(3_000)), user(9, AUGUST), user(9, SEPTEMBER)])
     users_only = replace(CORE, tables=(USER,))
-    first_files = full_migration(source, target, users_only, AUGUST).tables.read("user").inputFiles()
-    partial_migration(source, target, users_only, AUGUST, SEPTEMBER)
-    partial_migration(source, target, users_only, SEPTEMBER, OCTOBER)
-    assert set(first_files) < set(target.read("user").inputFiles())
+    with settings(spark, {RANGE_BYTES_SETTING: "12000"}):
+        first_files = set(full_migration(source, target, users_only, AUGUST).tables.read("user").inputFiles())
+        partial_migration(source, target, users_only, AUGUST, SEPTEMBER)
+        partial_migration(source, target, users_only, SEPTEMBER, OCTOBER)
+    assert len(first_files) > 3 and len(first_files - set(target.read("user").inputFiles())) == 1
     assert rows_of(target.read("user").where("id = 9").select("updated_at")) == [(instant(SEPTEMBER),)]
 
 
@@ -112,6 +115,31 @@ def test_documents_that_came_before_their_parents_get_in_on_a_retry(source_of, t
     retry_quarantined(source, target, GROUP, SEPTEMBER)
     assert rows_of(target.read("upload").select("id", "content_cid")) == [(1, "late")]
     assert rows_of(target.read("backup").select("id")) == [(1,)]
+    assert rows_of(read_quarantine(target.tables(), UPLOAD).select("doc_id", "outcome")) == [(2, "orphan")]
+    assert read_quarantine(target.tables(), BACKUP).isEmpty()
+    assert all(load.effects().isEmpty() for load in retry_quarantined(source, target, GROUP, SEPTEMBER).loads.values())
+
+
+def test_validating_at_an_earlier_cutoff_equals_a_fresh_validation_and_saves_nothing(source_of, target):
+    source, users_only = source_of(user_docs=[user(1, JULY), user(2, SEPTEMBER)]), replace(CORE, tables=(USER,))
+    full_migration(source, target, users_only, OCTOBER)
+    first, later, again, latest = (
+        rows_of(validate_group(source, target, users_only, cutoff)) for cutoff in (AUGUST, OCTOBER, AUGUST, OCTOBER)
+    )
+    assert again == first and [row[:2] for row in first] == [("difference", 0), ("source", 1), ("target", 1)]
+    assert latest == later and later[1] == ("source", 2, instant(OCTOBER))
+
+
+@pytest.mark.parametrize("threshold", ["-1", "1", "10m"])
+def test_a_counter_on_raw_json_is_the_same_at_any_size(spark, source_of, threshold):
+    def request(doc_id: int, changed: str, created: str) -> dict:
+        body = json.dumps({"created": time(created)})
+        return {"id": doc_id, "_ts": instant(changed), "collection_name": "PinRequest", "body": body}
+
+    versions = [request(1, JULY, JULY), request(2, JULY, AUGUST), request(3, JULY, AUGUST), request(3, AUGUST, JULY)]
+    periods = {Counter("requests_total", "requests", PIN_REQUEST): Period(AUGUST, SEPTEMBER)}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert rows_of(count_created(source_of(request_docs=versions), periods)) == [(1,)]
 
 
 def test_tasks_that_fail_and_run_again_load_no_row_twice(spark, awkward_dir, target, tmp_path, large):
@@ -129,14 +157,14 @@ def test_tasks_that_fail_and_run_again_load_no_row_twice(spark, awkward_dir, tar
     assert not target.read("upload").isEmpty()
 
 
-def test_a_small_window_gives_the_same_tables_when_they_are_filtered_instead_of_shuffled(spark, target, tmp_path):
+def test_a_small_window_gives_the_same_tables_when_they_are_cut_into_ranges(spark, target, tmp_path):
     source, plain = Source(spark, data_dir("sf0.1")), Warehouse(spark, str(tmp_path / "plain"))
     full_migration(source, plain, CORE, "2021-12-01")
     shutil.copytree(plain.root.path, target.root.path)
     for day, threshold in ((1, "1k"), (2, "16k")):
         window = f"2021-12-0{day}", f"2021-12-0{day + 1}"
         partial_migration(source, plain, CORE, *window)
-        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold, RANGE_BYTES_SETTING: "200000"}):
             partial_migration(source, target, CORE, *window)
     assert contents_of(target, CORE) == contents_of(plain, CORE)
 
@@ -179,9 +207,9 @@ def test_a_catch_up_may_stop_after_any_step(spark, awkward_dir, target):
     migration = CatchUp(source, target, CORE, end, clock=lambda: instant("2021-12-01T00:01")).run()
     assert contents_of(target, CORE) == merged_once
     assert not any(load.written().folders for load in migration.loads.values())
-    assert rows_of(read_ledger(target.tables(), CORE).where("id > 1")) == [
-        (2, archive.archive_id, 60_000, instant("2021-11-01"), instant(end), instant("2021-12-01T00:01"))
-    ]
+    times = instant("2021-11-01"), instant(end), instant("2021-12-01T00:01")
+    recorded = rows_of(read_ledger(target.tables(), CORE).where("id > 1"))
+    assert recorded == [(2, archive.archive_id, 60_000, *times, archive.dump_cid)]
     archives = target.root / "archives" / "core"
     assert archives.names() == [archive.name] and read_manifest(archives / archive.name) == archive
     left_behind = target.root / "staging"

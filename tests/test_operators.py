@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tablesync.functions.times import instant
 from tablesync.model.spec import ColumnSpec
 from tablesync.model.storage_service import BACKUP, PIN, PIN_REQUEST
-from tablesync.operators import key_filters
 from tablesync.operators.constraints import ConstraintError, repeated_keys, with_defaults
 from tablesync.operators.coverage import Coverage
 from tablesync.operators.graph import connected_components
@@ -23,7 +22,6 @@ from tablesync.operators.skew import lookup, salt_counts, with_group_values
 from tablesync.operators.verification import violations
 from tablesync.queries import histories, histories_sql, runs, runs_sql
 from tablesync.runtime.frames import literal_rows
-from tablesync.runtime.scratch import materialize
 from tablesync.sources.documents import Source
 from tests.support import assert_matches_sql, plan_of, rows_of, settings
 
@@ -76,28 +74,6 @@ def test_a_key_is_split_in_proportion_to_its_rows(spark):
     assert salts[-1] > salts[-2] > salts[-3] == salts[5] == 1
 
 
-@pytest.mark.parametrize(("max_filter_keys", "filtered"), [(10_000, True), (1_000, False)])
-def test_a_batch_too_large_to_broadcast_is_matched_through_a_filter(spark, monkeypatch, max_filter_keys, filtered):
-    monkeypatch.setattr(key_filters, "MAX_FILTER_KEYS", max_filter_keys)
-    table = materialize(spark.range(200_000).selectExpr("id AS value", "nullif(id, 7) AS key"))
-    batch = materialize(spark.range(0, 300_000, 50).selectExpr("int(nullif(id, 0)) AS key"))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
-        kept, others = key_filters.thinned(table, batch, ["key"]), key_filters.without_keys(table, batch, ["key"])
-        assert ("bit_or" in plan_of(kept)) == ("bit_or" in plan_of(others)) == filtered
-        assert kept.where("key > 0 AND key % 50 = 0").count() == 3_999
-        assert kept.count() < 4_500 if filtered else kept is table
-        assert rows_of(others.select("value")) == [(n,) for n in range(200_000) if n == 0 or n % 50]
-
-
-def test_an_overfilled_filter_still_thins_and_loses_no_match(spark):
-    capacity = {key_filters.MAX_FILTER_KEYS_SETTING: str(4_000 // key_filters.MAX_OVERFILL)}
-    table, batch = materialize(spark.range(200_000)), materialize(spark.range(0, 200_000, 50))
-    with settings(spark, capacity | {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
-        kept = key_filters.thinned(table, batch, ["id"])
-        assert kept.where("id % 50 = 0").count() == 4_000
-        assert kept.count() - 4_000 < 196_000 / 3
-
-
 @pytest.mark.parametrize("backwards", [False, True])
 def test_running_totals_carry_across_ranges(spark, many_tasks, backwards):
     sizes = {1: 90, 2: 9}
@@ -149,6 +125,12 @@ def test_coverage_of_overlapping_nested_empty_and_open_windows(spark):
     assert rows_of(coverage.gaps()) == [(hour(12), hour(36)), (hour(101), hour(150))]
 
 
+def test_one_far_off_run_does_not_crowd_the_others_into_a_slot(spark):
+    ends = spark.range(10_000).selectExpr("timestamp_seconds(if(id = 0, 60, 1633046400 + 60 * id)) AS end")
+    pieces = Coverage(ends.selectExpr("end - INTERVAL 1 MINUTE AS start", "end"))._pieces
+    assert pieces.groupBy("_slot").count().agg(F.max("count")).first()[0] <= 4
+
+
 def test_only_the_time_that_windows_span_is_read(spark, awkward_dir):
     windows = literal_rows(spark, [(NOON, NOON + timedelta(days=1))], "start timestamp, end timestamp")
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):

@@ -32,7 +32,8 @@ QUERIES = _stated_queries()
 def comparisons(request, spark) -> dict[str, Future]:
     """Runs the selected queries side by side, as each alone would leave most cores idle.
 
-    The awkward input also gets the plans for large data, and a session time zone that is not UTC.
+    The awkward input also gets a session time zone that is not UTC, and the plans for large data, in which some
+    sides of a join are small enough to broadcast and others are not.
     """
     folder = data_dir("sf0.01") if request.param == "realistic" else request.getfixturevalue(f"{request.param}_dir")
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
@@ -46,7 +47,7 @@ def comparisons(request, spark) -> dict[str, Future]:
 
     with ExitStack() as stack:
         if request.param == "awkward":
-            stack.enter_context(as_if_large(spark))
+            stack.enter_context(as_if_large(spark, broadcast_limit="1k"))
             stack.enter_context(settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}))
         pool = stack.enter_context(ThreadPoolExecutor(6))
         names = [case["name"] for case in cases if case["comparisons"] == request.param]

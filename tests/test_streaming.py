@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from dataclasses import replace
 from itertools import count
 from pathlib import Path
 
@@ -7,18 +8,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tablesync.functions.times import instant
-from tablesync.model.storage_service import BACKUP, COUNTERS, UPLOAD, USER
+from tablesync.model.storage_service import BACKUP, CONTENT, CORE, COUNTERS, PIN_REQUEST, UPLOAD, USER
+from tablesync.plans.migration import full_migration, partial_migration
 from tablesync.plans.quarantine import read_quarantine
-from tablesync.queries import sql_parts, streams
 from tablesync.runtime.frames import literal_rows
+from tablesync.sources.warehouse import RANGE_BYTES_SETTING
 from tablesync.streaming import monitors, routing
 from tablesync.streaming.feeds import ChangeFeed
+from tablesync.streaming.handover import awaiting_name, hand_over
 from tablesync.streaming.mirrors import BATCH_LEDGER, mirror_table
 from tablesync.streaming.runner import StreamJob
 from tests.documents import backup, content, time, upload, user
-from tests.support import rows_of, sql_rows
+from tests.support import rows_of, settings
 
-JUNE, JULY, AUGUST, SEPTEMBER = (f"2021-{month:02d}-01" for month in (6, 7, 8, 9))
+JUNE, JULY, AUGUST, SEPTEMBER, OCTOBER = (f"2021-{month:02d}-01" for month in range(6, 11))
+GROUP = replace(CORE, tables=(USER, CONTENT, UPLOAD, BACKUP))
 
 
 @pytest.fixture
@@ -101,9 +105,65 @@ def test_a_backup_waits_for_its_upload_and_is_released_once(target, feed, delive
     assert state() == [[(1,), (2,)], []]
 
 
-def test_each_streamed_url_is_kept_once_with_the_values_of_one_sound_version(spark, awkward_dir):
-    flat = sql_parts.flatten("backup", sql_parts.versions("backup"))
-    versions = set(sql_rows(awkward_dir, f"SELECT {sql_parts.listed('backup')} FROM {flat} WHERE sound"))
-    rows = rows_of(streams.stream_insert_backups(spark, awkward_dir))
-    assert set(rows) <= versions
-    assert sorted(url for _, _, url, _ in rows) == sorted({url for _, _, url, _ in versions})
+def test_a_micro_batch_opens_only_its_own_stretch_of_a_log(spark, target, feed, deliver):
+    def request(doc_id: int, day: str) -> dict:
+        return {"id": doc_id, "_ts": instant(day), "collection_name": "PinRequest", "body": None}
+
+    with settings(spark, {RANGE_BYTES_SETTING: "6000"}):
+        job = routing.route_documents(feed.stream(PIN_REQUEST), [PIN_REQUEST], target)
+        deliver(PIN_REQUEST, *(request(number, f"2021-07-{1 + number % 28:02d}") for number in range(2_000)))
+        drain(job)
+        early = [target.read(name).where("changed_at < '2021-07-02'") for name in target.tables().names()]
+        files = {path for rows in early if rows.inputFiles() for (path,) in rows.select("_metadata.file_path").collect()}
+        # Damage made up for the test: opening one of these files would fail the job.
+        originals = {Path(path.removeprefix("file:")): Path(path.removeprefix("file:")).read_bytes() for path in files}
+        for path in originals:
+            path.write_text("made-up damage")
+        deliver(PIN_REQUEST, request(27, "2021-07-28"), request(5_000, AUGUST))
+        drain(job)
+    for path, original in originals.items():
+        path.write_bytes(original)
+    assert len(originals) == 2 and target.read(routing.DEAD_LETTERS).count() == 2_001
+
+
+def test_old_versions_change_no_row_of_a_migrated_table(source_of, target, feed, deliver):
+    versions = [user(1, JULY, name="first"), user(1, AUGUST, name="second"), user(1, "2021-08-02", name="third")]
+    source = source_of(user_docs=versions)
+    full_migration(source, target, replace(CORE, tables=(USER,)), AUGUST)
+    partial_migration(source, target, replace(CORE, tables=(USER,)), AUGUST, SEPTEMBER)
+    deliver(USER, *versions[:2], user(2, SEPTEMBER))
+    drain(mirror_table(feed.stream(USER), USER, target, source))
+    assert target.read("user").columns == USER.column_names
+    assert rows_of(target.read("user").select("id", "name")) == [(1, "third"), (2, "n")]
+
+
+def test_streams_take_over_a_migrated_group_and_keep_all_its_keys(source_of, target, feed, deliver, monkeypatch):
+    source = source_of(
+        user_docs=[user(1, JULY), user(2, JULY)],
+        content_docs=[content(1, JULY, "c")],
+        upload_docs=[upload(1, JULY), upload(2, JULY, name="migrated")],
+        backup_docs=[backup(1, JULY, 2, "a")],
+    )
+    full_migration(source, target, GROUP, AUGUST)
+    job = hand_over({table: feed.stream(table) for table in (USER, UPLOAD, BACKUP)}, GROUP, target, source)
+
+    tie, moved = upload(9, AUGUST, name="tie", updated=time(JULY)), upload(2, AUGUST, owner=2)
+    uploads = [tie, moved, upload(5, OCTOBER, owner=3, name="newest"), upload(5, SEPTEMBER, owner=3, name="older")]
+    backups = [backup(1, AUGUST, 2, "moved"), backup(2, AUGUST, 1, "b"), backup(3, AUGUST, 9, "c")]
+    backups += [backup(4, AUGUST, 5, "d"), backup(4, SEPTEMBER, 5, "same id"), backup(6, AUGUST, 77, "never")]
+    deliver(UPLOAD, *uploads)
+    deliver(BACKUP, *backups)
+    drain_but_die_before_the_checkpoint(job, monkeypatch)
+    assert rows_of(target.read("upload").select("id", "name")) == [(2, "migrated")]
+
+    deliver(USER, user(3, AUGUST))
+    drain(job)
+    deliver(UPLOAD, tie, moved, uploads[-1])
+    deliver(BACKUP, *backups)
+    drain(job)
+    tables = target.tables()
+    assert rows_of(tables.read("upload").select("id", "name")) == [(2, "migrated"), (5, "newest")]
+    assert rows_of(tables.read("backup").drop("inserted_at")) == [(1, 2, "a"), (2, 2, "b"), (3, 2, "c"), (4, 5, "d")]
+    assert rows_of(tables.read(awaiting_name(BACKUP)).select("id")) == [(6,)]
+    assert rows_of(read_quarantine(tables, UPLOAD).select("doc_id", "outcome")) == [(1, "duplicate"), (2, "rejected")]
+    assert rows_of(read_quarantine(tables, BACKUP).select("url")) == [("moved",), ("same id",)]

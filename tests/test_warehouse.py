@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import shutil
 from pathlib import Path
 from unittest import mock
@@ -8,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablesync.runtime import scratch
+from tablesync.runtime.folders import Location
 from tablesync.runtime.frames import literal_rows
-from tablesync.sources import warehouse
-from tablesync.sources.warehouse import ConcurrentWriteError, Warehouse
-from tests.support import rows_of
+from tablesync.sources.warehouse import RANGE_BYTES_SETTING, ConcurrentWriteError, Warehouse
+from tests.support import rows_of, settings
 
 
 @pytest.fixture
@@ -45,28 +46,51 @@ def test_the_slower_of_two_writers_is_refused(target, frame):
     assert rows_of(target.read("a")) == [(1, "fast")]
 
 
-def test_updates_are_patches_until_there_are_too_many(target, frame, monkeypatch):
-    monkeypatch.setattr(warehouse, "MAX_PATCHES", 2)
-    target.publish({"a": frame((1, "old"), (2, "old"))})
-    original_files = set(target.read("a").inputFiles())
-    for number, name in enumerate(["first", None, "third"], start=1):
-        with target.transaction() as changes:
-            changes.update("a", frame((1, name)), ["id"])
-        assert rows_of(target.read("a")) == [(1, name), (2, "old")]
-        assert (original_files <= set(target.read("a").inputFiles())) == (number <= 2)
+def test_a_writer_is_refused_even_if_it_did_not_see_the_other_coming(target, monkeypatch):
+    (target.root / "file").create_text("first")
+    monkeypatch.setattr(Location, "exists", lambda _: False)
+    with pytest.raises(FileExistsError):
+        (target.root / "file").create_text("second")
+    assert (target.root / "file").read_text() == "first" and target.root.names() == ["file"]
+
+
+def test_the_latest_version_is_found_with_a_few_probes(spark, target):
+    (target.root / "versions").make()
+    for version in range(1, 1001):
+        Path(target.root.path, "versions", f"{version:010d}.json").touch()
+    with mock.patch.object(Location, "exists", autospec=True, side_effect=Location.exists) as probe:
+        assert target.version() == 1000 and probe.call_count < 40
+        probe.reset_mock()
+        assert target.version() == 1000 and probe.call_count == 1
 
 
-def test_many_small_patches_become_one_and_spare_a_large_table(spark, target, frame, monkeypatch):
-    monkeypatch.setattr(warehouse, "MAX_PATCHES", 2)
-    target.publish({"a": spark.range(20_000).selectExpr("int(id)", "md5(string(id)) AS name")})
-    original_files = set(target.read("a").inputFiles())
-    for row in [(1, "first"), (2, "second"), (1, None)]:
+@pytest.mark.parametrize("key", ["id", "name"])
+def test_an_update_rewrites_only_the_range_that_it_touches(spark, target, frame, key):
+    with settings(spark, {RANGE_BYTES_SETTING: "100000"}):
         with target.transaction() as changes:
-            changes.update("a", frame(row), ["id"])
-    assert original_files < set(target.read("a").inputFiles())
-    assert len(target.tables().folders()) == 2
-    assert rows_of(target.read("a").where("id IN (1, 2)")) == [(1, None), (2, "second")]
+            changes.append("a", spark.range(20_000).selectExpr("int(id)", "md5(string(id)) AS name"), ranged_by=key)
+        before = set(target.tables().folders())
+        with target.transaction() as changes:
+            changes.update("a", changes.read("a").where("id = 7"), [key])
+    assert len(before) > 10
+    assert len(before - set(target.tables().folders())) == len(set(target.tables().folders()) - before) == 1
     assert target.read("a").count() == 20_000
+    assert [Path(folder).name[:5] for folder in target.unused_folders()].count("part=") == 1
+
+
+def test_a_ranged_table_follows_a_dictionary_through_updates_and_removals(spark, target, frame):
+    dice, expected = random.Random(0), {}
+    with settings(spark, {RANGE_BYTES_SETTING: "4000"}):
+        for low, high, removed in [(0, 900, ()), (-500, 50, ()), (800, 2000, range(-500, 400)), (-900, 2500, ())]:
+            rows = {key: dice.randbytes(20).hex() for key in [None, *dice.sample(range(low, high), 200)]}
+            with target.transaction() as changes:
+                gone = changes.write("a", frame(*((key, None) for key in [*rows, *removed]))).select(["id"])
+                changes.append("a", frame(*rows.items()), removing=gone)
+            expected = {key: name for key, name in expected.items() if key not in removed} | rows
+            assert sorted(rows_of(target.read("a")), key=str) == sorted(expected.items(), key=str)
+    some = dice.sample([key for key in expected if key], 3)
+    near = dict(rows_of(target.tables().read("a", near=frame(*((key, None) for key in some)).select("id"))))
+    assert set(some) <= near.keys() and len(near) < len(expected) / 2
 
 
 def test_an_earlier_update_does_not_hide_a_row_appended_under_the_same_key(target, frame):
@@ -77,12 +101,11 @@ def test_an_earlier_update_does_not_hide_a_row_appended_under_the_same_key(targe
     assert rows_of(target.read("a")) == [(1, "appended"), (1, "updated")]
 
 
-def test_appended_folders_do_not_pile_up(target, frame, monkeypatch):
-    monkeypatch.setattr(warehouse, "MAX_FOLDERS", 4)
+def test_appended_folders_do_not_pile_up(target, frame):
     for number in range(9):
         with target.transaction() as changes:
             changes.append("a", frame((number, "x")))
-        assert len(target.tables().folders()) <= 4
+        assert len(target.tables().folders()) == 1
     assert rows_of(target.read("a")) == [(number, "x") for number in range(9)]
 
 
@@ -90,22 +113,11 @@ def test_only_folders_that_no_kept_version_reads_are_unused(target, frame):
     for name in ("old", "new"):
         target.publish({"a": frame((1, name))})
     with target.transaction() as changes:
-        changes.update("a", changes.write("a", frame((1, "patched")), label=F.col("name")), ["id"])
+        changes.append("b", changes.write("b", frame((1, "labelled")), label=F.col("name")))
     assert target.unused_folders(keep_versions=3) == []
     assert target.unused_folders() == [(target.root / folder).path for folder in target.tables(1).folders()]
 
 
-def test_an_added_column_is_null_in_rows_written_without_it(target, frame):
-    target.publish({"a": frame((1, "before"))})
-    with target.transaction() as changes:
-        changes.add_columns("a", "id int, rank int")
-        changes.append("a", frame((2, "with")).withColumn("rank", F.lit(7)))
-        changes.compact("a")
-        changes.replace("a", changes.read("a"))
-        changes.append("a", frame((3, "after")))
-    assert rows_of(target.read("a")) == [(1, "before", None), (2, "with", 7), (3, "after", None)]
-
-
 def test_rows_of_another_shape_are_refused(target, frame):
     target.publish({"a": frame((1, "x"))})
     with pytest.raises(ValueError, match="has the columns"), target.transaction() as changes:
