@@ -3,7 +3,7 @@
 from itertools import pairwise
 
 from tablesync.queries import sql_parts as sql
-from tablesync.queries.sql_parts import BEGINNING, DEC, NOV, RESUME_FROM
+from tablesync.queries.sql_parts import BEGINNING, DEC, NOV
 
 _REQUESTS = ["pin_request", "pin_sync_request"]
 _REQUESTS_AND_PARENTS = ["content", "pin_location", "pin", *_REQUESTS]
@@ -67,11 +67,11 @@ SELECT table_name, id, action, {_REQUEST_COLUMNS} FROM ({_MERGED_REQUESTS})
 """
 
 _CAUGHT_UP = f"""
-WITH {sql.run_steps("load", sql.CORE, RESUME_FROM)}, {sql.run_steps("next", sql.CORE, DEC, RESUME_FROM, "load")}
+WITH {sql.run_steps("load", sql.CORE, sql.RESUME_FROM)}, {sql.run_steps("next", sql.CORE, DEC, sql.RESUME_FROM, "load")}
 """
 CATCH_UP_MIGRATION = _CAUGHT_UP + sql.union(
     f"""SELECT '{table}' AS table_name, (SELECT coalesce(max(id), 0) + 1 FROM migration_tracker) AS run_id,
-            {RESUME_FROM} AS dump_started_at, {DEC} AS dump_ended_at, 'migration-' || epoch_ms({DEC}) AS archive_name,
+            {sql.RESUME_FROM} AS dump_started_at, {DEC} AS dump_ended_at, 'migration-' || epoch_ms({DEC}) AS archive_name,
             (SELECT count(*) FROM next_{table}_flat) AS extracted_docs,
             {sql.count_where("action = 'inserted'")} AS inserted_rows,
             {sql.count_where("action = 'updated'")} AS updated_rows, count(*) AS target_rows

@@ -2,7 +2,7 @@
 
 from tablesync.queries import migrations_sql
 from tablesync.queries import sql_parts as sql
-from tablesync.queries.sql_parts import DEC, NOV, RESUME_FROM
+from tablesync.queries.sql_parts import DEC, NOV
 
 RELATIONAL_BULK_APPEND = f"SELECT {sql.listed('pin')} FROM {sql.sound('pin', DEC)}"
 
@@ -50,11 +50,11 @@ FROM ({sql.union(sql.keyed(table, f"repaired_{table}") for table in ("content",
 """
 
 _JAN = sql.midnight("2022-01-01")
-_RUNS = (("first", DEC, RESUME_FROM, "repaired"), ("second", _JAN, f"greatest({RESUME_FROM}, {DEC})", "first"))
+_RUNS = (("first", DEC, sql.RESUME_FROM, "repaired"), ("second", _JAN, f"greatest({sql.RESUME_FROM}, {DEC})", "first"))
 
 
 def _run_report(run: str, end: str, start: str, table: str) -> str:
-    runs_so_far = f"1 + ({RESUME_FROM} < {DEC})::INT" if run == "second" else "1"
+    runs_so_far = f"1 + ({sql.RESUME_FROM} < {DEC})::INT" if run == "second" else "1"
     counts = (f"{sql.count_where(f'action = {action!r}')} AS {action}_rows" for action in ("inserted", "updated", "skipped"))
     return f"""
         SELECT (SELECT coalesce(max(id), 0) FROM migration_tracker) + {runs_so_far} AS run_id, '{table}' AS table_name,
