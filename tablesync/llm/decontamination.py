@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablesync.functions.text import ascii_lower
 from tablesync.llm.documents import KEY, keyed, or_empty, without
 from tablesync.operators.skew import lookup
 from tablesync.runtime.frames import union_all
@@ -21,7 +22,6 @@ from tablesync.runtime.scratch import materialize
 
 # A word is a run of ASCII letters and digits, and of anything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # So many hashes make a broadcast of about 200 MB. A larger benchmark takes one pass over the corpus per block.
 BLOCK_SHINGLES = 4_000_000
 
@@ -65,7 +65,8 @@ def find_overlaps(
     found = F.array_join(F.slice("context", start - F.col("context_start") + 1, length), " ")
     contained = F.when(has_room, found == F.col("window"))
     verified = lookup(postings, prefixes, ["shingle"], spread_by=[*KEY, "position"], how="inner", where=contained)
-    return Overlaps(verified.select(*KEY, "doc_id", "window", start.alias("start"), (start + length).alias("end")), items)
+    span = start.alias("start"), (start + length).alias("end")
+    return Overlaps(verified.select(*KEY, "doc_id", "window", *span), items)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
@@ -99,7 +100,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) ->
 def _words(text: Column) -> Column:
     # Both branches fold A to Z alone; the first is much quicker.
     is_ascii = F.length(text) == F.octet_length(text)
-    folded = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, CAPITALS, CAPITALS.lower()))
+    folded = F.when(is_ascii, F.lower(text)).otherwise(ascii_lower(text))
     return F.regexp_extract_all(folded, F.lit(WORD), 0)
 
 

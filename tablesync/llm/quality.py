@@ -103,13 +103,12 @@ def _fit_forest(labelled: DataFrame, rules: QualityRules) -> IsolationForest:
     examples = early.orderBy(turn).limit(rules.max_fit_rows).select(_ratios(), "good").collect()
     points = np.array([point for point, _ in examples]).reshape(-1, len(RATIOS))
     good = np.array([label for _, label in examples], float)
-    explained = [np.corrcoef(values, good)[0, 1] ** 2 if _varies(values) and _varies(good) else 0 for values in points.T]
-    odds = _LEAST_ODDS + np.array(explained)
+    odds = np.array([_LEAST_ODDS + _explained_variance(values, good) for values in points.T])
     return IsolationForest.fit(points, odds, rules.trees, rules.points_per_tree, rules.seed)
 
 
-def _varies(values: np.ndarray) -> bool:
-    return len(set(values)) > 1
+def _explained_variance(values: np.ndarray, labels: np.ndarray) -> float:
+    return np.corrcoef(values, labels)[0, 1] ** 2 if len(set(values)) > 1 and len(set(labels)) > 1 else 0.0
 
 
 def _anomaly_score(forest: IsolationForest) -> Column:

@@ -3,7 +3,8 @@
 WARC_ROUND_TRIP = """
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
 linked AS (
-    SELECT *, CASE WHEN strlen(payload) >= 1000 THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END AS other
+    SELECT *, CASE WHEN strlen(payload) >= 1000
+        THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END AS other
     FROM payloads)
 SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
     CASE WHEN other IS NULL THEN 'response' ELSE 'revisit' END AS record_type, other AS refers_to

@@ -59,7 +59,8 @@ def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 4, max_distan
     in_groups = distinct.join(components, "fingerprint", "left").where("component IS NOT NULL OR rows > 1")
     members = materialize(in_groups.withColumn("component", F.coalesce("component", "fingerprint")))
     leaders = materialize(members.groupBy("component").agg(F.min("first").alias("leader")))
-    led = materialize(lookup(members, leaders, ["component"], spread_by=["fingerprint"]).select("fingerprint", "leader"))
+    followers = lookup(members, leaders, ["component"], spread_by=["fingerprint"])
+    led = materialize(followers.select("fingerprint", "leader"))
 
     leader = F.coalesce("leader", standing)
     groups = {"component_id": leader["doc_id"], "representative": leader == standing}
