@@ -242,7 +242,7 @@ def resync(spark: SparkSession, options: Namespace) -> DataFrame:
 
 @command("folder", "target", "group", "database")
 def recover(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Rebuild tables in --target from the archives of the former target in --folder, by its ledger or the database's."""
+    """Fill --target from the archives of the former target in --folder, by its ledger or the database's."""
     former, target, group = Warehouse(spark, options.folder), _target(spark, options), GROUPS[options.group]
     database = _optional_database(spark, options)
     ledger = database.read(ledger_table(group.ledger)) if database else read_ledger(former.tables(), group)

@@ -38,8 +38,8 @@ def linked_table(collection: Collection, tables: Sequence[TableSpec], own: Table
         for column in child.columns:
             is_taken = column.via and child.collection.field(column.via).points_to is collection
             if is_taken and not _same_value(table, column):
-                name = f"_linked_{len(table.columns)}"
-                table = table.with_columns(replace(column, name=name, source=column.field_name, via=None, required=False))
+                read_directly = replace(column, source=column.field_name, via=None, required=False)
+                table = table.with_columns(replace(read_directly, name=f"_linked_{len(table.columns)}"))
     return table
 
 

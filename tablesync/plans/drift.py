@@ -107,7 +107,7 @@ def resync_ranges(
         )
         changes.append(table.name, fresh, removing=stale.select([table.primary_key]))
         compared = compare_rows(fresh.read(), _respelled(table, stale.read()), table.primary_key)
-        counts = [F.count_if(F.col("status") == status).alias(f"{status}_rows") for status in (MISSING, EXTRA, DIFFERENT)]
+        counts = [F.count_if(F.col("status") == kind).alias(f"{kind}_rows") for kind in (MISSING, EXTRA, DIFFERENT)]
         return ranged(table, compared).groupBy("range_id").agg(*counts)
 
     with target.transaction() as changes:

@@ -140,7 +140,9 @@ def rows_near(tables: Tables, table: TableSpec, batch: DataFrame) -> DataFrame:
     return tables.read(table.name, table.schema, near=ids)
 
 
-def verify(changes: Transaction, table: TableSpec, written: Stored, parents: Mapping[str, DataFrame] | None = None) -> None:
+def verify(
+    changes: Transaction, table: TableSpec, written: Stored, parents: Mapping[str, DataFrame] | None = None
+) -> None:
     """Read back what was written and raise if it breaks a constraint, so that it is never published."""
     if not written.folders:
         return

@@ -71,7 +71,8 @@ WITH {sql.run_steps("load", sql.CORE, sql.RESUME_FROM)}, {sql.run_steps("next",
 """
 CATCH_UP_MIGRATION = _CAUGHT_UP + sql.union(
     f"""SELECT '{table}' AS table_name, (SELECT coalesce(max(id), 0) + 1 FROM migration_tracker) AS run_id,
-            {sql.RESUME_FROM} AS dump_started_at, {DEC} AS dump_ended_at, 'migration-' || epoch_ms({DEC}) AS archive_name,
+            {sql.RESUME_FROM} AS dump_started_at, {DEC} AS dump_ended_at,
+            'migration-' || epoch_ms({DEC}) AS archive_name,
             (SELECT count(*) FROM next_{table}_flat) AS extracted_docs,
             {sql.count_where("action = 'inserted'")} AS inserted_rows,
             {sql.count_where("action = 'updated'")} AS updated_rows, count(*) AS target_rows
@@ -101,7 +102,8 @@ REPEATED_CATCH_UP = f"WITH {_monthly_runs()} SELECT * FROM run_7"
 
 
 def _strict_verdict(table: str) -> str:
-    blocked = [f"(SELECT status FROM {parent}_verdict) <> 'loaded'" for parent in sql.FOREIGN_KEYS.get(table, {}).values()]
+    parents = sql.FOREIGN_KEYS.get(table, {}).values()
+    blocked = [f"(SELECT status FROM {parent}_verdict) <> 'loaded'" for parent in parents]
     return f"""
         all_{table} AS MATERIALIZED (SELECT * FROM {sql.flat(table, DEC)}),
         {table}_verdict AS MATERIALIZED (

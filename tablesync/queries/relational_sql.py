@@ -55,7 +55,7 @@ _RUNS = (("first", DEC, sql.RESUME_FROM, "repaired"), ("second", _JAN, f"greates
 
 def _run_report(run: str, end: str, start: str, table: str) -> str:
     runs_so_far = f"1 + ({sql.RESUME_FROM} < {DEC})::INT" if run == "second" else "1"
-    counts = (f"{sql.count_where(f'action = {action!r}')} AS {action}_rows" for action in ("inserted", "updated", "skipped"))
+    counts = (sql.count_where(f"action = '{name}'") + f" AS {name}_rows" for name in ("inserted", "updated", "skipped"))
     return f"""
         SELECT (SELECT coalesce(max(id), 0) FROM migration_tracker) + {runs_so_far} AS run_id, '{table}' AS table_name,
             {start} AS dump_started_at, {end} AS dump_ended_at, {", ".join(counts)}, count(*) AS target_rows

@@ -79,7 +79,8 @@ FROM ({sql.union(sql.keyed(table, f"{table}_purged") for table in sql.CORE)})
 def _resynced(table: str) -> str:
     stored = f"stored_{table}"
     if "content_cid" in sql.COLUMNS[table]:
-        stored = f"(SELECT * REPLACE (spelling AS content_cid) FROM {sql.with_canonical(stored, 'content_cid', 'spelling')})"
+        respelled = sql.with_canonical(stored, "content_cid", "spelling")
+        stored = f"(SELECT * REPLACE (spelling AS content_cid) FROM {respelled})"
     differs = " OR ".join(f"s.{column} IS DISTINCT FROM t.{column}" for column in sql.COLUMNS[table])
     return f"""
         SELECT '{table}' AS table_name,

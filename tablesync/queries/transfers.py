@@ -16,7 +16,15 @@ from tablesync.operators.reports import list_rows, row_key
 from tablesync.plans.dumps import dump_collections, ingest_dumps
 from tablesync.plans.ledger import read_ledger
 from tablesync.plans.recovery import archive_window, rebuild_from_archives
-from tablesync.queries.setting import DECEMBER_1, NOVEMBER, NOVEMBER_1, OCTOBER_1, STORED_TABLES, empty_target, read_stored
+from tablesync.queries.setting import (
+    DECEMBER_1,
+    NOVEMBER,
+    NOVEMBER_1,
+    OCTOBER_1,
+    STORED_TABLES,
+    empty_target,
+    read_stored,
+)
 from tablesync.runtime.frames import literal_rows, union_labelled
 from tablesync.runtime.scratch import scratch_folder
 from tablesync.runtime.threads import for_each_table
@@ -58,7 +66,7 @@ def archive_content_address(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = archive_window(Source(spark, data_dir), CORE, NOVEMBER, archives, empty_target(spark))
     addresses = address_dump(archives / archive.name / archive.dump)
     rows = [(f"{archive.name}/{name}".rstrip("/"), *address, archive.archive_id) for name, address in addresses.items()]
-    return literal_rows(spark, sorted(rows), "path string, cid string, bytes bigint, dag_size bigint, archive_id string")
+    return literal_rows(spark, rows, "path string, cid string, bytes bigint, dag_size bigint, archive_id string")
 
 
 def restore_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,7 +161,8 @@ class Extraction:
     def _serves_as_parent(self, table: TableSpec) -> bool:
         """Only if it already reads every field that is taken from it, since any field read can make it unsound."""
         taken = {column.field_name for column in linked_table(table.collection, self._tables).columns}
-        return bool(taken) and taken <= {column.field_name for column in table.columns} and not followed_references(table)
+        read = {column.field_name for column in table.columns}
+        return bool(taken) and taken <= read and not followed_references(table)
 
     def _parents(self, collection: Collection) -> tuple[DataFrame, TableSpec]:
         with self._locks[collection]:

@@ -120,7 +120,8 @@ class Database:
         merges, deletes = {}, []
         with ExitStack() as cleanup:
             for table in sorted(batches, key=lambda table: table.depth):
-                merges[table.name] = self.dialect.merge(table, cleanup.enter_context(self._staged(table, batches[table])))
+                staging = cleanup.enter_context(self._staged(table, batches[table]))
+                merges[table.name] = self.dialect.merge(table, staging)
             for table in sorted(deleting or {}, key=lambda table: -table.depth):
                 keys = cleanup.enter_context(self._staged(table.only(table.primary_key), deleting[table]))
                 deletes.append(self.dialect.delete(table, keys))
@@ -168,7 +169,8 @@ class Database:
         key = quote(table.primary_key)
         low, high = (self._number(f"{end}({key})", staging) for end in ("MIN", "MAX"))
         width = (high - low) // self.connections + 1
-        return [f" WHERE {key} BETWEEN {start} AND {min(start + width - 1, high)}" for start in range(low, high + 1, width)]
+        starts = range(low, high + 1, width)
+        return [f" WHERE {key} BETWEEN {start} AND {min(start + width - 1, high)}" for start in starts]
 
     def _missing_constraints(self, tables: Sequence[TableSpec]) -> list[str]:
         statements = []
@@ -221,7 +223,8 @@ class Database:
 
     def _properties(self) -> dict[str, str]:
         """PostgreSQL takes text for an enum column only if the text is sent without a type."""
-        return ({"stringtype": "unspecified"} if self.url.startswith("jdbc:postgresql:") else {}) | dict(self.properties)
+        untyped_text = {"stringtype": "unspecified"} if self.url.startswith("jdbc:postgresql:") else {}
+        return {**untyped_text, **self.properties}
 
     def _options(self, relation: str) -> dict[str, str]:
         return self._properties() | {"url": self.url, "dbtable": relation}

@@ -97,8 +97,8 @@ def release_after_parents(
 
         arrived = screened_versions(table, documents_of(batch.where(F.col("parent_id").isNull()), table.collection))
         released = changes.read(log_name(table), log_schema(table), near=arrived.select("changed_at"))
-        awaited = F.col(key.column) == F.col("parent_id")
-        woken = changes.read(waiting_name(table), log_schema(table)).join(batch.select("parent_id"), awaited, "left_semi")
+        waiting = changes.read(waiting_name(table), log_schema(table))
+        woken = waiting.join(batch.select("parent_id"), F.col(key.column) == F.col("parent_id"), "left_semi")
         fresh = arrived.join(released, list(VERSION), "left_anti")
         undecided = materialize(distinct_versions(union_all([fresh, woken.withColumn("outcome", F.lit(ACCEPTED))])))
         judged = reject_orphans(undecided, {key.column: changes.read(arrivals, near=undecided.select(key.column))})

@@ -192,7 +192,8 @@ def test_the_ledger_records_the_address_of_the_archived_files(spark, awkward_dir
     with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
         assert archive_window(source, CORE, NOVEMBER, archives / "second", target).dump_cid == archive.dump_cid
 
-    parts = [list(csv.reader(io.StringIO(p.read_bytes().decode(), newline=""))) for p in dump.glob("auth_key.csv/part-*")]
+    texts = [path.read_bytes().decode() for path in dump.glob("auth_key.csv/part-*")]
+    parts = [list(csv.reader(io.StringIO(text, newline=""))) for text in texts]
     assert "secret" not in parts[0][0]
     keys = rows_of(source.sound_rows(AUTH_KEY, NOVEMBER).select("id", "name"))
     assert sorted((int(record[0]), record[1]) for part in parts for record in part[1:]) == keys

@@ -50,14 +50,14 @@ def test_a_dependant_counts_once_and_by_its_shortest_route(run):
 def test_a_profile_tells_null_from_empty_and_counts_code_points(run):
     names = [None, "", "é📦", "a", "a", "A"]
     profile = run(checks.column_profile, user_docs=[user(n, JULY, name=name) for n, name in enumerate(names)])
-    expected = {("user", "name", 6, 1, 4, 1, 2), ("user", "id", 6, 0, 6, None, None), ("pin", "status", 0, 0, 0, 0, None)}
-    assert expected < set(profile)
+    assert {("user", "name", 6, 1, 4, 1, 2), ("user", "id", 6, 0, 6, None, None)} < set(profile)
+    assert ("pin", "status", 0, 0, 0, 0, None) in profile
 
 
 def test_request_fields_are_counted_by_type_and_a_repeated_row_once(run):
     bodies = [(1, JULY, '{"attempts":1,"x":{"cid":1}}'), (1, AUGUST, '{"attempts":2}'), (2, JULY, '{"attempts":"1"}')]
     bodies += [(3, JULY, '{"cid"'), (4, JULY, "{}"), bodies[0]]
-    requests = [{"id": n, "_ts": instant(day), "collection_name": "PinRequest", "body": body} for n, day, body in bodies]
+    requests = [{"id": n, "_ts": instant(day), "collection_name": "PinRequest", "body": b} for n, day, b in bodies]
     july, august = instant(JULY), instant(AUGUST)
     assert [row[1:] for row in run(checks.request_schema_drift, request_docs=requests)] == [
         ("", "unreadable", 1, july, july, False),
@@ -110,7 +110,8 @@ def test_a_preview_counts_changed_erased_and_filled_values_of_sound_pairs(run):
     users = [user(n, day, picture=p) for n, pair in enumerate(pictures) for day, p in zip((JULY, NOVEMBER), pair)]
     users += [user(7, JULY), user(8, NOVEMBER), user(9, JULY), user(9, NOVEMBER, picture="a", name=None)]
     preview = run(comparisons.merge_preview, user_docs=users)
-    assert {("user", "picture", 5, 3, 1, 1), ("user", "updated_at", 5, 4, 0, 0), ("pin", "status", *[0] * 4)} < set(preview)
+    assert {("user", "picture", 5, 3, 1, 1), ("user", "updated_at", 5, 4, 0, 0)} < set(preview)
+    assert ("pin", "status", 0, 0, 0, 0) in preview
 
 
 def test_a_change_is_uncarried_even_if_only_the_referenced_content_changed(run):
@@ -193,7 +194,7 @@ def test_a_rehearsal_takes_all_that_belongs_to_a_sampled_user(run):
 
 def test_the_latest_known_size_is_recovered_and_not_the_largest(run):
     sizes = {JULY: 9, AUGUST: 5, SEPTEMBER: None, OCTOBER: 0, DECEMBER: 7}
-    versions = [content(1, day, LEGACY, dagSize=size) for day, size in sizes.items()] + [content(2, JULY, "never known")]
+    versions = [content(1, day, LEGACY, dagSize=size) for day, size in sizes.items()] + [content(2, JULY, "unsized")]
     expected = [(1, CANONICAL, 5, instant(AUGUST), instant(SEPTEMBER))]
     assert run(histories.recover_lost_sizes, content_docs=versions * 2) == expected
 

@@ -114,7 +114,7 @@ def test_a_micro_batch_opens_only_its_own_stretch_of_a_log(spark, target, feed,
         deliver(PIN_REQUEST, *(request(number, f"2021-07-{1 + number % 28:02d}") for number in range(2_000)))
         drain(job)
         early = [target.read(name).where("changed_at < '2021-07-02'") for name in target.tables().names()]
-        files = {path for rows in early if rows.inputFiles() for (path,) in rows.select("_metadata.file_path").collect()}
+        files = {row[0] for rows in early if rows.inputFiles() for row in rows.select("_metadata.file_path").collect()}
         # Damage made up for the test: opening one of these files would fail the job.
         originals = {Path(path.removeprefix("file:")): Path(path.removeprefix("file:")).read_bytes() for path in files}
         for path in originals:
