@@ -27,10 +27,11 @@ def keyed(docs: DataFrame) -> DataFrame:
 def with_decisions(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
     """Join each row of ``docs``, packed as ``document``, to the ``decisions`` on its ``KEY``.
 
-    The decisions are stored first. Spark then knows whether they are small enough to broadcast, and otherwise
-    sees two plain shuffles, between which it can split a document that is repeated very often.
+    Decisions grow with the corpus, so they are never broadcast, and a hash join spares sorting the texts. They are
+    stored first, which leaves two plain shuffles between which Spark can split a much repeated document.
     """
-    return docs.select(*_key(), F.struct("*").alias("document")).join(materialize(decisions), KEY, how)
+    packed = docs.select(*_key(), F.struct("*").alias("document"))
+    return packed.join(materialize(decisions).hint("shuffle_hash"), KEY, how)
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
