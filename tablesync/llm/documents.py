@@ -45,13 +45,13 @@ def uniform(*columns: Column | str) -> Column:
 
 
 def balanced_sample(rows: DataFrame, label: str, max_rows: int, seed: int = 0) -> DataFrame:
-    """At most ``max_rows`` distinct documents, shared as evenly between the non-null labels as their sizes allow.
+    """At most ``max_rows`` distinct rows, shared as evenly between the non-null labels as their sizes allow.
 
     A row's turn is a hash scaled by the size of its class, so each class has about one row per turn. Late rows
     are left at the scan, and only the turns themselves are sorted to find the last one that fits.
     """
     sizes = materialize(rows.groupBy(label).agg(F.count("*").alias("class_size")))
-    turn = uniform(F.lit(seed), "doc_id", "text", label) * F.col("class_size")
+    turn = uniform(F.lit(seed), *rows.columns) * F.col("class_size")
     turns = rows.join(sizes, label).withColumn("turn", turn)
     early = materialize(turns.where(F.col("turn") < max_rows).dropDuplicates(["turn"]))
     last = early.select("turn").orderBy("turn").limit(max_rows).agg(F.max("turn")).first()[0]

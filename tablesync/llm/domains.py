@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.llm.documents import KEY, balanced_sample, keyed, or_empty
+from tablesync.llm.documents import KEY, balanced_sample, keyed
 from tablesync.runtime.scratch import materialize
 
 WORD_BUCKETS = 2**17
@@ -31,16 +31,20 @@ class DomainClassifier:
     weights: DataFrame
 
     @classmethod
-    def fit(cls, labelled: DataFrame, domains: Collection[str], max_examples: int = 20_000) -> DomainClassifier:
-        """Count the words of at most ``max_examples`` rows (``doc_id``, ``text``, ``domain``), drawn evenly by domain.
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, domains: Collection[str], max_examples: int = 20_000
+    ) -> DomainClassifier:
+        """Learn from at most ``max_examples`` of the ``labels`` (``doc_id``, ``domain``), drawn evenly by domain.
 
-        Rows of other domains or of none are ignored, and a domain whose rows have no words is left out of the model.
+        The draw comes first, so only those texts are fetched; of several with one id, the least. Labels of other
+        domains or of none are ignored, and a domain whose examples have no words is left out of the model.
         """
         if len(domains) > MAX_DOMAINS:
             raise ValueError(f"at most {MAX_DOMAINS} domains are supported")
-        examples = labelled.select("doc_id", or_empty(F.col("text")).alias("text"), F.col("domain").cast("string"))
-        drawn = balanced_sample(examples.where(F.col("domain").isin(*domains)), "domain", max_examples)
-        words = drawn.select("domain", F.explode(_words()).alias("word"))
+        known = labels.select("doc_id", F.col("domain").cast("string")).where(F.col("domain").isin(*domains))
+        drawn = keyed(docs).join(F.broadcast(balanced_sample(known, "domain", max_examples)), "doc_id")
+        examples = drawn.groupBy("doc_id", "domain").agg(F.min("text").alias("text"))
+        words = examples.select("domain", F.explode(_words()).alias("word"))
         counts = materialize(words.groupBy(_bucket(), "domain").count())
         totals = dict(sorted(counts.groupBy("domain").sum("count").collect()))
 
@@ -53,7 +57,7 @@ class DomainClassifier:
         return cls(tuple(totals), weights)
 
     def memberships(self, docs: DataFrame) -> DataFrame:
-        """For each ``KEY`` its number of ``rows``, the ``tokens`` (words) of one, and the ``posteriors`` of the domains.
+        """For each ``KEY`` its number of ``rows``, the ``tokens`` (words) of one, and the domains' ``posteriors``.
 
         Words are far from independent, so the evidence of n words counts as that of the root of n. A mixed or
         short text thus stays shared between domains. A text without words belongs to none.

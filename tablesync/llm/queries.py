@@ -39,9 +39,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def learn_domains(spark: SparkSession, data_dir: str) -> DomainClassifier:
     """Learn from the documents that ``labels`` covers: good ones stand for their language and bad ones for junk."""
     verdicts = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    domain = F.when(F.col("quality") > 0, F.col("lang")).when(F.col("quality") == 0, JUNK)
-    return DomainClassifier.fit(docs.join(materialize(verdicts), "doc_id").withColumn("domain", domain), DOMAIN_WEIGHTS)
+    docs = read_table(spark, data_dir, "documents")
+    domain = F.when(F.col("quality") > 0, F.col("lang")).when(F.col("quality") == 0, JUNK).alias("domain")
+    labels = docs.select("doc_id", "lang").distinct().join(verdicts, "doc_id").select("doc_id", domain)
+    return DomainClassifier.fit(docs, materialize(labels), DOMAIN_WEIGHTS)
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
