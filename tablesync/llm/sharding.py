@@ -19,6 +19,7 @@ from tablesync.runtime.scratch import materialize
 HASH_BITS = 64
 # One pass over the hashes settles this many rounds of splitting.
 BITS_PER_PASS = 12
+_TASK_BITS = 30
 
 
 class Sharding(NamedTuple):
@@ -55,8 +56,15 @@ def assign_shards(docs: DataFrame, max_bytes: int) -> Sharding:
 
 
 def write_shards(documents: DataFrame, path: str) -> DataFrame:
-    """Write one Parquet file for each ``shard`` into a new folder, and return the documents as they are stored."""
-    documents.repartition("shard").write.partitionBy("shard").parquet(path, compression="zstd")
+    """Write one Parquet file for each ``shard`` into a new folder, and return the documents as they are stored.
+
+    Each task takes an equal stretch of the hash space. Hashing the shards' names would give some tasks several times
+    their share.
+    """
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    start = F.conv(F.rpad(F.substring("shard", 2, _TASK_BITS), _TASK_BITS, "0"), 2, 10).cast("bigint")
+    dealt = documents.repartitionById(tasks, F.shiftright(start * tasks, _TASK_BITS).cast("int"))
+    dealt.write.partitionBy("shard").parquet(path, compression="zstd")
     return documents.sparkSession.read.schema(documents.schema).parquet(path)
 
 
