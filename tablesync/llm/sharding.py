@@ -89,7 +89,8 @@ def _split_until_fit(rows: DataFrame, max_bytes: int) -> DataFrame:
     parent_splits = splits(*(totals[name].over(siblings) for name in ("bytes", "least", "most")))
     oversized = splits(F.col("bytes"), F.col("least"), F.col("most"))
 
-    pending = materialize(rows.select("hash", "bytes")).selectExpr("bytes", "1 AS rows", "hash AS least", "hash AS most")
+    sizes = materialize(rows.select("hash", "bytes"))
+    pending = sizes.selectExpr("bytes", "1 AS rows", "hash AS least", "hash AS most")
     settled, first = [], 0
     while True:
         last = min(first + BITS_PER_PASS - 1, HASH_BITS)
@@ -120,5 +121,5 @@ def _look_up(rows: DataFrame, directory: DataFrame) -> DataFrame:
     span = F.pow(2.0, F.greatest(bits - depth, F.lit(0))).cast("bigint")
     first = _leading(F.col("prefix"), depth, F.least(depth, F.lit(bits))) * span
     slots = directory.select(F.explode(F.sequence(first, first + span - 1)).alias("slot"), "depth", "prefix", "shard")
-    matches = [_leading(hashed, HASH_BITS, bits) == F.col("slot"), _leading(hashed, HASH_BITS, depth) == F.col("prefix")]
-    return rows.join(materialize(slots), matches)
+    in_slot = _leading(hashed, HASH_BITS, bits) == F.col("slot")
+    return rows.join(materialize(slots), in_slot & (_leading(hashed, HASH_BITS, depth) == F.col("prefix")))
