@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.times import Instant, Period, before
-from tablesync.runtime.scratch import reusable
+from tablesync.runtime.scratch import materialize
 
 VERSION = ("doc_id", "changed_at")
 
@@ -44,7 +44,7 @@ def changed_documents(versions: DataFrame, changes: DataFrame, period: Period, *
     documents. ``within`` names columns that are part of a document's identity.
     """
     identity = [*within, "doc_id"]
-    changed = reusable(changes.groupBy(identity).agg(F.max("changed_at").alias("changed_at")))
+    changed = materialize(changes.groupBy(identity).agg(F.max("changed_at").alias("changed_at")))
     earlier = versions.where(before(period.start).contains(F.col("changed_at")) & F.lit(period.start is not None))
     known = earlier.select(identity).distinct().join(changed, identity, "left_semi").withColumn("is_new", F.lit(False))
     return changed.join(known, identity, "left").fillna({"is_new": True})

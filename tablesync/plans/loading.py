@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -32,6 +32,8 @@ UNCHANGED = "unchanged"
 QUARANTINED = "quarantined"
 TAKEN = "primary key is taken"
 
+ParentKeys = Callable[[DataFrame], Mapping[str, DataFrame]]
+
 
 @dataclass(frozen=True)
 class TableLoad:
@@ -40,6 +42,16 @@ class TableLoad:
     table: TableSpec
     rows: Stored
 
+    def apply(self, changes: Transaction) -> None:
+        """Rewrite the ranges of the table that the batch changes, and bring its quarantine up to date."""
+        table = self.table
+        outdated = self.rows.only(UPDATED).select(list(dict.fromkeys([table.primary_key, *table.merge.key])))
+        side_by_side(
+            changes.spark,
+            lambda: changes.append(table.name, self.written(), removing=outdated),
+            lambda: quarantine(changes, table, self.rows, QUARANTINED),
+        )
+
     def effects(self) -> DataFrame:
         """The rows that passed screening, in the shape of ``merge_effects``."""
         return self.rows.read().where(F.col("action").isNotNull())
@@ -71,27 +83,29 @@ def prepare(flat: DataFrame, table: TableSpec) -> DataFrame:
 
 
 def prepare_unstaged(tables: Tables, flat: DataFrame, table: TableSpec) -> DataFrame:
-    """``prepare`` for rows that go to ``load_table`` directly, which must not compute many of them twice."""
+    """``prepare`` for rows that go to ``match_batch`` directly, which must not compute many of them twice."""
     rows = prepare(flat, table)
     related = [table.name, *(key.parent.name for key in table.foreign_keys)]
     joined_to = [tables.read(name) for name in related if tables.has_files(name)]
     return reusable(rows, joined_to) if joined_to or table.foreign_keys or table.has_natural_key else rows
 
 
-def load_table(changes: Transaction, table: TableSpec, prepared: DataFrame) -> TableLoad:
-    """Screen prepared rows against the parents as ``changes`` has them, and merge what passes."""
+def match_batch(changes: Transaction, table: TableSpec, prepared: DataFrame, parents: ParentKeys) -> TableLoad:
+    """Screen prepared rows against the keys that ``parents`` finds for them, and match what passes."""
     repointed = follow_id_maps(changes, table, prepared)
-    rows = reject_orphans(repointed, parent_keys(changes, table, repointed))
+    rows = reject_orphans(repointed, parents(repointed))
     if table.has_natural_key:
         rows = reject_duplicates(rows, table.merge, profile=repointed)
-    return merge_screened(changes, table, rows, table.primary_key, profile=repointed)
+    return match_screened(changes, table, rows, table.primary_key, profile=repointed)
 
 
 def load_alone(changes: Transaction, table: TableSpec, flat: DataFrame) -> TableLoad:
     """Merge flat rows into one table by itself, and so without checking its foreign keys."""
     table = table.without_foreign_keys()
     with scratch_scope():
-        return load_table(changes, table, prepare_unstaged(changes, flat, table))
+        load = match_batch(changes, table, prepare_unstaged(changes, flat, table), lambda _: {})
+        load.apply(changes)
+    return load
 
 
 def merge_into(target: Warehouse, table: TableSpec, flat: DataFrame) -> TableLoad:
@@ -100,12 +114,12 @@ def merge_into(target: Warehouse, table: TableSpec, flat: DataFrame) -> TableLoa
         return load_alone(changes, table, flat)
 
 
-def merge_screened(
+def match_screened(
     changes: Transaction, table: TableSpec, rows: DataFrame, primary_key: str | None, profile: DataFrame | None = None
 ) -> TableLoad:
-    """Merge the accepted rows, which are unique on the merge key, and quarantine the others.
+    """Write down what merging does with each row, if it is accepted. Those that are must be unique on the merge key.
 
-    The batch meets only the ranges of the table that could hold its rows, and those it changes are written anew.
+    The batch meets only the ranges of the table that could hold its rows.
     """
     if changes.has_files(table.name):
         stored = rows_near(changes, table, rows if profile is None else profile)
@@ -117,14 +131,7 @@ def merge_screened(
         effects = insert_effects(rows, table.schema, is_accepted())
 
     label = F.when(~is_accepted(), QUARANTINED).when(F.col("changed"), F.col("action")).otherwise(UNCHANGED)
-    load = TableLoad(table, changes.write(table.name, effects, label))
-    outdated = load.rows.only(UPDATED).select(list(dict.fromkeys([table.primary_key, *table.merge.key])))
-    side_by_side(
-        changes.spark,
-        lambda: changes.append(table.name, load.written(), removing=outdated),
-        lambda: quarantine(changes, table, load.rows, QUARANTINED),
-    )
-    return load
+    return TableLoad(table, changes.write(table.name, effects, label))
 
 
 def rows_near(tables: Tables, table: TableSpec, batch: DataFrame) -> DataFrame:

@@ -37,11 +37,11 @@ def parents_first(
     tables: Sequence[TableSpec],
     extract: Callable[[TableSpec], Extracted],
     finish: Callable[[TableSpec, Extracted], Result],
-    check: Callable[[TableSpec, Result], None] | None = None,
+    afterwards: Callable[[TableSpec, Result], None] | None = None,
 ) -> dict[str, Result]:
     """``extract`` all tables at once, and ``finish`` each after those that its foreign keys name.
 
-    A table is not finished if one of its parents failed. A ``check`` of its result holds no other table up.
+    A table is not finished if one of its parents failed. What is done ``afterwards`` holds no other table up.
     """
 
     def run(table: TableSpec, parents: list[Future]) -> Result:
@@ -50,10 +50,10 @@ def parents_first(
             parent.result()
         return finish(table, extracted)
 
-    def checked(table: TableSpec) -> Result:
+    def completed(table: TableSpec) -> Result:
         result = futures[table.name].result()
-        if check:
-            check(table, result)
+        if afterwards:
+            afterwards(table, result)
         return result
 
     futures: dict[str, Future] = {}
@@ -61,7 +61,7 @@ def parents_first(
         for table in sorted(tables, key=lambda table: table.depth):
             parents = [futures[key.parent.name] for key in table.foreign_keys if key.parent.name in futures]
             futures[table.name] = _submit(pool, spark, partial(run, table, parents))
-        return for_each_table(spark, tables, checked)
+        return for_each_table(spark, tables, completed)
 
 
 def _submit(pool: ThreadPoolExecutor, spark: SparkSession, step: Callable[[], Result]) -> Future:

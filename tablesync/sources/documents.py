@@ -25,6 +25,7 @@ from tablesync.operators.mapping import (
 from tablesync.operators.versions import VERSION, as_versions, distinct_versions, latest_versions
 from tablesync.runtime.frames import union_all, union_labelled
 from tablesync.runtime.scratch import materialize, reusable
+from tablesync.runtime.sizes import reads_little
 
 DAY_FOLDER = "change_date"
 
@@ -108,9 +109,9 @@ class Source:
         return linked
 
     def parents(self, table: TableSpec, end: Instant | None, named: Sequence[DataFrame]) -> DataFrame:
-        """The rows of a ``linked_table`` as of ``end``. Given frames of ids, only those are shuffled and converted."""
+        """The rows of a ``linked_table`` as of ``end``. A large collection is first cut down to the ids ``named``."""
         documents = self.documents(table.collection, before(end))
-        if named:
+        if named and not reads_little(documents):
             documents = documents.join(reusable(union_all(named).distinct()), "id", "left_semi")
         return flatten_for_linking(documents, table)
 

@@ -203,6 +203,10 @@ class Transaction(Tables):
         for name in names:
             self._layouts.pop(name, None)
 
+    def snapshot(self) -> Tables:
+        """The tables as they are now, unaffected by later changes."""
+        return Tables(self.root, self.manifest())
+
     def manifest(self) -> dict:
         tables = {name: vars(layout) | {"schema": layout.schema.jsonValue()} for name, layout in self._layouts.items()}
         return {"tables": tables, "marks": self.marks}
@@ -232,10 +236,13 @@ class Transaction(Tables):
             cuts.update(split_points(rows.where(range_number(position, starts[1:]).isin(large)), position, pieces))
         cuts = sorted(cuts)
 
-        label = range_number(position, cuts[1:]) if cuts[1:] else F.lit(0)
-        written = self.write(name, rows.repartition(label) if cuts[1:] else rows, label)
+        if cuts[1:]:
+            label = range_number(position, cuts[1:])
+            written = self.write(name, rows.repartition(label), label)
+        else:
+            written = self.write(name, rows)
         kept = [part for index, part in enumerate(layout.ranges) if index not in touched]
-        ranges = sorted([*kept, *(Range(cuts[int(index)], [folder]) for index, folder in written.folders.items())])
+        ranges = sorted([*kept, *(Range(cuts[int(n or 0)], [folder]) for n, folder in written.folders.items())])
         return [first._replace(start=_LOWEST) for first in ranges[:1]] + ranges[1:]
 
     def _size(self, folders: Sequence[str]) -> int:

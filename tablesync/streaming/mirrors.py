@@ -13,9 +13,10 @@ from tablesync.model.spec import TableSpec
 from tablesync.operators.constraints import require_filled
 from tablesync.operators.screening import drop_superseded
 from tablesync.plans.catch_up import single_table_group
-from tablesync.plans.loading import merge_screened
+from tablesync.plans.loading import match_screened
 from tablesync.runtime.frames import literal_rows
 from tablesync.runtime.scratch import materialize
+from tablesync.runtime.sizes import reads_little
 from tablesync.runtime.threads import side_by_side
 from tablesync.sources.csv_dumps import stream_dumps
 from tablesync.sources.documents import Source, documents_of
@@ -46,7 +47,9 @@ def mirror_table(
     def merge(changes: Transaction, documents: DataFrame) -> None:
         linked = final or source.linked(table, needed_by=documents)
         newest = drop_superseded(screened_versions(table, documents, linked), table.merge)
-        merge_screened(changes, table, materialize(newest) if changes.has_files(table.name) else newest, None)
+        if changes.has_files(table.name) and not reads_little(changes.read(table.name)):
+            newest = materialize(newest)
+        match_screened(changes, table, newest, primary_key=None).apply(changes)
 
     def apply(changes: Transaction, batch: DataFrame, batch_id: int) -> None:
         changes.marks[owned] = 1

@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from tablesync.functions.times import ALL_TIME, Period, before, instant, utc_day
 from tablesync.model.spec import ColumnSpec
 from tablesync.model.storage_service import CONTENT, PIN, PIN_LOCATION, PIN_REQUEST, UPLOAD, USER
+from tablesync.operators import versions
 from tablesync.queries import comparisons, extraction
 from tablesync.sources.documents import Extraction, Source
 from tests.awkward_data import spellings
@@ -106,9 +109,14 @@ def test_the_tables_of_a_run_share_one_stored_lookup_of_contents(spark, period):
 
 
 def test_an_incremental_scan_bounds_the_changes_of_each_indexed_collection(spark):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = plan_of(extraction.incremental_scan(spark, data_dir("sf0.001")))
-    assert plan.count("GreaterThanOrEqual(_ts") >= 8 and "data:struct" not in plan
+    with (
+        settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}),
+        mock.patch.object(versions, "materialize", wraps=versions.materialize) as stored,
+    ):
+        earlier = plan_of(extraction.incremental_scan(spark, data_dir("sf0.001")))
+        window = plan_of(*stored.call_args.args)
+    assert window.count("GreaterThanOrEqual(_ts") == 8 and window.count("Exchange") == 1
+    assert earlier.count("LeftSemi") == 9 and "data:struct" not in window + earlier
 
 
 def test_old_and_new_versions_come_from_one_scan_of_each_collection(spark):
