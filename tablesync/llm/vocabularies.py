@@ -5,7 +5,9 @@ from __future__ import annotations
 import base64
 import json
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import regex
@@ -16,8 +18,6 @@ BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 
 # SentencePiece writes a space as this character.
 SPACE = "▁"
-_SPACED_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-_INNER_SPACE = re.compile(f"[^{SPACE}]{SPACE}")
 
 
 class PieceVocabulary:
@@ -30,7 +30,7 @@ class PieceVocabulary:
         self._ranks = {model.id_to_piece(i): -model.get_score(i) for i in ordinary}
         if not any(map(model.is_byte, ids)) or any(map(model.is_unused, ids)) or not self._is_built_by_merges():
             raise ValueError("only plain BPE models with byte fallback can be counted")
-        self._cuts_at_spaces = not any(map(_INNER_SPACE.search, self._ranks))
+        self._chunk = _chunk_pattern(self._ranks)
 
     def _is_built_by_merges(self) -> bool:
         ranks = self._ranks
@@ -41,8 +41,7 @@ class PieceVocabulary:
 
     def chunks(self, text: str) -> list[str]:
         """Stretches that no piece reaches across."""
-        normalized = self._model.normalize(text)
-        return _SPACED_WORD.findall(normalized) if self._cuts_at_spaces else [normalized]
+        return self._chunk.findall(self._model.normalize(text))
 
     def symbols(self, chunk: str) -> list[str | None]:
         """Known characters, and for each byte of an unknown one a None, which never merges."""
@@ -52,6 +51,25 @@ class PieceVocabulary:
         return self._ranks.get(left + right)
 
 
+def _chunk_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Cut before spaces and around words, so that a word is the same chunk whatever punctuation follows it.
+
+    Words consist of the characters that some chain of pieces joins to the letter e, so no piece spans their ends.
+    """
+    neighbours = defaultdict(set)
+    for left, right in {pair for piece in pieces for pair in pairwise(piece.lstrip(SPACE))}:
+        neighbours[left].add(right)
+        neighbours[right].add(left)
+    if SPACE in neighbours:
+        return re.compile(".+", re.DOTALL)
+    letters, reached = set(), {"e"}
+    while reached:
+        letters |= reached
+        reached = {other for letter in reached for other in neighbours[letter]} - letters
+    word = re.escape("".join(sorted(letters)))
+    return re.compile(f"{SPACE}*(?:[{word}]+|[^{SPACE}{word}]+)|{SPACE}+")
+
+
 class ByteVocabulary:
     """A byte-level BPE model. Each of its ``added`` strings is one token wherever it stands."""
 
