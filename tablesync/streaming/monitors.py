@@ -13,9 +13,9 @@ from tablesync.operators.fields import read_field
 from tablesync.operators.versions import VERSION, as_versions
 from tablesync.plans.ledger import coverage_of
 from tablesync.plans.validation import COUNTER_SCHEMA
-from tablesync.runtime.frames import literal_rows, union_all, union_labelled, with_costly_columns
+from tablesync.runtime.frames import literal_rows, union_labelled, with_costly_columns
 from tablesync.sources.warehouse import Tables, Transaction, Warehouse
-from tablesync.streaming.runner import StreamJob, first_arrivals
+from tablesync.streaming.runner import StreamJob, arrival_tallies, first_arrivals
 
 RUNNING_COUNTERS = "running_metrics"
 HOURLY_BACKLOG = "hourly_backlog"
@@ -33,13 +33,14 @@ def count_documents(streams: Mapping[Counter, DataFrame], target: Warehouse) ->
         return versions.where(F.col("created") >= at(counter.since))
 
     qualifying = union_labelled({counter.key: counted(counter) for counter in streams}, "metric_key")
-    firsts = first_arrivals(qualifying.drop("created"), ["metric_key", "id"]).selectExpr("metric_key", "1L AS value")
-    gains = union_all([firsts, qualifying.select("metric_key", F.col("created").alias("updated"))])
+    identity = ["metric_key", "id"]
+    documents = arrival_tallies(qualifying, identity, F.max("created").alias("updated"))
 
     def apply(changes: Transaction, batch: DataFrame, batch_id: int) -> None:
-        changes.replace(RUNNING_COUNTERS, _added_up(changes.read(RUNNING_COUNTERS, COUNTER_SCHEMA).union(batch)))
+        gains = first_arrivals(batch, identity).select("metric_key", F.col("is_first").cast("bigint"), "updated")
+        changes.replace(RUNNING_COUNTERS, _added_up(changes.read(RUNNING_COUNTERS, COUNTER_SCHEMA).union(gains)))
 
-    return StreamJob("count_documents", gains, target, apply)
+    return StreamJob("count_documents", documents, target, apply)
 
 
 def read_running_counters(tables: Tables, counters: Sequence[Counter]) -> DataFrame:
@@ -56,10 +57,11 @@ def monitor_backlog(streams: Mapping[str, DataFrame], ledger: DataFrame, target:
     """Keep, per table and UTC hour, the number of versions and of those that no run of ``ledger`` covers."""
     coverage = coverage_of(ledger)
     segments = coverage.segments()
+    identity = ["table_name", *VERSION]
     versions = union_labelled({name: as_versions(stream) for name, stream in streams.items()})
 
     def apply(changes: Transaction, batch: DataFrame, batch_id: int) -> None:
-        gains = coverage.annotate_with(batch, segments).select(
+        gains = coverage.annotate_with(first_arrivals(batch, identity).where("is_first"), segments).select(
             "table_name",
             utc_hour(F.col("changed_at")),
             F.lit(1).cast("bigint"),
@@ -70,4 +72,4 @@ def monitor_backlog(streams: Mapping[str, DataFrame], ledger: DataFrame, target:
         totals = [F.sum(name).alias(name) for name in ("versions", "backlog")]
         changes.replace(HOURLY_BACKLOG, hours.agg(*totals, F.max("last_change").alias("last_change")))
 
-    return StreamJob("monitor_backlog", first_arrivals(versions, ["table_name", *VERSION]), target, apply)
+    return StreamJob("monitor_backlog", arrival_tallies(versions, identity), target, apply)

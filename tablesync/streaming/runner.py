@@ -8,15 +8,15 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablesync.runtime.frames import union_all
 from tablesync.runtime.scratch import scratch_scope
 from tablesync.runtime.session import STREAM_SETTINGS
 from tablesync.sources.warehouse import Transaction, Warehouse
 
-_SALTS = 64
 # Starting a stream changes the session's settings for a moment.
 _starting = threading.Lock()
 
@@ -60,13 +60,20 @@ class StreamJob:
         return token.read_text()
 
 
-def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The first row of each key that the stream ever has. There is no watermark: a row counts however late it comes.
+def arrival_tallies(stream: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """A stream for ``first_arrivals``: the running count and ``aggregates`` of each key in a batch, and -1 per row.
 
-    Repeats are dropped in two steps, the first of which spreads the copies of a busy key over several tasks.
+    Unlike ``dropDuplicates`` this is an aggregate, so the copies of a busy key are combined before the
+    shuffle. There is no watermark, because a row counts however late it comes.
     """
-    spread = stream.withColumn("_salt", F.spark_partition_id() % _SALTS).dropDuplicates([*key, "_salt"])
-    return spread.drop("_salt").dropDuplicates(list(key))
+    totals = stream.groupBy(*key).agg(F.count("*").alias("_tally"), *aggregates)
+    return union_all([totals, stream.select(*key, F.lit(-1).alias("_tally"))])
+
+
+def first_arrivals(tallies: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row for each key in a micro-batch, with ``is_first`` if that batch holds all of the key's rows so far."""
+    aggregates = (F.max(name).alias(name) for name in tallies.columns if name not in (*key, "_tally"))
+    return tallies.groupBy(*key).agg((F.sum("_tally") == 0).alias("is_first"), *aggregates)
 
 
 @contextmanager
