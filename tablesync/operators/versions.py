@@ -46,7 +46,7 @@ def changed_documents(versions: DataFrame, changes: DataFrame, period: Period, *
     identity = [*within, "doc_id"]
     changed = materialize(changes.groupBy(identity).agg(F.max("changed_at").alias("changed_at")))
     earlier = versions.where(before(period.start).contains(F.col("changed_at")) & F.lit(period.start is not None))
-    known = earlier.select(identity).distinct().join(changed, identity, "left_semi").withColumn("is_new", F.lit(False))
+    known = earlier.select(identity).distinct().join(changed, "doc_id", "left_semi").withColumn("is_new", F.lit(False))
     return changed.join(known, identity, "left").fillna({"is_new": True})
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -32,11 +33,6 @@ class Location:
         system, path = self._hadoop()
         return system.exists(path)
 
-    def size(self) -> int:
-        """The bytes in all files below this path."""
-        system, path = self._hadoop()
-        return system.getContentSummary(path).getLength()
-
     def names(self, pattern: str = "*") -> list[str]:
         """The names in this folder that match a glob pattern, in ascending order."""
         system, path = (self / pattern)._hadoop()
@@ -99,3 +95,9 @@ class OwnFolder(Location):
     def remove_at_exit(self) -> None:
         system, path = self._hadoop()
         system.deleteOnExit(path)
+
+
+def total_size(spark: SparkSession, paths: Iterable[str]) -> int:
+    """The bytes in all files at or below the given paths."""
+    configuration, as_path = spark._jsc.hadoopConfiguration(), getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    return sum(path.getFileSystem(configuration).getContentSummary(path).getLength() for path in map(as_path, paths))

@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "6",
     # A migration runs hundreds of distinct stages; the default of 100 would compile each one again.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Stages with the same code, such as the scans of several collections, then share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     **_SHARED_WORKERS,
 }

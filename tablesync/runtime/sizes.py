@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablesync.runtime.folders import Location
+from tablesync.runtime.folders import total_size
 
 # More files than this are not measured one by one; they count as large.
 _MOST_SMALL_FILES = 256
@@ -15,7 +15,7 @@ _MOST_SMALL_FILES = 256
 def reads_little(rows: DataFrame) -> bool:
     """Whether ``rows`` come from files that together are within ``spark.sql.autoBroadcastJoinThreshold``."""
     spark, files = rows.sparkSession, rows.inputFiles()
-    return 0 < len(files) <= _MOST_SMALL_FILES and sum(Location(spark, file).size() for file in files) <= _limit(spark)
+    return 0 < len(files) <= _MOST_SMALL_FILES and total_size(spark, files) <= _limit(spark)
 
 
 def _limit(spark: SparkSession) -> int:

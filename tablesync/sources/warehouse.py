@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType, TimestampType
 
 from tablesync.functions.ranges import range_number, split_points
-from tablesync.runtime.folders import Location
+from tablesync.runtime.folders import Location, total_size
 from tablesync.runtime.frames import literal_rows, union_all
 from tablesync.runtime.threads import side_by_side
 
 # A range that grows beyond this many bytes is cut into pieces of half the size.
 RANGE_BYTES = 2**28
 RANGE_BYTES_SETTING = "spark.tablesync.rangeBytes"
+_FILE_BYTES = 2**24
 _LOWEST = -(2**63)
 # The manifest says what is complete, so a marker file in each folder would tell nothing.
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
@@ -240,13 +241,13 @@ class Transaction(Tables):
             label = range_number(position, cuts[1:])
             written = self.write(name, rows.repartition(label), label)
         else:
-            written = self.write(name, rows)
+            written = self.write(name, rows.coalesce(1 + int(sum(sizes.values()) // _FILE_BYTES)))
         kept = [part for index, part in enumerate(layout.ranges) if index not in touched]
         ranges = sorted([*kept, *(Range(cuts[int(n or 0)], [folder]) for n, folder in written.folders.items())])
         return [first._replace(start=_LOWEST) for first in ranges[:1]] + ranges[1:]
 
     def _size(self, folders: Sequence[str]) -> int:
-        return sum(_locate(self.root, folder).size() for folder in folders)
+        return total_size(self.spark, (_locate(self.root, folder).path for folder in folders))
 
 
 class Warehouse:
