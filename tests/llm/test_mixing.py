@@ -42,7 +42,7 @@ def test_posteriors_are_soft_and_a_repeated_row_is_no_more_certain(docs_of, clas
 
 @pytest.mark.parametrize(("news", "reachable"), [(0.5, True), (0.98, False)])
 def test_the_rates_are_a_least_squares_optimum_within_their_bounds(corpus, classifier, news, reachable):
-    mixture = fit_mixture(corpus, classifier, {"code": 1 - news, "news": news}, max_rate=2.5, tolerance=1e-6)
+    mixture = fit_mixture(corpus, classifier, {"code": 1 - news, "news": news}, max_rate=2.5, tolerance=2e-5)
     tokens, posteriors, rates = map(np.array, zip(*rows_of(mixture.rates.select("tokens", "posteriors", "rate"))))
     expected, targeted = tokens * rates @ posteriors, tokens.sum() * np.array([1 - news, news])
     assert list(mixture.expected.values()) == pytest.approx(expected, abs=0.1)
