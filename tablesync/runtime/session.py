@@ -12,6 +12,8 @@ _SHARED_WORKERS = {"spark.sql.artifact.isolation.enabled": "false"}
 # Results never depend on these settings; speed and memory use do.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Every adaptive step describes its whole plan for the event log, which in the long form is slow.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
