@@ -133,7 +133,7 @@ def test_predicted_durations_beat_the_training_mean(spark, folder):
 def test_one_run_or_none_is_enough_to_train_on(spark, source_of, tmp_path, duration, predicted):
     july, august, september = (instant(f"2021-0{month}-01") for month in (7, 8, 9))
     runs = [(1, None, duration, july, august, None), (2, None, 9, august, september, None)]
-    ledger = literal_rows(spark, runs, LEDGER_SCHEMA)
+    ledger = literal_rows(spark, [(*run, None) for run in runs], LEDGER_SCHEMA)
     result = cutover.predict_durations(ledger, source_of().change_log([USER]), september, str(tmp_path))
     assert rows_of(result) == [(2, 0, 9, predicted)]
 
