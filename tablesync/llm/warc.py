@@ -7,6 +7,7 @@ import string
 import uuid
 import zlib
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
@@ -47,6 +48,7 @@ _FIELD_OF_COLUMN = {
 }
 _BATCH_BYTES = 2**23
 _BATCH_ROWS = 10_000
+_RENAMES_AT_ONCE = 32
 
 
 class Salvage(NamedTuple):
@@ -83,9 +85,13 @@ def write_archives(
     lines = linked.mapInArrow(members, "line binary").select(F.col("line").cast("string"))
     lines.write.option("maxRecordsPerFile", records_per_file).text(path, compression="none", lineSep="\0")
     folder = Location(pages.sparkSession, path)
-    for name in folder.names("part-*.txt"):
+
+    def name_as_archive(name: str) -> None:
         (folder / name).move_to(folder / f"{name.removesuffix('.txt')}.warc.gz")
 
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(name_as_archive, folder.names("part-*.txt")))
+
 
 def _as_line(record: bytes) -> bytes:
     """The record's gzip member without the zero byte that the text writer puts after each row.
@@ -130,7 +136,9 @@ def read_archives(
 
     Both lie in bytes [``start``, ``end``) of ``file``. A gap has only a ``problem``: a wrong CRC, length or digest,
     a malformed header, or more than ``max_record_bytes``. Reading resumes at the next gzip member or version line
-    that passes the checks, so damage costs only the records it touches. Empty files give no rows.
+    that passes the checks, so damage costs only the records it touches. A file that was compressed whole must fit
+    ``max_record_bytes``; if it is damaged, the records that still inflate and match their digests are kept. Empty
+    files give no rows.
 
     Args:
         open_file: opens a file's URI for seeking, inside a task. Memory then follows the largest record. Without

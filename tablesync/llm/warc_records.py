@@ -8,7 +8,9 @@ import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, replace
+from itertools import chain
 from typing import BinaryIO
 
 GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -20,6 +22,8 @@ _LONGEST_START = len(b"WARC/0.18\r\n")
 _START = re.compile(re.escape(GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _FIELD = re.compile(rb"([!-9;-~]+):(.*)\r\n")
 _CHUNK_BYTES = 2**14
+# Fields of records that hold only a part of the payload that their payload digest stands for.
+_PARTIAL = ("warc-truncated", "warc-segment-number")
 
 
 class Damage(Exception):
@@ -28,12 +32,16 @@ class Damage(Exception):
 
 @dataclass(frozen=True)
 class Record:
-    """A record that passed all checks, with lower-case field names. It lies in [start, end) of its file."""
+    """A record that passed all checks, with lower-case field names. It lies in [start, end) of its file.
+
+    It is ``verified`` if one of those checks was a digest of its own.
+    """
 
     start: int
     end: int
     fields: dict[str, str]
     payload: bytes
+    verified: bool
 
 
 @dataclass(frozen=True)
@@ -61,9 +69,12 @@ def scan(source: BinaryIO, max_bytes: int = MAX_RECORD_BYTES, *, inflate: bool =
 
     After a failed check the search goes on from the next byte, since a damaged length cannot be trusted. A gap
     ends at the first member or version line that passes. At most one member of ``max_bytes`` is held at a time.
+
+    A damaged member of several records, such as a file that was compressed whole, is a gap too. The records in it
+    that can still be inflated and verified are rescued, and come before that gap.
     """
     size = source.seek(0, io.SEEK_END)
-    position, gap = 0, None
+    position, gap, rescued_until = 0, None, {}
     while position < size:
         source.seek(position)
         compressed = inflate and source.read(len(GZIP_MAGIC)) == GZIP_MAGIC
@@ -71,9 +82,16 @@ def scan(source: BinaryIO, max_bytes: int = MAX_RECORD_BYTES, *, inflate: bool =
         try:
             found = _read_member(source, max_bytes) if compressed else [_read_record(source, max_bytes)]
         except Damage as damage:
+            for record in _rescue(source, position, max_bytes) if compressed else ():
+                rescued_until[record.fields["warc-record-id"]] = record.end
+                yield record
             gap = gap or Gap(position, size, str(damage))
             position = _next_start(source, position + 1, size)
             continue
+        # Gzip stores what it cannot shrink as it is, so the search may meet a rescued record a second time.
+        if not compressed and position < rescued_until.get(found[0].fields["warc-record-id"], 0):
+            position = source.tell()
+            continue
         if gap:
             yield replace(gap, end=position)
         position, gap = source.tell(), None
@@ -107,6 +125,25 @@ def _read_member(source: BinaryIO, max_bytes: int) -> Iterator[Record | Gap]:
     return (replace(entry, start=start, end=end) for entry in scan(content, max_bytes, inflate=False))
 
 
+def _rescue(source: BinaryIO, start: int, max_bytes: int) -> Iterator[Record]:
+    """The verified records in the member at ``start``, on which ``source`` has just failed.
+
+    A member of a single record gives none: if its block is sound, the damage may well lie in its header.
+    """
+    end, inflater, content = source.tell(), zlib.decompressobj(wbits=31), io.BytesIO()
+    source.seek(start)
+    with suppress(zlib.error):
+        # A call that fails returns nothing, so the last chunk goes in byte by byte.
+        while (left := end - source.tell()) > 0:
+            content.write(inflater.decompress(source.read(_CHUNK_BYTES if left > _CHUNK_BYTES else 1)))
+    entries = scan(content, max_bytes, inflate=False)
+    first = next(entries, None)
+    if isinstance(first, Record) and _VERSION_LINE.match(content.getvalue(), first.end):
+        for entry in chain([first], entries):
+            if isinstance(entry, Record) and entry.verified:
+                yield replace(entry, start=start, end=source.tell())
+
+
 def _read_record(source: BinaryIO, max_bytes: int) -> Record:
     start = source.tell()
     if not _VERSION_LINE.fullmatch(source.readline(_LONGEST_START)):
@@ -117,13 +154,19 @@ def _read_record(source: BinaryIO, max_bytes: int) -> Record:
         raise Damage("malformed header")
     if int(length) > max_bytes:
         raise Damage("oversized record")
-    block = source.read(int(length))
+    # The end is looked at first, so that a damaged length does not make all that it claims be read.
+    block_start = source.tell()
+    source.seek(block_start + int(length))
     if source.read(len(BLANK_LINE)) != BLANK_LINE:
         raise Damage("wrong length")
-    if not _has_digest(block, fields.get("warc-block-digest", "")):
-        raise Damage("wrong digest")
+    source.seek(block_start)
+    block = source.read(int(length))
     is_http = fields.get("content-type", "").startswith("application/http")
-    return Record(start, source.tell(), fields, block.partition(BLANK_LINE)[2] if is_http else block)
+    head, _, payload = block.partition(BLANK_LINE) if is_http else (b"", b"", block)
+    verified = _verify(block, fields.get("warc-block-digest", ""))
+    if not verified and _holds_plain_payload(fields, head):
+        verified = _verify(payload, fields.get("warc-payload-digest", ""))
+    return Record(start, source.seek(len(BLANK_LINE), io.SEEK_CUR), fields, payload, verified)
 
 
 def _read_fields(source: BinaryIO, max_bytes: int) -> dict[str, str]:
@@ -141,10 +184,18 @@ def _read_fields(source: BinaryIO, max_bytes: int) -> dict[str, str]:
     return fields
 
 
-def _has_digest(block: bytes, label: str) -> bool:
-    """Digests come in base32 or hex. A missing one, or one of an unknown kind, cannot speak against a block."""
+def _holds_plain_payload(fields: Mapping[str, str], http_head: bytes) -> bool:
+    """Whether the bytes at hand are those of the payload digest. Writers disagree on that of a chunked response."""
+    is_whole = fields["warc-type"] in ("response", "resource") and fields.keys().isdisjoint(_PARTIAL)
+    return is_whole and b"\ntransfer-encoding:" not in http_head.lower() and b"\n\n" not in http_head
+
+
+def _verify(content: bytes, label: str) -> bool:
+    """Check a digest in base32 or hex. False if it is missing or of an unknown kind, which is no sign of damage."""
     algorithm, _, value = label.lower().partition(":")
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
-        return True
-    digest = hashlib.new(algorithm, block).digest()
-    return value.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+        return False
+    digest = hashlib.new(algorithm, content).digest()
+    if value.rstrip("=") not in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("=")):
+        raise Damage("wrong digest")
+    return True
