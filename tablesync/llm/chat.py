@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.llm.documents import or_empty
-from tablesync.operators.ordering import number_rows
+from tablesync.operators.ordering import TOTAL, in_ranges, over_earlier
 from tablesync.runtime.scratch import materialize
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 _ORDER = ["turn", "role", "text"]
+# Spark gathers a sample of a range sort's keys in one place, so a key holds only this much of a text.
+_KEY_CHARS = 256
 _BLOCKS = "array<struct<role: string, texts: array<string>>>"
 _SPANS = "array<struct<start: int, end: int>>"
 
@@ -34,12 +36,15 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
-def format_chats(turns: DataFrame, *, trained_role: str = "assistant", segment_turns: int = 1_024) -> DataFrame:
+def format_chats(
+    turns: DataFrame, *, trained_role: str = "assistant", segment_turns: int = 1_024, turn_bytes: int = 2**14
+) -> DataFrame:
     """Format ``turns`` (``conv_id``, ``turn``, ``role``, ``text``), which are shuffled once.
 
     Returns ``conv_id``, ``segment``, ``is_whole``, the ``formatted`` text and its ``loss_spans``: the code points
     [``start``, ``end``) of each text of the ``trained_role``. A conversation of more than ``segment_turns`` comes
-    as several segments, numbered from 0, which make up the whole when they are joined.
+    as several segments, numbered from 0, which make up the whole when they are joined. A long text counts as one
+    turn for each ``turn_bytes``, so that a segment's size is bounded too, but it is never cut.
 
     Null roles and texts are empty. Null turn numbers come first, ties are ordered by role and text, and a repeated
     row is a repeated turn. The rows with a null id are one conversation.
@@ -47,7 +52,7 @@ def format_chats(turns: DataFrame, *, trained_role: str = "assistant", segment_t
     rows = turns.select("conv_id", "turn", *(or_empty(F.col(name)).alias(name) for name in ("role", "text")))
     ordered = F.sort_array(F.collect_list(F.struct(*_ORDER)))
     merged = F.aggregate(ordered, F.array().cast(_BLOCKS), _add_turn).alias("blocks")
-    blocks = _in_segments(rows, segment_turns).groupBy("conv_id", "segment", "is_whole").agg(merged)
+    blocks = _in_segments(rows, segment_turns, turn_bytes).groupBy("conv_id", "segment", "is_whole").agg(merged)
     formatted = F.array_join(F.transform("blocks", _render), "")
     return blocks.withColumns({"formatted": formatted, "loss_spans": _spans(trained_role)}).drop("blocks")
 
@@ -69,16 +74,21 @@ def masked_texts(formatted: Column, spans: Column) -> Column:
     return F.transform(spans, lambda span: unescape(F.substr(formatted, span.start + 1, span.end - span.start)))
 
 
-def _in_segments(rows: DataFrame, segment_turns: int) -> DataFrame:
-    """Long conversations are numbered by a range sort, so that none has to pass through a single task."""
+def _in_segments(rows: DataFrame, segment_turns: int, turn_bytes: int) -> DataFrame:
+    """Long conversations are measured off in a range sort, so that none has to pass through a single task."""
     rows = rows.withColumns({"conversation": F.struct("conv_id"), "segment": F.lit(0), "is_whole": F.lit(True)})
-    long = materialize(rows.groupBy("conversation").count().where(F.col("count") > segment_turns))
+    weight = F.least(F.greatest(F.ceil(F.octet_length("text") / turn_bytes), F.lit(1)), F.lit(segment_turns))
+    weights = rows.groupBy("conversation").agg(F.sum(weight).alias("weight"))
+    long = materialize(weights.where(F.col("weight") > segment_turns))
     if long.isEmpty():
         return rows
-    numbered = number_rows(rows.join(long, "conversation", "left_semi"), "number", ["conv_id", *_ORDER])
-    firsts = materialize(numbered.groupBy("conversation").agg(F.min("number").alias("first")))
-    segment = ((F.col("number") - F.col("first")) / segment_turns).cast("int")
-    cut = numbered.join(firsts, "conversation").withColumns({"segment": segment, "is_whole": F.lit(False)})
+    # Equal texts may go to different ranges; those that may differ beyond the key are sorted within one.
+    tie = F.when(F.length("text") < _KEY_CHARS, F.monotonically_increasing_id())
+    keys = {"opening": F.substring("text", 1, _KEY_CHARS), "tie": tie}
+    keyed = materialize(rows.join(long, "conversation", "left_semi").withColumns(keys))
+    ranged = in_ranges(keyed, ["conv_id", "turn", "role", *keys])
+    placed = over_earlier(ranged, "before", TOTAL, weight, key=["conversation"], order=_ORDER)
+    cut = placed.withColumns({"segment": (F.col("before") / segment_turns).cast("int"), "is_whole": F.lit(False)})
     return rows.join(long, "conversation", "left_anti").unionByName(cut.select(rows.columns))
 
 

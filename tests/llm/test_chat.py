@@ -13,7 +13,7 @@ from tablesync.llm.chat import END, SEPARATOR, START, format_chats, parse_turns
 from tablesync.llm.queries import chat_digests
 from tablesync.runtime.frames import literal_rows
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
-from tests.support import in_order, plan_of, rows_of
+from tests.support import in_order, plan_of, rows_of, settings
 
 FRAGMENTS = [START, SEPARATOR, END, "<", "|", "\\", "<\\|", "$1", "\n", "assistant\n", "😀", "%0A", "+"]
 
@@ -71,5 +71,15 @@ def test_a_huge_conversation_is_formatted_in_bounded_segments_that_make_up_the_w
     assert rows_of(chat_digests(turns_of(rows)).drop("formatted_chars")) == digests(rows)
 
 
+def test_a_few_long_turns_are_shared_between_segments_whole_and_in_order(spark, turns_of):
+    texts = ["x" * 300 + ending for ending in "abcde"] + ["y" * 5_000, "z"]
+    rows = [(1, 0, "user", text) for text in reversed(texts)] + [(2, 0, "user", "y" * 5_000)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        segments = format_chats(turns_of(rows), segment_turns=8, turn_bytes=100)
+        found = rows_of(segments.select("conv_id", "segment", "is_whole", parse_turns(F.col("formatted")).text))
+    shared = [(1, number, False, part) for number, part in enumerate([texts[:2], texts[2:4], texts[4:6], texts[6:]])]
+    assert found == [*shared, (2, 0, True, ["y" * 5_000])]
+
+
 def test_no_turns_give_no_conversations(turns_of):
     assert rows_of(chat_digests(turns_of([]))) == []
