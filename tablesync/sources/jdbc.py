@@ -7,6 +7,7 @@ once. Where the database keeps timestamps without a zone, run the JVMs in UTC.
 
 from __future__ import annotations
 
+import math
 import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -22,7 +23,7 @@ from tablesync.model.spec import TableSpec
 from tablesync.operators.constraints import ConstraintError
 from tablesync.runtime.scratch import runs_in_one_process
 from tablesync.runtime.threads import side_by_side
-from tablesync.sources.dialects import DERBY, Dialect, quote
+from tablesync.sources.dialects import DERBY, Dialect, literal, quote
 
 URL_SETTING = "spark.tablesync.jdbc.url"
 CONNECTIONS_SETTING = "spark.tablesync.jdbc.connections"
@@ -32,6 +33,8 @@ PROPERTY_SETTINGS = "spark.tablesync.jdbc.property."
 CONNECT_WAITS = (0.1, 0.4, 1.6, 6.4, 25.6)
 # The class of SQL states that stand for a failed connection.
 _UNREACHABLE = "08"
+# The types of key that can bound a range, and how to read each from the text that the database gives.
+_BOUND_TYPES = {"int": int, "bigint": int, "string": str}
 _ARRIVAL = '"arrival"'
 
 
@@ -84,10 +87,11 @@ class Database:
         self.execute(*self._missing_constraints(tables))
 
     def read(self, table: TableSpec) -> DataFrame:
-        """A table, read over several connections. Filters and column choices run in the database."""
-        options = self._options(quote(table.name)) | {"fetchsize": str(self.batch_rows)}
-        reader = self.spark.read.format("jdbc").options(**options, **self._strides(table))
-        return reader.load().select(table.column_names)
+        """A table, read in key ranges of equally many rows. Filters and column choices run in the database."""
+        properties = self._properties() | {"fetchsize": str(self.batch_rows)}
+        ranges = self._key_ranges(table, table.name)
+        rows = self.spark.read.jdbc(self.url, quote(table.name), predicates=ranges, properties=properties)
+        return rows.select(table.column_names)
 
     def count(self, table: TableSpec) -> int:
         return self._number("COUNT(*)", table.name)
@@ -100,7 +104,7 @@ class Database:
         with self._staged(table.with_merge(key=(table.primary_key,)), rows) as staging, ExitStack() as transactions:
             insert = self.dialect.insert(table, table.name, staging)
             moves = [
-                partial(transactions.enter_context(self.transaction()), insert + condition)
+                partial(transactions.enter_context(self.transaction()), f"{insert} WHERE {condition}")
                 for condition in self._key_ranges(table, staging)
             ]
             return sum(side_by_side(self.spark, *moves))
@@ -162,15 +166,25 @@ class Database:
         writer.options(**self._options(quote(staging)), batchsize=self.batch_rows).save()
         return sent.get["rows"]
 
-    def _key_ranges(self, table: TableSpec, staging: str) -> list[str]:
-        """Clauses that share a staged batch out between the connections. A key that is no number gives just one."""
-        if table.columns[0].sql_type not in ("int", "bigint"):
-            return [""]
-        key = quote(table.primary_key)
-        low, high = (self._number(f"{end}({key})", staging) for end in ("MIN", "MAX"))
-        width = (high - low) // self.connections + 1
-        starts = range(low, high + 1, width)
-        return [f" WHERE {key} BETWEEN {start} AND {min(start + width - 1, high)}" for start in starts]
+    def _key_ranges(self, table: TableSpec, name: str) -> list[str]:
+        """Conditions that share the rows of ``name`` evenly between the connections, however its keys are spread.
+
+        Each bound is found by walking on from the one before, so the key's index is passed through once. Any row
+        meets exactly one condition, even if it comes later.
+        """
+        key, typed = quote(table.primary_key), _BOUND_TYPES.get(table.columns[0].sql_type)
+        share = math.ceil(self._number("COUNT(*)", name) / self.connections)
+        ranges, rest = [], "1 = 1"
+        with closing(self._connect()) as connection:
+            ask = connection.createStatement().executeQuery
+            while typed and share and len(ranges) + 1 < self.connections:
+                (last,) = _column(ask(self.dialect.nth_key(table, name, rest, share)), 1) or [None]
+                if last is None:
+                    break
+                bound = literal(typed(last))
+                ranges.append(f"{rest} AND {key} <= {bound}")
+                rest = f"{key} > {bound}"
+        return [*ranges, f"({rest} OR {key} IS NULL)"]
 
     def _missing_constraints(self, tables: Sequence[TableSpec]) -> list[str]:
         statements = []
@@ -208,19 +222,6 @@ class Database:
             (value,) = _column(connection.createStatement().executeQuery(f"SELECT {aggregate} FROM {quote(name)}"), 1)
         return int(value or 0)
 
-    def _strides(self, table: TableSpec) -> dict[str, str]:
-        """Split a read on the first required number or time. The outer strides are open-ended."""
-        ranged = next((c for c in table.columns if c.required and c.sql_type in ("bigint", "timestamp")), None)
-        if ranged is None:
-            return {}
-        column = quote(ranged.name)
-        query = f'(SELECT MIN({column}) AS "low", MAX({column}) AS "high" FROM {quote(table.name)}) q'
-        bounds = self.spark.read.format("jdbc").options(**self._options(query)).load()
-        low, high = bounds.select(F.col("low").cast("string"), F.col("high").cast("string")).first()
-        if low is None:
-            return {}
-        return {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
-
     def _properties(self) -> dict[str, str]:
         """PostgreSQL takes text for an enum column only if the text is sent without a type."""
         untyped_text = {"stringtype": "unspecified"} if self.url.startswith("jdbc:postgresql:") else {}

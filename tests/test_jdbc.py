@@ -104,6 +104,15 @@ def test_a_read_is_parallel_and_filtered_in_the_database(spark, database):
     assert rows_of(legacy) == [(10**17 + number,) for number in range(1, 100, 2)]
 
 
+def test_each_task_of_a_read_gets_equally_many_rows_however_the_keys_are_spread(spark, database):
+    ids = [-(2**63), *range(10**17, 10**17 + 78), 2**63 - 1]
+    assert database.append(BACKUP, backups(spark, *((row_id, "u") for row_id in ids))) == 80
+    assert database.append(CONTENT, contents(spark, *((f"Qm'?\\{row_id}", 1) for row_id in ids))) == 80
+    for table in (BACKUP, CONTENT):
+        shares = database.read(table).select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        assert rows_of(shares) == [(task, 10) for task in range(8)]
+
+
 def test_added_foreign_keys_refuse_orphans_and_cascade(spark, database):
     database.append(UPLOAD, uploads(spark, (1, "a", "name", EARLY)))
     database.append(BACKUP, backups(spark, (1, "u"), (2, "u ")))
