@@ -12,6 +12,7 @@ from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -48,6 +49,7 @@ _FIELD_OF_COLUMN = {
 }
 _BATCH_BYTES = 2**23
 _BATCH_ROWS = 10_000
+_BUFFER_BYTES = 2**22
 _RENAMES_AT_ONCE = 32
 
 
@@ -141,8 +143,9 @@ def read_archives(
     files give no rows.
 
     Args:
-        open_file: opens a file's URI for seeking, inside a task. Memory then follows the largest record. Without
-            it Spark fetches each file whole from any store it can read, which suits files of up to a few 100 MB.
+        open_file: opens a file for seeking, inside a task, as ``open_with_arrow`` does. Memory then follows the
+            largest record. Without it Spark fetches each file whole from any store it can read, which suits files
+            of up to a few 100 MB.
     """
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -156,6 +159,13 @@ def read_archives(
     return rows.withColumn("page_id", F.col("page_id").try_cast("bigint"))
 
 
+def open_with_arrow(file: str) -> BinaryIO:
+    """Open a file that Spark has listed, on a store that PyArrow can reach with the executor's own credentials."""
+    scheme, _, rest = file.partition(":")
+    system, path = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+    return io.BufferedReader(system.open_input_file(path), _BUFFER_BYTES)
+
+
 def _entry_row(file: str, entry: Record | Gap) -> dict:
     place = {"file": file, "start": entry.start, "end": entry.end}
     if isinstance(entry, Gap):

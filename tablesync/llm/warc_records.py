@@ -80,7 +80,7 @@ def scan(source: BinaryIO, max_bytes: int = MAX_RECORD_BYTES, *, inflate: bool =
         compressed = inflate and source.read(len(GZIP_MAGIC)) == GZIP_MAGIC
         source.seek(position)
         try:
-            found = _read_member(source, max_bytes) if compressed else [_read_record(source, max_bytes)]
+            found = _read_member(source, max_bytes) if compressed else [_read_record(source, size, max_bytes)]
         except Damage as damage:
             for record in _rescue(source, position, max_bytes) if compressed else ():
                 rescued_until[record.fields["warc-record-id"]] = record.end
@@ -144,7 +144,7 @@ def _rescue(source: BinaryIO, start: int, max_bytes: int) -> Iterator[Record]:
                 yield replace(entry, start=start, end=source.tell())
 
 
-def _read_record(source: BinaryIO, max_bytes: int) -> Record:
+def _read_record(source: BinaryIO, size: int, max_bytes: int) -> Record:
     start = source.tell()
     if not _VERSION_LINE.fullmatch(source.readline(_LONGEST_START)):
         raise Damage("no version line")
@@ -156,7 +156,7 @@ def _read_record(source: BinaryIO, max_bytes: int) -> Record:
         raise Damage("oversized record")
     # The end is looked at first, so that a damaged length does not make all that it claims be read.
     block_start = source.tell()
-    source.seek(block_start + int(length))
+    source.seek(min(block_start + int(length), size))
     if source.read(len(BLANK_LINE)) != BLANK_LINE:
         raise Damage("wrong length")
     source.seek(block_start)
