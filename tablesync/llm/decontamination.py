@@ -1,9 +1,9 @@
 """Find benchmark text in documents by a prefix-filtered set join (Chaudhuri, Ganti and Kaushik, ICDE 2006).
 
-Each window of an item is a set of shingles at known offsets. Text that contains the window has all of them, so
-with the shingles ordered by how rare they are in the corpus, the prefix that must match is the rarest one. Its
-occurrences are the only candidates. Those that leave no room for the window are cut, and the rest are compared
-word for word. Only Spark expressions are used.
+Each window of an item is a set of shingles at known offsets. Text that lacks at most k of them has one of any
+k + 1, so with the shingles ordered by how rare they are in the corpus, the prefix to join on is the k + 1 rarest;
+for a verbatim match, the rarest alone. Their occurrences are the only candidates. Those that leave no room for the
+window are cut, and the rest are compared word for word. Only Spark expressions are used.
 """
 
 from __future__ import annotations
@@ -44,29 +44,34 @@ def find_overlaps(
     *,
     window_words: int = 10,
     shingle_words: int = 5,
+    min_percent: int = 100,
     block_shingles: int = BLOCK_SHINGLES,
 ) -> Overlaps:
     """Every place where ``window_words`` consecutive words of an item (``item_id``, ``text``) occur in a document.
 
     A shorter item is one window, and one that is null or has no word is none. Punctuation, spacing and the case
-    of A to Z do not matter. ``shingle_words`` and ``block_shingles`` change the cost but never the result.
+    of A to Z do not matter.
+
+    Args:
+        min_percent: how many of a window's shingles must stand in their places. Below 100 this also finds passages
+            in which names or numbers were swapped; at 100, ``shingle_words`` changes only the cost.
+        block_shingles: changes the cost but never the result.
     """
+    if not 0 < min_percent <= 100:
+        raise ValueError("min_percent must lie between 1 and 100")
     items = materialize(_item_windows(benchmark, window_words))
     tokens = materialize(_window_shingles(items.select("window").distinct(), shingle_words))
     postings = materialize(_postings(docs, tokens, window_words, block_shingles))
-
-    frequencies = materialize(postings.groupBy("shingle").agg(F.count("*").alias("frequency")))
-    ranked = lookup(tokens, frequencies, ["shingle"], spread_by=["window"]).fillna({"frequency": 0})
-    rarest = ranked.groupBy("window", "length").agg(F.min(F.struct("frequency", "shingle", "offset")).alias("prefix"))
-    prefixes = materialize(rarest.select("window", "length", "prefix.*").where("frequency > 0"))
+    prefixes = materialize(_prefixes(tokens, postings, min_percent))
 
     start, length = F.col("position") - F.col("offset"), F.col("length")
     has_room = (length <= F.col("n_words")) & start.between(0, F.col("n_words") - length)
-    found = F.array_join(F.slice("context", start - F.col("context_start") + 1, length), " ")
-    contained = F.when(has_room, found == F.col("window"))
+    found = F.slice("context", start - F.col("context_start") + 1, length)
+    verbatim = min_percent == 100
+    contained = F.when(has_room, F.array_join(found, " ") == F.col("window") if verbatim else _nearly_window(found))
     verified = lookup(postings, prefixes, ["shingle"], spread_by=[*KEY, "position"], how="inner", where=contained)
-    span = start.alias("start"), (start + length).alias("end")
-    return Overlaps(verified.select(*KEY, "doc_id", "window", *span), items)
+    occurrences = verified.select(*KEY, "doc_id", "window", start.alias("start"), (start + length).alias("end"))
+    return Overlaps(occurrences.distinct(), items)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
@@ -76,7 +81,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, **options: int)
     has no words. The ``options`` are those of ``find_overlaps``.
     """
     occurrences, items = find_overlaps(docs, benchmark, **options)
-    occurrences = materialize(occurrences.distinct())
+    occurrences = materialize(occurrences)
     covered = occurrences.select(*KEY, F.explode(F.sequence("start", F.col("end") - 1)).alias("position"))
     hits = covered.groupBy(KEY).agg(F.count_distinct("position").alias("n_hit"))
     windows = occurrences.select(*KEY, "window").distinct()
@@ -130,6 +135,26 @@ def _window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
     return placed.select("window", F.size("words").alias("length"), "offset", width.alias("width"), shingle)
 
 
+def _prefixes(tokens: DataFrame, postings: DataFrame, min_percent: int) -> DataFrame:
+    """Each window's rarest shingles, one more than a match may have ``missing``, less those that never occur."""
+    frequencies = materialize(postings.groupBy("shingle").agg(F.count("*").alias("frequency")))
+    ranked = lookup(tokens, frequencies, ["shingle"], spread_by=["window"]).fillna({"frequency": 0})
+    windows = ranked.groupBy("window", "length", "width").agg(
+        (F.count("*") * (100 - min_percent) / 100).cast("int").alias("missing"),
+        F.sort_array(F.collect_list(F.struct("frequency", "shingle", "offset"))).alias("by_rarity"),
+    )
+    prefix = F.inline(F.slice("by_rarity", 1, F.col("missing") + 1))
+    return windows.select("window", "length", "width", "missing", prefix).where("frequency > 0")
+
+
+def _nearly_window(found: Column) -> Column:
+    """Whether no more than ``missing`` shingles of the ``window`` differ from those at their places in ``found``."""
+    words, width = F.split("window", " "), F.col("width")
+    starts = F.sequence(F.lit(1), F.col("length") - width + 1)
+    differing = F.filter(starts, lambda start: F.slice(found, start, width) != F.slice(words, start, width))
+    return F.size(differing) <= F.col("missing")
+
+
 def _postings(docs: DataFrame, tokens: DataFrame, window_words: int, block_shingles: int) -> DataFrame:
     """Where the benchmark's shingles occur in the corpus, each with the words that a window around it could cover.
 

@@ -53,6 +53,33 @@ def test_dense_overlaps_are_found_exactly_however_the_search_is_cut(
     assert rows_of(contamination_report(docs_of(docs), benchmark_of(items), **options)) == brute_force(docs, items, 5)
 
 
+@pytest.mark.parametrize(("shingle_words", "min_percent"), [(1, 80), (2, 60)])
+def test_no_window_is_lost_where_some_of_its_shingles_may_differ(docs_of, benchmark_of, shingle_words, min_percent):
+    dice = random.Random(0)
+    docs = [dice.choices("aabcde", k=dice.randrange(40)) for _ in range(40)]
+    items = [dice.choices("aabcdef", k=size) for size in (1, 4, 6, 15, 15)]
+
+    def runs(words: list[str], width: int) -> list[list[str]]:
+        return [words[start : start + width] for start in range(len(words) - width + 1)]
+
+    def is_contained(window: list[str], found: list[str]) -> bool:
+        width = min(shingle_words, len(window))
+        same = [ours == theirs for ours, theirs in zip(runs(window, width), runs(found, width))]
+        return 100 * sum(same) >= min_percent * len(same)
+
+    expected = {
+        (doc_id, " ".join(window), start): window == found
+        for window in (window for item in items for window in runs(item, min(6, len(item))))
+        for doc_id, words in enumerate(docs)
+        for start, found in enumerate(runs(words, len(window)))
+        if is_contained(window, found)
+    }
+    tables = docs_of(enumerate(map(" ".join, docs))), benchmark_of(enumerate(map(" ".join, items)))
+    overlaps = find_overlaps(*tables, window_words=6, shingle_words=shingle_words, min_percent=min_percent)
+    assert rows_of(overlaps.occurrences.select("doc_id", "window", "start")) == sorted(expected)
+    assert not all(expected.values())
+
+
 def test_odd_documents_meet_odd_items(odd_docs, benchmark_of):
     items = [*enumerate(ODD_TEXTS[:-1]), (3, "one"), (None, prose(3, 12)), (10, "One!"), (11, ODD_TEXTS[-1][-200:])]
     report = contamination_report(with_clashing_columns(odd_docs), with_clashing_columns(benchmark_of(items)))
