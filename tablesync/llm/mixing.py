@@ -7,6 +7,7 @@ over a narrow table and returns a number per domain; only Spark expressions are
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ from tablesync.llm.documents import KEY, uniform, with_decisions
 from tablesync.llm.domains import DomainClassifier
 from tablesync.runtime.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # The rates are stored after this many steps, which keeps their expression short.
 _STEPS_PER_WRITE = 8
 
@@ -65,6 +68,7 @@ def fit_mixture(
 
     Args:
         tolerance: descent ends when a step moves no domain by more than this share of the corpus.
+        max_steps: if it has not ended by then, the rates reached so far are returned and a warning is logged.
     """
     if min(weights.values(), default=0) < 0 or max_rate < 1:
         raise ValueError("weights must not be negative, and max_rate must be at least 1")
@@ -90,6 +94,8 @@ def fit_mixture(
         before, expected = expected, _expected_tokens(rates, domains)
         if all(abs(expected[domain] - before[domain]) <= tolerance * corpus_tokens for domain in domains):
             break
+    else:
+        log.warning("the rates have not settled after %d steps: %s tokens for %s", max_steps, expected, targeted)
     return Mixture(rates, available, targeted, expected)
 
 

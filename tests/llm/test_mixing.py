@@ -52,6 +52,11 @@ def test_the_rates_are_a_least_squares_optimum_within_their_bounds(corpus, class
     assert np.clip(rates - gradient, 0, 2.5) == pytest.approx(rates, abs=0.01)
 
 
+def test_a_descent_that_is_cut_short_says_so(corpus, classifier, caplog):
+    fit_mixture(corpus, classifier, {"code": 1, "news": 1}, max_steps=1)
+    assert "have not settled" in caplog.text
+
+
 def test_resampling_repeats_each_row_about_as_often_as_its_rate_says(corpus, classifier):
     mixture = fit_mixture(corpus, classifier, {"code": 1, "news": 1, "absent": 5}, total_tokens=4_000)
     drawn = rows_of(mixture.draw(corpus).select("document.doc_id", "copies", "rate"))
