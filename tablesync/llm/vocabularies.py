@@ -12,6 +12,8 @@ from pathlib import Path
 
 import regex
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
+from tokenizers.normalizers import Normalizer
 
 # How byte-level tokenizers cut a text before they merge.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -71,19 +73,38 @@ def _chunk_pattern(pieces: Iterable[str]) -> re.Pattern:
 
 
 class ByteVocabulary:
-    """A byte-level BPE model. Each of its ``added`` strings is one token wherever it stands."""
+    """A byte-level BPE model. Each of its ``added`` strings is one token wherever it stands.
 
-    def __init__(self, pair_ranks: dict[tuple[bytes, bytes], int], pattern: str, added: frozenset[str] = frozenset()):
+    Some models first apply a ``normalizer``, and mark the last byte of each chunk with a ``word_end``.
+    """
+
+    def __init__(
+        self,
+        pair_ranks: dict[tuple[bytes, bytes], int],
+        pattern: str,
+        added: frozenset[str] = frozenset(),
+        normalizer: Normalizer | None = None,
+        word_end: bytes = b"",
+    ):
         self._ranks, self._pattern, self._added = pair_ranks, regex.compile(pattern), added
+        self._normalizer, self._word_end = normalizer, word_end
+        if self._pattern.groups:
+            raise ValueError("the pattern that cuts a text must have no capturing group")
         longest_first = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
         self._added_pattern = re.compile(f"({longest_first or '(?!)'})")
 
     def chunks(self, text: str) -> Iterator[str]:
         for part in self._added_pattern.split(text):
-            yield from [part] if part in self._added else self._pattern.findall(part)
+            if part in self._added:
+                yield part
+            else:
+                yield from self._pattern.findall(self._normalizer.normalize_str(part) if self._normalizer else part)
 
     def symbols(self, chunk: str) -> list[bytes | None]:
-        return [None] if chunk in self._added else [byte.to_bytes() for byte in chunk.encode()]
+        if chunk in self._added:
+            return [None]
+        symbols = [byte.to_bytes() for byte in chunk.encode()]
+        return symbols[:-1] + [last + self._word_end for last in symbols[-1:]]
 
     def rank(self, left: bytes, right: bytes) -> int | None:
         return self._ranks.get((left, right))
@@ -101,7 +122,7 @@ def load_vocabulary(path: str, pattern: str = BYTE_LEVEL_PATTERN) -> Vocabulary:
     if file.suffix == ".model":
         return PieceVocabulary(file.read_bytes())
     if file.suffix == ".json":
-        return _from_merge_list(json.loads(file.read_bytes()))
+        return _from_merge_list(file.read_bytes())
     if file.suffix == ".tiktoken":
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, file.read_text().splitlines())}
         cuts = ((token[:cut], token[cut:], rank) for token, rank in ranks.items() for cut in range(1, len(token)))
@@ -109,15 +130,38 @@ def load_vocabulary(path: str, pattern: str = BYTE_LEVEL_PATTERN) -> Vocabulary:
     raise ValueError(f"unknown kind of tokenizer file: {file.name}")
 
 
-def _from_merge_list(tokenizer: dict) -> ByteVocabulary:
-    model, cutter = tokenizer["model"], tokenizer["pre_tokenizer"] or {}
-    plain = cutter.get("type") == "ByteLevel" and cutter.get("use_regex", True) and not cutter["add_prefix_space"]
-    if model["type"] != "BPE" or tokenizer["normalizer"] or model.get("ignore_merges") or not plain:
-        raise ValueError("only byte-level BPE without a normalizer can be counted")
+def _from_merge_list(content: bytes) -> ByteVocabulary:
+    tokenizer = json.loads(content)
+    model, added = tokenizer["model"], tokenizer["added_tokens"]
+    if model["type"] != "BPE" or any(map(model.get, ("ignore_merges", "dropout", "continuing_subword_prefix"))):
+        raise ValueError("only BPE models that always apply their merges, without prefixes, can be counted")
+    normalizer = tokenizer["normalizer"] and Tokenizer.from_buffer(content).normalizer
+    conditions = ["single_word", "lstrip", "rstrip", *(["normalized"] if normalizer else [])]
+    if any(token[condition] for token in added for condition in conditions):
+        raise ValueError("only added tokens that match exactly as they are written can be counted")
 
     # Visible Latin-1 characters stand for their own byte; the other bytes take the code points from 256 on.
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     byte_of = dict(enumerate(sorted(set(range(256)) - set(visible)), start=256))
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-    ranks = {tuple(side.translate(byte_of).encode("latin-1") for side in pair): n for n, pair in enumerate(pairs)}
-    return ByteVocabulary(ranks, BYTE_LEVEL_PATTERN, frozenset(token["content"] for token in tokenizer["added_tokens"]))
+    return ByteVocabulary(
+        {tuple(side.translate(byte_of).encode("latin-1") for side in pair): n for n, pair in enumerate(pairs)},
+        _cutting_pattern(tokenizer["pre_tokenizer"]),
+        frozenset(token["content"] for token in added),
+        normalizer,
+        (model.get("end_of_word_suffix") or "").encode(),
+    )
+
+
+def _cutting_pattern(cutter: dict | None) -> str:
+    match cutter:
+        case {"type": "ByteLevel", "add_prefix_space": False} if cutter.get("use_regex", True):
+            return BYTE_LEVEL_PATTERN
+        case {
+            "pretokenizers": [
+                {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+            ]
+        }:
+            return pattern
+    raise ValueError("only byte-level models that cut a text by one pattern can be counted")

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Callable
 from functools import cache
@@ -19,7 +20,7 @@ from tablesync.llm.vocabularies import BYTE_LEVEL_PATTERN, load_vocabulary
 from tests.llm.corpus import ODD_ROWS, with_clashing_columns
 from tests.support import data_dir, in_order, rows_of
 
-FILES = [queries.TOKENIZER_FILE, "byte_bpe_50k.json", "byte_bpe_multi_50k.tiktoken"]
+FILES = [queries.TOKENIZER_FILE, "byte_bpe_50k.json", "word_bpe_49k.json", "byte_bpe_multi_50k.tiktoken"]
 FRAGMENTS = [" ", "   ", "▁", "\n", "aaa", "the", "ing", "'s", "12", "<s>", "<0x41>", "<|endoftext|>", "é", "😀", "\0"]
 
 
@@ -66,12 +67,23 @@ def test_the_cache_stays_bounded(monkeypatch):
     assert fresh.count(text) == len(library(FILES[0])(text)) and len(fresh) <= 5
 
 
-def test_a_model_that_would_be_miscounted_is_refused():
-    with pytest.raises(ValueError, match="byte-level"):
-        load_vocabulary(path_of("word_bpe_49k.json"))
+@pytest.mark.parametrize(
+    ("change", "complaint"),
+    [
+        ({"pre_tokenizer": {"type": "Whitespace"}}, "byte-level"),
+        ({"pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": True}}, "byte-level"),
+        ({"model": {"type": "BPE", "dropout": 0.1}}, "always apply"),
+        ({"added_tokens": [{"content": "<mask>", "single_word": False, "lstrip": True}]}, "added tokens"),
+    ],
+)
+def test_a_model_that_would_be_miscounted_is_refused(tmp_path, change, complaint):
+    altered = tmp_path / "altered.json"
+    altered.write_text(json.dumps(json.loads(Path(path_of("byte_bpe_50k.json")).read_bytes()) | change))
+    with pytest.raises(ValueError, match=complaint):
+        load_vocabulary(str(altered))
 
 
-@pytest.mark.parametrize("name", FILES[:2])
+@pytest.mark.parametrize("name", FILES[:3])
 def test_every_odd_row_is_counted(odd_docs, name):
     counts = [(n, len((text or "").encode()), len(library(name)(text or ""))) for n, text in ODD_ROWS]
     counted = count_tokens(with_clashing_columns(odd_docs), counter(name).vocabulary, limit=1)
