@@ -6,6 +6,9 @@ bit moves one coordinate by one, so the Manhattan distance of two points is a lo
 The range join lays several grids over those points. With the coordinates dealt into ``radius + k`` bands, two
 points within the radius agree on at least ``k`` whole bands, so they share a cell in the grid over those bands.
 Inside a cell, pairs that pass the Manhattan bound are verified bit by bit. No link is lost at any step.
+
+A crowd of near copies fills a few cells. It is dealt into small parts, whose links already connect most of it, and
+only the strays that remain outside are compared with the whole cell.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablesync.operators.graph import connected_components
+from tablesync.operators.skew import lookup
 from tablesync.runtime.scratch import materialize
 
 SEGMENTS = 32
@@ -50,8 +55,8 @@ def grid_masks(radius: int, point_count: int) -> list[int]:
 def spanning_links(fingerprints: DataFrame, radius: int, tile_points: int = TILE_POINTS) -> DataFrame:
     """Edges (``left``, ``right``) that connect exactly what chains of links within ``radius`` bits connect.
 
-    A cell with more than ``tile_points`` is cut into parts, and each pair of parts is a tile of its own, so no task
-    holds a crowded cell. Tasks return spanning trees: a dense cluster gives as many edges as it has members.
+    Points are compared in tiles of one or two parts of about ``tile_points``, so no task holds a crowded cell.
+    Tasks return spanning trees: a dense cluster gives as many edges as it has members.
 
     Args:
         fingerprints: a stored table with the distinct values of ``fingerprint``.
@@ -61,12 +66,48 @@ def spanning_links(fingerprints: DataFrame, radius: int, tile_points: int = TILE
     gridded = fingerprints.select("fingerprint", masks.alias("mask"))
     placed = gridded.select("fingerprint", F.xxhash64("mask", point.bitwiseAND(F.col("mask"))).alias("cell"))
 
-    parts = placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_points).alias("parts"))
-    sized = placed.join(materialize(parts.where("parts > 1")), "cell", "left").fillna({"parts": 1})
-    paired = sized.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    own = F.pmod(F.hash("fingerprint"), F.col("parts"))
-    tile = F.least(own, "other") * F.col("parts") + F.greatest(own, "other")
-    tiles = paired.groupBy("cell", tile).agg(F.collect_list("fingerprint").alias("members"))
+    crowded = materialize(placed.groupBy("cell").count().where(F.col("count") > tile_points))
+    sized = lookup(placed, crowded, ["cell"], spread_by=["fingerprint"]).fillna({"count": 1})
+    links = _links_in_tiles(sized.withColumn("tile", _dealt(F.ceil(F.col("count") / tile_points))), radius)
+    if crowded.isEmpty():
+        return links
+
+    components = connected_components(links).toDF("fingerprint", "component")
+    crowd = sized.where(F.col("count") > tile_points).join(components, "fingerprint", "left")
+    labelled = crowd.select("cell", "fingerprint", F.coalesce("component", "fingerprint").alias("component"))
+    known = components.toDF(*links.columns).where(F.col("left") != F.col("right"))
+    return known.union(_links_in_tiles(_tiles_for_strays(materialize(labelled), tile_points), radius))
+
+
+def _dealt(parts: Column) -> Column:
+    """A point's part of its cell. Each cell deals differently, so the parts of one grid connect those of another."""
+    return F.pmod(F.xxhash64("cell", "fingerprint"), parts)
+
+
+def _tiles_for_strays(crowd: DataFrame, tile_points: int) -> DataFrame:
+    """Tiles in which each point outside its cell's largest ``component`` meets every other point of the cell.
+
+    Strays are dealt to the first parts and the others to the remaining ones, of which no two need to meet.
+    """
+    largest = F.max("count")
+    cells = crowd.groupBy("cell", "component").count().groupBy("cell")
+    plans = cells.agg(
+        F.max(F.struct("count", "component"))["component"].alias("main"),
+        F.ceil(largest / tile_points).alias("main_parts"),
+        F.ceil((F.sum("count") - largest) / tile_points).alias("stray_parts"),
+    )
+    unsettled = materialize(plans.where("stray_parts > 0"))
+    members = lookup(crowd, unsettled, ["cell"], spread_by=["fingerprint"], how="inner")
+
+    is_stray, stray_parts, main_parts = F.col("component") != F.col("main"), F.col("stray_parts"), F.col("main_parts")
+    own = F.when(is_stray, _dealt(stray_parts)).otherwise(stray_parts + _dealt(main_parts))
+    partners = stray_parts + F.when(is_stray, main_parts).otherwise(0)
+    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+    return paired.withColumn("tile", F.greatest(own, "other") * stray_parts + F.least(own, "other"))
+
+
+def _links_in_tiles(tiled: DataFrame, radius: int) -> DataFrame:
+    tiles = tiled.groupBy("cell", "tile").agg(F.collect_list("fingerprint").alias("members"))
     shared = tiles.where(F.size("members") > 1).select("members", F.transform("members", embed).alias("points"))
     return shared.mapInArrow(partial(_span_tiles, radius=radius), "left bigint, right bigint")
 

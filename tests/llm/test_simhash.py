@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tablesync.llm import queries
+from tablesync.llm import popcount_join, queries
 from tablesync.llm.popcount_join import embed, grid_masks, spanning_links
 from tablesync.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tablesync.runtime.frames import literal_rows
@@ -77,6 +78,18 @@ def test_the_links_span_exactly_the_groups_of_all_pairs(spark, radius, tile_poin
     assert groups_of(values, edges) == groups_of(values, all_links(values, radius))
 
 
+def test_a_crowd_of_near_copies_is_not_compared_with_itself_and_its_strays_keep_their_links(spark):
+    # All 2,048 patterns of eleven bits, and points whose only neighbour among those is four bits away.
+    crowd = [sum((number >> bit & 1) << 2 * bit for bit in range(11)) for number in range(2_048)]
+    strays = [crowd[200 * n] | 0b1111 << 24 + 4 * n for n in range(9)]
+    too_far = 0b11111 << 26
+    values = {*crowd, *strays, too_far}
+    with mock.patch.object(popcount_join, "_links_in_tiles", wraps=popcount_join._links_in_tiles) as compared:
+        edges = rows_of(spanning_links(literal_rows(spark, zip(values), "fingerprint bigint"), 4, tile_points=16))
+    assert groups_of(values, edges)[0] == values - {too_far}
+    assert sum(call.args[0].count() for call in compared.call_args_list) < 3 * len(values) * len(grid_masks(4, 0))
+
+
 def test_odd_rows_and_crowds_of_copies_are_grouped_and_leave_one_row_each(docs_of, large):
     near_copies = [(200 + n, f"{prose(7, 400)} extra{n}") for n in range(60)]
     rows = [*ODD_ROWS, *((100 + n, prose(6, 60)) for n in range(40)), (None, prose(6, 60)), *near_copies]
