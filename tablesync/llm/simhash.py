@@ -74,4 +74,6 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 4, max_distanc
     single, repeated = without(docs, surplus), surplus.where("representative").select(KEY)
     if repeated.isEmpty():
         return single
-    return single.union(with_decisions(docs, repeated, "left_semi").dropDuplicates(KEY).select("document.*"))
+    # Grouping by the join's own columns would reuse its partitions, and so keep Spark from splitting a crowded one.
+    copies = with_decisions(docs, repeated, "left_semi").groupBy(F.struct(*KEY))
+    return single.union(copies.agg(F.any_value("document").alias("document")).select("document.*"))
