@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tablesync.runtime.folders import Location, OwnFolder
 from tablesync.runtime.sizes import reads_little
 
-# Without dictionaries a write is quicker, and the file's size stays closer to that of its rows in memory.
-SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false"}
+SCRATCH_OPTIONS = {
+    # Without dictionaries a write is quicker, and the file's size stays closer to that of its rows in memory.
+    "parquet.enable.dictionary": "false",
+    # Only the run that wrote a folder reads it, and that knows when it is complete.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
