@@ -22,10 +22,12 @@ ALPHABETS = {
     "base64": _BASE62 + "+/",
     "base64url": _BASE62 + "-_",
 }
-CHARACTER_CLASSES = ("[0-9]", "[A-Z]", "[a-z]", "[^0-9A-Za-z]")
+CHARACTER_CLASSES = ("0-9", "A-Z", "a-z", "+/_-")
 # P-values are rounded up to this many steps per power of ten, which bounds the histogram that is ranked.
 _STEPS_PER_DECADE = 20
 _LEAST_P = 1e-20
+# A token is taken apart this many symbols at a time, so that a blob of many megabytes needs little memory.
+_STRETCH_CHARS = 2**16
 
 
 def with_randomness_tests(rows: DataFrame) -> DataFrame:
@@ -38,18 +40,18 @@ def with_randomness_tests(rows: DataFrame) -> DataFrame:
     token, alphabet = F.col("token"), F.col("alphabet")
     alphabets = F.create_map(*(F.lit(text) for entry in ALPHABETS.items() for text in entry))
     encoded = rows.withColumn("encoding", _encoding(token)).withColumn("alphabet", alphabets[F.col("encoding")])
-    middle = (F.length(alphabet) + 1) / 2
-    centred = encoded.withColumn("values", F.transform(F.split(token, ""), lambda c: F.position(c, alphabet) - middle))
+    summed = encoded.withColumn("neighbours", F.when(alphabet.isNotNull(), _neighbour_sums(token, alphabet)))
+    pairs = F.octet_length(token) - 1
     tests = {
         "p_symbols": _symbol_test(token, alphabet),
         "p_classes": _class_test(token, alphabet),
-        "p_runs": _runs_test(F.col("values")),
-        "p_serial": _serial_test(F.col("values"), F.length(alphabet)),
+        "p_runs": _runs_test(F.col("neighbours.changes"), pairs),
+        "p_serial": _serial_test(F.col("neighbours.products"), pairs, F.octet_length(alphabet)),
     }
     combined = F.when(alphabet.isNotNull(), F.least(F.least(*tests) * len(tests), F.lit(1.0)))
-    verdict = {"bits": F.length(token) * F.log2(F.length(alphabet)), "p_value": combined}
-    tested = centred.withColumns({name: F.when(alphabet.isNotNull(), test) for name, test in tests.items()})
-    return tested.withColumns(verdict).drop("alphabet", "values")
+    verdict = {"bits": F.octet_length(token) * F.log2(F.octet_length(alphabet)), "p_value": combined}
+    tested = summed.withColumns({name: F.when(alphabet.isNotNull(), test) for name, test in tests.items()})
+    return tested.withColumns(verdict).drop("alphabet", "neighbours")
 
 
 def not_dismissed(tested: DataFrame, identity: str, false_discovery_rate: float) -> DataFrame:
@@ -83,43 +85,58 @@ def _encoding(token: Column) -> Column:
 
 
 def _symbol_test(token: Column, alphabet: Column) -> Column:
-    expected = F.length(token) / F.length(alphabet)
+    expected = F.octet_length(token) / F.octet_length(alphabet)
 
     def add(total: Column, symbol: Column) -> Column:
-        return total + (F.length(token) - F.length(F.replace(token, symbol)) - expected) ** 2 / expected
+        return total + (F.octet_length(token) - F.octet_length(F.replace(token, symbol)) - expected) ** 2 / expected
 
     def tail(statistic: Column) -> Column:
-        return _chi_squared_tail(statistic, F.length(alphabet) - 1)
+        return _chi_squared_tail(statistic, F.octet_length(alphabet) - 1)
 
     return F.aggregate(F.split(alphabet, ""), F.lit(0.0), add, tail)
 
 
 def _class_test(token: Column, alphabet: Column) -> Column:
     """Pooling symbols into classes gives cells large enough for short tokens."""
+
+    def members(text: Column, characters: str) -> Column:
+        return F.octet_length(F.regexp_replace(text, f"[^{characters}]+", ""))
+
     statistic, classes = F.lit(0.0), F.lit(0)
-    for pattern in map(F.lit, CHARACTER_CLASSES):
-        expected = F.length(token) / F.length(alphabet) * F.regexp_count(alphabet, pattern)
-        statistic += F.when(expected > 0, (F.regexp_count(token, pattern) - expected) ** 2 / expected).otherwise(0)
+    for characters in CHARACTER_CLASSES:
+        expected = F.octet_length(token) / F.octet_length(alphabet) * members(alphabet, characters)
+        statistic += F.when(expected > 0, (members(token, characters) - expected) ** 2 / expected).otherwise(0)
         classes += (expected > 0).cast("int")
     return F.when(classes > 1, _chi_squared_tail(statistic, classes - 1)).otherwise(1.0)
 
 
-def _runs_test(values: Column) -> Column:
+def _runs_test(changes: Column, pairs: Column) -> Column:
     """In a random token each symbol starts a new run with chance one half."""
-    pairs = F.size(values) - 1
-    changes = F.size(F.filter(_neighbour_products(values), lambda product: product < 0))
     return 2 * _normal_tail(F.greatest(F.abs(changes - pairs / 2) - 0.5, F.lit(0)) / F.sqrt(pairs / 4))
 
 
-def _serial_test(values: Column, alphabet_size: Column) -> Column:
+def _serial_test(products: Column, pairs: Column, alphabet_size: Column) -> Column:
     variance = (alphabet_size**2 - 1) / 12
-    covariance = F.aggregate(_neighbour_products(values), F.lit(0.0), lambda total, product: total + product)
-    return 2 * _normal_tail(F.abs(covariance) / variance / F.sqrt(F.size(values) - 1))
+    return 2 * _normal_tail(F.abs(products) / variance / F.sqrt(pairs))
+
+
+def _neighbour_sums(token: Column, alphabet: Column) -> Column:
+    """With symbols counted from the alphabet's middle: the ``changes`` of sign, and the neighbours' ``products``."""
+    middle = (F.octet_length(alphabet) + 1) / 2
+
+    def sums(value: Column, changes: Column, products: Column) -> Column:
+        return F.struct(value.alias("value"), changes.alias("changes"), products.alias("products"))
+
+    def past_symbol(before: Column, value: Column) -> Column:
+        product = before.value * value
+        return sums(value, before.changes + (product < 0).cast("int"), before.products + product)
 
+    def past_stretch(before: Column, stretch: Column) -> Column:
+        values = F.transform(F.split(stretch, ""), lambda symbol: F.position(symbol, alphabet) - middle)
+        return F.aggregate(values, before, past_symbol)
 
-def _neighbour_products(values: Column) -> Column:
-    pairs = F.size(values) - 1
-    return F.zip_with(F.slice(values, 1, pairs), F.slice(values, 2, pairs), lambda left, right: left * right)
+    stretches = F.regexp_extract_all(token, F.lit(f".{{1,{_STRETCH_CHARS}}}"), 0)
+    return F.aggregate(stretches, sums(F.lit(0.0), F.lit(0), F.lit(0.0)), past_stretch)
 
 
 def _chi_squared_tail(statistic: Column, degrees: Column) -> Column:

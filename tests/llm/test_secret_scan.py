@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from tablesync.llm import queries
+from tablesync.llm import queries, randomness
 from tablesync.llm.randomness import ALPHABETS, not_dismissed, with_randomness_tests
 from tablesync.llm.secret_scan import scan_secrets
 from tablesync.runtime.frames import literal_rows
@@ -81,6 +81,15 @@ def test_each_test_catches_its_own_kind_of_order(spark, token, failing):
     assert p_value < 0.001 and missing == unknown == (None,)
 
 
+def test_a_token_tests_the_same_in_whatever_stretches_it_is_taken_apart(spark, monkeypatch):
+    dice = random.Random(0)
+    drawn = ["".join(dice.choices(letters, k=size)) for letters in ALPHABETS.values() for size in (2, 21, 22, 200)]
+    tokens = literal_rows(spark, zip([*ORDINARY, *drawn, "", None]), "token string")
+    whole = rows_of(with_randomness_tests(tokens))
+    monkeypatch.setattr(randomness, "_STRETCH_CHARS", 7)
+    assert rows_of(with_randomness_tests(tokens)) == whole
+
+
 def test_dismissals_follow_benjamini_hochberg_within_each_band_of_lengths(spark):
     p_values = {20: [0.001, 0.035, 0.038, 0.05, 0.07], 31: [0.5], 32: [0.035, 0.5, 0.6, 0.7], 64: [0.2] + [0.06] * 9}
     rows = [("hex", length, p) for length, values in p_values.items() for p in values]
