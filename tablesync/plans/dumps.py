@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tablesync.plans.quarantine import quarantine_name
 from tablesync.runtime.folders import Location
 from tablesync.runtime.frames import union_all, union_labelled
 from tablesync.runtime.scratch import scratch_scope
-from tablesync.runtime.threads import for_each_table
+from tablesync.runtime.threads import for_each_table, side_by_side
 from tablesync.sources import csv_dumps
 from tablesync.sources.csv_dumps import dump_of, read_dump, read_unchecked_dump, require_dumps, write_dump
 from tablesync.sources.documents import Extraction, Source
@@ -53,12 +54,14 @@ def dump_collections(
             F.count("reason").alias("rejected_rows"),
         )
 
+    def set_strays_aside() -> None:
+        datasets = {table.collection.dataset for table in tables}
+        for dataset, strays in source.strays([t for t in model if t.collection.dataset in datasets], period).items():
+            strays.write.parquet((folder / "quarantine" / dataset).path)
+
     (folder / "quarantine").make()
     with scratch_scope():
-        reports = for_each_table(spark, tables, dump)
-    datasets = {table.collection.dataset for table in tables}
-    for dataset, strays in source.strays([t for t in model if t.collection.dataset in datasets], period).items():
-        strays.write.parquet((folder / "quarantine" / dataset).path)
+        reports, _ = side_by_side(spark, partial(for_each_table, spark, tables, dump), set_strays_aside)
     return union_labelled(reports)
 
 

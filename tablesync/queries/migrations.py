@@ -19,6 +19,7 @@ from tablesync.plans.migration import full_migration, partial_migration, retry_q
 from tablesync.plans.strict_load import load_strictly
 from tablesync.queries.setting import DECEMBER_1, NOVEMBER_1, empty_target, stored_target
 from tablesync.runtime.frames import union_labelled
+from tablesync.runtime.threads import for_each_table
 from tablesync.sources.archive import archive_name
 from tablesync.sources.documents import Source
 from tablesync.sources.warehouse import Warehouse
@@ -36,7 +37,7 @@ def full_migration_core(spark: SparkSession, data_dir: str) -> DataFrame:
     def account(table: TableSpec) -> DataFrame:
         return migration.outcomes(table).select("doc_id", "outcome", row_key(table), time_or_null(table, "inserted_at"))
 
-    return union_labelled({table.name: account(table) for table in CORE.tables})
+    return union_labelled(for_each_table(spark, CORE.tables, account))
 
 
 def full_migration_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def partial_migration_core(spark: SparkSession, data_dir: str) -> DataFrame:
     def describe(table: TableSpec) -> DataFrame:
         return migration.actions(table).select(row_key(table), "action", time_or_null(table, "updated_at"))
 
-    return union_labelled({table.name: describe(table) for table in CORE.tables})
+    return union_labelled(for_each_table(spark, CORE.tables, describe))
 
 
 def partial_migration_requests(spark: SparkSession, data_dir: str) -> DataFrame:
