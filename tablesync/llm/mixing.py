@@ -22,6 +22,10 @@ log = logging.getLogger(__name__)
 
 # The rates are stored after this many steps, which keeps their expression short.
 _STEPS_PER_WRITE = 8
+# A target counts as met within this share of it, and a target of 0 within this share of all targeted tokens.
+_ALLOWED_MISS = 0.005
+# A row is repeated this many times at once, so that even a huge rate needs little memory.
+_COPIES_PER_BATCH = 2**14
 
 
 @dataclass(frozen=True)
@@ -46,8 +50,10 @@ class Mixture:
 
     def resample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """The mixed corpus: each row of ``docs``, unchanged, as often as it is drawn."""
-        repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-        return self.draw(docs, seed).select("document", repeats).select("document.*")
+        drawn = self.draw(docs, seed).where(F.col("copies") > 0)
+        left = F.explode(F.sequence("copies", F.lit(1), F.lit(-_COPIES_PER_BATCH))).alias("left")
+        repeats = F.explode(F.array_repeat(F.lit(0), F.least("left", F.lit(_COPIES_PER_BATCH)).cast("int")))
+        return drawn.select("document", left).select("document", repeats).select("document.*")
 
 
 def fit_mixture(
@@ -56,21 +62,23 @@ def fit_mixture(
     weights: Mapping[str, float],
     *,
     total_tokens: float | None = None,
-    max_rate: float = 4.0,
+    max_rate: float | None = None,
     tolerance: float = 1e-4,
     max_steps: int = 200,
 ) -> Mixture:
-    """Rates between 0 and ``max_rate`` at which the domains share ``total_tokens`` in proportion to their ``weights``.
+    """Nonnegative rates at which the domains share ``total_tokens`` in proportion to their ``weights``.
 
     The total defaults to that of the corpus. A domain without a weight has the target 0, and one of which the
     corpus holds less than a token gives its weight up to the others. Targets that cannot be reached are approached
-    as closely as the bounds allow. Documents without words keep the rate 1, as do all if no weighted domain occurs.
+    as closely as the bounds allow, and a warning names each that is missed. Documents without words keep the rate 1,
+    as do all if no weighted domain occurs.
 
     Args:
+        max_rate: an upper bound on the rates. Without it a scarce domain is repeated as often as its target takes.
         tolerance: descent ends when a step moves no domain by more than this share of the corpus.
         max_steps: if it has not ended by then, the rates reached so far are returned and a warning is logged.
     """
-    if min(weights.values(), default=0) < 0 or max_rate < 1:
+    if min(weights.values(), default=0) < 0 or (max_rate is not None and max_rate < 1):
         raise ValueError("weights must not be negative, and max_rate must be at least 1")
     domains = classifier.domains
     rates = materialize(classifier.memberships(docs)).withColumn("rate", F.lit(1.0))
@@ -78,6 +86,7 @@ def fit_mixture(
     corpus_tokens = sum(available.values())
     shares = {domain: weights.get(domain, 0) for domain in domains if available[domain] >= 1}
     if not any(shares.values()):
+        log.warning("no weighted domain occurs in the corpus, so it is left unmixed")
         return Mixture(rates, available, available, available)
     per_share = (corpus_tokens if total_tokens is None else total_tokens) / sum(shares.values())
     targeted = {domain: shares.get(domain, 0) * per_share for domain in domains}
@@ -88,7 +97,8 @@ def fit_mixture(
             F.col("posteriors")[domains.index(domain)] * ((expected[domain] - targeted[domain]) / available[domain])
             for domain in shares
         )
-        rates = rates.withColumn("rate", F.least(F.greatest(F.col("rate") - gradient, F.lit(0.0)), F.lit(max_rate)))
+        rate = F.greatest(F.col("rate") - gradient, F.lit(0.0))
+        rates = rates.withColumn("rate", rate if max_rate is None else F.least(rate, F.lit(max_rate)))
         if step % _STEPS_PER_WRITE == 0:
             rates = materialize(rates)
         before, expected = expected, _expected_tokens(rates, domains)
@@ -96,9 +106,16 @@ def fit_mixture(
             break
     else:
         log.warning("the rates have not settled after %d steps: %s tokens for %s", max_steps, expected, targeted)
+    _warn_of_misses(expected, targeted)
     return Mixture(rates, available, targeted, expected)
 
 
+def _warn_of_misses(expected: Mapping[str, float], targeted: Mapping[str, float]) -> None:
+    for domain, target in targeted.items():
+        if abs(expected[domain] - target) > _ALLOWED_MISS * (target or sum(targeted.values())):
+            log.warning("%s misses its target: %.0f tokens are expected for %.0f", domain, expected[domain], target)
+
+
 def _expected_tokens(rates: DataFrame, domains: tuple[str, ...]) -> dict[str, float]:
     """Summed as decimals, so that the same rates come out however the rows are partitioned."""
     if not domains:

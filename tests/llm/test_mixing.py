@@ -30,6 +30,12 @@ def corpus(docs_of):
     return docs_of((n, " ".join(dice.choices(WORDS["code"] * 2 + WORDS["news"], k=1 + n % 9))) for n in range(600))
 
 
+@pytest.fixture
+def skewed(docs_of):
+    """One token in a hundred is news."""
+    return docs_of((n, " ".join(WORDS["code" if n else "news"] * 10)) for n in range(100))
+
+
 def test_posteriors_are_soft_and_a_repeated_row_is_no_more_certain(docs_of, classifier):
     texts = [None, "said", "def said", "def def for", "words of no domain"]
     found = classifier.memberships(docs_of([*enumerate(texts), (5, "said"), (5, "said")]))
@@ -52,6 +58,25 @@ def test_the_rates_are_a_least_squares_optimum_within_their_bounds(corpus, class
     assert np.clip(rates - gradient, 0, 2.5) == pytest.approx(rates, abs=0.01)
 
 
+def test_a_scarce_domain_is_repeated_until_it_reaches_its_target(skewed, classifier, caplog):
+    mixture = fit_mixture(skewed, classifier, {"code": 1, "news": 1})
+    assert mixture.expected == pytest.approx({"code": 1_500, "news": 1_500}, rel=0.001)
+    assert mixture.resample(skewed).where("doc_id = 0").count() == pytest.approx(50, abs=1)
+    assert "misses its target" not in caplog.text
+
+
+def test_a_descent_that_settles_away_from_a_target_says_so(skewed, classifier, caplog):
+    fit_mixture(skewed, classifier, {"code": 1, "news": 1}, max_rate=4)
+    assert "news misses its target: 120 tokens are expected for 1500" in caplog.text
+    assert "code misses" not in caplog.text
+
+
+def test_a_row_with_a_huge_rate_gets_all_its_copies(skewed, classifier):
+    mixture = fit_mixture(skewed, classifier, {"news": 1}, total_tokens=1_500_000)
+    drawn = rows_of(mixture.draw(skewed).where("copies > 0").select("document.doc_id", "copies"))
+    assert rows_of(mixture.resample(skewed).groupBy("doc_id").count()) == drawn == [(0, pytest.approx(50_000, abs=5))]
+
+
 def test_a_descent_that_is_cut_short_says_so(corpus, classifier, caplog):
     fit_mixture(corpus, classifier, {"code": 1, "news": 1}, max_steps=1)
     assert "have not settled" in caplog.text
