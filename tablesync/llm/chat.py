@@ -46,24 +46,35 @@ def format_chats(
     as several segments, numbered from 0, which make up the whole when they are joined. A long text counts as one
     turn for each ``turn_bytes``, so that a segment's size is bounded too, but it is never cut.
 
+    A block may run on over several segments. Each but the last then leaves it open, and each but the first starts
+    with the separator and has the block's role as ``continued_role``, which is otherwise null.
+
     Null roles and texts are empty. Null turn numbers come first, ties are ordered by role and text, and a repeated
     row is a repeated turn. The rows with a null id are one conversation.
     """
     rows = turns.select("conv_id", "turn", *(or_empty(F.col(name)).alias(name) for name in ("role", "text")))
     ordered = F.sort_array(F.collect_list(F.struct(*_ORDER)))
     merged = F.aggregate(ordered, F.array().cast(_BLOCKS), _add_turn).alias("blocks")
-    blocks = _in_segments(rows, segment_turns, turn_bytes).groupBy("conv_id", "segment", "is_whole").agg(merged)
-    formatted = F.array_join(F.transform("blocks", _render), "")
-    return blocks.withColumns({"formatted": formatted, "loss_spans": _spans(trained_role)}).drop("blocks")
+    segments = _in_segments(rows, segment_turns, turn_bytes)
+    blocks = segments.groupBy("conv_id", "segment", "is_whole", "continued_role", "stays_open").agg(merged)
+    opened = blocks.withColumn("blocks", F.transform("blocks", _with_opening))
+    closing = F.when(F.col("stays_open"), "").otherwise(END)
+    formatted = F.concat(F.array_join(F.transform("blocks", _render), END), closing)
+    return opened.withColumns({"formatted": formatted, "loss_spans": _spans(trained_role)}).drop("blocks", "stays_open")
+
 
+def parse_turns(formatted: Column, continued_role: Column | None = None) -> Column:
+    """The turns that were formatted, unmerged and unescaped, as structs of ``role`` and ``text``.
 
-def parse_turns(formatted: Column) -> Column:
-    """The turns that were formatted, unmerged and unescaped, as structs of ``role`` and ``text``."""
+    Turns whose header lies in an earlier segment have the ``continued_role``, or a null role if that is not given.
+    """
 
     def turns_of(block: Column) -> Column:
         header = F.substring_index(block, "\n", 1)
-        role = F.url_decode(F.substr(header, F.lit(len(START) + 1))).alias("role")
-        texts = F.split(F.substr(block, F.length(header) + 2), re.escape(SEPARATOR))
+        continues, named = block.startswith(SEPARATOR), F.url_decode(F.substr(header, F.lit(len(START) + 1)))
+        role = F.when(continues, continued_role).otherwise(named).alias("role")
+        opening_chars = F.when(continues, len(SEPARATOR)).otherwise(F.length(header) + 1)
+        texts = F.split(F.substr(block, opening_chars + 1), re.escape(SEPARATOR))
         return F.transform(texts, lambda text: F.struct(role, unescape(text).alias("text")))
 
     return F.flatten(F.transform(F.array_remove(F.split(formatted, re.escape(END)), ""), turns_of))
@@ -77,11 +88,12 @@ def masked_texts(formatted: Column, spans: Column) -> Column:
 def _in_segments(rows: DataFrame, segment_turns: int, turn_bytes: int) -> DataFrame:
     """Long conversations are measured off in a range sort, so that none has to pass through a single task."""
     rows = rows.withColumns({"conversation": F.struct("conv_id"), "segment": F.lit(0), "is_whole": F.lit(True)})
+    whole = rows.withColumns({"continued_role": F.lit(None).cast("string"), "stays_open": F.lit(False)})
     weight = F.least(F.greatest(F.ceil(F.octet_length("text") / turn_bytes), F.lit(1)), F.lit(segment_turns))
     weights = rows.groupBy("conversation").agg(F.sum(weight).alias("weight"))
     long = materialize(weights.where(F.col("weight") > segment_turns))
     if long.isEmpty():
-        return rows
+        return whole
     # Equal texts may go to different ranges; those that may differ beyond the key are sorted within one.
     tie = F.when(F.length("text") < _KEY_CHARS, F.monotonically_increasing_id())
     keys = {"opening": F.substring("text", 1, _KEY_CHARS), "tie": tie}
@@ -89,7 +101,19 @@ def _in_segments(rows: DataFrame, segment_turns: int, turn_bytes: int) -> DataFr
     ranged = in_ranges(keyed, ["conv_id", "turn", "role", *keys])
     placed = over_earlier(ranged, "before", TOTAL, weight, key=["conversation"], order=_ORDER)
     cut = placed.withColumns({"segment": (F.col("before") / segment_turns).cast("int"), "is_whole": F.lit(False)})
-    return rows.join(long, "conversation", "left_anti").unionByName(cut.select(rows.columns))
+    return whole.join(long, "conversation", "left_anti").unionByName(_with_seams(cut.select(rows.columns)))
+
+
+def _with_seams(cut: DataFrame) -> DataFrame:
+    """Add ``continued_role`` and ``stays_open``, from the roles on the two sides of each cut."""
+    segment, place = ["conversation", "segment"], F.struct("turn", "role")
+    edges = materialize(cut.groupBy(segment).agg(F.min(place).role.alias("first"), F.max(place).role.alias("last")))
+    earlier = edges.selectExpr("conversation", "segment + 1 AS segment", "last AS role_before")
+    later = edges.selectExpr("conversation", "segment - 1 AS segment", "first AS role_after")
+    continued_role = F.when(F.col("first") == F.col("role_before"), F.col("first")).alias("continued_role")
+    stays_open = F.col("last").eqNullSafe(F.col("role_after")).alias("stays_open")
+    neighbours = edges.join(earlier, segment, "left").join(later, segment, "left")
+    return cut.join(neighbours.select(*segment, continued_role, stays_open), segment)
 
 
 def _add_turn(blocks: Column, turn: Column) -> Column:
@@ -100,12 +124,14 @@ def _add_turn(blocks: Column, turn: Column) -> Column:
     return F.concat(closed, F.array(F.struct(turn.role.alias("role"), texts.alias("texts"))))
 
 
-def _header(block: Column) -> Column:
-    return F.concat(F.lit(START), F.url_encode(block.role), F.lit("\n"))
+def _with_opening(block: Column, index: Column) -> Column:
+    header = F.concat(F.lit(START), F.url_encode(block.role), F.lit("\n"))
+    continues = (index == 0) & F.col("continued_role").isNotNull()
+    return block.withField("opening", F.when(continues, SEPARATOR).otherwise(header))
 
 
 def _render(block: Column) -> Column:
-    return F.concat(_header(block), F.array_join(block.texts, SEPARATOR), F.lit(END))
+    return F.concat(block.opening, F.array_join(block.texts, SEPARATOR))
 
 
 def _spans(role: str) -> Column:
@@ -120,7 +146,7 @@ def _spans(role: str) -> Column:
             noted = F.concat(at.spans, F.array(F.struct(at.offset.alias("start"), end.alias("end"))))
             return walk(end + len(SEPARATOR), F.when(block.role == role, noted).otherwise(at.spans))
 
-        inside = walk(before.offset + F.length(_header(block)), before.spans)
+        inside = walk(before.offset + F.length(block.opening), before.spans)
         return F.aggregate(block.texts, inside, past_text, lambda at: walk(at.offset + closing, at.spans))
 
     closing = len(END) - len(SEPARATOR)

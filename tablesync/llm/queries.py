@@ -144,7 +144,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         F.array_join(chat.masked_texts(formatted, F.col("loss_spans")), "").alias("loss"),
         F.length(formatted).alias("chars"),
     )
-    segments = chat.format_chats(turns).withColumn("parsed", chat.parse_turns(formatted))
+    segments = chat.format_chats(turns).withColumn("parsed", chat.parse_turns(formatted, F.col("continued_role")))
     whole = segments.where("is_whole").select("conv_id", F.array(read_back).alias("parts"))
     joined = segments.where("NOT is_whole").groupBy("conv_id").agg(F.sort_array(F.collect_list(read_back)))
 

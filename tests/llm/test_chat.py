@@ -81,5 +81,30 @@ def test_a_few_long_turns_are_shared_between_segments_whole_and_in_order(spark,
     assert found == [*shared, (2, 0, True, ["y" * 5_000])]
 
 
+def test_a_run_of_one_role_has_one_header_however_long_it_is(turns_of):
+    (row,) = chat_digests(turns_of([(1, 0, "assistant", "same")] * 1_025)).collect()
+    assert row.formatted_chars == len(f"{START}assistant\n{SEPARATOR.join(['same'] * 1_025)}{END}")
+
+
+@pytest.mark.parametrize("sizes", [{"segment_turns": 1}, {"segment_turns": 5, "turn_bytes": 8}])
+def test_the_joined_text_and_its_mask_are_the_same_wherever_the_segments_end(spark, turns_of, sizes):
+    dice = random.Random(0)
+    choices = [None, 1, 2], [None, *range(9)], ["user", "assistant", "assistant", None, "a b%"]
+    texts = ["".join(dice.choices([*FRAGMENTS, "%"], k=dice.randrange(4))) for _ in range(120)]
+    turns = turns_of([(*map(dice.choice, choices), text) for text in texts])
+
+    def joined(**options) -> dict:
+        parsed, found = parse_turns(F.col("formatted"), F.col("continued_role")), {}
+        segments = format_chats(turns, **options).withColumn("parsed", parsed).collect()
+        for row in sorted(segments, key=lambda row: row.segment):
+            text, spans, read = found.get(row.conv_id, ("", [], []))
+            shifted = [(len(text) + start, len(text) + end) for start, end in row.loss_spans]
+            found[row.conv_id] = text + row.formatted, spans + shifted, read + row.parsed
+        return found
+
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert joined(**sizes) == joined()
+
+
 def test_no_turns_give_no_conversations(turns_of):
     assert rows_of(chat_digests(turns_of([]))) == []
