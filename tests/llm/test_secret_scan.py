@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import random
 import re
+from itertools import pairwise
 
 import pytest
 
@@ -66,6 +68,30 @@ def test_random_tokens_are_found_in_every_encoding_and_ordinary_long_words_are_n
     assert len(found) > 0.98 * len(tokens)
 
 
+@pytest.mark.parametrize(
+    ("before", "encode", "after"),
+    [
+        ("https://example.org/api/webhooks/", base64.urlsafe_b64encode, ""),
+        ("😀 /var/lib/application/sessions/", base64.urlsafe_b64encode, "/settings/current"),
+        ("whsec_", base64.b64encode, "="),
+    ],
+    ids=["url", "path", "prefix"],
+)
+def test_a_key_in_a_path_or_behind_a_prefix_is_covered_whole_by_one_span(docs_of, before, encode, after):
+    dice = random.Random(0)
+    # Made-up keys of 32 random bytes, and a path of ordinary words.
+    keys = [encode(dice.randbytes(32)).decode().rstrip("=") for _ in range(200)]
+    rows = [(-1, "/usr/local/share/applications/maximum_number_of_concurrent_requests")]
+    rows += [(n, before + key + after) for n, key in enumerate(keys)]
+    found = dict(scan_secrets(docs_of(rows)).selectExpr("doc_id", "filter(spans, s -> s.kind = 'random')").collect())
+    assert found.pop(-1) == []
+
+    start, end = len(before), len(before + keys[0])
+    covered = sum(any(span.start <= start and end <= span.end for span in spans) for spans in found.values())
+    assert covered > 0.98 * len(keys)
+    assert all(left.end <= right.start for spans in found.values() for left, right in pairwise(spans))
+
+
 @pytest.mark.parametrize(
     ("token", "failing"),
     [
