@@ -10,7 +10,7 @@ import zlib
 from collections.abc import Iterator, Mapping
 from contextlib import suppress
 from dataclasses import dataclass, replace
-from itertools import chain
+from itertools import islice
 from typing import BinaryIO
 
 GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -20,6 +20,8 @@ MAX_RECORD_BYTES = 2**30
 _VERSION_LINE = re.compile(rb"WARC/\d\.\d{1,2}\r\n")
 _LONGEST_START = len(b"WARC/0.18\r\n")
 _START = re.compile(re.escape(GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
+# A header whose version line is damaged still shows by its id.
+_HEADER_SIGN = re.compile(_VERSION_LINE.pattern + rb"|\n(?i:warc-record-id):")
 _FIELD = re.compile(rb"([!-9;-~]+):(.*)\r\n")
 _CHUNK_BYTES = 2**14
 # Fields of records that hold only a part of the payload that their payload digest stands for.
@@ -128,7 +130,8 @@ def _read_member(source: BinaryIO, max_bytes: int) -> Iterator[Record | Gap]:
 def _rescue(source: BinaryIO, start: int, max_bytes: int) -> Iterator[Record]:
     """The verified records in the member at ``start``, on which ``source`` has just failed.
 
-    A member of a single record gives none: if its block is sound, the damage may well lie in its header.
+    A member of a single record gives none: if its block is sound, the damage may well lie in its header. Past a
+    damaged record, be it the first, the search goes on as in a plain file.
     """
     end, inflater, content = source.tell(), zlib.decompressobj(wbits=31), io.BytesIO()
     source.seek(start)
@@ -136,10 +139,10 @@ def _rescue(source: BinaryIO, start: int, max_bytes: int) -> Iterator[Record]:
         # A call that fails returns nothing, so the last chunk goes in byte by byte.
         while (left := end - source.tell()) > 0:
             content.write(inflater.decompress(source.read(_CHUNK_BYTES if left > _CHUNK_BYTES else 1)))
-    entries = scan(content, max_bytes, inflate=False)
-    first = next(entries, None)
-    if isinstance(first, Record) and _VERSION_LINE.match(content.getvalue(), first.end):
-        for entry in chain([first], entries):
+    inflated, entries = content.getvalue(), scan(content, max_bytes, inflate=False)
+    with_header = (entry for entry in entries if _HEADER_SIGN.search(inflated, entry.start, entry.end))
+    if any(islice(with_header, 1, None)):
+        for entry in scan(content, max_bytes, inflate=False):
             if isinstance(entry, Record) and entry.verified:
                 yield replace(entry, start=start, end=source.tell())
 
