@@ -6,10 +6,15 @@ whatever a query writes goes to a new folder under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
+from itertools import batched, groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablesync.llm import chat, secret_scan, warc
 from tablesync.llm.decontamination import contamination_report
@@ -30,6 +35,7 @@ SHARD_BYTES = 16 * 2**20
 JUNK = "junk"
 # Less English than a crawl has, and nothing that resembles the documents that were labelled bad.
 DOMAIN_WEIGHTS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14, JUNK: 0.0}
+_DIGESTS_PER_BATCH = 1_024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -133,30 +139,42 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the text under the loss mask that can be read back from that.
 
-    A digest needs its text in one piece, so here, unlike in the formatting, a long conversation's segments meet.
+    SHA-256 is sequential, so a long conversation's segments pass through one task in order, but are never held at once.
     """
     parsed, formatted = F.col("parsed"), F.col("formatted")
     lines = F.transform(parsed, lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    read_back = F.struct(
-        "segment",
-        F.size(parsed).alias("turns"),
-        F.array_join(lines, "").alias("transcript"),
-        F.array_join(chat.masked_texts(formatted, F.col("loss_spans")), "").alias("loss"),
-        F.length(formatted).alias("chars"),
-    )
     segments = chat.format_chats(turns).withColumn("parsed", chat.parse_turns(formatted, F.col("continued_role")))
-    whole = segments.where("is_whole").select("conv_id", F.array(read_back).alias("parts"))
-    joined = segments.where("NOT is_whole").groupBy("conv_id").agg(F.sort_array(F.collect_list(read_back)))
-
-    def total(numbers: str) -> Column:
-        return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda so_far, number: so_far + number)
-
-    loss = F.array_join("parts.loss", "")
-    return whole.union(joined).select(
-        "conv_id",
-        total("parts.turns").alias("n_turns"),
-        F.sha2(F.array_join("parts.transcript", ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("bigint").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        total("parts.chars").alias("formatted_chars"),
+    read_back = segments.select(
+        *("conv_id", "segment", "is_whole"),
+        F.size(parsed).cast("bigint").alias("n_turns"),
+        F.array_join(lines, "").cast("binary").alias("transcript"),
+        F.array_join(chat.masked_texts(formatted, F.col("loss_spans")), "").alias("loss"),
+        F.length(formatted).cast("bigint").alias("formatted_chars"),
+    ).withColumns({"loss_chars": F.length("loss").cast("bigint"), "loss": F.col("loss").cast("binary")})
+    whole = read_back.where("is_whole").select(
+        *("conv_id", "n_turns"),
+        F.sha2("transcript", 256).alias("turns_sha256"),
+        "loss_chars",
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
     )
+    schema = to_arrow_schema(whole.schema)
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = _digest_segments(segment for batch in batches for segment in batch.to_pylist())
+        return (pa.RecordBatch.from_pylist(list(some), schema) for some in batched(rows, _DIGESTS_PER_BATCH))
+
+    in_order = read_back.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    return whole.union(in_order.mapInArrow(digests, whole.schema))
+
+
+def _digest_segments(segments: Iterator[dict]) -> Iterator[dict]:
+    """The summed counts and the digests of each conversation, whose ``segments`` come together and in order."""
+    for conv_id, parts in groupby(segments, key=lambda segment: segment["conv_id"]):
+        transcript, loss = hashlib.sha256(), hashlib.sha256()
+        counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
+        for part in parts:
+            transcript.update(part["transcript"])
+            loss.update(part["loss"])
+            counts = {name: count + part[name] for name, count in counts.items()}
+        yield {"conv_id": conv_id, "turns_sha256": transcript.hexdigest(), "loss_sha256": loss.hexdigest(), **counts}

@@ -106,5 +106,13 @@ def test_the_joined_text_and_its_mask_are_the_same_wherever_the_segments_end(spa
         assert joined(**sizes) == joined()
 
 
+def test_long_conversations_are_digested_without_gathering_their_segments(spark, turns_of):
+    rows = [(conv_id, turn, "assistant", f"é{turn}") for conv_id in (None, 1) for turn in range(2_100)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        digested = chat_digests(turns_of(rows))
+        assert "collect_list(struct(segment" not in plan_of(digested)
+        assert rows_of(digested.drop("formatted_chars")) == digests(rows)
+
+
 def test_no_turns_give_no_conversations(turns_of):
     assert rows_of(chat_digests(turns_of([]))) == []
