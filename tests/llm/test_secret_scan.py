@@ -38,7 +38,7 @@ ORDINARY = [
 
 def by_patterns(doc_id: int | None, text: str | None) -> tuple:
     spans = sorted(
-        (match.start(group), order, kind, match.end())
+        (match.start(), order, kind, match.end())
         for order, (kind, (pattern, group, least)) in enumerate(KINDS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -59,6 +59,13 @@ def test_pattern_spans_are_those_of_a_plain_search(spark, sample, docs_of, tmp_p
     assert in_order(known) == in_order(by_patterns(*row) for row in rows)
 
 
+def test_an_assignment_is_covered_from_its_name_on_but_judged_by_its_value(docs_of):
+    # Made-up credentials.
+    rows = [(1, "😀 Password = 'abcdef'"), (2, "password = 'abcde'"), (3, "token:AKIA" + "A" * 16)]
+    spans = scan_secrets(docs_of(rows)).selectExpr("doc_id", "inline(spans)").where("kind != 'random'")
+    assert rows_of(spans) == [(1, "assign", 2, 20), (3, "access", 6, 26), (3, "assign", 0, 26)]
+
+
 def test_random_tokens_are_found_in_every_encoding_and_ordinary_long_words_are_not(docs_of):
     dice = random.Random(0)
     tokens = ["".join(dice.choices(letters, k=size)) for letters in ALPHABETS.values() for size in [28, 40, 90] * 20]
