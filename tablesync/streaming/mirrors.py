@@ -23,7 +23,7 @@ from tablesync.sources.documents import Source, documents_of
 from tablesync.sources.warehouse import Transaction, Warehouse
 from tablesync.streaming.handover import hand_over
 from tablesync.streaming.runner import StreamJob
-from tablesync.streaming.versioning import mirrored, screened_versions
+from tablesync.streaming.versioning import linked_near, mirrored, screened_versions
 
 BATCH_LEDGER = "stream_batches"
 BATCH_LEDGER_SCHEMA = "table_name string, batch_id bigint, applied_at timestamp"
@@ -45,7 +45,7 @@ def mirror_table(
     final = {name: materialize(rows) for name, rows in source.linked(table).items()} if source_is_final else {}
 
     def merge(changes: Transaction, documents: DataFrame) -> None:
-        linked = final or source.linked(table, needed_by=documents)
+        linked = linked_near(documents, table, final) or source.linked(table, needed_by=documents)
         newest = drop_superseded(screened_versions(table, documents, linked), table.merge)
         if changes.has_files(table.name) and not reads_little(changes.read(table.name)):
             newest = materialize(newest)
