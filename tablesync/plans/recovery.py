@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablesync.functions.times import Period, at, before, from_epoch_micros, utc_now
 from tablesync.model.spec import ColumnSpec, TableGroup, TableSpec, highest
 from tablesync.plans.ledger import read_last_run, record_run
-from tablesync.plans.loading import prepare_unstaged
+from tablesync.plans.loading import prepare, prepare_unstaged
 from tablesync.plans.migration import load_group, require_empty
 from tablesync.runtime.folders import Location
 from tablesync.runtime.scratch import materialize, scratch_scope
@@ -50,10 +50,12 @@ def _replay(changes: Transaction, archives: Location, group: TableGroup, period:
     archived = read_archive(archives, period.end, group.tables, archive_id)
 
     def extract(table: TableSpec) -> DataFrame:
-        doc_id = F.col(table.primary_key) if table.columns[0].is_document_id else F.monotonically_increasing_id()
+        has_ids = table.columns[0].is_document_id
+        doc_id = F.col(table.primary_key) if has_ids else F.monotonically_increasing_id()
         stamps = {"doc_id": doc_id, "changed_at": at(period.end), "archive_name": F.lit(archive_name(period.end))}
         flat = archived[table.name].withColumns(stamps | {"sound": F.lit(True), "reason": F.lit(None).cast("string")})
-        return prepare_unstaged(changes, materialize(flat), table)
+        # The rows are stored already; only drawn ids could differ from one reading to the next.
+        return prepare(flat, table) if has_ids else prepare_unstaged(changes, materialize(flat), table)
 
     load_group(changes, replace(group, tables=tuple(map(_as_archived, group.tables))), period, extract, strays={})
 

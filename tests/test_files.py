@@ -7,10 +7,12 @@ import hashlib
 import io
 from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from tablesync.functions.hashing import row_digest
 from tablesync.functions.times import ALL_TIME, Period, instant
 from tablesync.model.storage_service import ALL_TABLES, AUTH_KEY, BACKUP, CONTENT, CORE, USER
 from tablesync.plans.dumps import dump_collections, ingest_dumps, ingest_with_rejects, rejects_name
@@ -28,7 +30,7 @@ from tablesync.sources.json_history import JsonHistory
 from tablesync.sources.warehouse import Warehouse
 from tests.awkward_data import ODD_TEXTS, base32
 from tests.documents import auth_token, user
-from tests.support import in_order, rows_of, settings, sql_rows
+from tests.support import in_order, logical_plan_of, rows_of, settings, sql_rows
 
 HEADER = "id,upload_id,url,inserted_at\n"
 TIME = "2021-07-01T00:00:00Z"
@@ -125,6 +127,18 @@ def test_an_archive_is_verified_private_and_written_once(spark, source_of, tmp_p
     assert (archives / "migration-1000").names("dump-*") == [archive.dump]
 
 
+def test_archived_rows_are_sorted_by_a_digest_that_is_computed_beforehand(spark, tmp_path):
+    rows = literal_rows(spark, [(n, 1, f"u{n}", instant(TIME)) for n in range(50)], BACKUP.schema)
+    with mock.patch.object(archiving, "write_dump", wraps=write_dump) as dumping:
+        write_archive(Location(spark, str(tmp_path)), 1000, [BACKUP], {"backup": rows})
+    (sort,) = [step for step in logical_plan_of(dumping.call_args.args[0]).splitlines() if "Sort [" in step]
+    assert "sha2" not in sort
+
+    (part,) = tmp_path.rglob("part-*.csv")
+    by_digest = [number for _, number in rows_of(rows.select(row_digest(rows, BACKUP.column_names), "id"))]
+    assert [int(record["id"]) for record in csv.DictReader(io.StringIO(part.read_text()))] == by_digest
+
+
 def test_the_archived_batch_holds_every_sound_change(spark, awkward_dir):
     counts = sql_parts.union(
         f"SELECT '{table}' AS name, count(*) AS n FROM {sql_parts.sound(table, sql_parts.DEC, sql_parts.NOV)}"
