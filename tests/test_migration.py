@@ -5,6 +5,7 @@ import shutil
 import uuid
 from collections.abc import Iterator
 from dataclasses import replace
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -15,6 +16,7 @@ from tablesync.functions.times import EPOCH, Period, instant
 from tablesync.model.spec import ColumnSpec, Counter
 from tablesync.model.storage_service import BACKUP, CONTENT, CORE, PIN_REQUEST, REQUESTS, UPLOAD, USER
 from tablesync.operators.constraints import ConstraintError
+from tablesync.operators.versions import latest_versions
 from tablesync.plans import loading
 from tablesync.plans.catch_up import REPORT_TABLE, CatchUp, catch_up_table, single_table_group
 from tablesync.plans.database_sync import load_database
@@ -120,6 +122,22 @@ def test_documents_that_came_before_their_parents_get_in_on_a_retry(source_of, t
     assert all(load.effects().isEmpty() for load in retry_quarantined(source, target, GROUP, SEPTEMBER).loads.values())
 
 
+def test_a_retry_leaves_the_documents_outside_the_quarantine_at_the_scan(source_of, target, large):
+    source = source_of(user_docs=[*(user(n, JULY) for n in range(1, 3_000)), user(0, JULY, name=None)])
+    users_only = replace(CORE, tables=(USER,))
+    full_migration(source, target, users_only, AUGUST)
+    grouped = []
+
+    def counting(versions):
+        grouped.append(versions.count())
+        return latest_versions(versions)
+
+    with mock.patch("tablesync.plans.migration.latest_versions", counting):
+        retried = retry_quarantined(source, target, users_only, AUGUST)
+    assert 1 <= sum(grouped) < 30
+    assert rows_of(retried.loads["user"].rows.read().select("doc_id", "outcome")) == [(0, "invalid")]
+
+
 def test_validating_at_an_earlier_cutoff_equals_a_fresh_validation_and_saves_nothing(source_of, target):
     source, users_only = source_of(user_docs=[user(1, JULY), user(2, SEPTEMBER)]), replace(CORE, tables=(USER,))
     full_migration(source, target, users_only, OCTOBER)
